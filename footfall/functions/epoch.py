@@ -19,7 +19,9 @@ def to_epoch_ms(timestamp: Column | str) -> Column:
 
 def floor_to(ms: Column | str, step_ms: int) -> Column:
     """The greatest multiple of ``step_ms`` at or before a time, also before 1970."""
-    return F.coalesce(F.try_subtract(ms, F.pmod(ms, F.lit(step_ms))), F.lit(EARLIEST_MS))
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    least_multiple = EARLIEST_MS + -EARLIEST_MS % step_ms
+    return F.when(ms < least_multiple, EARLIEST_MS).otherwise(ms - F.pmod(ms, F.lit(step_ms)))
 
 
 def later_by(ms: Column | str, delta_ms: int) -> Column:

@@ -12,7 +12,7 @@ from footfall.operators.bots import passed_clicks
 from footfall.operators.clicks import keyed_lines, visit_clicks
 from footfall.settings import DEFAULTS, SECOND_MS, Settings
 from footfall.sources.replay import lines_in_event_order
-from footfall.sources.topic import FolderTopic
+from footfall.sources.topic import FolderTopic, Topic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.consumer import Consumer
@@ -48,13 +48,14 @@ class LiveLoop:
     def __init__(
         self,
         folder: Folder,
+        topic: Topic,
         store: BoardStore,
         settings: Settings = DEFAULTS,
         clock: Callable[[], float] = time.monotonic,
     ) -> None:
         self.store = store
         self.settings = settings
-        self.topic = FolderTopic((folder / "topic").create())
+        self.topic = topic
         self.sender = Sender(folder / "sender", self.topic, store.bot_set, settings)
         self.consumer = Consumer(folder / "consumer", store, settings)
         self.dashboard = Dashboard(folder / "dashboard", settings)

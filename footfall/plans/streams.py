@@ -14,6 +14,7 @@ from footfall.plans.inputs import boards_by_user_id, empty_store
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources import replay
 from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
+from footfall.sources.topic import FolderTopic
 from footfall.storage.scratch import scratch_folder
 from footfall.streaming import feeds
 from footfall.streaming.consumer import Consumer, ExpiringBoards
@@ -108,7 +109,8 @@ def stream_block_filter(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per user and minute, the visits that passed a filter whose bot set grows as it runs."""
-    job = BlockFilter(scratch_folder(spark, "filter"), KNOWN_BOTS.read(spark, data_dir), settings)
+    folder = scratch_folder(spark, "filter")
+    job = BlockFilter(folder, lambda: KNOWN_BOTS.read(spark, data_dir), settings)
     return tumbling_windows(_on_visits(job, data_dir).passed(), settings).select(
         "user_id",
         "win_start",
@@ -156,6 +158,6 @@ def live_wall_clock_job(
     The visits come in several deliveries, so that detections have later visits to block.
     """
     folder, source = scratch_folder(spark, "live"), PAGE_VISITS.locate(spark, data_dir)
-    loop = LiveLoop(folder, empty_store(spark), settings)
+    loop = LiveLoop(folder, FolderTopic(folder / "topic"), empty_store(spark), settings)
     loop.replay(replay.visits_in_event_order(source, folder / "replay", settings, at_least=2))
     return loop.dashboard.panels.read()

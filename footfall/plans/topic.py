@@ -24,7 +24,7 @@ def publish_visits_job(
 ) -> DataFrame:
     """The topic after the sender has encoded all visits except those of known bots."""
     folder = scratch_folder(spark, "sender")
-    topic = FolderTopic((folder / "topic").create())
+    topic = FolderTopic(folder / "topic")
     sender = Sender(folder, topic, lambda: KNOWN_BOTS.read(spark, data_dir), settings)
     sender.run(PAGE_VISITS.stream(PAGE_VISITS.locate(spark, data_dir), settings.delivery_bytes))
     return topic.read().select("partition_no", "msg_key", "line")

@@ -18,6 +18,9 @@ class FolderTopic:
 
     folder: Folder
 
+    def create(self) -> None:
+        self.folder.create()
+
     def read(self) -> DataFrame:
         reader = self.folder.spark.read.schema(TOPIC_LINES.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
@@ -45,6 +48,9 @@ class KafkaTopic:
     servers: str
     name: str
 
+    def create(self) -> None:
+        """Nothing to do: Kafka topics are set up on the brokers."""
+
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.source_options))
 

@@ -119,7 +119,8 @@ class KeyedTable:
     def _changes(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.folder, self._change_schema)
-        reader = self.folder.spark.read.schema(self._change_schema)
+        schema = StructType(list(self._change_schema)).add("commit", "string")
+        reader = self.folder.spark.read.schema(schema)
         paths = [f"{self.folder.path}/{commit.name}" for commit in commits]
         return reader.option("basePath", self.folder.path).parquet(*paths)
 

@@ -1,5 +1,7 @@
 """Jobs that act on bots while they flood."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,9 +29,11 @@ class BlockFilter(StreamJob):
     allowed delay is at once.
     """
 
-    def __init__(self, folder: Folder, known_bots: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, folder: Folder, known_bots: Callable[[], DataFrame], settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(folder, settings)
-        self._known = listed_bots(known_bots).withColumn("blocked_from_ms", F.lit(EARLIEST_MS))
+        self._known_bots = known_bots
         self._ledger = SpanLedger(folder / "windows", [WINDOW], settings)
         self._clicks = BatchTable(
             folder / "clicks", "user_id bigint, event_ms bigint, passed boolean", ["passed"]
@@ -46,7 +50,9 @@ class BlockFilter(StreamJob):
 
     def bot_set(self) -> DataFrame:
         """Known and detected bots, each with ``blocked_from_ms``."""
-        return self._known.unionByName(self.detected.read())
+        known = listed_bots(self._known_bots()).withColumn("blocked_from_ms", F.lit(EARLIEST_MS))
+        blocks = known.unionByName(self.detected.read())
+        return blocks.groupBy("user_key").agg(F.min("blocked_from_ms").alias("blocked_from_ms"))
 
     def _filter(self, clicks: DataFrame, batch_id: int) -> None:
         self._ledger.advance(clicks, batch_id)

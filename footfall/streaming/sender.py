@@ -36,6 +36,7 @@ class Sender(StreamJob):
         settings: Settings = DEFAULTS,
     ) -> None:
         super().__init__(folder, settings)
+        topic.create()
         self.topic = topic
         self.bot_set = bot_set
         self.set_aside = BatchTable(
