@@ -26,9 +26,10 @@ def user_groups(clicks: DataFrame, settings: Settings = DEFAULTS, groups: int =
     poor local optimum, so the best of several starts is kept.
     """
     users = materialize(profiles(clicks, settings).select("user_id", *_COUNTS))
-    if users.isEmpty():
-        return users.withColumn("group_no", F.lit(1))
     points = _with_point(materialize(users.groupBy(*_COUNTS).count()))
+    groups = min(groups, points.count())
+    if groups < 2:
+        return users.withColumn("group_no", F.lit(1))
     models = [
         KMeans(k=groups, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(points)
         for seed in range(_STARTS)

@@ -56,7 +56,9 @@ class FloodFeed(AppendJob):
     schema = "user_key string, win_start bigint, visits bigint, t_out bigint"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        windows = closed_windows(line_clicks(rows), self.settings, self.settings.slide_ms)
+        # Windows further apart than their length would leave the clicks between them unwatched.
+        slide_ms = min(self.settings.slide_ms, self.settings.window_ms)
+        windows = closed_windows(line_clicks(rows), self.settings, slide_ms)
         return windows.where(is_flagged(self.settings)).withColumnRenamed("user_id", "user_key")
 
 
