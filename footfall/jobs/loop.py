@@ -16,7 +16,7 @@ from footfall.sources.topic import FolderTopic, Topic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.consumer import Consumer
-from footfall.streaming.job import await_all, stop_all
+from footfall.streaming.job import await_all, catch_up, stop_all
 from footfall.streaming.sender import Sender
 
 REFRESH_SECONDS = 2
@@ -70,15 +70,7 @@ class LiveLoop:
     def replay(self, deliveries: Iterator[DataFrame], every: str = "100 milliseconds") -> None:
         """Run in the same way, but stop once the last delivery has passed through."""
         queries = self._start(next(deliveries), every)
-
-        def drain() -> None:
-            while True:
-                for query in queries:
-                    query.processAllAvailable()
-                if next(deliveries, None) is None:
-                    return
-
-        self._tick_during(drain, queries)
+        self._tick_during(lambda: catch_up(queries, deliveries), queries)
         self.dashboard.refresh(self.store.boards())
 
     def tick(self) -> None:

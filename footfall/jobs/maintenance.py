@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.boards import (
     EXPIRING_BOARDS,
     board_writes,
+    outlasts,
     windows_and_sessions,
     with_outcome,
 )
@@ -85,8 +86,9 @@ def replay_expiry(
         partition_by=["board"],
     )
     lives.upsert(board_lives(writes, clearings))
-    store.record(writes)
     last_cleared_ms = clearings.agg(F.max("cleared_ms")).first()[0]
     if last_cleared_ms is not None:
         store.expire(last_cleared_ms)
+        writes = writes.where(outlasts(last_cleared_ms))
+    store.record(writes)
     return life_report(lives.read())

@@ -1,5 +1,6 @@
 """A stored table of all sessions, maintained from daily loads."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
@@ -7,18 +8,34 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.epoch import to_epoch_ms, utc_date
+from footfall.functions.epoch import period_no, to_epoch_ms
 from footfall.operators.clicks import visit_clicks
 from footfall.operators.sessions import number_sessions, session_pieces
-from footfall.settings import DEFAULTS, Settings
+from footfall.settings import DAY_MS, DEFAULTS, Settings
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import DELETED, KeyedTable
-from footfall.storage.scratch import scratch_folder
+from footfall.storage.scratch import scratch_folder, scratch_scope
 
 _EPOCH = date(1970, 1, 1)
 _MERGE = {"t_in": F.min, "t_out": F.max, "visits": F.sum, "first_load": F.min, "last_load": F.max}
 
 
+def _reach_by_day(pieces: DataFrame, gap_ms: int) -> dict[int, Column]:
+    """Per load, oldest first, a filter that keeps every stored session that its pieces can touch.
+
+    One range of times would be stretched over the whole history by a single unset clock. Pieces
+    are therefore grouped by the magnitude of their age, which gives a load at most sixty ranges.
+    """
+    age = F.col("day") - period_no("t_in", DAY_MS)
+    ranges = pieces.groupBy("day", F.signum(age) * F.ceil(F.log2(F.abs(age) + 1))).agg(
+        (F.min("t_in") - gap_ms).alias("first"), (F.max("t_out") + gap_ms).alias("last")
+    )
+    overlaps = defaultdict(list)
+    for day, first, last in sorted(ranges.select("day", "first", "last").collect()):
+        overlaps[day].append((F.col("t_out") >= first) & (F.col("t_in") <= last))
+    return {day: reduce(or_, conditions) for day, conditions in overlaps.items()}
+
+
 class SessionTable:
     """Sessions that late visits may extend or join, however late they come.
 
@@ -41,24 +58,24 @@ class SessionTable:
 
         ``visits`` must hold whole dates. They are read once, and set aside as session pieces.
         """
-        day = F.unix_date(utc_date(to_epoch_ms("received_at"))).alias("day")
+        day = period_no(to_epoch_ms("received_at"), DAY_MS).alias("day")
         clicks, done = visit_clicks(visits, day), self.table.position()
         if done is not None:
             clicks = clicks.where(F.col("day") > done)
         pieces = session_pieces(clicks, self.settings.gap_ms, "day").drop("stretch")
-        loads = (scratch_folder(visits.sparkSession, "loads") / "pieces").publish(pieces, ["day"])
-        days = sorted(int(name.removeprefix("day=")) for name in loads.names("day="))
-        for number in days:
-            own = (loads / f"day={number}").read(pieces.drop("day").schema)
-            load_date = F.date_from_unix_date(F.lit(number))
-            own = own.withColumns({"first_load": load_date, "last_load": load_date})
-            self.table.upsert(self._changes(own), position=number)
-        loads.remove()
-        return [_EPOCH + timedelta(days=number) for number in days]
+        with scratch_scope():
+            loads = (scratch_folder(visits.sparkSession, "loads") / "pieces").publish(pieces, ["day"])
+            reach = _reach_by_day(loads.read(pieces.schema), self.settings.gap_ms)
+            for number, within_reach in reach.items():
+                own = (loads / f"day={number}").read(pieces.drop("day").schema)
+                load_date = F.date_from_unix_date(F.lit(number))
+                own = own.withColumns({"first_load": load_date, "last_load": load_date})
+                self.table.upsert(self._changes(own, within_reach), position=number)
+        return [_EPOCH + timedelta(days=number) for number in reach]
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
+    def _changes(self, pieces: DataFrame, within_reach: Column) -> DataFrame:
         """New and grown sessions, and deletions of the stored sessions that they absorb."""
-        stored = self.table.read().where(self._within_reach(pieces))
+        stored = self.table.read().where(within_reach).join(pieces, "user_id", "semi")
         parts = stored.withColumn("is_new", F.lit(False)).unionByName(
             pieces.withColumn("is_new", F.lit(True))
         )
@@ -76,17 +93,3 @@ class SessionTable:
             .select("user_id", "row.*", DELETED)
             .sortWithinPartitions("t_in")
         )
-
-    def _within_reach(self, pieces: DataFrame) -> Column:
-        """A filter that skips most of the history, yet keeps each session that a piece can touch.
-
-        One range of times would be stretched by a single unset clock. Pieces are therefore grouped
-        by the magnitude of their age, which gives a few ranges, and never more than sixty.
-        """
-        age = F.datediff("last_load", utc_date("t_in"))
-        ranges = pieces.groupBy(F.signum(age) * F.ceil(F.log2(F.abs(age) + 1))).agg(
-            (F.min("t_in") - self.settings.gap_ms).alias("first"),
-            (F.max("t_out") + self.settings.gap_ms).alias("last"),
-        )
-        overlaps = [(F.col("t_out") >= r.first) & (F.col("t_in") <= r.last) for r in ranges.collect()]
-        return reduce(or_, overlaps)

@@ -62,7 +62,7 @@ def pause_mixture(
 
     The clicks are reduced once to a histogram of pauses, which every iteration then scans.
     """
-    bots = flagged_windows(clicks, settings).select("user_id").distinct()
+    bots = materialize(flagged_windows(clicks, settings).select("user_id").distinct())
     histogram = materialize(
         pauses(lookup_join(clicks, bots, ["user_id"], "anti"))
         .where(F.col("pause_ms") > 0)

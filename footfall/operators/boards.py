@@ -78,6 +78,11 @@ def board_writes(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     ).where(F.col("score").isNotNull())
 
 
+def outlasts(cleared_ms: int) -> Column:
+    """Whether a write is still there after the expiring boards have been cleared at a time."""
+    return ~F.col("board").isin(*EXPIRING_BOARDS) | (F.col("written_ms") >= cleared_ms)
+
+
 def latest_writes(writes: DataFrame, *also_by: str) -> DataFrame:
     """The write that stands last for each board and user."""
     return writes.groupBy("board", "user_key", *also_by).agg(

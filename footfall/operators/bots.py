@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.epoch import later_by
 from footfall.functions.lines import user_key
-from footfall.operators.clicks import instants
 from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import merge_spans
 from footfall.operators.windows import (
@@ -58,6 +57,12 @@ def listed_bots(bot_set: DataFrame) -> DataFrame:
     return bot_set.where(F.col("flag") == BOT_FLAG).select("user_key")
 
 
+def listed_bot_ids(bot_set: DataFrame) -> DataFrame:
+    """The numeric ``user_id`` of each listed bot. Keys such as '07' or ' 7' belong to nobody."""
+    ids = listed_bots(bot_set).withColumn("user_id", F.col("user_key").try_cast("bigint"))
+    return ids.where(user_key() == F.col("user_key")).select("user_id")
+
+
 def look_up(users: DataFrame, bot_set: DataFrame) -> DataFrame:
     """Add ``flag`` and ``is_blocked`` from the bot set to a table with one row per user."""
     found = users.withColumn("user_key", user_key()).join(bot_set, "user_key", "left")
@@ -74,7 +79,7 @@ def block_starts(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def screen_clicks(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``is_blocked`` to every click."""
-    blocks = block_starts(tumbling_windows(clicks, settings), settings)
+    blocks = materialize(block_starts(tumbling_windows(clicks, settings), settings))
     joined = lookup_join(clicks, blocks, ["user_id"], "left")
     return joined.select(*clicks.columns, is_blocked("event_ms").alias("is_blocked"))
 
@@ -131,28 +136,32 @@ def block_totals(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def limit_crossings(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per flagged window, the time of the click that broke the limit, as ``crossed_ms``.
+def with_crossing(flagged: DataFrame, counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add to flagged windows the time of the click that broke the limit, as ``crossed_ms``.
 
-    ``counts`` holds the ``visits`` per user and millisecond.
+    Each row of ``counts`` stands for ``visits`` clicks at ``event_ms``. Only those in the given
+    windows are sorted, and only after they have been reduced to one row per millisecond.
     """
-    so_far = F.sum("visits").over(Window.partitionBy("user_id", "win_start").orderBy("event_ms"))
-    return (
-        counts.select("*", window_start(settings))
+    window = ["user_id", "win_start"]
+    flagged = materialize(flagged)
+    so_far = F.sum("visits").over(Window.partitionBy(*window).orderBy("event_ms"))
+    crossings = (
+        lookup_join(counts.select("*", window_start(settings)), flagged.select(window), window)
+        .groupBy(*window, "event_ms")
+        .agg(F.sum("visits").alias("visits"))
         .withColumn("so_far", so_far)
         .where(is_flagged(settings, "so_far"))
-        .groupBy("user_id", "win_start")
+        .groupBy(window)
         .agg(F.min("event_ms").alias("crossed_ms"))
     )
+    return flagged.join(crossings, window)
 
 
 def block_report(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``block_totals`` of the bots, with the ``crossed_ms`` of the window that blocked them."""
     bots = block_totals(clicks, settings).where(F.col("blocked_from_ms").isNotNull())
-    bots = materialize(bots.withColumn("win_start", F.col("blocked_from_ms") - settings.window_ms))
-    window = ["user_id", "win_start"]
-    floods = lookup_join(clicks.select("*", window_start(settings)), bots.select(window), window)
-    return bots.join(limit_crossings(instants(floods), settings), window).select(
+    blocking = bots.withColumn("win_start", F.col("blocked_from_ms") - settings.window_ms)
+    return with_crossing(blocking, clicks.withColumn("visits", F.lit(1)), settings).select(
         "user_id",
         "blocked_from_ms",
         "crossed_ms",

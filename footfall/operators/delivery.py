@@ -21,6 +21,11 @@ RECORD_ID = ("partition_no", "log_offset")
 DELAYS_MS = (0, SECOND_MS, 10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS)
 
 
+def required_offset() -> Column:
+    """A record's offset, for jobs that would take all records without one for copies."""
+    return F.coalesce("log_offset", F.raise_error("records without offsets cannot be told apart"))
+
+
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Each record that cannot be parsed, with its ``reason`` and its number of ``deliveries``."""
     grouped = malformed(lines).groupBy(*RECORD_ID, "line", "reason")

@@ -42,7 +42,7 @@ def rolling_rate_offenders(clicks: DataFrame, settings: Settings = DEFAULTS) ->
     def neighbour_visits(offset: int) -> Column:
         return F.coalesce(F.sum("visits").over(in_order.rangeBetween(offset, offset)), F.lit(0))
 
-    suspect_windows = (
+    suspect_windows = materialize(
         tumbling_windows(clicks, settings)
         .withColumns({"before": neighbour_visits(-length), "after": neighbour_visits(length)})
         .where(F.col("visits") + F.greatest("before", "after") > settings.bot_threshold)

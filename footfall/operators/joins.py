@@ -1,16 +1,34 @@
 """A join of a large table with a lookup table, safe against hot keys and against growth."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from footfall.storage.scratch import materialize, spill
+from footfall.storage.scratch import materialize
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_SLICE = 5_000_000
 HOT_KEYS = 100_000
 
+# What a hash table spends on each row and on each of its columns, apart from texts and arrays.
+_BYTES_PER_ROW = 48
+_BYTES_PER_COLUMN = 8
+
+
+def bytes_in_memory(table: DataFrame) -> int:
+    """Measure a table for a broadcast. File sizes cannot tell this, as Parquet is compressed."""
+    varying = [
+        F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns))
+    return table.agg(F.sum(sum(varying, fixed))).first()[0] or 0
+
 
 def lookup_join(
     rows: DataFrame,
@@ -21,12 +39,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` with ``lookup``; ``how`` is inner, left, semi or anti.
 
-    The lookup is written out and measured. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all. Otherwise both sides are shuffled, with the hot keys of ``rows`` salted.
+    The lookup is measured first, so one that is costly to compute should be materialized. If it is
+    small it is broadcast, and ``rows`` are not shuffled at all. Otherwise both sides are shuffled,
+    with the hot keys of ``rows`` salted.
     """
-    stored = spill(lookup)
-    lookup = stored.read(lookup.schema)
-    if stored.size_bytes() <= broadcast_bytes:
+    if bytes_in_memory(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
@@ -40,11 +57,13 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices of about equal size.
 
-    Only the lookup rows of hot keys are repeated. At most ``HOT_KEYS`` keys are salted, which
-    bounds the broadcast; all others are joined unsalted, with the same result.
+    Only the lookup rows of hot keys are repeated. The ``HOT_KEYS`` hottest are salted and are
+    known by their hash, which bounds the broadcast; all others are joined unsalted, with the same
+    result.
     """
+    key_hash = F.xxhash64(*on).alias("key_hash")
     hot_keys = materialize(
-        rows.groupBy(*on)
+        rows.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / rows_per_slice).alias("slices"))
         .where(F.col("slices") > 1)
         .orderBy(F.desc("slices"))
@@ -52,10 +71,15 @@ def salted_join(
     )
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), list(on), "left").fillna(1, "slices")
+        # Equal keys have equal hashes only if they have equal types.
+        alike = side.withColumns({key: side[key].try_cast(rows.schema[key].dataType) for key in on})
+        hashed = alike.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left")
+        return hashed.drop("key_hash").fillna(1, "slices")
 
-    # Salting by input partition also spreads identical rows, and is repeatable when a task reruns.
-    left = with_slices(rows).withColumn("salt", F.spark_partition_id() % F.col("slices"))
+    # Salting by input partition also spreads identical rows. A null key matches under no salt.
+    partition, has_null_key = F.spark_partition_id(), reduce(or_, map(F.isnull, on))
+    salt = F.when(has_null_key, partition).otherwise(partition % F.col("slices"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    right = with_slices(lookup).withColumn("salt", every_salt)
-    return left.drop("slices").join(right.drop("slices"), [*on, "salt"], how).drop("salt")
+    left = with_slices(rows).withColumn("salt", salt).drop("slices")
+    right = with_slices(lookup).withColumn("salt", every_salt).drop("slices")
+    return left.join(right, [*on, "salt"], how).drop("salt")

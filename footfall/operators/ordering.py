@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.epoch import floor_to
 from footfall.operators.joins import lookup_join
-from footfall.settings import HOUR_MS
+from footfall.settings import MINUTE_MS
 from footfall.storage.scratch import materialize
 
-# A block spans 2**20 positions, and a block of blocks 2**12 of those.
-BLOCK_BITS = (20, 12)
+# A block spans 2**16 positions, and a block of blocks 2**16 of those.
+BLOCK_BITS = (16, 16)
 PERCENTILE_BAND_BITS = 14
 
 
@@ -88,7 +88,7 @@ def exact_percentiles(
 
 
 def with_latest_mark(
-    rows: DataFrame, time: str, marks: DataFrame, mark: str, bucket_ms: int = HOUR_MS
+    rows: DataFrame, time: str, marks: DataFrame, mark: str, bucket_ms: int = 10 * MINUTE_MS
 ) -> DataFrame:
     """An as-of join: add the latest of the times in ``marks[mark]`` at or before ``rows[time]``.
 
@@ -100,7 +100,7 @@ def with_latest_mark(
         F.collect_set(mark).alias("own"), F.max(mark).alias("last")
     )
     earlier_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = (
+    calendar = materialize(
         rows.select("bucket")
         .distinct()
         .join(own.drop("own"), "bucket", "full")

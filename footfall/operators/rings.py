@@ -1,39 +1,41 @@
 """Bot rings: users connected by links, where a link is two or more flagged windows in common.
 
-A botnet of n members has about n**2 links, so links are counted without being listed:
+A botnet of n members has about n**2 links, so crowded windows must not be searched pair by pair:
 
 1. Users with the same windows form a *squad*, represented by its least id, the ``leader``.
-2. Most squads have few windows. Their partners are counted by inclusion and exclusion over the
-   subsets of those windows, which takes linear time however crowded a window is.
-3. A squad with too many windows for that is matched against the squads in its windows.
+2. A squad's most crowded windows are its ``core``. Links between cores are counted without being
+   listed, by inclusion and exclusion over the subsets of each core, which takes linear time.
+3. Any other link runs through a window outside the core of one of its squads. Only in these
+   quieter windows does a squad look up who else is there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.components import component_roots
+from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
 
-FEW_WINDOWS = 6
+CORE_WINDOWS = 6
 _TILES = 32
 
 
 def _shared_windows(flagged: DataFrame) -> DataFrame:
-    """Per user, the sorted ``windows`` in which somebody else is flagged too."""
+    """Per user, the ``windows`` in which somebody else is flagged too, the most crowded first."""
     crowds = flagged.groupBy("win_start").agg(F.count("*").alias("crowd"))
-    shared = F.when(F.col("crowd") > 1, F.col("win_start"))
-    per_user = flagged.join(crowds, "win_start").groupBy("user_id")
-    return per_user.agg(F.sort_array(F.collect_list(shared)).alias("windows"))
+    shared = F.when(F.col("crowd") > 1, F.struct("crowd", "win_start"))
+    per_user = lookup_join(flagged, crowds, ["win_start"]).groupBy("user_id")
+    return per_user.agg(F.sort_array(F.collect_list(shared), asc=False).win_start.alias("windows"))
 
 
-def _contacts_by_subsets(squads: DataFrame) -> DataFrame:
+def _contacts_in_cores(squads: DataFrame) -> DataFrame:
     """Rows of ``leader``, a linked ``other`` leader, and a term of the leader's ``reach``.
 
-    A user with k windows in common holds C(k, j) of a squad's subsets of size j. Weighted with
+    A core with k windows in common holds C(k, j) of a squad's subsets of size j. Weighted with
     (-1)**j * (j - 1), these add up to one for every k of two or more.
     """
-    masks = F.sequence(F.lit(3), F.call_function("shiftleft", F.lit(1), F.size("windows")) - 1)
-    chosen = F.filter("windows", lambda _, index: F.getbit("mask", index) == 1)
+    masks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("core")) - 1)
+    chosen = F.filter("core", lambda _, index: F.getbit("mask", index) == 1)
     subsets = (
         squads.withColumn("mask", F.explode(masks))
         .where(F.bit_count("mask") >= 2)
@@ -44,50 +46,66 @@ def _contacts_by_subsets(squads: DataFrame) -> DataFrame:
     )
     size = F.size("subset")
     weight = F.when(size % 2 == 0, size - 1).otherwise(1 - size)
-    return subsets.join(holders, "subset").select(
+    return lookup_join(subsets, materialize(holders), ["subset"]).select(
         "leader", "other", (weight * F.col("holders")).alias("reach")
     )
 
 
-def _contacts_by_matching(squads: DataFrame) -> DataFrame:
-    """The same rows for the links that involve a busy squad. Crowded windows are cut into tiles."""
-    seats = squads.select("leader", "members", "is_busy", F.explode("windows").alias("window"))
-    busy = seats.where("is_busy").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
-    tasks = squads.sparkSession.sparkContext.defaultParallelism
-    anyone = (
-        seats.toDF("other", "other_members", "other_is_busy", "window")
-        .withColumn("tile", F.pmod(F.hash("other"), F.lit(_TILES)))
-        .repartition(tasks, "window", "tile")
+def _contacts_outside_cores(squads: DataFrame) -> DataFrame:
+    """The same rows for the links that the cores miss. Each window is spread over several tasks."""
+    seats = squads.select(
+        F.struct("leader", "members", "core").alias("squad"),
+        F.posexplode("windows").alias("index", "window"),
+    ).select("squad", "window", (F.col("index") < F.size("squad.core")).alias("in_core"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1)))
+    askers = seats.where(~F.col("in_core")).withColumn("tile", every_tile)
+    present = (
+        seats.toDF("other", "window", "in_other_core")
+        .withColumn("tile", F.pmod(F.hash("other.leader"), F.lit(_TILES)))
+        .repartition(squads.sparkSession.sparkContext.defaultParallelism, "window", "tile")
     )
-    linked = (
-        anyone.join(busy, ["window", "tile"])
-        .groupBy("leader", "members", "other", "other_members", "other_is_busy")
-        .count()
-        .where(F.col("count") >= 2)
+    # Two squads that both ask in a window find each other twice, which counts as one meeting.
+    counts = F.col("in_other_core") | (F.col("squad.leader") <= F.col("other.leader"))
+    in_both_cores = F.size(F.array_intersect("squad.core", "other.core"))
+    pair = F.sort_array(F.array(*[F.col(side).dropFields("core") for side in ("squad", "other")]))
+    return (
+        present.join(askers, ["window", "tile"])
+        .where(counts & (in_both_cores < 2))
+        .groupBy(pair.alias("pair"))
+        .agg((F.count("*") + F.max(in_both_cores)).alias("in_common"))
+        .where(F.col("in_common") >= 2)
+        .select(F.explode(F.array_distinct(F.array("pair", F.reverse("pair")))).alias("pair"))
+        .selectExpr("pair[0].leader AS leader", "pair[1].leader AS other", "pair[1].members AS reach")
     )
-    there = linked.select("leader", "other", F.col("other_members").alias("reach"))
-    return there.union(linked.where(~F.col("other_is_busy")).select("other", "leader", "members"))
 
 
-def rings(flagged: DataFrame, few_windows: int = FEW_WINDOWS) -> DataFrame:
+def rings(flagged: DataFrame, core_windows: int = CORE_WINDOWS) -> DataFrame:
     """Per flagged user: the least id in their ring, its size, and their number of direct links."""
     users = materialize(_shared_windows(materialize(flagged.select("user_id", "win_start"))))
-    can_link = F.size("windows") >= 2
     squads = materialize(
-        users.where(can_link)
+        users.where(F.size("windows") >= 2)
         .groupBy("windows")
         .agg(F.min("user_id").alias("leader"), F.count("*").alias("members"))
-        .withColumn("is_busy", F.size("windows") > few_windows)
-    )
+    ).withColumn("core", F.slice("windows", 1, core_windows))
     contacts = materialize(
-        _contacts_by_subsets(squads.where(~F.col("is_busy"))).union(_contacts_by_matching(squads))
+        _contacts_in_cores(squads)
+        .unionByName(_contacts_outside_cores(squads))
+        .groupBy("leader", "other")
+        .agg(F.sum("reach").alias("reach"))
     )
     roots = component_roots(contacts, "leader", "other").withColumnRenamed("node", "leader")
     # A squad reaches itself, so its reach counts each member once too often.
     links = contacts.groupBy("leader").agg((F.sum("reach") - 1).alias("links"))
-    placed = squads.join(roots, "leader", "left").withColumn("root", F.coalesce("root", "leader"))
-    sizes = placed.groupBy("root").agg(F.sum("members").alias("ring_size"))
-    in_squads = users.join(placed.join(links, "leader").join(sizes, "root"), "windows").select(
-        "user_id", F.col("root").alias("ring_id"), "ring_size", "links"
+    placed = materialize(
+        squads.join(links, "leader")
+        .join(roots, "leader", "left")
+        .select("windows", "members", "links", F.coalesce("root", "leader").alias("ring_id"))
+    )
+    sizes = placed.groupBy("ring_id").agg(F.sum("members").alias("ring_size"))
+    members = lookup_join(users, placed, ["windows"], "left")
+    return lookup_join(members, sizes, ["ring_id"], "left").select(
+        "user_id",
+        F.coalesce("ring_id", "user_id").alias("ring_id"),
+        F.coalesce("ring_size", F.lit(1)).alias("ring_size"),
+        F.coalesce("links", F.lit(0)).alias("links"),
     )
-    return in_squads.union(users.where(~can_link).select("user_id", "user_id", F.lit(1), F.lit(0)))

@@ -1,5 +1,6 @@
 """The final results of the streaming jobs, after a stored table has been replayed through them."""
 
+from collections.abc import Iterator
 from itertools import islice
 from typing import TypeVar
 
@@ -67,9 +68,12 @@ def resume_after_stop_job(
 ) -> DataFrame:
     """All closed windows and sessions, from a job that is stopped half-way and started again."""
     folder, source = scratch_folder(spark, "archive"), TOPIC_LINES.locate(spark, data_dir)
-    deliveries = replay.lines_in_event_order(source, folder / "replay", settings, at_least=2)
-    feeds.SpanArchive(folder, settings).replay(islice(deliveries, 1))
-    return feeds.SpanArchive(folder, settings).replay(deliveries).output()
+
+    def deliveries() -> Iterator[DataFrame]:
+        return replay.lines_in_event_order(source, folder / "replay", settings, at_least=2)
+
+    feeds.SpanArchive(folder, settings).replay(islice(deliveries(), 1))
+    return feeds.SpanArchive(folder, settings).replay(deliveries()).output()
 
 
 def _as_they_arrived(

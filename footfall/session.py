@@ -20,6 +20,11 @@ def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkS
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply options for the length of a block, except those that the caller has chosen."""

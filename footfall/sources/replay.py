@@ -18,6 +18,9 @@ from footfall.settings import DAY_MS, DEFAULTS, Settings
 from footfall.sources.tables import PAGE_VISITS, TOPIC_LINES, Table
 from footfall.storage.folder import Folder
 
+# Unless rows are gathered by delivery, every task may write a small file to every delivery.
+GATHER_ABOVE_BYTES = 4 * 2**30
+
 
 def visits_in_event_order(
     source: Folder, work: Folder, settings: Settings = DEFAULTS, at_least: int = 1
@@ -66,7 +69,10 @@ def _deliver(
     waiting, inbox = work / "waiting", (work / "inbox").create()
     if not waiting.exists():
         reader = source.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        waiting.publish(assign(reader.parquet(source.path)), ["delivery"])
+        assigned = assign(reader.parquet(source.path))
+        if source.size_bytes() > GATHER_ABOVE_BYTES:
+            assigned = assigned.hint("rebalance", "delivery")
+        waiting.publish(assigned, ["delivery"])
     names = sorted(waiting.names("delivery="), key=lambda name: int(name.partition("=")[2]))
     stream = table.stream(inbox)
     # Let the job finish an interrupted delivery first, or set up its output if there is no input.

@@ -31,13 +31,13 @@ class FolderTopic:
     def send(self, lines: DataFrame, batch_id: int) -> None:
         """Add one batch of keyed lines, exactly once, in one subfolder per partition.
 
-        Every task writes to all partitions, so a hot key causes neither shuffle nor straggler.
+        Rebalancing gives files of even size, and splits the partition of a hot key over many tasks.
         """
         schema = "partition_no int, msg_key string, line string, appended_at timestamp, part int"
         stamped = lines.withColumns(
             {"appended_at": F.current_timestamp(), "part": F.col("partition_no")}
         )
-        BatchTable(self.folder, schema, ["part"]).append(stamped, batch_id)
+        BatchTable(self.folder, schema, ["part"]).append(stamped.hint("rebalance", "part"), batch_id)
 
 
 @dataclass(frozen=True)

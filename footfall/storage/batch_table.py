@@ -1,4 +1,4 @@
-"""An append-only table for ``foreachBatch`` sinks."""
+"""Append-only tables for ``foreachBatch`` sinks."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.storage.folder import Folder
+from footfall.storage.folder import Folder, OwnFolder
 
 
 class BatchTable:
@@ -27,7 +27,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a micro-batch, unless an earlier attempt has done so."""
         if not self.has(batch_id):
-            self._batch(batch_id).publish(rows.to(self.schema), self.partition_by)
+            self._write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the micro-batches before the given one."""
@@ -45,6 +45,26 @@ class BatchTable:
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
 
+    def _write(self, rows: DataFrame, batch_id: int) -> OwnFolder:
+        return self._batch(batch_id).publish(rows.to(self.schema), self.partition_by)
+
+
+class HandoverTable(BatchTable):
+    """Rows that each micro-batch leaves for the next one.
+
+    Only the two latest batches can still be needed, so older ones of this run are removed.
+    """
+
+    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(folder, schema, partition_by)
+        self._written: list[OwnFolder] = []
+
+    def _write(self, rows: DataFrame, batch_id: int) -> OwnFolder:
+        self._written.append(super()._write(rows, batch_id))
+        if len(self._written) > 2:
+            self._written.pop(0).remove()
+        return self._written[-1]
+
 
 def no_rows(folder: Folder, schema: StructType) -> DataFrame:
     """An empty table, of a kind that the optimiser knows to be empty."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.boards import BOTS, EXPIRING_BOARDS, latest_writes
+from footfall.operators.boards import BOTS, EXPIRING_BOARDS, latest_writes, outlasts
 from footfall.operators.bots import BOT_FLAG
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import KeyedTable
@@ -58,8 +58,8 @@ class BoardStore:
 
         With ``at_ms`` the clearing is dated back to that event time, and later writes stay.
         """
-        written_since = F.lit(False) if at_ms is None else F.col("written_ms") >= at_ms
-        self._table.retain(~F.col("board").isin(*EXPIRING_BOARDS) | written_since)
+        never_expires = ~F.col("board").isin(*EXPIRING_BOARDS)
+        self._table.retain(never_expires if at_ms is None else outlasts(at_ms))
 
     def reset(self) -> None:
         """Empty the three boards and the bot set in one step."""

@@ -1,35 +1,46 @@
 """Working space under the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import is_local
 from footfall.storage.folder import Folder, OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new, empty shared folder that is removed when the application ends."""
-    folder = shared_root(spark).new_child(f"footfall-{purpose}")
-    folder.remove_at_exit()
-    return folder
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as an endless job must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
-def spill(rows: DataFrame) -> OwnFolder:
-    """Write an intermediate result to a scratch folder."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(folder.path)
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, empty shared folder that lasts as long as its scope, or else as the application."""
+    folder = shared_root(spark).new_child(f"footfall-{purpose}")
+    cleanup = _scope.get()
+    if cleanup is None:
+        folder.remove_at_exit()
+    else:
+        cleanup.callback(folder.remove)
     return folder
 
 
@@ -38,4 +49,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table also tells the optimiser its true size, and can be read column by column.
     """
-    return spill(rows).read(rows.schema)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(folder.path)
+    return folder.read(rows.schema)

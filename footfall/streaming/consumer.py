@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.operators.boards import BOTS, SESSION, WINDOW, board_writes
+from footfall.operators.boards import SESSION, WINDOW, board_writes, outlasts
 from footfall.operators.clicks import line_clicks, malformed, visit_clicks
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.tables import TOPIC_LINES
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.closing import closed_spans
-from footfall.streaming.job import StreamJob, parquet_sink
+from footfall.streaming.job import StreamJob, batch_sink, parquet_sink
 from footfall.streaming.ledger import CLOSED, SpanLedger, with_status
 
 
@@ -33,7 +33,7 @@ class Consumer(StreamJob):
         spans = closed_spans(line_clicks(rows, strict=self.strict), self.settings)
         writes = board_writes(spans, self.settings)
         return {
-            "boards": writes.writeStream.foreachBatch(lambda batch, _: self.store.record(batch)),
+            "boards": batch_sink(writes, lambda batch, _: self.store.record(batch)),
             "quarantine": parquet_sink(malformed(rows), self.folder / "quarantine"),
         }
 
@@ -50,7 +50,7 @@ class ExpiringBoards(StreamJob):
         self._ledger = SpanLedger(folder / "spans", [WINDOW, SESSION], settings)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"boards": visit_clicks(rows).writeStream.foreachBatch(self._update)}
+        return {"boards": batch_sink(visit_clicks(rows), self._update)}
 
     def _update(self, clicks: DataFrame, batch_id: int) -> None:
         self._ledger.advance(clicks, batch_id)
@@ -60,8 +60,7 @@ class ExpiringBoards(StreamJob):
         if self._epoch_start(batch_id - 1) not in (None, epoch_start):
             self.store.expire(epoch_start)
         closed = with_status(self._ledger.table.read_batch(batch_id), CLOSED)
-        lasts = (F.col("board") == BOTS) | (F.col("written_ms") >= epoch_start)
-        self.store.record(board_writes(closed, self.settings).where(lasts))
+        self.store.record(board_writes(closed, self.settings).where(outlasts(epoch_start)))
 
     def _epoch_start(self, batch_id: int) -> int | None:
         watermark = self._ledger.watermark_ms(batch_id)

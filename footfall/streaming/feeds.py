@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.operators.bots import is_flagged
 from footfall.operators.clicks import line_clicks, visit_clicks
-from footfall.operators.delivery import RECORD_ID
+from footfall.operators.delivery import RECORD_ID, required_offset
 from footfall.operators.windows import duration_ms
+from footfall.settings import DEFAULTS, Settings
+from footfall.storage.batch_table import BatchTable
+from footfall.storage.folder import Folder
+from footfall.storage.scratch import materialize
 from footfall.streaming.closing import (
     clock_window,
     clock_window_start,
@@ -15,7 +20,9 @@ from footfall.streaming.closing import (
     closed_windows,
     with_clock,
 )
-from footfall.streaming.job import AppendJob
+from footfall.streaming.job import AppendJob, StreamJob, batch_sink
+
+_OFFSET_SET_BITS = 16
 
 
 class WindowFeed(AppendJob):
@@ -62,28 +69,46 @@ class FloodFeed(AppendJob):
         return windows.where(is_flagged(self.settings)).withColumnRenamed("user_id", "user_key")
 
 
-class SiteRateFeed(AppendJob):
-    """From topic lines, the totals of the whole page per closed window, without redeliveries."""
+class SiteRateFeed(StreamJob):
+    """From topic lines, the totals of the whole page per closed window, without redeliveries.
 
-    schema = (
-        "win_start bigint, visits bigint, users bigint, bot_users bigint, peak_user_visits bigint"
-    )
+    Copies of a record share its user and window, so the state holds a set of offsets for each of
+    those rather than a row for each record. Sets are cut by offset, which bounds their size. All
+    sets of a window leave the state in one micro-batch, where they are added up.
+    """
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        length = self.settings.window_ms
-        return (
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
+        super().__init__(folder, settings)
+        self._totals = BatchTable(
+            folder / "output",
+            "win_start bigint, visits bigint, users bigint, bot_users bigint, "
+            "peak_user_visits bigint",
+        )
+
+    def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        window = clock_window(self.settings.window_ms, self.settings.window_ms)
+        counts = (
             with_clock(line_clicks(rows, *RECORD_ID), self.settings)
-            # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
-            .groupBy(clock_window(length, length), "user_id", *RECORD_ID)
-            .agg(F.count("*").alias("deliveries"))
-            .groupBy("window", "user_id")
-            .agg(F.count("*").alias("visits"))
-            .groupBy("window")
+            .groupBy("user_id", window, "partition_no", F.shiftright("log_offset", _OFFSET_SET_BITS))
+            .agg(F.size(F.collect_set(required_offset())).alias("visits"))
+            .select("user_id", clock_window_start(), "visits")
+        )
+        return {"output": batch_sink(counts, self._add_up)}
+
+    def output(self) -> DataFrame:
+        return self._totals.read()
+
+    def _add_up(self, counts: DataFrame, batch_id: int) -> None:
+        totals = (
+            counts.groupBy("win_start", "user_id")
+            .agg(F.sum("visits").alias("visits"))
+            .groupBy("win_start")
             .agg(
                 F.sum("visits").alias("visits"),
                 F.count("*").alias("users"),
                 F.count_if(is_flagged(self.settings)).alias("bot_users"),
                 F.max("visits").alias("peak_user_visits"),
             )
-            .select("*", clock_window_start())
         )
+        # Spark commits its state as the batch is read, so even one that is already stored is read.
+        self._totals.append(materialize(totals), batch_id)

@@ -2,22 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.epoch import EARLIEST_MS
 from footfall.functions.lines import user_key
 from footfall.operators.boards import WINDOW
-from footfall.operators.bots import block_starts, is_blocked, limit_crossings, listed_bots
+from footfall.operators.bots import (
+    block_starts,
+    is_blocked,
+    is_flagged,
+    listed_bots,
+    with_crossing,
+)
 from footfall.operators.clicks import visit_clicks
 from footfall.operators.joins import lookup_join
 from footfall.operators.windows import window_start
 from footfall.settings import DEFAULTS, Settings
-from footfall.storage.batch_table import BatchTable
+from footfall.storage.batch_table import BatchTable, HandoverTable
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import KeyedTable
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import StreamJob, batch_sink
 from footfall.streaming.ledger import SpanLedger
 
 
@@ -43,7 +49,7 @@ class BlockFilter(StreamJob):
         )
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"filter": visit_clicks(rows).writeStream.foreachBatch(self._filter)}
+        return {"filter": batch_sink(visit_clicks(rows), self._filter)}
 
     def passed(self) -> DataFrame:
         return self._clicks.read().where("passed").drop("passed")
@@ -77,29 +83,43 @@ class EarlyAlerts(StreamJob):
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
         super().__init__(folder, settings)
-        self._open = BatchTable(folder / "open", "user_id bigint, event_ms bigint, visits bigint")
-        self.alerts = BatchTable(
-            folder / "alerts", "user_id bigint, win_start bigint, alert_ms bigint, lead_ms bigint"
+        self._open = HandoverTable(
+            folder / "open", "user_id bigint, event_ms bigint, visits bigint"
+        )
+        self.alerts = KeyedTable(
+            folder / "alerts",
+            "user_id bigint, win_start bigint, alert_ms bigint, lead_ms bigint",
+            key=["user_id"],
         )
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": visit_clicks(rows).writeStream.foreachBatch(self._watch)}
+        return {"alerts": batch_sink(visit_clicks(rows), self._watch)}
 
     def _watch(self, clicks: DataFrame, batch_id: int) -> None:
         settings = self.settings
-        pooled = self._open.read_batch(batch_id - 1).union(clicks.withColumn("visits", F.lit(1)))
-        watermark = pooled.agg(F.max("event_ms") - settings.allowed_delay_ms).scalar()
-
-        def counts(condition: Column) -> DataFrame:
-            grouped = pooled.where(condition).groupBy("user_id", "event_ms")
-            return grouped.agg(F.sum("visits").alias("visits"))
-
-        alerts = (
-            limit_crossings(counts(F.col("event_ms") <= watermark), settings)
+        counts = self._open.read_batch(batch_id - 1).union(clicks.withColumn("visits", F.lit(1)))
+        watermark = counts.agg(F.max("event_ms") - settings.allowed_delay_ms).first()[0]
+        if watermark is None:
+            return
+        settled = counts.where(F.col("event_ms") <= watermark)
+        self.alerts.upsert(self._new_alerts(settled), position=batch_id)
+        still_open = counts.where(window_start(settings) + settings.window_ms > watermark)
+        merged = still_open.groupBy("user_id", "event_ms").agg(F.sum("visits").alias("visits"))
+        self._open.append(merged, batch_id)
+
+    def _new_alerts(self, counts: DataFrame) -> DataFrame:
+        settings = self.settings
+        first_floods = (
+            counts.groupBy("user_id", window_start(settings))
+            .agg(F.sum("visits").alias("visits"))
+            .where(is_flagged(settings))
             .groupBy("user_id")
-            .agg(F.min("win_start").alias("win_start"), F.min("crossed_ms").alias("alert_ms"))
-            .withColumn("lead_ms", F.col("win_start") + settings.window_ms - F.col("alert_ms"))
-            .join(self.alerts.read(before=batch_id), "user_id", "anti")
+            .agg(F.min("win_start").alias("win_start"))
+        )
+        new = first_floods.join(self.alerts.read(), "user_id", "anti")
+        return with_crossing(new, counts, settings).withColumns(
+            {
+                "alert_ms": F.col("crossed_ms"),
+                "lead_ms": F.col("win_start") + settings.window_ms - F.col("crossed_ms"),
+            }
         )
-        self.alerts.append(alerts, batch_id)
-        self._open.append(counts(window_start(settings) + settings.window_ms > watermark), batch_id)

@@ -5,16 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.epoch import to_epoch_ms, utc_date
-from footfall.functions.lines import line_time
 from footfall.operators.clicks import line_clicks, malformed
-from footfall.operators.delivery import RECORD_ID
+from footfall.operators.delivery import RECORD_ID, required_offset
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.tables import TOPIC_LINES
 from footfall.storage.batch_table import BatchTable
 from footfall.storage.folder import Folder
-from footfall.streaming.job import StreamJob
+from footfall.storage.scratch import materialize
+from footfall.streaming.job import StreamJob, batch_sink
 
-_COUNTS = ("delivered", "stored", "quarantined", "redelivered")
+_LOAD = ("load_date", "partition_no")
+
+
+def _add_up(loads: DataFrame) -> DataFrame:
+    """Combine partial counts into one row of the report per load date and partition."""
+    delivered, stored, quarantined = (
+        F.coalesce(F.sum(count), F.lit(0)) for count in ("delivered", "stored", "quarantined")
+    )
+    return loads.groupBy(*_LOAD).agg(
+        delivered.alias("delivered"),
+        stored.alias("stored"),
+        quarantined.alias("quarantined"),
+        (delivered - stored - quarantined).alias("redelivered"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+    )
 
 
 class Ingest(StreamJob):
@@ -33,7 +48,9 @@ class Ingest(StreamJob):
             "appended_at timestamp, load_date date",
             ["load_date"],
         )
-        self.quarantine = BatchTable(folder / "quarantine", f"{TOPIC_LINES.schema}, reason string")
+        self.quarantine = BatchTable(
+            folder / "quarantine", f"{TOPIC_LINES.schema}, reason string, load_date date"
+        )
         self._loads = BatchTable(
             folder / "loads",
             "load_date date, partition_no int, delivered bigint, stored bigint, "
@@ -41,56 +58,49 @@ class Ingest(StreamJob):
         )
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        offset = F.coalesce("log_offset", F.raise_error("cannot ingest records without offsets"))
-        return {"ingest": rows.withColumn("log_offset", offset).writeStream.foreachBatch(self._load)}
+        dated = rows.withColumns(
+            {"log_offset": required_offset(), "load_date": utc_date(to_epoch_ms("appended_at"))}
+        )
+        return {"ingest": batch_sink(dated, self._load)}
 
     def report(self) -> DataFrame:
         """Per load date and partition, what became of the delivered rows."""
-        return (
-            self._loads.read()
-            .groupBy("load_date", "partition_no")
-            .agg(
-                *[F.sum(count).alias(count) for count in _COUNTS],
-                F.min("first_offset").alias("first_offset"),
-                F.max("last_offset").alias("last_offset"),
-            )
-        )
+        return _add_up(self._loads.read())
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        is_new = F.col("seen").isNull()
-        records = (
-            lines.groupBy(*lines.columns)
-            .agg(F.count("*").alias("deliveries"))
-            .join(self._seen(lines, batch_id), list(RECORD_ID), "left")
-            .withColumn("load_date", utc_date(to_epoch_ms("appended_at")))
-            .persist()
-        )
-        try:
-            clicks = line_clicks(records.where(is_new), *RECORD_ID, "appended_at", "load_date")
-            self.clicks.append(clicks.withColumnRenamed("user_id", "user_key"), batch_id)
-            self.quarantine.append(malformed(records.where(is_new)), batch_id)
-            new, stored = F.count_if(is_new), F.count(F.when(is_new, line_time("line")))
-            load = records.groupBy("load_date", "partition_no").agg(
-                F.sum("deliveries").alias("delivered"),
-                stored.alias("stored"),
-                (new - stored).alias("quarantined"),
-                (F.sum("deliveries") - new).alias("redelivered"),
+        arrived = materialize(
+            lines.groupBy(*_LOAD).agg(
+                F.count("*").alias("delivered"),
                 F.min("log_offset").alias("first_offset"),
                 F.max("log_offset").alias("last_offset"),
+                F.min("appended_at").alias("first_append"),
+                F.max("appended_at").alias("last_append"),
             )
-            self._loads.append(load, batch_id)
-        finally:
-            records.unpersist()
+        )
+        seen = self._seen(arrived, batch_id) if batch_id else None
 
-    def _seen(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """The ids of the earlier records of which ``lines`` might hold copies."""
-        micros = F.unix_micros("appended_at")
-        bounds = lines.agg(F.min(micros), F.max(micros)).first()
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-        dates = F.col("load_date").between(utc_date(to_epoch_ms(first)), utc_date(to_epoch_ms(last)))
-        stored = self.clicks.read(before=batch_id).where(dates)
+        def store(table: BatchTable, records: DataFrame, counted_as: str) -> DataFrame:
+            new = records.distinct()
+            table.append(new if seen is None else new.join(seen, list(RECORD_ID), "anti"), batch_id)
+            return table.read_batch(batch_id).select(*_LOAD, F.lit(1).alias(counted_as))
+
+        clicks = line_clicks(lines, *RECORD_ID, "appended_at", "load_date")
+        stored = store(self.clicks, clicks.withColumnRenamed("user_id", "user_key"), "stored")
+        quarantined = store(self.quarantine, malformed(lines), "quarantined")
+        # The report counts the rows that were really written.
+        written = stored.unionByName(quarantined, allowMissingColumns=True)
+        self._loads.append(_add_up(arrived.unionByName(written, allowMissingColumns=True)), batch_id)
+
+    def _seen(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The ids of the earlier records of which a micro-batch might hold copies."""
+        bounds = arrived.agg(
+            F.unix_micros(F.min("first_append")), F.unix_micros(F.max("last_append"))
+        )
+        first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds.first())
+        dates = (utc_date(to_epoch_ms(bound)) for bound in (first, last))
         return (
-            stored.unionByName(self.quarantine.read(before=batch_id), allowMissingColumns=True)
-            .where(F.col("appended_at").between(first, last))
-            .select(*RECORD_ID, F.lit(True).alias("seen"))
+            self.clicks.read(before=batch_id)
+            .unionByName(self.quarantine.read(before=batch_id), allowMissingColumns=True)
+            .where(F.col("load_date").between(*dates) & F.col("appended_at").between(first, last))
+            .select(*RECORD_ID)
         )

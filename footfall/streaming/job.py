@@ -1,23 +1,29 @@
 """What all streaming jobs have in common: checkpoints, triggers and state-store options."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.session import default_options
+from footfall.session import default_options, is_local
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.folder import Folder
+from footfall.storage.scratch import scratch_scope
+
+WITHOUT_PAUSE = "0 seconds"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_LEAST_CLUSTER_PARTITIONS = 200
 
 STATE_OPTIONS = {
     # State lives off the heap, and a micro-batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Clicks are merged into sessions before the shuffle, which tames hot users.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -29,6 +35,15 @@ MOUNTED_FOLDER_OPTIONS = {
 }
 
 
+def stream_options(folder: Folder) -> dict[str, str]:
+    """The options of a job that is kept in ``folder``, unless the session sets its own."""
+    # Spark never merges partitions of state, and commits each of them in every micro-batch.
+    cores = folder.spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(folder.spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+    options = STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(partitions)}
+    return options | MOUNTED_FOLDER_OPTIONS if folder.scheme == "file" else options
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoints and tables in one folder, and resumes from there."""
 
@@ -43,24 +58,29 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a micro-batch at each interval, such as '2 seconds', or else just until caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        options = STATE_OPTIONS | (MOUNTED_FOLDER_OPTIONS if self.folder.scheme == "file" else {})
-        with default_options(rows.sparkSession, options):
-            return [
-                sink.option("checkpointLocation", f"{self.folder.path}/checkpoints/{name}")
-                .trigger(**trigger)
-                .start()
-                for name, sink in self.sinks(rows).items()
-            ]
+        queries = []
+        try:
+            with default_options(rows.sparkSession, stream_options(self.folder)):
+                for name, sink in self.sinks(rows).items():
+                    checkpoint = f"{self.folder.path}/checkpoints/{name}"
+                    queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
+        except BaseException:
+            stop_all(queries)
+            raise
+        return queries
 
     def run(self, rows: DataFrame, every: str | None = None) -> Self:
         """Like ``start``, but waits for the end."""
         await_all(self.start(rows, every))
         return self
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> Self:
-        """Catch up with each delivery in turn, restarting from the checkpoint in between."""
-        for rows in deliveries:
-            self.run(rows)
+    def replay(self, deliveries: Iterator[DataFrame]) -> Self:
+        """Catch up with each delivery in turn, and stop after the last."""
+        queries = self.start(next(deliveries), WITHOUT_PAUSE)
+        try:
+            catch_up(queries, deliveries)
+        finally:
+            stop_all(queries)
         return self
 
 
@@ -90,6 +110,25 @@ def parquet_sink(rows: DataFrame, table: Folder) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table.path)
 
 
+def batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Pass every micro-batch and its number to ``handle``, and clear up its scratch folders."""
+
+    def handle_and_clear_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(handle_and_clear_up)
+
+
+def catch_up(queries: Sequence[StreamingQuery], deliveries: Iterator[DataFrame]) -> None:
+    """Let the queries, in order, process what has arrived, and then each further delivery."""
+    while True:
+        for query in queries:
+            query.processAllAvailable()
+        if next(deliveries, None) is None:
+            return
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

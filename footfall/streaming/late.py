@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.operators.clicks import visit_clicks
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.folder import Folder
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import StreamJob, batch_sink
 from footfall.streaming.ledger import CLOSED, LATE, SpanLedger, with_status
 
 _log = logging.getLogger(__name__)
@@ -23,10 +23,10 @@ class LateAwareSpans(StreamJob):
 
     def __init__(self, folder: Folder, kind: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(folder, settings)
-        self._ledger = SpanLedger(folder / "spans", [kind], settings)
+        self._ledger = SpanLedger(folder / "spans", [kind], settings, keep_history=True)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"spans": visit_clicks(rows).writeStream.foreachBatch(self._ledger.advance)}
+        return {"spans": batch_sink(visit_clicks(rows), self._ledger.advance)}
 
     def emitted(self) -> DataFrame:
         return with_status(self._ledger.table.read(), CLOSED)

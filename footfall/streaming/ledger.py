@@ -14,7 +14,7 @@ from footfall.operators.boards import WINDOW, of_kind
 from footfall.operators.sessions import merge_spans, session_pieces
 from footfall.operators.windows import span_of_spans, window_start
 from footfall.settings import Settings
-from footfall.storage.batch_table import BatchTable
+from footfall.storage.batch_table import BatchTable, HandoverTable
 from footfall.storage.folder import Folder
 
 OPEN = "open"
@@ -32,13 +32,17 @@ class SpanLedger:
     """Pools each micro-batch with the spans still open, and files the result by ``status``.
 
     A span is late if it ends at or before the watermark of the earlier micro-batches, closed if it
-    ends at or before the new watermark, and else open. Only open spans are read again.
+    ends at or before the new watermark, and else open. Only open spans are read again, so the
+    spans of earlier micro-batches stay only if ``keep_history`` is set.
     """
 
-    def __init__(self, folder: Folder, kinds: Sequence[str], settings: Settings) -> None:
+    def __init__(
+        self, folder: Folder, kinds: Sequence[str], settings: Settings, keep_history: bool = False
+    ) -> None:
         self.kinds = kinds
         self.settings = settings
-        self.table = BatchTable(
+        table_type = BatchTable if keep_history else HandoverTable
+        self.table = table_type(
             folder,
             "kind string, user_id bigint, t_in bigint, t_out bigint, visits bigint, "
             "close_ms bigint, status string",

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.lines import user_key
-from footfall.operators.bots import listed_bots
+from footfall.operators.bots import listed_bot_ids
 from footfall.operators.clicks import keyed_lines, visit_clicks
 from footfall.operators.joins import lookup_join
 from footfall.settings import DEFAULTS, Settings
@@ -15,7 +14,7 @@ from footfall.sources.tables import PAGE_VISITS
 from footfall.sources.topic import Topic
 from footfall.storage.batch_table import BatchTable
 from footfall.storage.folder import Folder
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import StreamJob, batch_sink
 
 REJECTED = "rejected"
 WITHHELD = "withheld"
@@ -25,7 +24,8 @@ class Sender(StreamJob):
     """Sends each visit to the topic or sets it aside, never both.
 
     A visit is rejected if it lacks a user or a time, and withheld if its user is a bot.
-    ``bot_set`` is called for every micro-batch, so new detections take effect at once.
+    ``bot_set`` returns one row per key. It is called for every micro-batch, so new detections take
+    effect at once.
     """
 
     def __init__(
@@ -44,19 +44,20 @@ class Sender(StreamJob):
         )
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"sender": rows.writeStream.foreachBatch(self._send)}
+        return {"sender": batch_sink(rows, self._send)}
 
     def _send(self, visits: DataFrame, batch_id: int) -> None:
-        is_complete = F.col("user_id").isNotNull() & F.col("visited_at").isNotNull()
-        keyed = visits.withColumn("user_key", user_key())
-        bots = listed_bots(self.bot_set())
-        withheld = lookup_join(keyed.where(is_complete), bots, ["user_key"], "semi")
-        reason = F.when(is_complete, WITHHELD).otherwise(REJECTED)
-        aside = keyed.where(~is_complete).unionByName(withheld).withColumn("reason", reason)
-        self.set_aside.append(aside, batch_id)
-
-        # The bot set may have grown by the time a failed batch runs again, so go by the record.
-        recorded = self.set_aside.read_batch(batch_id).where(F.col("reason") == WITHHELD)
-        withheld_users = recorded.select("user_id").distinct()
-        passed = lookup_join(visit_clicks(visits), withheld_users, ["user_id"], "anti")
+        bots = self._bots(batch_id).withColumn("is_bot", F.lit(True))
+        is_incomplete = F.col("user_id").isNull() | F.col("visited_at").isNull()
+        reason = F.when(is_incomplete, REJECTED).when(F.col("is_bot"), WITHHELD)
+        screened = lookup_join(visits, bots, ["user_id"], "left").withColumn("reason", reason)
+        self.set_aside.append(screened.where(F.col("reason").isNotNull()), batch_id)
+        passed = visit_clicks(screened.where(F.col("reason").isNull()))
         self.topic.send(keyed_lines(passed, self.settings.topic_partitions), batch_id)
+
+    def _bots(self, batch_id: int) -> DataFrame:
+        """Whom to withhold. A batch that runs again keeps to its record, even if the set has grown."""
+        if not self.set_aside.has(batch_id):
+            return listed_bot_ids(self.bot_set())
+        withheld = self.set_aside.read_batch(batch_id).where(F.col("reason") == WITHHELD)
+        return withheld.select("user_id").distinct()

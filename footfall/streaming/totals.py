@@ -10,7 +10,7 @@ from footfall.operators.windows import duration_ms
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import KeyedTable
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import StreamJob, batch_sink
 from footfall.streaming.ledger import CLOSED, LATE, OPEN, SpanLedger
 
 
@@ -28,7 +28,7 @@ class UserTotals(StreamJob):
         )
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": visit_clicks(rows).writeStream.foreachBatch(self._update)}
+        return {"totals": batch_sink(visit_clicks(rows), self._update)}
 
     def _update(self, clicks: DataFrame, batch_id: int) -> None:
         def only(status: str, value: Column) -> Column:

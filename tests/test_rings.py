@@ -10,8 +10,8 @@ from tests import brute_force
 from tests.helpers import rows_of
 
 
-@pytest.mark.parametrize("few_windows", [1, 3, 9])
-def test_rings_do_not_depend_on_which_squads_count_as_busy(spark, few_windows):
+@pytest.mark.parametrize("core_windows", [1, 3, 9])
+def test_rings_do_not_depend_on_the_size_of_the_cores(spark, core_windows):
     rng = random.Random(4)
     windows = {user: set(rng.sample(range(40), rng.randint(1, 6))) for user in range(-10, 50)}
     windows |= {100 + user: windows[user % 5] for user in range(12)}
@@ -19,7 +19,7 @@ def test_rings_do_not_depend_on_which_squads_count_as_busy(spark, few_windows):
         [(user, start) for user in windows for start in windows[user]],
         "user_id bigint, win_start bigint",
     )
-    assert rows_of(rings(flagged, few_windows)) == brute_force.rings(windows)
+    assert rows_of(rings(flagged, core_windows)) == brute_force.rings(windows)
 
 
 def test_a_botnet_with_a_billion_links_is_counted_without_listing_them(spark):
@@ -31,6 +31,16 @@ def test_a_botnet_with_a_billion_links_is_counted_without_listing_them(spark):
     assert rows_of(summary) == [(0, size, size - 1, size)]
 
 
+def test_busy_bots_in_one_crowded_minute_are_not_compared_pair_by_pair(spark):
+    size = 40_000
+    own_minutes = "sequence(id div 2 * 8, id div 2 * 8 + 7)"
+    flagged = spark.range(size).selectExpr(
+        "id AS user_id", f"explode(array_append({own_minutes}, -1L)) AS win_start"
+    )
+    summary = rings(flagged, core_windows=3).groupBy("ring_size", "links").count()
+    assert rows_of(summary) == [(2, 1, size)]
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(5).sample(range(1000), 200)
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (-5, -4), (-9, -9)], "a long, b long")
