@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from functools import partial
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from footfall.plans.catalog import all_queries
 from footfall.session import build_session
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.replay import lines_in_event_order, visits_in_event_order
-from footfall.sources.tables import BOARD_ENTRIES, KNOWN_BOTS, PAGE_VISITS, Table
+from footfall.sources.tables import BOARD_ENTRIES, KNOWN_BOTS, PAGE_VISITS, STORE_COMMANDS, Table
 from footfall.sources.topic import open_topic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
@@ -58,6 +61,7 @@ OPTIONS = {
     "--topic": {"required": True, "help": "Parquet file or folder, or kafka://host:port/name"},
     "--store": {"required": True, "help": "folder of the boards and the bot set"},
     "--folder": {"required": True, "help": "folder for this job's tables and checkpoints"},
+    "--calls": {"required": True, "help": "Parquet table of recorded flush and expire calls"},
     "--output": {"help": "new folder for the result; without it the first rows are printed"},
     "--boards": {"help": "Parquet table of board entries"},
     "--bot-set": {"help": "Parquet table of known bots"},
@@ -80,11 +84,7 @@ class Commands:
         function = all_queries()[name]
         own = inspect.signature(function).parameters.get("settings")
         settings = [replace(own.default, **self._chosen)] if own else []
-        result = function(self._spark, tables, *settings)
-        if output is None:
-            result.show(truncate=False)
-        else:
-            self._folder(output).publish(result)
+        self._emit(function(self._spark, tables, *settings), output)
 
     def send(self, visits: str, store: str, topic: str, folder: str, every: str | None) -> None:
         """Encode visits as keyed lines, withholding those of the bots in the store."""
@@ -180,6 +180,21 @@ class Commands:
         for key in keys:
             print(f"{key}\t{flags.get(key)}")
 
+    def list_bots(self, store: str, output: str | None) -> None:
+        """Print or export the whole bot set."""
+        self._emit(self._store(store).bot_set(), output)
+
+    def replay_expiry(self, visits: str, calls: str, store: str, folder: str) -> None:
+        """Apply recorded visits under recorded expiry calls, and keep what was cleared."""
+        clicks, recorded = self._clicks(visits), self._read(STORE_COMMANDS, calls)
+        target, history = self._store(store), self._folder(folder)
+        maintenance.replay_expiry(clicks, recorded, target, history, self._settings).show()
+
+    def replay_flushes(self, visits: str, calls: str, store: str) -> None:
+        """Apply recorded visits under the recorded restarts of the sender."""
+        clicks, recorded = self._clicks(visits), self._read(STORE_COMMANDS, calls)
+        maintenance.replay_flushes(clicks, recorded, self._store(store), self._settings)
+
     def expire(self, store: str) -> None:
         """Clear the viewer and engagement boards."""
         self._store(store).expire()
@@ -188,6 +203,12 @@ class Commands:
         """Empty all boards and the bot set."""
         self._store(store).reset()
 
+    def _emit(self, result: DataFrame, output: str | None) -> None:
+        if output is None:
+            result.show(truncate=False)
+        else:
+            self._folder(output).publish(result)
+
     def _folder(self, path: str) -> Folder:
         return Folder(self._spark, path)
 
@@ -215,33 +236,61 @@ class Commands:
             job.run(open_topic(self._spark, topic).stream(), every)
 
 
-def _add_command(commands: argparse.Action, name: str, method: Callable[..., None]) -> None:
+def _add_command(
+    commands: argparse.Action, name: str, method: Callable[..., None], config: dict[str, Any]
+) -> None:
+    def preset(key: str) -> dict[str, Any]:
+        return {"default": config[key], "required": False} if key in config else {}
+
     parser = commands.add_parser(
         name.replace("_", "-"), help=method.__doc__, description=method.__doc__
     )
     parser.set_defaults(method=method)
     for parameter in list(inspect.signature(method).parameters)[1:]:
-        option = parameter if parameter in OPTIONS else f"--{parameter.replace('_', '-')}"
-        parser.add_argument(option, **OPTIONS[option])
+        option = parameter if parameter in OPTIONS else _flag(parameter)
+        parser.add_argument(option, **OPTIONS[option] | preset(parameter))
+    parser.add_argument("--config", help="JSON file with values for options and settings")
     settings = parser.add_argument_group("settings")
     for field in fields(Settings):
-        default = getattr(DEFAULTS, field.name)
-        flag = f"--{field.name.replace('_', '-')}"
-        settings.add_argument(flag, type=int, metavar="N", help=f"default: {default}")
+        usage = {"type": int, "metavar": "N", "help": f"default: {getattr(DEFAULTS, field.name)}"}
+        settings.add_argument(_flag(field.name), **usage | preset(field.name))
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _read_config(argv: Sequence[str] | None) -> dict[str, Any]:
+    """The values in the file named by ``--config``. One file can serve all commands."""
+    parser = argparse.ArgumentParser("footfall", add_help=False, allow_abbrev=False)
+    parser.add_argument("--config", type=Path)
+    path = parser.parse_known_args(argv)[0].config
+    try:
+        config = {} if path is None else dict(json.loads(path.read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"cannot read {path}: {error}")
+    settings = {field.name for field in fields(Settings)}
+    for key in config:
+        if key not in settings and ("-" in key or _flag(key) not in OPTIONS):
+            parser.error(f"unknown key in {path}: {key}")
+    return config
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(config: dict[str, Any]) -> argparse.ArgumentParser:
+    """The parser of all commands. Options on the command line override those in ``config``."""
     parser = argparse.ArgumentParser("footfall", description="Click-stream analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():
         if not name.startswith("_"):
-            _add_command(commands, name, method)
+            _add_command(commands, name, method, config)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+    """Run one command, in the active Spark session or in a new one."""
+    parser = build_parser(_read_config(argv))
     arguments = vars(parser.parse_args(argv))
+    del arguments["config"]
     if arguments.get("replay") and arguments.get("every"):
         parser.error("--replay ends with its input, so it cannot be combined with --every")
     given = {field.name: arguments.pop(field.name) for field in fields(Settings)}

@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from footfall.cli import TOPIC_JOBS, VISIT_JOBS, main
@@ -16,6 +18,7 @@ def run(spark, tmp_path):
         page_visits=[visit(*click) for click in clicks],
         topic_lines=records([f"{user};{time}" for user, time in clicks]),
         known_bots=[("9", "True")],
+        store_commands=[(1, 20_000_000, "flush")],
         board_entries=[("9", "viewers", 1.0), ("8", "viewers", 1.0)],
     )
     options = {
@@ -28,6 +31,8 @@ def run(spark, tmp_path):
         "OUTPUT": ["--output", tmp_path / "output"],
         "BOARDS": ["--boards", tmp_path / "board_entries.parquet"],
         "BOTS": ["--bot-set", tmp_path / "known_bots.parquet"],
+        "CALLS": ["--calls", tmp_path / "store_commands.parquet"],
+        "CONFIG": ["--config", tmp_path / "config.json"],
         "TIGHT": ["--window-ms", 10_000, "--gap-ms", 5_000, "--bot-threshold", 2],
     }
     return lambda text: main([str(part) for w in text.split() for part in options.get(w, [w])])
@@ -53,6 +58,31 @@ def test_a_query_takes_settings_and_writes_its_result(run, folder):
     assert rows_of((folder / "output").read("user_key string")) == [("1",)]
 
 
+def test_a_config_file_supplies_options_that_the_command_line_can_override(run, tmp_path, folder):
+    config = {"store": str(tmp_path / "store"), "window_ms": 10_000, "bot_threshold": 0}
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    run("detect-bots VISITS CONFIG --bot-threshold 2")
+    run("list-bots CONFIG OUTPUT")
+    assert rows_of((folder / "output").read("user_key string")) == [("1",)]
+
+
+@pytest.mark.parametrize("text", ['{"treshold": 3}', "[1]", "{"])
+def test_a_faulty_config_file_is_refused(run, tmp_path, text):
+    (tmp_path / "config.json").write_text(text)
+    with pytest.raises(SystemExit):
+        run("reset STORE CONFIG")
+
+
+@pytest.mark.parametrize(
+    ("command", "left"), [("replay-flushes", {"2"}), ("replay-expiry FOLDER", {"1", "2"})]
+)
+def test_recorded_calls_are_replayed_on_the_store(run, folder, command, left):
+    run(f"{command} VISITS CALLS STORE TIGHT")
+    entries = rows_of(BoardStore(folder / "store").boards(), "board", "user_key")
+    assert {key for _, key in entries} == left
+    assert ("viewers", "1") not in entries
+
+
 def test_store_maintenance(run, folder):
     def keys(board):
         entries = BoardStore(folder / "store").entries().where(f"board = '{board}'")
