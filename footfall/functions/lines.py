@@ -50,6 +50,12 @@ def user_key(user_id: str = "user_id") -> Column:
     return F.col(user_id).cast("string")
 
 
+def key_owner(key: str = "user_key") -> Column:
+    """The numeric user id that a key stands for; null for keys such as '07' or ' 7'."""
+    user_id = F.col(key).try_cast("bigint")
+    return F.when(user_id.cast("string") == F.col(key), user_id)
+
+
 def encode_line(user: Column, event_ms: Column | str) -> Column:
     """The line for a click. The wire carries whole seconds, written as milliseconds."""
     return F.concat(user, F.lit(SEPARATOR), floor_to(event_ms, SECOND_MS).cast("string"))

@@ -26,7 +26,9 @@ class Dashboard:
             key=["panel", "rank"],
         )
         self.tables = {
-            panel: KeyedTable(folder / panel, f"rank int, `{who}` string, `{what}` string", ["rank"])
+            panel: KeyedTable(
+                folder / panel, f"rank int, `{who}` string, `{what}` string", key=["rank"]
+            )
             for panel, (who, what) in HEADINGS.items()
         }
 

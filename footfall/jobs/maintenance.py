@@ -37,7 +37,9 @@ def backfill(
     return with_outcome(before, store.boards(), ["board", "user_key"], "score")
 
 
-def extend_bot_set(clicks: DataFrame, store: BoardStore, settings: Settings = DEFAULTS) -> DataFrame:
+def extend_bot_set(
+    clicks: DataFrame, store: BoardStore, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the bots among ``clicks`` to the bot set. Returns the set, with each ``outcome``."""
     before = store.bot_set()
     store.put_flags(detected_bots(clicks, settings))

@@ -64,7 +64,8 @@ class SessionTable:
             clicks = clicks.where(F.col("day") > done)
         pieces = session_pieces(clicks, self.settings.gap_ms, "day").drop("stretch")
         with scratch_scope():
-            loads = (scratch_folder(visits.sparkSession, "loads") / "pieces").publish(pieces, ["day"])
+            loads = scratch_folder(visits.sparkSession, "loads") / "pieces"
+            loads.publish(pieces, ["day"])
             reach = _reach_by_day(loads.read(pieces.schema), self.settings.gap_ms)
             for number, within_reach in reach.items():
                 own = (loads / f"day={number}").read(pieces.drop("day").schema)
@@ -80,7 +81,9 @@ class SessionTable:
             pieces.withColumn("is_new", F.lit(True))
         )
         session = Window.partitionBy("user_id", "session_no")
-        merged = F.struct(*[merge(name).over(session).alias(name) for name, merge in _MERGE.items()])
+        merged = F.struct(
+            *[merge(name).over(session).alias(name) for name, merge in _MERGE.items()]
+        )
         # The first new piece speaks for the merged session.
         speaks = F.col("t_in") == F.min(F.when(F.col("is_new"), F.col("t_in"))).over(session)
         grew = (F.col("t_in") != F.col("merged.t_in")) | (F.col("t_out") != F.col("merged.t_out"))

@@ -1,9 +1,9 @@
 """The typical pauses within and between sessions, as grounds for choosing the session gap."""
 
 import math
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.bots import flagged_windows
@@ -12,6 +12,22 @@ from footfall.operators.rhythm import pauses
 from footfall.settings import DEFAULTS, HOUR_MS, SECOND_MS, Settings
 from footfall.storage.scratch import materialize
 
+LEAST_SD = 0.01
+
+# The expectation step. Moments are taken around the old means, which keeps variances accurate.
+_MOMENTS = """
+SELECT sum(share_1), sum(share_1 * off_1), sum(share_1 * off_1 * off_1),
+       sum(share_2), sum(share_2 * off_2), sum(share_2 * off_2 * off_2)
+FROM (
+    SELECT x - :mean_1 AS off_1,
+           x - :mean_2 AS off_2,
+           :height_1 - pow(off_1 / :sd_1, 2) / 2 AS log_density_1,
+           :height_2 - pow(off_2 / :sd_2, 2) / 2 AS log_density_2,
+           times / (1 + exp(log_density_2 - log_density_1)) AS share_1,
+           times / (1 + exp(log_density_1 - log_density_2)) AS share_2
+    FROM {histogram})
+"""
+
 
 class Component(NamedTuple):
     """A normal distribution of the logarithm of pauses, and its share of them."""
@@ -21,38 +37,33 @@ class Component(NamedTuple):
     mean_log: float
     sd_log: float
 
-    def log_density(self, x: Column) -> Column:
-        height = math.log(self.weight / self.sd_log) if self.weight > 0 else -math.inf
-        distance = (x - self.mean_log) / self.sd_log
-        return height - distance * distance / 2
+    def parameters(self, number: int) -> dict[str, float]:
+        """The values that stand for this component in the expectation step."""
+        height = math.log(self.weight) - math.log(self.sd_log) if self.weight > 0 else -math.inf
+        named = {"mean": self.mean_log, "sd": self.sd_log, "height": height}
+        return {f"{name}_{number}": value for name, value in named.items()}
+
+    def refitted(self, total: float, mass: float, offsets: float, squares: float) -> Self:
+        """The maximisation step. A component without weight keeps its mean and deviation."""
+        if mass == 0:
+            return self._replace(weight=0.0)
+        shift = offsets / mass
+        sd = math.sqrt(max(squares / mass - shift**2, LEAST_SD**2))
+        return self._replace(weight=mass / total, mean_log=self.mean_log + shift, sd_log=sd)
 
 
 START = (
     Component("within", 0.5, math.log(5 * SECOND_MS), 1.0),
     Component("between", 0.5, math.log(HOUR_MS), 1.0),
 )
-LEAST_SD = 0.01
-
-
-def _improve(histogram: DataFrame, first: Component, second: Component) -> DataFrame:
-    """One step of expectation-maximisation, as one aggregation with a row per component."""
-    x, times = F.col("x"), F.col("times")
 
-    def updated(old: Component, other: Component) -> Column:
-        share = times / (1 + F.exp(other.log_density(x) - old.log_density(x)))
-        # Moments are taken around the old mean, which keeps the variance accurate.
-        offset, mass = x - old.mean_log, F.sum(share)
-        shift = F.try_divide(F.sum(share * offset), mass)
-        variance = F.try_divide(F.sum(share * offset * offset), mass) - shift * shift
-        return F.struct(
-            F.lit(old.component),
-            F.try_divide(mass, F.sum(times)),
-            old.mean_log + F.coalesce(shift, F.lit(0.0)),
-            F.sqrt(F.greatest(F.coalesce(variance, F.lit(old.sd_log**2)), F.lit(LEAST_SD**2))),
-        )
 
-    both = histogram.agg(F.array(updated(first, second), updated(second, first)).alias("both"))
-    return both.select(F.inline("both")).toDF(*Component._fields).dropna()
+def _improve(histogram: DataFrame, first: Component, second: Component) -> tuple[Component, ...]:
+    """One step of expectation-maximisation, as one aggregation over the histogram."""
+    arguments = first.parameters(1) | second.parameters(2)
+    (sums,) = histogram.sparkSession.sql(_MOMENTS, arguments, histogram=histogram).collect()
+    total = sums[0] + sums[3]
+    return first.refitted(total, *sums[:3]), second.refitted(total, *sums[3:])
 
 
 def pause_mixture(
@@ -70,10 +81,8 @@ def pause_mixture(
         .agg(F.sum("times").alias("times"))
         .select(F.log("pause_ms").alias("x"), "times")
     )
-    mixture = _improve(histogram, *START)
-    for _ in range(iterations - 1):
-        components = [Component(*row) for row in mixture.collect()]
-        if not components:
-            break
-        mixture = _improve(histogram, *components)
-    return mixture
+    mixture = START
+    for _ in range(0 if histogram.isEmpty() else iterations):
+        mixture = _improve(histogram, *mixture)
+    rows = F.array(*[F.struct(*map(F.lit, component)) for component in mixture])
+    return histogram.limit(1).select(F.inline(rows)).toDF(*Component._fields)

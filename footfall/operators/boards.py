@@ -62,14 +62,17 @@ def windows_and_sessions(clicks: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 
 def board_writes(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What each span writes: ``board``, ``user_key``, ``score``, and its close as ``written_ms``."""
+    """What each span writes: ``board``, ``user_key``, ``score`` and ``written_ms`` (its close)."""
     is_window = F.col("kind") == WINDOW
     scores = {
         VIEWERS: F.when(is_window, F.col("visits")),
         ENGAGEMENT: F.when(~is_window, duration_ms()),
         BOTS: F.when(is_window & is_flagged(settings), F.col("t_out")),
     }
-    writes = [F.struct(F.lit(b).alias("board"), score.alias("score")) for b, score in scores.items()]
+    writes = [
+        F.struct(F.lit(board).alias("board"), score.alias("score"))
+        for board, score in scores.items()
+    ]
     return spans.select(
         F.inline(F.array(*writes)),
         user_key().alias("user_key"),
@@ -146,7 +149,7 @@ def panels(entries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def with_outcome(before: DataFrame, after: DataFrame, key: list[str], value: str) -> DataFrame:
     """Add to each row of ``after`` what an upsert did to it: 'inserted', 'updated' or 'kept'."""
-    old = F.col("old")
-    outcome = F.when(old.isNull(), "inserted").when(old != F.col(value), "updated").otherwise("kept")
+    old, new = F.col("old"), F.col(value)
+    outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("kept")
     joined = after.join(before.select(*key, F.col(value).alias("old")), key, "left")
     return joined.select(*after.columns, outcome.alias("outcome"))

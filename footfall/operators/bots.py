@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.epoch import later_by
-from footfall.functions.lines import user_key
+from footfall.functions.lines import key_owner, user_key
 from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import merge_spans
 from footfall.operators.windows import (
@@ -58,9 +58,8 @@ def listed_bots(bot_set: DataFrame) -> DataFrame:
 
 
 def listed_bot_ids(bot_set: DataFrame) -> DataFrame:
-    """The numeric ``user_id`` of each listed bot. Keys such as '07' or ' 7' belong to nobody."""
-    ids = listed_bots(bot_set).withColumn("user_id", F.col("user_key").try_cast("bigint"))
-    return ids.where(user_key() == F.col("user_key")).select("user_id")
+    """The numeric ``user_id`` of each listed bot."""
+    return listed_bots(bot_set).select(key_owner().alias("user_id")).dropna()
 
 
 def look_up(users: DataFrame, bot_set: DataFrame) -> DataFrame:
@@ -136,7 +135,9 @@ def block_totals(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def with_crossing(flagged: DataFrame, counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_crossing(
+    flagged: DataFrame, counts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add to flagged windows the time of the click that broke the limit, as ``crossed_ms``.
 
     Each row of ``counts`` stands for ``visits`` clicks at ``event_ms``. Only those in the given
@@ -171,6 +172,33 @@ def block_report(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def audit_bot_set(
+    clicks: DataFrame, bot_set: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Hold each entry of a bot set against current traffic, since blocks never lapse by themselves.
+
+    The ``finding`` is 'ineffective' if the entry blocks nobody because of its flag or the spelling
+    of its key. Otherwise its user is 'flooding', 'calm' (within the limit) or 'absent'.
+    """
+    users = (
+        tumbling_windows(clicks, settings)
+        .groupBy(user_key().alias("user_key"))
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.max("visits").alias("peak_visits"),
+            F.max("t_out").alias("last_ms"),
+        )
+    )
+    finding = (
+        F.when((F.col("flag") != BOT_FLAG) | key_owner().isNull(), "ineffective")
+        .when(F.col("visits") == 0, "absent")
+        .when(is_flagged(settings, "peak_visits"), "flooding")
+        .otherwise("calm")
+    )
+    entries = bot_set.join(users, "user_key", "left").fillna(0, ["visits", "peak_visits"])
+    return entries.withColumn("finding", finding)
+
+
 def rule_against_labels(
     clicks: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -165,7 +165,8 @@ def trailing_activity(
         )
         .where("opens")
     )
-    cuts = starts.where("cuts_piece").select("user_id", "t_in", floor_to(since, gap).alias("stretch"))
+    cut_stretch = floor_to(since, gap).alias("stretch")
+    cuts = starts.where("cuts_piece").select("user_id", "t_in", cut_stretch)
     in_stretch = clicks.withColumn("stretch", floor_to("event_ms", gap))
     cut_off = (
         lookup_join(in_stretch, cuts, ["user_id", "stretch"])

@@ -75,7 +75,11 @@ def _contacts_outside_cores(squads: DataFrame) -> DataFrame:
         .agg((F.count("*") + F.max(in_both_cores)).alias("in_common"))
         .where(F.col("in_common") >= 2)
         .select(F.explode(F.array_distinct(F.array("pair", F.reverse("pair")))).alias("pair"))
-        .selectExpr("pair[0].leader AS leader", "pair[1].leader AS other", "pair[1].members AS reach")
+        .select(
+            F.col("pair")[0].leader.alias("leader"),
+            F.col("pair")[1].leader.alias("other"),
+            F.col("pair")[1].members.alias("reach"),
+        )
     )
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.epoch import floor_to, to_epoch_ms
+from footfall.functions.epoch import floor_to, to_epoch_ms, utc_date
 from footfall.operators.boards import SESSION, close_ms
 from footfall.operators.bots import is_flagged, tag_windows
+from footfall.operators.ordering import exact_percentiles
 from footfall.operators.windows import tumbling_windows, window_start
 from footfall.settings import DAY_MS, DEFAULTS, HOUR_MS, SECOND_MS, Settings
+from footfall.storage.scratch import materialize
 
 
 def traffic_per_window(visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,6 +38,29 @@ def traffic_per_window(visits: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
+def delays_by_day(visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per UTC date of arrival, how long visits took to arrive, with exact percentiles.
+
+    ``overdue_visits`` arrived when their window, and the allowed delay after it, had run out.
+    """
+    overdue_from = window_start(settings) + settings.window_ms + settings.allowed_delay_ms
+    arrival, delay = to_epoch_ms("received_at"), F.col("delay_ms")
+    histogram = materialize(
+        visits.where(F.col("visited_at").isNotNull())
+        .withColumn("event_ms", to_epoch_ms("visited_at"))
+        .withColumn("delay_ms", arrival - F.col("event_ms"))
+        .groupBy(utc_date(arrival).alias("load_date"), delay)
+        .agg(F.count("*").alias("visits"), F.count_if(arrival >= overdue_from).alias("overdue"))
+    )
+    totals = histogram.groupBy("load_date").agg(
+        F.sum("visits").alias("visits"),
+        F.sum("overdue").alias("overdue_visits"),
+        F.max(delay).alias("longest_ms"),
+    )
+    percentiles = exact_percentiles(histogram, "load_date", "delay_ms", "visits", (50, 95, 99))
+    return totals.join(percentiles.toDF("load_date", "p50_ms", "p95_ms", "p99_ms"), "load_date")
+
+
 def roll_up(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Clicks and exact distinct users by hour, by day and in total, per tag and for 'all'."""
     hour, day = F.col("hour"), F.col("day")

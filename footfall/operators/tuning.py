@@ -1,16 +1,20 @@
-"""Evidence for choosing the session gap and the bot threshold."""
+"""Evidence for choosing the session gap, the bot threshold and the pace of the feedback."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.bots import block_starts
+from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import earlier_spans, session_pieces, timeline
 from footfall.operators.windows import tumbling_windows
 from footfall.settings import DEFAULTS, Settings
+from footfall.storage.scratch import materialize
 
 GAPS_MS = (10_000, 30_000, 60_000, 120_000, 300_000, 1_800_000)
 THRESHOLDS = (20, 40, 60, 80, 90, 120, 200)
+BLOCK_LAGS_MS = (0, 200, 1_000, 5_000, 30_000, 60_000, 600_000)
 
 
 def sweep(
@@ -80,6 +84,33 @@ def compare_thresholds(
     return sweep(windows, "threshold", "int", thresholds, measures)
 
 
+def compare_block_lags(
+    clicks: DataFrame, settings: Settings = DEFAULTS, lags_ms: Sequence[int] = BLOCK_LAGS_MS
+) -> DataFrame:
+    """What slips through if a detection takes each of several times to reach the sender."""
+    blocks = materialize(block_starts(tumbling_windows(clicks, settings), settings))
+    into_block = F.col("event_ms") - F.col("blocked_from_ms")
+    bots = (
+        lookup_join(clicks, blocks, ["user_id"])
+        .where(into_block >= 0)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("due"),
+            *[F.count_if(into_block < lag).alias(f"leaked_{lag}") for lag in lags_ms],
+        )
+    )
+
+    def measures(lag: int) -> dict[str, Column]:
+        leaked = F.col(f"leaked_{lag}")
+        return {
+            "blocked_visits": F.sum(F.col("due") - leaked),
+            "leaked_visits": F.sum(leaked),
+            "leaking_bots": F.count_if(leaked > 0),
+        }
+
+    return sweep(bots, "lag_ms", "bigint", lags_ms, measures)
+
+
 def trim_outliers(windows: DataFrame, deviations: int = 6) -> DataFrame:
     """Derive a click limit by sigma clipping, with one row per pass.
 

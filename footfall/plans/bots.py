@@ -50,6 +50,12 @@ def bot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.look_up(users, KNOWN_BOTS.read(spark, data_dir))
 
 
+def bot_set_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each entry of the stored bot set: does it block anybody, and does that user still flood?"""
+    known = KNOWN_BOTS.read(spark, data_dir)
+    return bots.audit_bot_set(page_clicks(spark, data_dir), known, settings)
+
+
 def unblocked_visits(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -120,6 +126,11 @@ def bot_threshold_sweep(
     return tuning.compare_thresholds(page_clicks(spark, data_dir), settings)
 
 
+def block_lag_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The bot visits that slip through while a detection is on its way back to the sender."""
+    return tuning.compare_block_lags(page_clicks(spark, data_dir), settings)
+
+
 def calibrate_bot_threshold(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -37,6 +37,16 @@ FROM page_visits LEFT JOIN known_bots ON user_key = user_id::VARCHAR
 WHERE user_id IS NOT NULL GROUP BY ALL
 """
 
+BOT_SET_AUDIT = f"""
+SELECT user_key, flag, coalesce(sum(visits), 0)::BIGINT AS visits,
+       coalesce(max(visits), 0) AS peak_visits, max(t_out) AS last_ms,
+       CASE WHEN flag <> 'True' OR try_cast(user_key AS BIGINT) IS NULL
+                 OR NOT regexp_full_match(user_key, '0|-?[1-9][0-9]*') THEN 'ineffective'
+            WHEN last_ms IS NULL THEN 'absent'
+            WHEN peak_visits > 80 THEN 'flooding' ELSE 'calm' END AS finding
+FROM known_bots LEFT JOIN {WINDOWS} ON user_key = user_id::VARCHAR GROUP BY user_key, flag
+"""
+
 UNBLOCKED_VISITS = f"SELECT user_id, ms AS event_ms FROM {PASSED}"
 
 BLOCKED_VISITS = f"SELECT user_id, ms AS event_ms FROM {screened(VISITS)} WHERE blocked"
@@ -119,6 +129,16 @@ BOT_THRESHOLD_SWEEP = " UNION ALL ".join(
     for limit in (20, 40, 60, 80, 90, 120, 200)
 )
 
+BLOCK_LAG_SWEEP = " UNION ALL ".join(
+    f"""
+    SELECT {lag}::BIGINT AS lag_ms, count(*) FILTER (NOT leaks) AS blocked_visits,
+           count(*) FILTER (leaks) AS leaked_visits,
+           count(DISTINCT user_id) FILTER (leaks) AS leaking_bots
+    FROM (SELECT *, ms < blocked_from_ms + {lag} AS leaks FROM {screened(VISITS)} WHERE blocked)
+    """
+    for lag in (0, 200, 1000, 5000, 30000, 60000, 600000)
+)
+
 THRESHOLD_CALIBRATION = f"""
 WITH RECURSIVE counts AS MATERIALIZED (SELECT visits FROM {WINDOWS}),
 passes AS (

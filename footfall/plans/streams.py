@@ -1,6 +1,8 @@
 """The final results of the streaming jobs, after a stored table has been replayed through them."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import islice
 from typing import TypeVar
 
@@ -16,7 +18,8 @@ from footfall.settings import DEFAULTS, Settings
 from footfall.sources import replay
 from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
 from footfall.sources.topic import FolderTopic
-from footfall.storage.scratch import scratch_folder
+from footfall.storage.folder import Folder
+from footfall.storage.scratch import scratch_folder, scratch_scope
 from footfall.streaming import feeds
 from footfall.streaming.consumer import Consumer, ExpiringBoards
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
@@ -27,14 +30,23 @@ from footfall.streaming.totals import UserTotals
 Job = TypeVar("Job", bound=StreamJob)
 
 
+@contextmanager
+def _replay_space(spark: SparkSession) -> Iterator[Folder]:
+    """Room for the copy of a table that a replay may need, freed as soon as the replay is over."""
+    with scratch_scope():
+        yield scratch_folder(spark, "replay") / "work"
+
+
 def _on_visits(job: Job, data_dir: str) -> Job:
     source = PAGE_VISITS.locate(job.folder.spark, data_dir)
-    return job.replay(replay.visits_in_event_order(source, job.folder / "replay", job.settings))
+    with _replay_space(source.spark) as work:
+        return job.replay(replay.visits_in_event_order(source, work, job.settings))
 
 
 def _on_lines(job: Job, data_dir: str) -> Job:
     source = TOPIC_LINES.locate(job.folder.spark, data_dir)
-    return job.replay(replay.lines_in_event_order(source, job.folder / "replay", job.settings))
+    with _replay_space(source.spark) as work:
+        return job.replay(replay.lines_in_event_order(source, work, job.settings))
 
 
 def stream_tumbling(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,12 +80,10 @@ def resume_after_stop_job(
 ) -> DataFrame:
     """All closed windows and sessions, from a job that is stopped half-way and started again."""
     folder, source = scratch_folder(spark, "archive"), TOPIC_LINES.locate(spark, data_dir)
-
-    def deliveries() -> Iterator[DataFrame]:
-        return replay.lines_in_event_order(source, folder / "replay", settings, at_least=2)
-
-    feeds.SpanArchive(folder, settings).replay(islice(deliveries(), 1))
-    return feeds.SpanArchive(folder, settings).replay(deliveries()).output()
+    with _replay_space(spark) as work:
+        deliveries = partial(replay.lines_in_event_order, source, work, settings, at_least=2)
+        feeds.SpanArchive(folder, settings).replay(islice(deliveries(), 1))
+        return feeds.SpanArchive(folder, settings).replay(deliveries()).output()
 
 
 def _as_they_arrived(
@@ -81,7 +91,8 @@ def _as_they_arrived(
 ) -> DataFrame:
     folder, source = scratch_folder(spark, "late"), PAGE_VISITS.locate(spark, data_dir)
     job = LateAwareSpans(folder, kind, settings)
-    job.replay(replay.visits_by_arrival_date(source, folder / "replay"))
+    with _replay_space(spark) as work:
+        job.replay(replay.visits_by_arrival_date(source, work))
     job.report_dropped()
     return job.emitted()
 
@@ -163,5 +174,6 @@ def live_wall_clock_job(
     """
     folder, source = scratch_folder(spark, "live"), PAGE_VISITS.locate(spark, data_dir)
     loop = LiveLoop(folder, FolderTopic(folder / "topic"), empty_store(spark), settings)
-    loop.replay(replay.visits_in_event_order(source, folder / "replay", settings, at_least=2))
+    with _replay_space(spark) as work:
+        loop.replay(replay.visits_in_event_order(source, work, settings, at_least=2))
     return loop.dashboard.panels.read()

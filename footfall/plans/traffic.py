@@ -27,6 +27,11 @@ def site_traffic_per_minute(
     return traffic.traffic_per_window(PAGE_VISITS.read(spark, data_dir), settings)
 
 
+def arrival_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long each day's visits took to arrive, as grounds for choosing the allowed delay."""
+    return traffic.delays_by_day(PAGE_VISITS.read(spark, data_dir), settings)
+
+
 def traffic_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clicks and distinct visitors by hour, by day and in total, for bots and for people."""
     return traffic.roll_up(page_clicks(spark, data_dir), settings)

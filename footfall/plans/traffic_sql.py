@@ -8,6 +8,7 @@ from footfall.plans.inputs_sql import (
     epoch_ms,
     floor_to,
     sliding_windows_of,
+    utc_date,
 )
 
 TUMBLING_COUNTS = f"SELECT * FROM {WINDOWS}"
@@ -28,6 +29,19 @@ SELECT win_start, count(*) AS visits, count(*) - count(user_id) AS anonymous_vis
 FROM counted GROUP BY ALL
 """
 
+ARRIVAL_DELAYS = f"""
+SELECT {utc_date("arrival")} AS load_date, count(*) AS visits,
+       count(*) FILTER (arrival >= {floor_to("ms")} + 60000) AS overdue_visits,
+       max(delay) AS longest_ms,
+       list(delay ORDER BY delay)[(count(*) * 50 + 99) // 100] AS p50_ms,
+       list(delay ORDER BY delay)[(count(*) * 95 + 99) // 100] AS p95_ms,
+       list(delay ORDER BY delay)[(count(*) * 99 + 99) // 100] AS p99_ms
+FROM (SELECT {epoch_ms("visited_at")} AS ms, {epoch_ms("received_at")} AS arrival,
+             arrival - ms AS delay
+      FROM page_visits WHERE visited_at IS NOT NULL)
+GROUP BY load_date
+"""
+
 TRAFFIC_ROLLUP = f"""
 WITH tagged AS (
     SELECT *, unnest([if(visits > 80, 'spider', 'legit'), 'all']) AS tag FROM {WINDOWS}),

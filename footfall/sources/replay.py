@@ -2,7 +2,7 @@
 
 Each function lands one more delivery in an inbox and then yields the stream of that inbox. The
 caller catches up before asking for the next, so a delivery is one micro-batch however many files
-it has. Progress is kept in ``work``, and an interrupted replay of the same table goes on from there.
+it has. Progress is kept in ``work``, and an interrupted replay of the table goes on from there.
 """
 
 import math

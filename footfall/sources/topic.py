@@ -36,8 +36,8 @@ class FolderTopic:
         schema = "partition_no int, msg_key string, line string, appended_at timestamp, part int"
         stamped = lines.withColumns(
             {"appended_at": F.current_timestamp(), "part": F.col("partition_no")}
-        )
-        BatchTable(self.folder, schema, ["part"]).append(stamped.hint("rebalance", "part"), batch_id)
+        ).hint("rebalance", "part")
+        BatchTable(self.folder, schema, ["part"]).append(stamped, batch_id)
 
 
 @dataclass(frozen=True)

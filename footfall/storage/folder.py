@@ -68,14 +68,18 @@ class Folder:
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
         """Write ``rows`` as a new table that appears whole or not at all.
 
-        The files go to a hidden sibling, which is then renamed. A write that fails half-way leaves
+        The files go to a hidden sibling, which is then renamed. A write that dies half-way leaves
         nothing that a reader would pick up, and existing data is never overwritten.
         """
         if self.exists():
             raise FileExistsError(self.path)
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
-        draft.move_to(self)
+        draft = OwnFolder(self.spark, f"{self.parent.path}/_draft-{uuid.uuid4().hex}")
+        try:
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            draft.move_to(self)
+        except Exception:
+            draft.remove()
+            raise
         return OwnFolder(self.spark, self.path)
 
     def new_child(self, prefix: str) -> OwnFolder:

@@ -15,6 +15,8 @@ from footfall.storage.folder import Folder, OwnFolder
 
 DELETED = "is_deleted"
 
+_MUCH_LARGER = 4
+
 
 class _Commit(NamedTuple):
     """One write, as recorded in the name of its folder. Names sort by version."""
@@ -66,9 +68,18 @@ class KeyedTable:
         self._lock = threading.RLock()
 
     def read(self) -> DataFrame:
+        """The current rows. A snapshot that is much larger than its changes is not sorted."""
         commits = self._live_commits()
-        changes = self._changes(commits)
-        return (self._newest(changes) if len(commits) > 1 else changes).select(*self.schema.names)
+        snapshot, changes = commits[:1], commits[1:]
+        if not changes:
+            rows = self._rows(snapshot)
+        elif self._size_bytes(snapshot) < _MUCH_LARGER * self._size_bytes(changes):
+            rows = self._newest(self._rows(commits))
+        else:
+            old, new = self._rows(snapshot), self._rows(changes)
+            same_key = [old[name].eqNullSafe(new[name]) for name in self.key]
+            rows = old.join(new, same_key, "anti").unionByName(self._newest(new))
+        return rows.select(*self.schema.names)
 
     def position(self) -> int | None:
         """The position of the latest write that carried one."""
@@ -116,7 +127,7 @@ class KeyedTable:
         base = max((commit.version for commit in commits if commit.is_snapshot), default=0)
         return [commit for commit in commits if commit.version >= base]
 
-    def _changes(self, commits: list[_Commit]) -> DataFrame:
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.folder, self._change_schema)
         schema = StructType(list(self._change_schema)).add("commit", "string")
@@ -126,7 +137,11 @@ class KeyedTable:
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        return changes.withColumn("age", age).where((F.col("age") == 1) & ~F.col(DELETED))
+        newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        return newest.where(~F.col(DELETED))
+
+    def _size_bytes(self, commits: list[_Commit]) -> int:
+        return sum((self.folder / commit.name).size_bytes() for commit in commits)
 
     @staticmethod
     def _position(commits: list[_Commit]) -> int | None:

@@ -1,7 +1,6 @@
 """Jobs that keep the boards and the bot set up to date."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.operators.boards import SESSION, WINDOW, board_writes, outlasts

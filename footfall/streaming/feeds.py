@@ -87,9 +87,10 @@ class SiteRateFeed(StreamJob):
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         window = clock_window(self.settings.window_ms, self.settings.window_ms)
+        offset_range = F.shiftright("log_offset", _OFFSET_SET_BITS)
         counts = (
             with_clock(line_clicks(rows, *RECORD_ID), self.settings)
-            .groupBy("user_id", window, "partition_no", F.shiftright("log_offset", _OFFSET_SET_BITS))
+            .groupBy("user_id", window, "partition_no", offset_range)
             .agg(F.size(F.collect_set(required_offset())).alias("visits"))
             .select("user_id", clock_window_start(), "visits")
         )

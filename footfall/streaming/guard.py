@@ -62,8 +62,8 @@ class BlockFilter(StreamJob):
 
     def _filter(self, clicks: DataFrame, batch_id: int) -> None:
         self._ledger.advance(clicks, batch_id)
-        windows = self._ledger.table.read_batch(batch_id)
-        found = block_starts(windows.select("*", window_start(self.settings, "t_in")), self.settings)
+        spans = self._ledger.table.read_batch(batch_id)
+        found = block_starts(spans.select("*", window_start(self.settings, "t_in")), self.settings)
         new = found.withColumn("user_key", user_key()).join(self.bot_set(), "user_key", "anti")
         self.detected.upsert(new, position=batch_id)
 

@@ -89,7 +89,8 @@ class Ingest(StreamJob):
         quarantined = store(self.quarantine, malformed(lines), "quarantined")
         # The report counts the rows that were really written.
         written = stored.unionByName(quarantined, allowMissingColumns=True)
-        self._loads.append(_add_up(arrived.unionByName(written, allowMissingColumns=True)), batch_id)
+        load = _add_up(arrived.unionByName(written, allowMissingColumns=True))
+        self._loads.append(load, batch_id)
 
     def _seen(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The ids of the earlier records of which a micro-batch might hold copies."""

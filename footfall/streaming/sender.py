@@ -56,7 +56,7 @@ class Sender(StreamJob):
         self.topic.send(keyed_lines(passed, self.settings.topic_partitions), batch_id)
 
     def _bots(self, batch_id: int) -> DataFrame:
-        """Whom to withhold. A batch that runs again keeps to its record, even if the set has grown."""
+        """Whom to withhold. A repeated batch keeps to its record, even if the set has grown."""
         if not self.set_aside.has(batch_id):
             return listed_bot_ids(self.bot_set())
         withheld = self.set_aside.read_batch(batch_id).where(F.col("reason") == WITHHELD)

@@ -66,7 +66,8 @@ def awkward_tables(seed=1):
     delays = [0] * 12 + [900, 70_000, 4_000_000, DAY_MS, 3 * DAY_MS]
     arrivals = sorted((time + rng.choice(delays), user, time) for user, time in clicks)
     visits = [(user, time * 1000 + rng.randrange(1000), at * 1000) for at, user, time in arrivals]
-    visits += [(None, 5_000, 0)] * 90 + [(7, None, 0), (99, None, 0), (None, None, 9 * DAY_MS * 1000)]
+    visits += [(None, 5_000, 0)] * 90
+    visits += [(7, None, 0), (99, None, 0), (None, None, 9 * DAY_MS * 1000)]
 
     sent = [(at, user % 3, str(user), f"{user};{time}") for at, user, time in arrivals]
     sent += [(rng.randrange(START_MS, END_MS), 1, None, line) for line in BROKEN_LINES + ODD_LINES]

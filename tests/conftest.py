@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "footfall-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # An awkward zone, to show that no result depends on it.

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -28,7 +29,7 @@ def write_rows(path: Path, table: tables.Table, rows) -> None:
     schema = pa.schema([(name, _TYPES[kind]) for name, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=10_000)
 
 
 def write_tables(folder: Path, **rows) -> str:
@@ -51,6 +52,20 @@ def clicks_frame(spark, clicks, user_type="bigint"):
     return spark.createDataFrame(clicks, f"user_id {user_type}, event_ms bigint")
 
 
+def check_side_by_side(spark, check, cases) -> None:
+    """Call ``check(session, case)`` for all cases at once, as each mostly waits for planning."""
+
+    def run(case):
+        try:
+            check(spark.newSession(), case)
+        except BaseException as error:
+            error.add_note(f"in the case {case}")
+            raise
+
+    with ThreadPoolExecutor(len(cases)) as pool:
+        list(pool.map(run, cases))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

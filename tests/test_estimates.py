@@ -50,7 +50,9 @@ def test_session_quantiles(spark, data_dir):
         durations[cohort].append(duration)
     found = rows_of(estimates.approx_session_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [
-        (cohort, pct, len(durations[cohort])) for cohort in sorted(durations) for pct in (50, 90, 99)
+        (cohort, pct, len(durations[cohort]))
+        for cohort in sorted(durations)
+        for pct in (50, 90, 99)
     ]
     for cohort, pct, count, value in found:
         first, last = durations[cohort].index(value) + 1, bisect.bisect(durations[cohort], value)
@@ -99,7 +101,8 @@ def test_a_stored_bloom_filter_is_small_and_selective(spark, folder, members):
     stored.publish(bloom.build_filter(spark.range(members), key))
     size = sum(path.stat().st_size for path in Path(stored.path).glob("*.parquet"))
     assert size <= 1024 + 4 * members
-    probed = bloom.probe_filter(spark.range(members + 50_000), key, stored.read(bloom.SCHEMA), "hit")
+    everybody = spark.range(members + 50_000)
+    probed = bloom.probe_filter(everybody, key, stored.read(bloom.SCHEMA), "hit")
     hits = [number for (number,) in rows_of(probed.where("hit"), "id")]
     assert hits[:members] == list(range(members))
     assert len(hits) - members <= 250

@@ -65,7 +65,10 @@ def test_a_flush_empties_a_filled_store_but_not_open_spans(spark, tmp_path, stor
     write_tables(tmp_path, store_commands=[(1, 90_000_000, "flush")])
     clicks = clicks_frame(spark, [(1, 0), (1, 1), (1, 2), (2, 50_000), (2, 100_000)])
     maintenance.replay_flushes(clicks, STORE_COMMANDS.read(spark, tmp_path), store, LOW_LIMIT)
-    assert rows_of(store.entries()) == [("engagement", "2", 50_000, None), ("viewers", "2", 1, None)]
+    assert rows_of(store.entries()) == [
+        ("engagement", "2", 50_000, None),
+        ("viewers", "2", 1, None),
+    ]
 
 
 def test_expiry_calls_clear_two_boards_and_leave_the_bots(spark, tmp_path, folder):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.cohorts import with_cohort
-from footfall.operators.joins import lookup_join, salted_join
+from footfall.operators.joins import bytes_in_memory, lookup_join, salted_join
 from tests.helpers import rows_of
 
 
@@ -27,6 +27,18 @@ def test_every_way_gives_the_plain_result(rows, lookup, how):
     assert rows_of(salted_join(rows, lookup, ["key"], how, rows_per_slice=20)) == expected
 
 
+def test_hot_keys_are_matched_across_integer_types(rows, lookup):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    salted = salted_join(rows, narrow, ["key"], rows_per_slice=20)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key"))
+
+
+def test_a_lookup_is_measured_by_its_content_however_well_it_compresses(spark):
+    repetitive = spark.range(1000).select(F.repeat(F.lit("x"), 10_000).alias("key"))
+    assert bytes_in_memory(repetitive) > 10_000_000
+    assert bytes_in_memory(repetitive.limit(0)) == 0
+
+
 def test_cohorts_may_span_all_ids(spark):
     least, greatest = -(2**63), 2**63 - 1
     cohorts = spark.createDataFrame(

@@ -28,7 +28,9 @@ def test_bot_scores_rank_held_out_bots_first_without_reading_their_verdicts(spar
     found = rows_of(estimates.learn_bot_score(spark, medium_dir))
     times = brute_force.times_by_user(all_clicks(medium_dir))
     assert [row[:3] for row in found] == [(user, len(times[user]), user % 5 == 0) for user in times]
-    unseen = [(score, verdicts[user]) for user, _, held, score in found if held and user in verdicts]
+    unseen = [
+        (score, verdicts[user]) for user, _, held, score in found if held and user in verdicts
+    ]
     assert brute_force.area_under_roc(unseen) >= 0.8
 
     flipped = labels.withColumn("is_bot", F.col("is_bot") != (F.col("user_id") % 5 == 0))

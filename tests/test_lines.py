@@ -34,7 +34,10 @@ def test_well_formed_lines_keep_their_user_exactly(spark):
     assert rows_of(malformed(lines)) == []
 
 
-def test_each_defect_gets_its_reason(spark):
+@pytest.mark.parametrize("ansi_mode", [True, False])
+def test_each_defect_gets_its_reason(spark, ansi_mode):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.ansi.enabled", ansi_mode)
     # Deliberately corrupted lines, made up for the test.
     reasons = {
         None: "null_line",
@@ -46,6 +49,12 @@ def test_each_defect_gets_its_reason(spark):
         "7; 12": "not_integer",
         "7;12\n": "not_integer",
         "7;1.0": "not_integer",
+        "7;\x7f1": "not_integer",
+        "7;1\x00": "not_integer",
+        "7;1 2": "not_integer",
+        "7;+-1": "not_integer",
+        "7;.5": "not_integer",
+        "7;-": "not_integer",
         "7;１２": "not_integer",
         f"7;{GREATEST + 1}": "out_of_range",
     }

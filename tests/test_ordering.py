@@ -32,7 +32,9 @@ def test_running_maximum_is_handed_on_between_blocks(spark):
 
 def test_percentiles_are_exact_across_bands(spark):
     rng = random.Random(2)
-    groups = {size: [rng.choice([0, rng.randrange(10**6)]) for _ in range(size)] for size in (1, 20, 333)}
+    groups = {
+        size: [rng.choice([0, rng.randrange(10**6)]) for _ in range(size)] for size in (1, 20, 333)
+    }
     histogram = spark.createDataFrame(
         [(group, *entry) for group, values in groups.items() for entry in Counter(values).items()],
         "part int, value bigint, times bigint",
@@ -47,8 +49,8 @@ def test_percentiles_are_exact_across_bands(spark):
 
 def test_as_of_join_reaches_across_empty_buckets(spark):
     marks = [-35, 0, 3, 9, 10, 70]
-    rows = spark.range(-50, 100).toDF("at")
-    found = with_latest_mark(rows, "at", spark.createDataFrame(marks, "long"), "value", bucket_ms=10)
+    rows, times = spark.range(-50, 100).toDF("at"), spark.createDataFrame(marks, "long")
+    found = with_latest_mark(rows, "at", times, "value", bucket_ms=10)
     expected = [(at, max((m for m in marks if m <= at), default=None)) for at in range(-50, 100)]
     assert rows_of(found) == expected
 

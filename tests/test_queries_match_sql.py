@@ -19,7 +19,7 @@ from footfall.plans import (
     traffic,
     traffic_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, check_side_by_side
 
 STATEMENTS = {
     topic.encode_lines: topic_sql.ENCODE_LINES,
@@ -35,6 +35,7 @@ STATEMENTS = {
     traffic.tumbling_counts: traffic_sql.TUMBLING_COUNTS,
     traffic.sliding_counts: traffic_sql.SLIDING_COUNTS,
     traffic.site_traffic_per_minute: traffic_sql.SITE_TRAFFIC_PER_MINUTE,
+    traffic.arrival_delays: traffic_sql.ARRIVAL_DELAYS,
     traffic.traffic_rollup: traffic_sql.TRAFFIC_ROLLUP,
     traffic.concurrent_sessions: traffic_sql.CONCURRENT_SESSIONS,
     traffic.cohort_activity: traffic_sql.COHORT_ACTIVITY,
@@ -58,6 +59,7 @@ STATEMENTS = {
     bots.bot_set: bots_sql.BOT_SET,
     bots.bot_set_upsert: bots_sql.EXTENDED_BOT_SET,
     bots.bot_lookup: bots_sql.BOT_LOOKUP,
+    bots.bot_set_audit: bots_sql.BOT_SET_AUDIT,
     bots.unblocked_visits: bots_sql.UNBLOCKED_VISITS,
     bots.blocked_visits: bots_sql.BLOCKED_VISITS,
     bots.unblocked_tumbling: bots_sql.UNBLOCKED_WINDOWS,
@@ -69,6 +71,7 @@ STATEMENTS = {
     bots.bot_rings: bots_sql.BOT_RINGS,
     bots.bot_rule_vs_labels: bots_sql.BOT_RULE_VS_LABELS,
     bots.bot_threshold_sweep: bots_sql.BOT_THRESHOLD_SWEEP,
+    bots.block_lag_sweep: bots_sql.BLOCK_LAG_SWEEP,
     bots.calibrate_bot_threshold: bots_sql.THRESHOLD_CALIBRATION,
     boards.viewer_count: boards_sql.VIEWER_BOARD,
     boards.engagement: boards_sql.ENGAGEMENT_BOARD,
@@ -99,17 +102,17 @@ STATEMENTS = {
     streams.stream_current_boards: streams_sql.CURRENT_BOARDS,
     streams.closed_loop_job: streams_sql.CLOSED_LOOP_PANELS,
 }
-STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, query):
+    """On ordinary, awkward and empty tables, and for streams also in many deliveries."""
+    cases = [(small_dir,), (awkward_dir,), (empty_dir,)]
+    if query.__module__ == streams.__name__:
+        a_third = os.path.getsize(f"{awkward_dir}/page_visits.parquet") // 3
+        cases.append((awkward_dir, Settings(delivery_bytes=a_third)))
 
+    def check(session, arguments):
+        assert_matches_sql(query(session, *arguments), arguments[0], STATEMENTS[query])
 
-@pytest.mark.parametrize("query", STREAMS)
-def test_stream_gives_the_same_result_in_many_deliveries(spark, awkward_dir, query):
-    settings = Settings(delivery_bytes=os.path.getsize(f"{awkward_dir}/page_visits.parquet") // 3)
-    assert_matches_sql(query(spark, awkward_dir, settings), awkward_dir, STATEMENTS[query])
+    check_side_by_side(spark, check, cases)

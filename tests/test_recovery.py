@@ -14,6 +14,7 @@ from footfall.sources.topic import FolderTopic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.consumer import Consumer, ExpiringBoards
+from footfall.streaming.feeds import SiteRateFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.sender import Sender
@@ -87,6 +88,11 @@ def test_early_alerts(survive, folder, visits, awkward_dir):
     assert_matches_sql(job.alerts.read(), awkward_dir, streams_sql.EARLY_ALERTS)
 
 
+def test_site_rate(survive, folder, lines, awkward_dir):
+    job = survive(lambda: SiteRateFeed(folder).replay(lines()))
+    assert_matches_sql(job.output(), awkward_dir, streams_sql.SITE_RATE)
+
+
 def test_block_filter(survive, folder, store, visits, awkward_dir):
     job = survive(lambda: BlockFilter(folder, store.bot_set).replay(visits()))
     assert_matches_sql(job.passed(), awkward_dir, bots_sql.UNBLOCKED_VISITS)

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.storage.batch_table import BatchTable
+from footfall.storage.batch_table import BatchTable, HandoverTable
 from footfall.storage.board_store import BoardStore
 from footfall.storage.keyed_table import KeyedTable
-from footfall.storage.scratch import materialize, shared_root
+from footfall.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tests.helpers import rows_of
 
 SCHEMA = "name string, value int"
@@ -31,8 +31,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     assert all(shared_root(spark).path in path for path in materialize(pairs(a=1)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_scope_removes_its_own_scratch_folders_even_after_a_failure(spark):
+    before = scratch_folder(spark, "before")
+    with pytest.raises(KeyError), scratch_scope():
+        within = scratch_folder(spark, "within")
+        raise KeyError
+    after = scratch_folder(spark, "after")
+    assert [made.exists() for made in (before, within, after)] == [True, False, True]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -46,6 +56,14 @@ def test_a_repeated_batch_adds_no_rows(folder, pairs):
     assert rows_of(table.read(before=1)) == rows_of(table.read_batch(0)) == [("a", 1)]
 
 
+def test_a_handover_keeps_only_what_a_repeated_batch_needs(folder, pairs):
+    HandoverTable(folder, SCHEMA).append(pairs(earlier_run=0), 0)
+    table = HandoverTable(folder, SCHEMA)
+    for batch_id in range(1, 5):
+        table.append(pairs(a=batch_id), batch_id)
+    assert folder.names("batch") == ["batch=0", "batch=3", "batch=4"]
+
+
 def test_a_failed_write_leaves_no_rows_behind(spark, folder, pairs):
     table = BatchTable(folder, SCHEMA)
     value = F.when(F.col("id") < 7, 1).otherwise(F.raise_error("lost task")).alias("value")
@@ -65,6 +83,16 @@ def test_upserts_overwrite_and_deletes_remove(folder, pairs):
     assert rows_of(table.read()) == [("a", 0), ("c", 5), ("d", 4)]
 
 
+def test_small_changes_to_a_large_table_give_the_same_rows(spark, folder, pairs):
+    table = KeyedTable(folder, SCHEMA, ["name"])
+    name = F.when(F.col("id") > 0, F.col("id").cast("string")).alias("name")
+    table.upsert(spark.range(20_000).select(name, F.lit(0).alias("value")))
+    table.upsert(spark.createDataFrame([(None, 1), ("5", 2), ("6", 3)], SCHEMA).coalesce(1))
+    table.delete(pairs(**{"6": None, "7": None}))
+    assert table.read().count() == 19_998
+    assert rows_of(table.read().where("value > 0")) == [("5", 2), (None, 1)]
+
+
 def test_a_position_is_applied_once_also_after_compaction_and_restart(folder, pairs):
     for position in [-1, 0, 1, 2, 2, 0]:
         table = KeyedTable(folder, SCHEMA, ["name"], compact_after=2)
@@ -101,7 +129,11 @@ def store(spark, folder):
 
 
 def test_the_latest_write_wins_and_bots_join_the_bot_set(store):
-    assert rows_of(store.boards()) == [("bots", "c", 7), ("engagement", "b", 5), ("viewers", "a", 1)]
+    assert rows_of(store.boards()) == [
+        ("bots", "c", 7),
+        ("engagement", "b", 5),
+        ("viewers", "a", 1),
+    ]
     assert rows_of(store.bot_set()) == [("c", "True")]
 
 

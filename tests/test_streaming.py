@@ -15,8 +15,9 @@ from footfall.sources.replay import visits_in_event_order
 from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
 from footfall.sources.topic import FolderTopic, from_kafka, open_topic, to_kafka
 from footfall.storage.board_store import BoardStore
+from footfall.storage.scratch import shared_root
 from footfall.streaming.consumer import Consumer, ExpiringBoards
-from footfall.streaming.feeds import WindowFeed
+from footfall.streaming.feeds import SiteRateFeed, WindowFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.late import LateAwareSpans
@@ -180,6 +181,19 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, folder, awkward_d
     assert_matches_sql(output, awkward_dir, streams_sql.CLOSED_WINDOWS)
 
 
+def test_the_site_rate_counts_a_copy_from_a_later_delivery_once(folder):
+    job = SiteRateFeed(folder, LOW_LIMIT)
+    deliver(job, TOPIC_LINES, records(["a;0", "a;0"]) + records(["a;0"], first_offset=2**40))
+    deliver(job, TOPIC_LINES, records(["a;0", "a;0", "b;5", "c;60000"]))
+    assert rows_of(job.output()) == [(0, 4, 2, 1, 3)]
+
+
+def test_micro_batches_leave_no_scratch_folders_behind(spark, folder):
+    before = set(shared_root(spark).names("footfall-step"))
+    deliver_visits(EarlyAlerts(folder, LOW_LIMIT), *[(1, 0)] * 3)
+    assert set(shared_root(spark).names("footfall-step")) <= before
+
+
 def test_jobs_leave_the_session_options_as_they_were(spark, folder):
     before = spark.conf.getAll
     deliver_visits(WindowFeed(folder), (1, 0))
