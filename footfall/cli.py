@@ -33,6 +33,7 @@ from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.job import StreamJob
 from footfall.streaming.late import LateAwareSpans
+from footfall.streaming.progress import logged_progress
 from footfall.streaming.sender import Sender
 from footfall.streaming.totals import UserTotals
 
@@ -296,5 +297,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {field.name: arguments.pop(field.name) for field in fields(Settings)}
     chosen = {name: value for name, value in given.items() if value is not None}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session("footfall")
-    arguments.pop("method")(Commands(spark, chosen), **arguments)
+    with logged_progress(spark):
+        arguments.pop("method")(Commands(spark, chosen), **arguments)

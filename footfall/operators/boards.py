@@ -17,7 +17,7 @@ from footfall.functions.epoch import floor_to, later_by
 from footfall.functions.lines import user_key
 from footfall.operators.bots import is_flagged
 from footfall.operators.ordering import top_rows
-from footfall.operators.sessions import merge_spans
+from footfall.operators.sessions import number_sessions
 from footfall.operators.windows import activity_cells, duration_ms, span_of_spans
 from footfall.settings import DEFAULTS, SECOND_MS, Settings
 
@@ -54,11 +54,17 @@ def of_kind(spans: DataFrame, kind: str, settings: Settings = DEFAULTS) -> DataF
 
 
 def windows_and_sessions(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """All spans of both kinds."""
-    cells = activity_cells(clicks, settings)
-    windows = cells.groupBy("user_id", "win_start").agg(*span_of_spans())
-    sessions = merge_spans(cells, settings.gap_ms)
-    return of_kind(windows, WINDOW, settings).unionByName(of_kind(sessions, SESSION, settings))
+    """All spans of both kinds, in their common shape. Each cell counts in one of each kind."""
+    cells = number_sessions(activity_cells(clicks, settings), settings.gap_ms)
+    places = F.create_map(F.lit(WINDOW), F.col("win_start"), F.lit(SESSION), F.col("session_no"))
+    window_close = F.when(F.col("kind") == WINDOW, close_ms(WINDOW, settings))
+    return (
+        cells.select("*", F.explode(places).alias("kind", "place"))
+        .groupBy("kind", "user_id", "place")
+        .agg(*span_of_spans())
+        .withColumn("close_ms", window_close.otherwise(close_ms(SESSION, settings)))
+        .drop("place")
+    )
 
 
 def board_writes(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,14 +106,17 @@ def latest_scores(spans: DataFrame, score: Column, *also_by: str) -> DataFrame:
 
 
 def viewer_board(windows: DataFrame, *also_by: str) -> DataFrame:
+    """Each user's clicks in their latest window."""
     return latest_scores(windows, F.col("visits"), *also_by)
 
 
 def engagement_board(sessions: DataFrame, *also_by: str) -> DataFrame:
+    """The length of each user's latest session."""
     return latest_scores(sessions, duration_ms(), *also_by)
 
 
 def bot_board(flagged: DataFrame) -> DataFrame:
+    """The time of each bot's last click in its latest flagged window."""
     return latest_scores(flagged, F.col("t_out"))
 
 

@@ -29,6 +29,7 @@ BOT_FLAG = "True"
 
 
 def is_flagged(settings: Settings, visits: str = "visits") -> Column:
+    """Whether a count breaks the click limit. A count equal to the threshold does not."""
     return F.col(visits) > settings.bot_threshold
 
 
@@ -43,6 +44,7 @@ def tag_windows(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def flagged_windows(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The windows in which a user broke the click limit."""
     return tumbling_windows(clicks, settings).where(is_flagged(settings))
 
 

@@ -12,7 +12,7 @@ from footfall.functions.epoch import later_by
 from footfall.operators.bots import is_flagged
 from footfall.operators.clicks import line_clicks, malformed
 from footfall.operators.joins import lookup_join
-from footfall.operators.ordering import with_max_before
+from footfall.operators.ordering import BLOCK_BITS, with_max_before
 from footfall.operators.tuning import sweep
 from footfall.operators.windows import duration_ms, window_start
 from footfall.settings import DAY_MS, DEFAULTS, HOUR_MS, MINUTE_MS, SECOND_MS, Settings
@@ -20,6 +20,8 @@ from footfall.settings import DAY_MS, DEFAULTS, HOUR_MS, MINUTE_MS, SECOND_MS, S
 RECORD_ID = ("partition_no", "log_offset")
 DELAYS_MS = (0, SECOND_MS, 10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS)
 
+_HARMLESS_COPIES = 10_000
+
 
 def required_offset() -> Column:
     """A record's offset, for jobs that would take all records without one for copies."""
@@ -103,10 +105,25 @@ def _record_clicks(lines: DataFrame) -> DataFrame:
     return grouped.agg(F.count("*").alias("deliveries"))
 
 
+def _has_heaps_of_copies(lines: DataFrame) -> bool:
+    """Whether some block of offsets holds far more rows than it has room for records."""
+    room = F.max("log_offset") - F.min("log_offset") + 1
+    blocks = lines.groupBy("partition_no", F.shiftright("log_offset", BLOCK_BITS[0]))
+    surplus = blocks.agg((F.count("*") - 2 * room).alias("surplus"))
+    return (surplus.agg(F.max("surplus")).first()[0] or 0) > _HARMLESS_COPIES
+
+
 def _marked_clicks(lines: DataFrame) -> DataFrame:
-    """Record clicks with their ``mark``: the greatest time earlier in the same partition."""
-    marked = with_max_before(_record_clicks(lines), "event_ms", *RECORD_ID)
-    return marked.withColumnRenamed("max_before", "mark")
+    """Clicks with their ``mark``: the greatest time earlier in the same partition.
+
+    A row stands for ``deliveries`` rows of the topic. Merging copies costs a shuffle, so it is done
+    only if they could swamp a task. Otherwise a copy's mark may be its own time, which is harmless.
+    """
+    if _has_heaps_of_copies(lines):
+        clicks = _record_clicks(lines)
+    else:
+        clicks = line_clicks(lines, *RECORD_ID).withColumn("deliveries", F.lit(1))
+    return with_max_before(clicks, "event_ms", *RECORD_ID).withColumnRenamed("max_before", "mark")
 
 
 def _comes_too_late(settings: Settings, delay_ms: int) -> Column:
@@ -127,6 +144,7 @@ def out_of_order(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             F.try_subtract("mark", "event_ms").alias("behind_ms"),
             _comes_too_late(settings, 0).alias("window_closed"),
         )
+        .distinct()
     )
 
 

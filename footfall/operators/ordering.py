@@ -31,8 +31,9 @@ def with_max_before(
 ) -> DataFrame:
     """Add ``max_before``: the greatest ``value`` at any lower ``position`` in the row's group.
 
-    Positions are distinct integers. They are cut into blocks, each block is scanned alone, and the
-    maximum that it inherits is found by the same method from the maxima of the blocks.
+    Positions are integers; rows with equal ones follow each other in any order. Positions are cut
+    into blocks, each block is scanned alone, and the maximum that it inherits is found by the same
+    method from the maxima of the blocks.
     """
 
     def max_before(*group: str) -> Column:
@@ -93,7 +94,8 @@ def with_latest_mark(
     """An as-of join: add the latest of the times in ``marks[mark]`` at or before ``rows[time]``.
 
     It runs as an equality join on time buckets. Each bucket lists its own marks and the last one
-    before it. ``rows`` are read twice.
+    before it. Only the list of buckets is sorted as a whole, some 50,000 rows for a year. ``rows``
+    are read twice.
     """
     rows = rows.withColumn("bucket", floor_to(time, bucket_ms))
     own = marks.groupBy(floor_to(mark, bucket_ms).alias("bucket")).agg(

@@ -9,14 +9,14 @@ A botnet of n members has about n**2 links, so crowded windows must not be searc
    quieter windows does a squad look up who else is there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.components import component_roots
 from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
 
-CORE_WINDOWS = 6
+CORE_WINDOWS = 12
 _TILES = 32
 
 
@@ -25,7 +25,15 @@ def _shared_windows(flagged: DataFrame) -> DataFrame:
     crowds = flagged.groupBy("win_start").agg(F.count("*").alias("crowd"))
     shared = F.when(F.col("crowd") > 1, F.struct("crowd", "win_start"))
     per_user = lookup_join(flagged, crowds, ["win_start"]).groupBy("user_id")
-    return per_user.agg(F.sort_array(F.collect_list(shared), asc=False).win_start.alias("windows"))
+    ranked = F.sort_array(F.collect_list(shared), asc=False)
+    return per_user.agg(ranked.win_start.alias("windows"), ranked.crowd.alias("crowds"))
+
+
+def _core(most_windows: int) -> Column:
+    """A window doubles the subsets of a core, and is taken if that is cheaper than its crowd."""
+    candidates = F.slice("crowds", 1, most_windows)
+    worthwhile = F.filter(candidates, lambda crowd, index: F.pow(F.lit(2), index) <= crowd)
+    return F.slice("windows", 1, F.size(worthwhile))
 
 
 def _contacts_in_cores(squads: DataFrame) -> DataFrame:
@@ -88,9 +96,10 @@ def rings(flagged: DataFrame, core_windows: int = CORE_WINDOWS) -> DataFrame:
     users = materialize(_shared_windows(materialize(flagged.select("user_id", "win_start"))))
     squads = materialize(
         users.where(F.size("windows") >= 2)
-        .groupBy("windows")
+        .withColumn("core", _core(core_windows))
+        .groupBy("windows", "core")
         .agg(F.min("user_id").alias("leader"), F.count("*").alias("members"))
-    ).withColumn("core", F.slice("windows", 1, core_windows))
+    )
     contacts = materialize(
         _contacts_in_cores(squads)
         .unionByName(_contacts_outside_cores(squads))

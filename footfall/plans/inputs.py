@@ -14,10 +14,12 @@ SPARSE_EVENTS = Settings(window_ms=DAY_MS, gap_ms=6 * HOUR_MS, bot_threshold=6)
 
 
 def page_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page visits that have both a user and a time, as clicks."""
     return visit_clicks(PAGE_VISITS.read(spark, data_dir))
 
 
 def empty_store(spark: SparkSession) -> BoardStore:
+    """A new store in a scratch folder."""
     return BoardStore(scratch_folder(spark, "store"))
 
 

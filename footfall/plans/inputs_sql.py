@@ -5,18 +5,22 @@ They are written for plainness rather than scale, and independently of the Spark
 
 
 def floor_to(ms: str, step: int = 60000) -> str:
+    """A time floored to a multiple of ``step``, also before 1970."""
     return f"({ms} - (({ms}) % {step} + {step}) % {step})"
 
 
 def utc_date(ms: str) -> str:
+    """The UTC date of a time."""
     return f"(DATE '1970-01-01' + ({floor_to(ms, 86400000)} // 86400000)::INT)"
 
 
 def epoch_ms(timestamp: str) -> str:
+    """A timestamp, floored to whole milliseconds since 1970."""
     return f"({floor_to(f'epoch_us({timestamp})', 1000)} // 1000)"
 
 
 def windows_of(clicks: str, length: int = 60000) -> str:
+    """One span per user and tumbling window."""
     return f"""(
         SELECT user_id, {floor_to("ms", length)} AS win_start,
                min(ms) AS t_in, max(ms) AS t_out, count(*) AS visits
@@ -24,6 +28,7 @@ def windows_of(clicks: str, length: int = 60000) -> str:
 
 
 def sliding_windows_of(clicks: str) -> str:
+    """One span per user and overlapping window."""
     return f"""(
         SELECT user_id, {floor_to("ms", 20000)} - back AS win_start,
                min(ms) AS t_in, max(ms) AS t_out, count(*) AS visits
@@ -40,6 +45,7 @@ def numbered(clicks: str, gap: int = 60000) -> str:
 
 
 def sessions_of(clicks: str, gap: int = 60000) -> str:
+    """One span per session."""
     return f"""(
         SELECT user_id, session_no, min(ms) AS t_in, max(ms) AS t_out,
                max(ms) - min(ms) AS duration_ms, count(*) AS visits

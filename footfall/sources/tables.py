@@ -15,9 +15,11 @@ class Table:
     schema: str
 
     def locate(self, spark: SparkSession, data_dir: str) -> Folder:
+        """Where the table lies in a data folder."""
         return Folder(spark, f"{data_dir}/{self.name}.parquet")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's rows, read with the declared schema."""
         return self.locate(spark, data_dir).read(self.schema)
 
     def stream(self, source: Folder, max_batch_bytes: int | None = None) -> DataFrame:

@@ -19,13 +19,16 @@ class FolderTopic:
     folder: Folder
 
     def create(self) -> None:
+        """Make the folder, so that a consumer can start before anything has been sent."""
         self.folder.create()
 
     def read(self) -> DataFrame:
+        """All retained records."""
         reader = self.folder.spark.read.schema(TOPIC_LINES.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def stream(self) -> DataFrame:
+        """All retained records, followed by new ones."""
         return TOPIC_LINES.stream(self.folder)
 
     def send(self, lines: DataFrame, batch_id: int) -> None:
@@ -52,9 +55,11 @@ class KafkaTopic:
         """Nothing to do: Kafka topics are set up on the brokers."""
 
     def read(self) -> DataFrame:
+        """All retained records."""
         return from_kafka(self.spark.read.load(format="kafka", **self.source_options))
 
     def stream(self) -> DataFrame:
+        """All retained records, followed by new ones."""
         return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options))
 
     def send(self, lines: DataFrame, batch_id: int) -> None:

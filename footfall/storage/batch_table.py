@@ -22,6 +22,7 @@ class BatchTable:
         self.partition_by = partition_by
 
     def has(self, batch_id: int) -> bool:
+        """Whether a micro-batch has been stored."""
         return self._batch(batch_id).exists()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

@@ -28,9 +28,11 @@ class BoardStore:
         return self._table.read().fillna("", "board").drop("written_ms")
 
     def boards(self) -> DataFrame:
+        """The entries of all boards: ``board``, ``user_key`` and ``score``."""
         return self.entries().where(F.col("score").isNotNull()).drop("flag")
 
     def bot_set(self) -> DataFrame:
+        """The members of the bot set: ``user_key`` and ``flag``."""
         return self.entries().where(F.col("board") == BOT_SET).select("user_key", "flag")
 
     def record(self, writes: DataFrame) -> None:
@@ -45,12 +47,15 @@ class BoardStore:
         )
 
     def put_scores(self, entries: DataFrame) -> None:
+        """Insert or overwrite board entries."""
         self._upsert(entries.select("board", "user_key", "score"))
 
     def put_flags(self, members: DataFrame) -> None:
+        """Insert or overwrite members of the bot set."""
         self._upsert(members.select(F.lit(BOT_SET).alias("board"), "user_key", "flag"))
 
     def delete(self, entries: DataFrame) -> None:
+        """Delete entries by ``board`` and ``user_key``."""
         self._table.delete(self._padded(entries))
 
     def expire(self, at_ms: int | None = None) -> None:

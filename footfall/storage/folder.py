@@ -34,6 +34,7 @@ class Folder:
 
     @property
     def scheme(self) -> str:
+        """The kind of file system, such as 'hdfs' or 'file'."""
         return self._files.getUri().getScheme()
 
     def exists(self) -> bool:
@@ -43,6 +44,7 @@ class Folder:
         return self._files.isFile(self._path)
 
     def size_bytes(self) -> int:
+        """The total size of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
     def names(self, prefix: str = "") -> list[str]:
@@ -51,6 +53,7 @@ class Folder:
         return sorted(match.getPath().getName() for match in matches)
 
     def create(self) -> Folder:
+        """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
         return self
 
@@ -63,6 +66,7 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read(self, schema: StructType | str) -> DataFrame:
+        """The Parquet table at this path."""
         return self.spark.read.schema(schema).parquet(self.path)
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
@@ -93,7 +97,9 @@ class OwnFolder(Folder):
     """A folder that this run made itself, and therefore may remove."""
 
     def remove(self) -> None:
+        """Remove the folder with all its content."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -119,6 +119,7 @@ class KeyedTable:
             self._commit(rows.withColumn(DELETED, F.lit(False)), self._live_commits(), True, None)
 
     def clear(self) -> None:
+        """Delete all rows in one step."""
         self.replace(no_rows(self.folder, self.schema))
 
     def _live_commits(self) -> list[_Commit]:

@@ -47,6 +47,7 @@ def closed_windows(clicks: DataFrame, settings: Settings, slide_ms: int | None =
 
 
 def closed_sessions(clicks: DataFrame, settings: Settings) -> DataFrame:
+    """Sessions, each of which closes one gap after its last click."""
     session = F.session_window("clock", _interval(settings.gap_ms))
     spans = with_clock(clicks, settings).groupBy("user_id", session).agg(*span_of_clicks())
     return spans.drop("session_window")

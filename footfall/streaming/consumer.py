@@ -37,6 +37,7 @@ class Consumer(StreamJob):
         }
 
     def quarantine(self) -> DataFrame:
+        """The malformed records so far, unchanged, each with its ``reason``."""
         return (self.folder / "quarantine").read(f"{TOPIC_LINES.schema}, reason string")
 
 

@@ -97,6 +97,7 @@ class SiteRateFeed(StreamJob):
         return {"output": batch_sink(counts, self._add_up)}
 
     def output(self) -> DataFrame:
+        """All rows emitted so far."""
         return self._totals.read()
 
     def _add_up(self, counts: DataFrame, batch_id: int) -> None:

@@ -52,6 +52,7 @@ class BlockFilter(StreamJob):
         return {"filter": batch_sink(visit_clicks(rows), self._filter)}
 
     def passed(self) -> DataFrame:
+        """The clicks that have been let through so far."""
         return self._clicks.read().where("passed").drop("passed")
 
     def bot_set(self) -> DataFrame:

@@ -63,7 +63,8 @@ class StreamJob(ABC):
             with default_options(rows.sparkSession, stream_options(self.folder)):
                 for name, sink in self.sinks(rows).items():
                     checkpoint = f"{self.folder.path}/checkpoints/{name}"
-                    queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
+                    named = sink.queryName(f"{name} in {self.folder.path}").trigger(**trigger)
+                    queries.append(named.start(checkpointLocation=checkpoint))
         except BaseException:
             stop_all(queries)
             raise
@@ -100,6 +101,7 @@ class AppendJob(StreamJob):
         return {"output": sink.partitionBy(*self.partition_by)}
 
     def output(self) -> DataFrame:
+        """All rows emitted so far."""
         return (self.folder / "output").read(self.schema).select(self._columns())
 
     def _columns(self) -> list[str]:
@@ -107,6 +109,7 @@ class AppendJob(StreamJob):
 
 
 def parquet_sink(rows: DataFrame, table: Folder) -> DataStreamWriter:
+    """Append a stream to a table. Spark's own log of the files makes this exactly-once."""
     return rows.writeStream.format("parquet").option("path", table.path)
 
 
@@ -140,5 +143,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    """Stop those of the queries that are still running."""
     for query in queries:
         query.stop()

@@ -29,6 +29,7 @@ class LateAwareSpans(StreamJob):
         return {"spans": batch_sink(visit_clicks(rows), self._ledger.advance)}
 
     def emitted(self) -> DataFrame:
+        """The spans that have closed so far. They never change."""
         return with_status(self._ledger.table.read(), CLOSED)
 
     def dropped(self) -> DataFrame:

@@ -25,6 +25,7 @@ _SPAN = ["user_id", "t_in", "t_out", "visits"]
 
 
 def with_status(spans: DataFrame, status: str) -> DataFrame:
+    """The ledger's spans that are open, closed or late."""
     return spans.where(F.col("status") == status)
 
 
@@ -50,6 +51,7 @@ class SpanLedger:
         )
 
     def advance(self, clicks: DataFrame, batch_id: int) -> None:
+        """File the spans of one micro-batch. Doing so again changes nothing."""
         carried = with_status(self.table.read_batch(batch_id - 1), OPEN)
         # The span with the greatest time is always open, so the carried spans hold the watermark.
         time_before = carried.agg(F.max("t_out")).scalar()

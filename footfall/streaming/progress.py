@@ -1,0 +1,45 @@
+"""A log of what streaming jobs do, including what they would otherwise drop in silence."""
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+)
+
+_log = logging.getLogger(__name__)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs every micro-batch, and warns of input that came after its window had closed."""
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        _log.info("%s: started", event.name)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        batch = f"{progress.name}: batch {progress.batchId}"
+        _log.info("%s read %d rows in %d ms", batch, progress.numInputRows, progress.batchDuration)
+        # Spark counts late clicks after it has merged those of one user and window.
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late:
+            _log.warning("%s dropped %d late spans; consider a longer allowed delay", batch, late)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """Nothing to add: a failure is raised in the thread that runs the job."""
+
+
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the progress of the session's streaming jobs for the length of a block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)

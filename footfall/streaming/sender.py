@@ -14,6 +14,7 @@ from footfall.sources.tables import PAGE_VISITS
 from footfall.sources.topic import Topic
 from footfall.storage.batch_table import BatchTable
 from footfall.storage.folder import Folder
+from footfall.storage.scratch import materialize
 from footfall.streaming.job import StreamJob, batch_sink
 
 REJECTED = "rejected"
@@ -47,7 +48,8 @@ class Sender(StreamJob):
         return {"sender": batch_sink(rows, self._send)}
 
     def _send(self, visits: DataFrame, batch_id: int) -> None:
-        bots = self._bots(batch_id).withColumn("is_bot", F.lit(True))
+        # A copy, since the consumer may replace the files of the bot set during a long batch.
+        bots = materialize(self._bots(batch_id)).withColumn("is_bot", F.lit(True))
         is_incomplete = F.col("user_id").isNull() | F.col("visited_at").isNull()
         reason = F.when(is_incomplete, REJECTED).when(F.col("is_bot"), WITHHELD)
         screened = lookup_join(visits, bots, ["user_id"], "left").withColumn("reason", reason)

@@ -13,7 +13,7 @@ from footfall.session import build_session
 from footfall.settings import DAY_MS, HOUR_MS, MINUTE_MS
 from tests.awkward import awkward_tables
 from tests.helpers import assert_matches_sql, write_tables
-from tests.test_queries_match_sql import STATEMENTS
+from tests.statements import STATEMENTS
 
 HOT_ROWS = 20_000
 ORDINARY_ROWS = 2_000

@@ -37,7 +37,7 @@ def test_busy_bots_in_one_crowded_minute_are_not_compared_pair_by_pair(spark):
     flagged = spark.range(size).selectExpr(
         "id AS user_id", f"explode(array_append({own_minutes}, -1L)) AS win_start"
     )
-    summary = rings(flagged, core_windows=3).groupBy("ring_size", "links").count()
+    summary = rings(flagged).groupBy("ring_size", "links").count()
     assert rows_of(summary) == [(2, 1, size)]
 
 

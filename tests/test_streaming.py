@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice
 from pathlib import Path
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +22,7 @@ from footfall.streaming.feeds import SiteRateFeed, WindowFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.late import LateAwareSpans
+from footfall.streaming.progress import logged_progress
 from footfall.streaming.sender import Sender
 from tests import brute_force
 from tests.helpers import assert_matches_sql, records, rows_of, sql_rows, visit, write_rows
@@ -51,6 +53,18 @@ def test_a_window_is_emitted_once_and_only_when_it_has_closed(folder):
     assert rows_of(job.output()) == [(1, 0, 0, 59_999, 3)]
 
 
+def test_dropped_clicks_are_reported_in_the_log(spark, folder, caplog):
+    job = WindowFeed(folder)
+    deliver_visits(job, (1, 0), (2, 60_000))
+    with logged_progress(spark):
+        deliver_visits(job, (1, 5))
+        # Listeners are called in the background.
+        deadline = monotonic() + 30
+        while "late spans" not in caplog.text and monotonic() < deadline:
+            sleep(0.1)
+    assert "dropped 1 late spans" in caplog.text
+
+
 def test_an_allowed_delay_keeps_windows_of_any_length_open(folder):
     job = WindowFeed(folder, Settings(window_ms=11_003, allowed_delay_ms=5_000))
     deliver_visits(job, (1, 0), (2, 16_002))
