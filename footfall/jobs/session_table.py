@@ -5,19 +5,18 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.epoch import period_no, to_epoch_ms
 from footfall.operators.clicks import visit_clicks
-from footfall.operators.sessions import number_sessions, session_pieces
+from footfall.operators.sessions import merge_spans, session_pieces
 from footfall.settings import DAY_MS, DEFAULTS, Settings
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import DELETED, KeyedTable
 from footfall.storage.scratch import scratch_folder, scratch_scope
 
 _EPOCH = date(1970, 1, 1)
-_MERGE = {"t_in": F.min, "t_out": F.max, "visits": F.sum, "first_load": F.min, "last_load": F.max}
 
 
 def _reach_by_day(pieces: DataFrame, gap_ms: int) -> dict[int, Column]:
@@ -51,6 +50,7 @@ class SessionTable:
             "user_id bigint, t_in bigint, t_out bigint, visits bigint, "
             "first_load date, last_load date",
             key=["user_id", "t_in", "t_out"],
+            sort_by=["t_in"],
         )
 
     def load(self, visits: DataFrame) -> list[date]:
@@ -80,19 +80,18 @@ class SessionTable:
         parts = stored.withColumn("is_new", F.lit(False)).unionByName(
             pieces.withColumn("is_new", F.lit(True))
         )
-        session = Window.partitionBy("user_id", "session_no")
-        merged = F.struct(
-            *[merge(name).over(session).alias(name) for name, merge in _MERGE.items()]
+        ends = F.struct("t_in", "t_out")
+        merged = merge_spans(
+            parts,
+            self.settings.gap_ms,
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+            F.bool_or("is_new").alias("has_changed"),
+            F.collect_list(F.when(~F.col("is_new"), ends)).alias("absorbed"),
         )
-        # The first new piece speaks for the merged session.
-        speaks = F.col("t_in") == F.min(F.when(F.col("is_new"), F.col("t_in"))).over(session)
-        grew = (F.col("t_in") != F.col("merged.t_in")) | (F.col("t_out") != F.col("merged.t_out"))
-        row = F.when(F.col("is_new"), F.col("merged")).otherwise(F.struct(*_MERGE))
         return (
-            number_sessions(parts, self.settings.gap_ms)
-            .withColumns({"merged": merged, "speaks": speaks})
-            .where(F.when(F.col("is_new"), F.col("speaks")).otherwise(grew))
-            .select("user_id", row.alias("row"), (~F.col("is_new")).alias(DELETED))
-            .select("user_id", "row.*", DELETED)
-            .sortWithinPartitions("t_in")
+            merged.where("has_changed")
+            .withColumn("key", F.explode(F.array_union(F.array(ends), "absorbed")))
+            .withColumn(DELETED, F.col("key") != ends)
+            .select("user_id", "key.*", "visits", "first_load", "last_load", DELETED)
         )

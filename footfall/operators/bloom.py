@@ -7,6 +7,8 @@ The filter is blocked: all bits of a key lie in one 64-bit word, so a probe is a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import broadcast_if_small
+
 SCHEMA = "word_no int, bits bigint"
 
 _KEYS_PER_WORD = 3.5
@@ -40,6 +42,6 @@ def probe_filter(rows: DataFrame, key: Column, bloom: DataFrame, answer: str) ->
     mask = F.col("mask")
     return (
         rows.withColumns({"word_no": _word_no(key, bloom.count()), "mask": _mask(key)})
-        .join(bloom, "word_no")
+        .join(broadcast_if_small(bloom), "word_no")
         .select(*rows.columns, (F.col("bits").bitwiseAND(mask) == mask).alias(answer))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.history import profiles
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.windows import tumbling_windows
 from footfall.settings import DEFAULTS, Settings
 
@@ -26,7 +27,7 @@ def with_cohort(rows: DataFrame, cohorts: DataFrame, keep_others: bool = True) -
         & (user >= F.col("id_lo"))
         & (user < F.col("id_hi"))
     )
-    zoned = ranges.withColumn("zone", F.explode(zones))
+    zoned = broadcast_if_small(ranges.withColumn("zone", F.explode(zones)))
     joined = rows.join(zoned, is_member, "left" if keep_others else "inner")
     return joined.fillna(NO_COHORT, "cohort").drop("zone", "id_lo", "id_hi")
 

@@ -7,6 +7,7 @@ grows, and the number of iterations is polylogarithmic even for long chains.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
 
 
@@ -15,9 +16,9 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge from its parent to that parent's least parent."""
+    """Move every edge from its parent to that parent's least parent. A root is a hot key."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(grandparents, "parent", "left")
+    moved = lookup_join(edges, grandparents, ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 

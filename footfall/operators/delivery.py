@@ -16,6 +16,7 @@ from footfall.operators.ordering import BLOCK_BITS, with_max_before
 from footfall.operators.tuning import sweep
 from footfall.operators.windows import duration_ms, window_start
 from footfall.settings import DAY_MS, DEFAULTS, HOUR_MS, MINUTE_MS, SECOND_MS, Settings
+from footfall.storage.scratch import materialize
 
 RECORD_ID = ("partition_no", "log_offset")
 DELAYS_MS = (0, SECOND_MS, 10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS)
@@ -36,7 +37,7 @@ def malformed_records(lines: DataFrame) -> DataFrame:
 
 def strict_stops(lines: DataFrame) -> DataFrame:
     """Per partition, the first malformed line, where a strict consumer would fail."""
-    stops = (
+    stops = materialize(
         malformed(lines)
         .groupBy("partition_no")
         .agg(
@@ -45,11 +46,12 @@ def strict_stops(lines: DataFrame) -> DataFrame:
         )
     )
     is_left = F.coalesce(F.col("log_offset") >= F.col("stop_offset"), F.lit(False))
-    return (
-        lookup_join(lines.select(*RECORD_ID), stops, ["partition_no"], "left")
-        .groupBy("partition_no", "stop_offset", "stop_line")
+    counts = (
+        lookup_join(lines.select(*RECORD_ID), stops.drop("stop_line"), ["partition_no"], "left")
+        .groupBy("partition_no")
         .agg(F.count_if(~is_left).alias("rows_before"), F.count_if(is_left).alias("rows_left"))
     )
+    return stops.join(counts, "partition_no", "right")
 
 
 def balance(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql.types import NumericType
 
 from footfall.storage.scratch import materialize
 
-BROADCAST_BYTES = 128 * 2**20
-ROWS_PER_SLICE = 5_000_000
+# Session options, since they depend on the size of the executors, and their defaults.
+BROADCAST_BYTES = "spark.footfall.broadcastBytes"
+ROWS_PER_SLICE = "spark.footfall.rowsPerSlice"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 128 * 2**20, ROWS_PER_SLICE: 5_000_000}
+
 HOT_KEYS = 100_000
 
 # What a hash table spends on each row and on each of its columns, apart from texts and arrays.
@@ -19,6 +22,10 @@ _BYTES_PER_ROW = 48
 _BYTES_PER_COLUMN = 8
 
 
+def _limit(table: DataFrame, option: str) -> int:
+    return int(table.sparkSession.conf.get(option, str(_DEFAULT_LIMITS[option])))
+
+
 def bytes_in_memory(table: DataFrame) -> int:
     """Measure a table for a broadcast. File sizes cannot tell this, as Parquet is compressed."""
     varying = [
@@ -30,12 +37,18 @@ def bytes_in_memory(table: DataFrame) -> int:
     return table.agg(F.sum(sum(varying, fixed))).first()[0] or 0
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table measures no more than the session allows for a broadcast."""
+    return bytes_in_memory(table) <= _limit(table, BROADCAST_BYTES)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For joins whose keys are few while the table is small, and spread evenly once it is large."""
+    return F.broadcast(table) if can_broadcast(table) else table
+
+
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` with ``lookup``; ``how`` is inner, left, semi or anti.
 
@@ -43,17 +56,13 @@ def lookup_join(
     small it is broadcast, and ``rows`` are not shuffled at all. Otherwise both sides are shuffled,
     with the hot keys of ``rows`` salted.
     """
-    if bytes_in_memory(lookup) <= broadcast_bytes:
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices of about equal size.
 
@@ -64,7 +73,7 @@ def salted_join(
     key_hash = F.xxhash64(*on).alias("key_hash")
     hot_keys = materialize(
         rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("slices"))
+        .agg(F.ceil(F.count("*") / _limit(rows, ROWS_PER_SLICE)).alias("slices"))
         .where(F.col("slices") > 1)
         .orderBy(F.desc("slices"))
         .limit(HOT_KEYS)
@@ -76,10 +85,16 @@ def salted_join(
         hashed = alike.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left")
         return hashed.drop("key_hash").fillna(1, "slices")
 
-    # Salting by input partition also spreads identical rows. A null key matches under no salt.
-    partition, has_null_key = F.spark_partition_id(), reduce(or_, map(F.isnull, on))
-    salt = F.when(has_null_key, partition).otherwise(partition % F.col("slices"))
+    # Salting by row number also spreads identical rows. The rows are put in a fixed order first,
+    # so that a task that reruns after a failure sends every row the same way.
+    lot, matches_nothing = F.col("lot"), reduce(or_, map(F.isnull, on))
+    left = (
+        with_slices(rows)
+        .sortWithinPartitions(F.hash(*rows.columns), *rows.columns)
+        .withColumn("lot", F.hash(F.monotonically_increasing_id()))
+        .withColumn("salt", F.when(matches_nothing, lot).otherwise(F.pmod(lot, "slices")))
+        .drop("lot", "slices")
+    )
     every_salt = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    left = with_slices(rows).withColumn("salt", salt).drop("slices")
     right = with_slices(lookup).withColumn("salt", every_salt).drop("slices")
     return left.join(right, [*on, "salt"], how).drop("salt")

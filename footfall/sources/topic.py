@@ -1,6 +1,7 @@
 """The click topic: a Kafka topic, or a folder that stands in for one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from footfall.storage.batch_table import BatchTable
 from footfall.storage.folder import Folder
 
 KAFKA_SCHEME = "kafka://"
+# How long the Kafka client waits to fill a request with lines.
+LINGER_MS = 200
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def create(self) -> None:
         """Nothing to do: Kafka topics are set up on the brokers."""
@@ -68,28 +72,32 @@ class KafkaTopic:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
+        return {"subscribe": self.name, "startingOffsets": "earliest"} | self._shared_options
 
     @property
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {"topic": self.name, "kafka.linger.ms": str(LINGER_MS)} | self._shared_options
+
+    @property
+    def _shared_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers} | self.options
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or at a path."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or at a path.
+
+    Further options of the Kafka connector may follow, as in ``?maxOffsetsPerTrigger=1000000``.
+    """
     if not location.startswith(KAFKA_SCHEME):
         return FolderTopic(Folder(spark, location))
-    servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
+    address, _, options = location.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, name = address.partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/name, not {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

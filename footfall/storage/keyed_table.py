@@ -42,6 +42,7 @@ class KeyedTable:
 
     An upsert writes only its own rows, and a read takes the newest row of each key. Every
     ``compact_after`` writes the changes are folded into a snapshot, which keeps reads cheap.
+    Filters on key columns skip folders by ``partition_by``, and parts of files by ``sort_by``.
 
     A write may carry a ``position``: a rising number, such as a micro-batch id or a load day. It
     is skipped if the table has already reached that position, so retries are harmless.
@@ -56,12 +57,14 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         compact_after: int = 16,
     ) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.key = key
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.compact_after = compact_after
         self._change_schema = StructType.fromDDL(f"{schema}, {DELETED} boolean")
         self._written: dict[int, OwnFolder] = {}
@@ -154,6 +157,8 @@ class KeyedTable:
         version = live[-1].version + 1 if live else 0
         position = self._position(live) if position is None else position
         target = self.folder / _Commit(version, is_snapshot, position).name
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         self._written[version] = target.publish(rows.to(self._change_schema), self.partition_by)
         if is_snapshot and live:
             for superseded in [old for old in self._written if old < live[0].version]:

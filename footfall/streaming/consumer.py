@@ -53,15 +53,11 @@ class ExpiringBoards(StreamJob):
         return {"boards": batch_sink(visit_clicks(rows), self._update)}
 
     def _update(self, clicks: DataFrame, batch_id: int) -> None:
-        self._ledger.advance(clicks, batch_id)
-        epoch_start = self._epoch_start(batch_id)
-        if epoch_start is None:
+        marks = self._ledger.advance(clicks, batch_id)
+        if marks.after is None:
             return
-        if self._epoch_start(batch_id - 1) not in (None, epoch_start):
+        epoch_start = marks.after - marks.after % self.settings.expiry_ms
+        if marks.before is not None and marks.before < epoch_start:
             self.store.expire(epoch_start)
         closed = with_status(self._ledger.table.read_batch(batch_id), CLOSED)
         self.store.record(board_writes(closed, self.settings).where(outlasts(epoch_start)))
-
-    def _epoch_start(self, batch_id: int) -> int | None:
-        watermark = self._ledger.watermark_ms(batch_id)
-        return None if watermark is None else watermark - watermark % self.settings.expiry_ms

@@ -62,7 +62,7 @@ class BlockFilter(StreamJob):
         return blocks.groupBy("user_key").agg(F.min("blocked_from_ms").alias("blocked_from_ms"))
 
     def _filter(self, clicks: DataFrame, batch_id: int) -> None:
-        self._ledger.advance(clicks, batch_id)
+        marks = self._ledger.advance(clicks, batch_id)
         spans = self._ledger.table.read_batch(batch_id)
         found = block_starts(spans.select("*", window_start(self.settings, "t_in")), self.settings)
         new = found.withColumn("user_key", user_key()).join(self.bot_set(), "user_key", "anti")
@@ -71,7 +71,7 @@ class BlockFilter(StreamJob):
         waiting = self._clicks.read_batch(batch_id - 1).where(~F.col("passed")).drop("passed")
         pending = waiting.unionByName(clicks).withColumn("user_key", user_key())
         screened = lookup_join(pending, self.bot_set(), ["user_key"], "left")
-        is_decided = window_start(self.settings) <= F.lit(self._ledger.watermark_ms(batch_id))
+        is_decided = window_start(self.settings) <= marks.after
         unblocked = screened.where(~is_blocked("event_ms"))
         self._clicks.append(unblocked.withColumn("passed", is_decided), batch_id)
 

@@ -113,7 +113,7 @@ def parquet_sink(rows: DataFrame, table: Folder) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table.path)
 
 
-def batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """Pass every micro-batch and its number to ``handle``, and clear up its scratch folders."""
 
     def handle_and_clear_up(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ merging it, and drop a late click even if it reaches a session that is still ope
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ LATE = "late"
 _SPAN = ["user_id", "t_in", "t_out", "visits"]
 
 
+class Watermarks(NamedTuple):
+    """The watermark on either side of a micro-batch; None as long as there has been no click."""
+
+    before: int | None
+    after: int | None
+
+
 def with_status(spans: DataFrame, status: str) -> DataFrame:
     """The ledger's spans that are open, closed or late."""
     return spans.where(F.col("status") == status)
@@ -50,21 +58,22 @@ class SpanLedger:
             partition_by=["status"],
         )
 
-    def advance(self, clicks: DataFrame, batch_id: int) -> None:
+    def advance(self, clicks: DataFrame, batch_id: int) -> Watermarks:
         """File the spans of one micro-batch. Doing so again changes nothing."""
         carried = with_status(self.table.read_batch(batch_id - 1), OPEN)
-        # The span with the greatest time is always open, so the carried spans hold the watermark.
-        time_before = carried.agg(F.max("t_out")).scalar()
-        time_now = F.greatest(time_before, clicks.agg(F.max("event_ms")).scalar())
-        due = F.col("close_ms") + self.settings.allowed_delay_ms
-        status = F.when(due <= time_before, LATE).when(due <= time_now, CLOSED).otherwise(OPEN)
-        pooled = [self._pool(kind, carried, clicks) for kind in self.kinds]
-        self.table.append(reduce(DataFrame.union, pooled).withColumn("status", status), batch_id)
-
-    def watermark_ms(self, batch_id: int) -> int | None:
-        """The watermark after a micro-batch; None as long as there has been no click."""
-        carried = with_status(self.table.read_batch(batch_id), OPEN)
-        return carried.agg(F.max("t_out") - self.settings.allowed_delay_ms).first()[0]
+        marks = self._watermarks(carried, clicks)
+        closes = F.col("close_ms")
+        status = F.when(closes <= marks.before, LATE).when(closes <= marks.after, CLOSED)
+        pooled = reduce(DataFrame.union, [self._pool(kind, carried, clicks) for kind in self.kinds])
+        self.table.append(pooled.withColumn("status", status.otherwise(OPEN)), batch_id)
+        return marks
+
+    def _watermarks(self, carried: DataFrame, clicks: DataFrame) -> Watermarks:
+        # The span with the greatest time is always open, so it is among the carried ones.
+        times = carried.unionByName(clicks, allowMissingColumns=True)
+        before, delay_ms = F.max("t_out"), self.settings.allowed_delay_ms
+        after = F.greatest(before, F.max("event_ms"))
+        return Watermarks(*times.agg(before - delay_ms, after - delay_ms).first())
 
     def _pool(self, kind: str, carried: DataFrame, clicks: DataFrame) -> DataFrame:
         settings, carried = self.settings, carried.where(F.col("kind") == kind).select(_SPAN)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from footfall.operators.joins import BROADCAST_BYTES, ROWS_PER_SLICE
 from footfall.plans.catalog import all_queries
 from footfall.plans.inputs import page_clicks
 from footfall.session import build_session
@@ -21,6 +22,8 @@ START_MS = 20_000 * DAY_MS
 
 # Tiny tables would otherwise be broadcast, or handled in one task, and show nothing.
 AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    ROWS_PER_SLICE: "1000",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.openCostInBytes": "100k",
@@ -78,7 +81,7 @@ def run_all_queries(folder: Path) -> dict[str, Work]:
         "footfall-lopsided",
         AS_IF_LARGE
         | {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(log_dir),

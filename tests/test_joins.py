@@ -4,10 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.cohorts import with_cohort
-from footfall.operators.joins import bytes_in_memory, lookup_join, salted_join
+from footfall.operators.joins import (
+    BROADCAST_BYTES,
+    ROWS_PER_SLICE,
+    bytes_in_memory,
+    lookup_join,
+    salted_join,
+)
 from tests.helpers import rows_of
 
 
+@pytest.fixture
+def spark(spark):
+    """A session whose options a test may change."""
+    return spark.newSession()
+
+
 @pytest.fixture
 def rows(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 11 != 0, F.col("id") % 50)
@@ -20,16 +32,19 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_every_way_gives_the_plain_result(rows, lookup, how):
+def test_every_way_gives_the_plain_result(spark, rows, lookup, how):
     expected = rows_of(rows.join(lookup, "key", how))
     assert rows_of(lookup_join(rows, lookup, ["key"], how)) == expected
-    assert rows_of(lookup_join(rows, lookup, ["key"], how, broadcast_bytes=0)) == expected
-    assert rows_of(salted_join(rows, lookup, ["key"], how, rows_per_slice=20)) == expected
+    spark.conf.set(BROADCAST_BYTES, 0)
+    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == expected
+    spark.conf.set(ROWS_PER_SLICE, 20)
+    assert rows_of(salted_join(rows, lookup, ["key"], how)) == expected
 
 
-def test_hot_keys_are_matched_across_integer_types(rows, lookup):
+def test_hot_keys_are_matched_across_integer_types(spark, rows, lookup):
+    spark.conf.set(ROWS_PER_SLICE, 20)
     narrow = lookup.withColumn("key", F.col("key").cast("int"))
-    salted = salted_join(rows, narrow, ["key"], rows_per_slice=20)
+    salted = salted_join(rows, narrow, ["key"])
     assert rows_of(salted) == rows_of(rows.join(lookup, "key"))
 
 

@@ -229,3 +229,9 @@ def test_a_kafka_location_names_brokers_and_topic(spark):
     assert options["subscribe"] == "clicks"
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a.example:9092")
+
+
+def test_a_kafka_location_may_override_connector_options(spark):
+    kafka = open_topic(spark, "kafka://a.example:9092/c?startingOffsets=latest&kafka.acks=all")
+    assert (kafka.name, kafka.source_options["startingOffsets"]) == ("c", "latest")
+    assert kafka.sink_options["kafka.acks"] == "all"
