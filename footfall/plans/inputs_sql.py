@@ -38,8 +38,9 @@ def sliding_windows_of(clicks: str) -> str:
 def numbered(clicks: str, gap: int = 60000) -> str:
     """Clicks with the ``pause`` before them and their ``session_no``."""
     return f"""(
-        SELECT *, 1 + count(*) FILTER (pause > {gap})
-                      OVER (PARTITION BY user_id ORDER BY ms) AS session_no
+        SELECT *, sum(if(pause <= {gap}, 0, 1)) OVER (
+                      PARTITION BY user_id ORDER BY ms, pause DESC NULLS FIRST
+                      ROWS UNBOUNDED PRECEDING)::BIGINT AS session_no
         FROM (SELECT *, ms - lag(ms) OVER (PARTITION BY user_id ORDER BY ms) AS pause
               FROM {clicks}))"""
 
