@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 from concurrent import futures
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.dashboard import Dashboard
 from footfall.operators.bots import passed_clicks
@@ -16,7 +15,7 @@ from footfall.sources.topic import FolderTopic, Topic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.consumer import Consumer
-from footfall.streaming.job import await_all, catch_up, stop_all
+from footfall.streaming.group import QueryGroup
 from footfall.streaming.sender import Sender
 
 REFRESH_SECONDS = 2
@@ -64,13 +63,11 @@ class LiveLoop:
 
     def run(self, visits: DataFrame, every: str = "1 second") -> None:
         """Follow a stream of visits until a part fails or the process is stopped."""
-        queries = self._start(visits, every)
-        self._tick_during(lambda: await_all(queries), queries)
+        self._run(visits, every, QueryGroup.wait)
 
     def replay(self, deliveries: Iterator[DataFrame], every: str = "100 milliseconds") -> None:
         """Run in the same way, but stop once the last delivery has passed through."""
-        queries = self._start(next(deliveries), every)
-        self._tick_during(lambda: catch_up(queries, deliveries), queries)
+        self._run(next(deliveries), every, lambda queries: queries.catch_up(deliveries))
         self.dashboard.refresh(self.store.boards())
 
     def tick(self) -> None:
@@ -81,17 +78,14 @@ class LiveLoop:
             self._cleared_at = now
         self.dashboard.refresh(self.store.boards())
 
-    def _start(self, visits: DataFrame, every: str) -> list[StreamingQuery]:
-        return self.sender.start(visits, every) + self.consumer.start(self.topic.stream(), every)
-
-    def _tick_during(self, wait: Callable[[], None], queries: list[StreamingQuery]) -> None:
-        with futures.ThreadPoolExecutor(1) as pool:
-            waiting, pause = pool.submit(wait), REFRESH_SECONDS
-            try:
-                while not futures.wait([waiting], timeout=pause).done:
-                    began = time.monotonic()
-                    self.tick()
-                    pause = max(0, REFRESH_SECONDS - (time.monotonic() - began))
-                waiting.result()
-            finally:
-                stop_all(queries)
+    def _run(self, visits: DataFrame, every: str, wait: Callable[[QueryGroup], None]) -> None:
+        """Start sender and consumer, and tick while another thread waits for them."""
+        with futures.ThreadPoolExecutor(1) as pool, QueryGroup() as queries:
+            self.sender.start(visits, queries, every)
+            self.consumer.start(self.topic.stream(), queries, every)
+            waiting, pause = pool.submit(wait, queries), REFRESH_SECONDS
+            while not futures.wait([waiting], timeout=pause).done:
+                began = time.monotonic()
+                self.tick()
+                pause = max(0, REFRESH_SECONDS - (time.monotonic() - began))
+            waiting.result()

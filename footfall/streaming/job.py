@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from footfall.session import default_options, is_local
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.folder import Folder
 from footfall.storage.scratch import scratch_scope
+from footfall.streaming.group import QueryGroup
 
 WITHOUT_PAUSE = "0 seconds"
 
@@ -55,33 +56,26 @@ class StreamJob(ABC):
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries on a stream of input rows, by name."""
 
-    def start(self, rows: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, rows: DataFrame, group: QueryGroup, every: str | None = None) -> None:
         """Run a micro-batch at each interval, such as '2 seconds', or else just until caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        queries = []
-        try:
-            with default_options(rows.sparkSession, stream_options(self.folder)):
-                for name, sink in self.sinks(rows).items():
-                    checkpoint = f"{self.folder.path}/checkpoints/{name}"
-                    named = sink.queryName(f"{name} in {self.folder.path}").trigger(**trigger)
-                    queries.append(named.start(checkpointLocation=checkpoint))
-        except BaseException:
-            stop_all(queries)
-            raise
-        return queries
+        with default_options(rows.sparkSession, stream_options(self.folder)):
+            for name, sink in self.sinks(rows).items():
+                named = sink.queryName(f"{name} in {self.folder.path}").trigger(**trigger)
+                group.add(named.start(checkpointLocation=f"{self.folder.path}/checkpoints/{name}"))
 
     def run(self, rows: DataFrame, every: str | None = None) -> Self:
         """Like ``start``, but waits for the end."""
-        await_all(self.start(rows, every))
+        with QueryGroup() as group:
+            self.start(rows, group, every)
+            group.wait()
         return self
 
     def replay(self, deliveries: Iterator[DataFrame]) -> Self:
         """Catch up with each delivery in turn, and stop after the last."""
-        queries = self.start(next(deliveries), WITHOUT_PAUSE)
-        try:
-            catch_up(queries, deliveries)
-        finally:
-            stop_all(queries)
+        with QueryGroup() as group:
+            self.start(next(deliveries), group, WITHOUT_PAUSE)
+            group.catch_up(deliveries)
         return self
 
 
@@ -121,28 +115,3 @@ def batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> D
             handle(batch, batch_id)
 
     return rows.writeStream.foreachBatch(handle_and_clear_up)
-
-
-def catch_up(queries: Sequence[StreamingQuery], deliveries: Iterator[DataFrame]) -> None:
-    """Let the queries, in order, process what has arrived, and then each further delivery."""
-    while True:
-        for query in queries:
-            query.processAllAvailable()
-        if next(deliveries, None) is None:
-            return
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        stop_all(queries)
-
-
-def stop_all(queries: Sequence[StreamingQuery]) -> None:
-    """Stop those of the queries that are still running."""
-    for query in queries:
-        query.stop()

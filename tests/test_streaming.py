@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice
 from pathlib import Path
-from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +21,6 @@ from footfall.streaming.feeds import SiteRateFeed, WindowFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.late import LateAwareSpans
-from footfall.streaming.progress import logged_progress
 from footfall.streaming.sender import Sender
 from tests import brute_force
 from tests.helpers import assert_matches_sql, records, rows_of, sql_rows, visit, write_rows
@@ -53,15 +51,10 @@ def test_a_window_is_emitted_once_and_only_when_it_has_closed(folder):
     assert rows_of(job.output()) == [(1, 0, 0, 59_999, 3)]
 
 
-def test_dropped_clicks_are_reported_in_the_log(spark, folder, caplog):
+def test_dropped_clicks_are_reported_in_the_log(folder, caplog):
     job = WindowFeed(folder)
     deliver_visits(job, (1, 0), (2, 60_000))
-    with logged_progress(spark):
-        deliver_visits(job, (1, 5))
-        # Listeners are called in the background.
-        deadline = monotonic() + 30
-        while "late spans" not in caplog.text and monotonic() < deadline:
-            sleep(0.1)
+    deliver_visits(job, (1, 5))
     assert "dropped 1 late spans" in caplog.text
 
 
@@ -195,6 +188,18 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, folder, awkward_d
     assert_matches_sql(output, awkward_dir, streams_sql.CLOSED_WINDOWS)
 
 
+def test_a_replay_that_is_stopped_from_outside_does_not_pass_for_finished(spark, folder):
+    stream = PAGE_VISITS.stream((folder / "inbox").create())
+
+    def deliveries():
+        yield stream
+        spark.streams.active[0].stop()
+        yield stream
+
+    with pytest.raises(InterruptedError):
+        WindowFeed(folder).replay(deliveries())
+
+
 def test_the_site_rate_counts_a_copy_from_a_later_delivery_once(folder):
     job = SiteRateFeed(folder, LOW_LIMIT)
     deliver(job, TOPIC_LINES, records(["a;0", "a;0"]) + records(["a;0"], first_offset=2**40))
