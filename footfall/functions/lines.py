@@ -8,13 +8,8 @@ from footfall.settings import SECOND_MS
 
 SEPARATOR = ";"
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-
-
-def _time_field(line: Column | str) -> Column:
-    """The second field of a line; null if there is none."""
-    first_two = F.substring_index(line, SEPARATOR, 2)
-    return F.when(F.contains(line, F.lit(SEPARATOR)), F.substring_index(first_two, SEPARATOR, -1))
+# The second field, if it is an integer. A cast alone would also accept blanks and line breaks.
+_INTEGER_TIME = r"\A[^;]*+;([+-]?[0-9]++)(?:;|\z)"
 
 
 def line_user(line: Column | str) -> Column:
@@ -23,24 +18,17 @@ def line_user(line: Column | str) -> Column:
 
 
 def line_time(line: Column | str) -> Column:
-    """The time of a line in epoch milliseconds; null if the line is malformed.
-
-    The cast accepts nothing but integers, except that it trims white space and control characters.
-    Checking the two ends of the field closes that hole at a third of the cost of a pattern.
-    """
-    field = _time_field(line)
-    starts_bare = F.substring(field, 1, 1).between("+", "9")
-    ends_bare = F.substring(field, -1, 1).between("0", "9")
-    return F.when(starts_bare & ends_bare, field.try_cast("bigint"))
+    """The time of a line in epoch milliseconds; null if the line is malformed."""
+    # A cast that fails costs an exception, so a field that does not match is not even tried.
+    return F.nullif(F.regexp_extract(line, _INTEGER_TIME, 1), F.lit("")).try_cast("bigint")
 
 
 def line_defect(line: Column | str) -> Column:
     """Why a line is malformed; null if it is well formed."""
-    field = _time_field(line)
     return (
         F.when(F.isnull(line), "null_line")
-        .when(field.isNull() | (field == ""), "no_time")
-        .when(~field.rlike(_INTEGER), "not_integer")
+        .when(F.split_part(line, F.lit(SEPARATOR), F.lit(2)) == "", "no_time")
+        .when(~F.rlike(line, F.lit(_INTEGER_TIME)), "not_integer")
         .when(line_time(line).isNull(), "out_of_range")
     )
 

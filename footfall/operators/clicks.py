@@ -14,6 +14,11 @@ from footfall.functions.lines import (
 )
 
 
+def _computed_once(value: Column) -> Column:
+    """Spark copies a plain column into every filter on it, but not the output of a generator."""
+    return F.explode(F.array(value))
+
+
 def visit_clicks(visits: DataFrame, *keep: Column | str, time: str = "visited_at") -> DataFrame:
     """One click per row that has a user and a time, with the further columns in ``keep``."""
     complete = visits.where(F.col("user_id").isNotNull() & F.col(time).isNotNull())
@@ -29,16 +34,17 @@ def line_clicks(records: DataFrame, *keep: Column | str, strict: bool = False) -
     if strict:
         message = F.format_string("malformed line (%s): %s", line_defect("line"), "line")
         event_ms = F.coalesce(event_ms, F.raise_error(message))
-    # Spark would copy a plain column into every filter on it and parse the line once per copy.
-    # The output of a generator is computed once.
-    parsed_once = F.explode(F.array(event_ms)).alias("event_ms")
-    clicks = records.select(line_user("line").alias("user_id"), parsed_once, *keep)
+    clicks = records.select(
+        line_user("line").alias("user_id"), _computed_once(event_ms).alias("event_ms"), *keep
+    )
     return clicks.where(F.col("event_ms").isNotNull())
 
 
 def malformed(records: DataFrame) -> DataFrame:
     """The records whose line cannot be parsed, unchanged, each with a ``reason``."""
-    return records.where(line_time("line").isNull()).withColumn("reason", line_defect("line"))
+    judged = records.withColumn("is_malformed", _computed_once(line_time("line").isNull()))
+    reason = line_defect("line").alias("reason")
+    return judged.where("is_malformed").select(*records.columns, reason)
 
 
 def keyed_lines(clicks: DataFrame, partitions: int) -> DataFrame:
@@ -50,12 +56,12 @@ def keyed_lines(clicks: DataFrame, partitions: int) -> DataFrame:
     )
 
 
-def instants(clicks: DataFrame) -> DataFrame:
+def instants(clicks: DataFrame, *also_by: str) -> DataFrame:
     """One row per user and millisecond, with the number of clicks as ``visits``.
 
     A minute has at most 60,000 of these, which makes it safe to sort one in a single task.
     """
-    return clicks.groupBy("user_id", "event_ms").agg(F.count("*").alias("visits"))
+    return clicks.groupBy("user_id", "event_ms", *also_by).agg(F.count("*").alias("visits"))
 
 
 def visitors(visits: DataFrame) -> DataFrame:

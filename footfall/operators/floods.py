@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.bots import flagged_windows, is_flagged
+from footfall.operators.clicks import instants
 from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import merge_spans, number_sessions, timeline
 from footfall.operators.windows import tumbling_windows, window_start
@@ -51,17 +52,14 @@ def rolling_rate_offenders(clicks: DataFrame, settings: Settings = DEFAULTS) ->
     suspects = lookup_join(clicks.select("*", window_start(settings)), suspect_windows, window)
     enters = F.col("delay") == 0
     steps = (
-        suspects.withColumn("delay", F.explode(F.lit([0, length])))
-        .groupBy("user_id", (F.col("event_ms") + F.col("delay")).alias("at_ms"))
-        .agg(
-            F.sum(F.when(enters, 1).otherwise(-1)).alias("step"),
-            F.max(F.when(enters, F.col("before"))).alias("before"),
-            F.bool_or("flagged").alias("flagged"),
-        )
+        instants(suspects, "before", "flagged")
+        .withColumn("delay", F.explode(F.lit([0, length])))
+        .withColumn("at_ms", F.col("event_ms") + F.col("delay"))
+        .withColumn("step", F.when(enters, F.col("visits")).otherwise(-F.col("visits")))
         .select("*", window_start(settings, "at_ms"))
     )
-    # ``before`` is null at instants without a click, and so is the rate.
-    rate = F.col("before") + F.sum("step").over(Window.partitionBy(*window).orderBy("at_ms"))
+    change = F.sum("step").over(Window.partitionBy(*window).orderBy("at_ms"))
+    rate = F.when(enters, F.col("before") + change)
     return (
         steps.withColumn("rate", rate)
         .where(is_flagged(settings, "rate"))

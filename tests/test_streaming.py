@@ -14,8 +14,8 @@ from footfall.plans import inputs_sql, streams, streams_sql, topic
 from footfall.sources.replay import visits_in_event_order
 from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
 from footfall.sources.topic import FolderTopic, from_kafka, open_topic, to_kafka
+from footfall.storage import scratch
 from footfall.storage.board_store import BoardStore
-from footfall.storage.scratch import shared_root
 from footfall.streaming.consumer import Consumer, ExpiringBoards
 from footfall.streaming.feeds import SiteRateFeed, WindowFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
@@ -207,10 +207,11 @@ def test_the_site_rate_counts_a_copy_from_a_later_delivery_once(folder):
     assert rows_of(job.output()) == [(0, 4, 2, 1, 3)]
 
 
-def test_micro_batches_leave_no_scratch_folders_behind(spark, folder):
-    before = set(shared_root(spark).names("footfall-step"))
+def test_micro_batches_leave_no_scratch_folders_behind(folder, monkeypatch):
+    shared = folder / "shared"
+    monkeypatch.setattr(scratch, "shared_root", lambda _: shared)
     deliver_visits(EarlyAlerts(folder, LOW_LIMIT), *[(1, 0)] * 3)
-    assert set(shared_root(spark).names("footfall-step")) <= before
+    assert shared.exists() and shared.names() == []
 
 
 def test_jobs_leave_the_session_options_as_they_were(spark, folder):
