@@ -6,7 +6,8 @@ A botnet of n members has about n**2 links, so crowded windows must not be searc
 2. A squad's most crowded windows are its ``core``. Links between cores are counted without being
    listed, by inclusion and exclusion over the subsets of each core, which takes linear time.
 3. Any other link runs through a window outside the core of one of its squads. Only in these
-   quieter windows does a squad look up who else is there.
+   quieter windows does a squad look up who else is there, and the members of the largest botnet in
+   a window, who are linked by their cores, skip each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from footfall.operators.components import component_roots
 from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
 
-CORE_WINDOWS = 12
+CORE_WINDOWS = 8
+_LOOKUPS_PER_SUBSET = 4
 _TILES = 32
 
 
@@ -31,9 +33,12 @@ def _shared_windows(flagged: DataFrame) -> DataFrame:
 
 def _core(most_windows: int) -> Column:
     """A window doubles the subsets of a core, and is taken if that is cheaper than its crowd."""
-    candidates = F.slice("crowds", 1, most_windows)
-    worthwhile = F.filter(candidates, lambda crowd, index: F.pow(F.lit(2), index) <= crowd)
-    return F.slice("windows", 1, F.size(worthwhile))
+
+    def is_worthwhile(crowd: Column, index: Column) -> Column:
+        return (index < 2) | (F.pow(F.lit(2), index) * _LOOKUPS_PER_SUBSET <= crowd)
+
+    taken = F.filter(F.slice("crowds", 1, most_windows), is_worthwhile)
+    return F.slice("windows", 1, F.size(taken))
 
 
 def _contacts_in_cores(squads: DataFrame) -> DataFrame:
@@ -59,17 +64,40 @@ def _contacts_in_cores(squads: DataFrame) -> DataFrame:
     )
 
 
-def _contacts_outside_cores(squads: DataFrame) -> DataFrame:
-    """The same rows for the links that the cores miss. Each window is spread over several tasks."""
+def _seats(squads: DataFrame) -> DataFrame:
+    """One row per ``squad`` and ``window``.
+
+    A squad is an ``insider`` if its core starts with the two windows that are most usual there.
+    """
     seats = squads.select(
         F.struct("leader", "members", "core").alias("squad"),
+        F.slice("core", 1, 2).alias("start"),
         F.posexplode("windows").alias("index", "window"),
-    ).select("squad", "window", (F.col("index") < F.size("squad.core")).alias("in_core"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1)))
-    askers = seats.where(~F.col("in_core")).withColumn("tile", every_tile)
+    )
+    starts = seats.groupBy("window", "start").count()
+    usual = starts.groupBy("window").agg(F.max(F.struct("count", "start")).start.alias("usual"))
+    return lookup_join(seats, materialize(usual), ["window"]).select(
+        "squad",
+        "window",
+        (F.col("index") < F.size("squad.core")).alias("in_core"),
+        ((F.col("start") == F.col("usual")) & (F.size("start") == 2)).alias("insider"),
+    )
+
+
+def _contacts_outside_cores(squads: DataFrame) -> DataFrame:
+    """The same rows for the links that the cores miss.
+
+    The squads in a window are spread over tiles. Insiders have their own, and never ask in those.
+    """
+    seats, insider = _seats(squads), F.col("insider")
+    last_tile = F.when(insider, _TILES - 1).otherwise(2 * _TILES - 1)
+    askers = seats.where(~F.col("in_core")).select(
+        "squad", "window", F.explode(F.sequence(F.lit(0), last_tile)).alias("tile")
+    )
+    own_tile = F.pmod(F.hash("squad.leader"), F.lit(_TILES)) + F.when(insider, _TILES).otherwise(0)
     present = (
-        seats.toDF("other", "window", "in_other_core")
-        .withColumn("tile", F.pmod(F.hash("other.leader"), F.lit(_TILES)))
+        seats.select("squad", "window", "in_core", own_tile)
+        .toDF("other", "window", "in_other_core", "tile")
         .repartition(squads.sparkSession.sparkContext.defaultParallelism, "window", "tile")
     )
     # Two squads that both ask in a window find each other twice, which counts as one meeting.

@@ -41,6 +41,25 @@ def test_busy_bots_in_one_crowded_minute_are_not_compared_pair_by_pair(spark):
     assert rows_of(summary) == [(2, 1, size)]
 
 
+def test_a_botnet_with_a_long_common_attack_is_not_compared_pair_by_pair(spark):
+    size = 20_000
+    flagged = spark.range(size).selectExpr(
+        "id AS user_id", "explode(array_append(sequence(-10L, -1L), id div 2)) AS win_start"
+    )
+    summary = rings(flagged, core_windows=3).groupBy("ring_id", "ring_size", "links").count()
+    assert rows_of(summary) == [(0, size, size - 1, size)]
+
+
+def test_large_cores_give_exact_counts_in_crowded_minutes(spark):
+    rng = random.Random(7)
+    windows = {user: set(rng.sample(range(14), rng.randint(1, 8))) for user in range(500)}
+    flagged = spark.createDataFrame(
+        [(user, start) for user in windows for start in windows[user]],
+        "user_id bigint, win_start bigint",
+    )
+    assert rows_of(rings(flagged)) == brute_force.rings(windows)
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(5).sample(range(1000), 200)
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (-5, -4), (-9, -9)], "a long, b long")
