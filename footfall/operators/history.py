@@ -20,6 +20,8 @@ from footfall.storage.scratch import materialize
 
 COPIES_PER_ROW = 10_000
 
+_PIECE = ["user_id", "stretch"]
+
 
 def _sum_before(value: Column | str) -> Column:
     return F.coalesce(F.sum(value).over(earlier_spans()), F.lit(0))
@@ -71,24 +73,28 @@ def profiles(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return per_user.withColumn("is_bot", is_flagged(settings, "peak_visits"))
 
 
-def _one_row_per_click(counts: DataFrame, copies_per_row: int) -> DataFrame:
-    """Repeat each row ``visits`` times, numbering the copies from 0 in ``copy_no``.
-
-    A row with very many copies is first split into lots, and all but the first lot are spread over
-    the cluster.
-    """
-    lots = F.sequence(F.lit(copies_per_row), F.col("visits") - 1, F.lit(copies_per_row))
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
-    further_lots = (
-        counts.where(F.col("visits") > copies_per_row)
-        .withColumn("lot", F.explode(lots))
-        .repartition(tasks, "user_id", "event_ms", "lot")
+def _placed_pieces(clicks: DataFrame, gap_ms: int) -> DataFrame:
+    """Session pieces, each with its session and with the clicks ``before`` it in that session."""
+    in_session = Window.partitionBy("user_id", "session_no").orderBy("t_in")
+    return number_sessions(session_pieces(clicks, gap_ms), gap_ms).select(
+        *_PIECE,
+        "session_no",
+        F.col("visits").alias("piece_visits"),
+        _over_session(F.min("t_in")).alias("session_start_ms"),
+        _over_session(F.sum("visits")).alias("session_visits"),
+        (F.sum("visits").over(in_session) - F.col("visits")).alias("before"),
+        F.lag("t_out").over(in_session).alias("previous_ms"),
     )
-    lot_end = F.least(F.col("lot") + copies_per_row, "visits")
-    return (
-        counts.withColumn("lot", F.lit(0))
-        .unionByName(further_lots)
-        .withColumn("copy_no", F.explode(F.sequence("lot", lot_end - 1)))
+
+
+def _placed_instants(counts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The instants of the given pieces, with ``before`` and ``previous_ms`` brought up to each."""
+    in_piece = Window.partitionBy(*_PIECE).orderBy("event_ms")
+    return counts.join(pieces, _PIECE).withColumns(
+        {
+            "before": F.col("before") + F.sum("visits").over(in_piece) - F.col("visits"),
+            "previous_ms": F.coalesce(F.lag("event_ms").over(in_piece), "previous_ms"),
+        }
     )
 
 
@@ -97,33 +103,29 @@ def place_clicks(
 ) -> DataFrame:
     """Attach to every click its session, its number within it, and the pause before it.
 
-    Clicks are numbered within their session piece. Only the pieces are ordered per user, and they
-    tell each click how many came before in the session.
+    Only session pieces are ordered per user. Clicks are reduced to instants, which are numbered
+    within their piece and then expanded again. An instant with very many copies is expanded in
+    lots, and all but its first lot are spread over the cluster.
     """
-    gap, piece = settings.gap_ms, ["user_id", "stretch"]
-    in_session = Window.partitionBy("user_id", "session_no").orderBy("t_in")
-    pieces = number_sessions(session_pieces(clicks, gap), gap).select(
-        *piece,
-        "session_no",
-        _over_session(F.min("t_in")).alias("session_start_ms"),
-        _over_session(F.sum("visits")).alias("session_visits"),
-        (F.sum("visits").over(in_session) - F.col("visits")).alias("before"),
-        F.lag("t_out").over(in_session).alias("previous_ms"),
-    )
-    in_piece = Window.partitionBy(*piece).orderBy("event_ms")
-    placed = (
-        instants(clicks)
-        .withColumn("stretch", floor_to("event_ms", gap))
-        .join(pieces, piece)
-        .withColumns(
-            {
-                "before": F.col("before") + F.sum("visits").over(in_piece) - F.col("visits"),
-                "previous_ms": F.coalesce(F.lag("event_ms").over(in_piece), "previous_ms"),
-            }
+    pieces = materialize(_placed_pieces(clicks, settings.gap_ms))
+    stretched = clicks.withColumn("stretch", floor_to("event_ms", settings.gap_ms))
+    lots = _placed_instants(instants(stretched, "stretch"), pieces).withColumn("lot", F.lit(0))
+
+    large = pieces.where(F.col("piece_visits") > copies_per_row)
+    if not large.isEmpty():
+        counts = instants(lookup_join(stretched, large.select(_PIECE), _PIECE), "stretch")
+        further = F.sequence(F.lit(copies_per_row), F.col("visits") - 1, F.lit(copies_per_row))
+        tasks = clicks.sparkSession.sparkContext.defaultParallelism
+        lots = lots.unionByName(
+            _placed_instants(counts, large)
+            .where(F.col("visits") > copies_per_row)
+            .withColumn("lot", F.explode(further))
+            .repartition(tasks, "user_id", "event_ms", "lot")
         )
-    )
+
+    copies = F.sequence("lot", F.least(F.col("lot") + copies_per_row, "visits") - 1)
     pause = F.when(F.col("copy_no") > 0, 0).otherwise(F.col("event_ms") - F.col("previous_ms"))
-    return _one_row_per_click(placed, copies_per_row).select(
+    return lots.withColumn("copy_no", F.explode(copies)).select(
         "user_id",
         "session_no",
         (F.col("before") + F.col("copy_no") + 1).alias("visit_no"),
