@@ -65,6 +65,14 @@ class Folder:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path. Fails rather than touch an existing one."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table at this path."""
         return self.spark.read.schema(schema).parquet(self.path)

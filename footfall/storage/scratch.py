@@ -1,7 +1,7 @@
 """Working space under the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -44,11 +44,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
     A written table also tells the optimiser its true size, and can be read column by column.
+    ``options`` go to the Parquet writer.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**(options or {})).mode("append").parquet(folder.path)
     return folder.read(rows.schema)
