@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.decontamination import contamination
+from footfall.llm.extraction import extract_text
+from footfall.llm.language import fit_language_model, identify_languages
 from footfall.llm.near_duplicates import Similarity, near_duplicate_groups
 from footfall.llm.packing import boundary_records, pack
+from footfall.llm.pseudonyms import pseudonymise, session_secret
+from footfall.llm.quality import judge_quality
 from footfall.llm.scoring import score_documents
-from footfall.llm.tables import BENCHMARK, DOCUMENTS
+from footfall.llm.tables import BENCHMARK, DOCUMENTS, PAGES
 from footfall.llm.token_counts import count_tokens
 
 TOKEN_LIMIT = 512
@@ -22,6 +26,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), Similarity(threshold=0.85))
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced by pseudonyms of the same format."""
+    return pseudonymise(DOCUMENTS.read(spark, data_dir), session_secret(spark))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are quoted from the benchmark, and from which items."""
     found = contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
@@ -35,11 +44,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals, and its verdict by the norms of its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(DOCUMENTS.read(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "outliers")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     return boundary_records(pack(DOCUMENTS.read(spark, data_dir))).drop("ids")
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned from three quarters of the corpus."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _fold(4) == 2
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's title and visible text, laid out in paragraphs, lists and tables."""
+    return extract_text(PAGES.read(spark, data_dir))
+
+
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under language models learned from nine tenths of the corpus."""
     return score_documents(DOCUMENTS.read(spark, data_dir), held_out=_fold(10) == 0)

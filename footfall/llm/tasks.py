@@ -62,11 +62,13 @@ def store_large_values(rows: DataFrame) -> DataFrame:
     return materialize(rows, _LARGE_VALUE_OPTIONS)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into about ``CHUNK_BYTES`` of ``text``. No text is cut."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into about ``chunk_bytes`` of ``text``. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW
-        for rows in slices(sizes, CHUNK_BYTES):
+        for rows in slices(sizes, chunk_bytes):
             yield batch[rows]
 
 
@@ -93,9 +95,14 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """Apply ``work`` to each chunk of rows, which must have a ``text`` without nulls."""
-    return map_partitions(rows, lambda batches: map(work, text_chunks(batches)), schema)
+    return map_partitions(rows, lambda part: map(work, text_chunks(part, chunk_bytes)), schema)
 
 
 def map_groups(
