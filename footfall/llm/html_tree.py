@@ -34,6 +34,8 @@ _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "tr"}
 _SCOPE = CELLS | _names("button caption object table template")
 _TABLE_SCOPE = _names("table template")
+# Only the end tags of these end the blocks that are still open inside.
+_STRUCTURAL = BLOCKS | _TABLE_PARTS | _SCOPE
 # These shape no text, and whatever may stand in the head is invisible by itself.
 _IGNORED = _names("body col colgroup head html")
 
@@ -62,7 +64,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{16,};?")
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 @dataclass(slots=True)
@@ -147,7 +149,12 @@ class _Builder:
             depth = self._find((tag,), _SCOPE | LISTS if tag == "li" else _SCOPE)
         if depth is None and tag in ("p", "br"):
             self.add(Element(tag))
-        self._close_from(depth)
+        if depth is None or tag in _STRUCTURAL:
+            self._close_from(depth)
+        elif any(inner.tag in BLOCKS for inner in self.open[depth:]):
+            self.open_counts[self.open.pop(depth).tag] -= 1
+        else:
+            self._close_from(depth)
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -156,8 +163,8 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def build_tree(html: str) -> Element:
-    """The tree of any text, in linear time. An end tag also ends the elements still open inside."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    """The tree of any text, in linear time."""
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -171,6 +178,8 @@ def build_tree(html: str) -> Element:
             continue
         element = Element(tag, _attributes(rest) if rest else {})
         builder.start(element, rest.endswith("/"))
+        if tag in ("listing", "pre", "textarea") and html.startswith("\n", position):
+            position += 1
         if tag in RAW_TEXT and builder.open[-1] is element:
             stop = _RAW_TEXT_END[tag].search(html, position).start()
             raw, position = html[position:stop], stop

@@ -214,7 +214,7 @@ KINDS = {
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban
     ),
     "card": Kind(
-        r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})",
+        r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6](?:\d{12,18}|\d{3}[ -]\d{6}[ -]\d{4,5})",
         _card,
         before=r"(?<!\d\.)",
     ),
