@@ -31,7 +31,8 @@ def later_by(ms: Column | str, delta_ms: int) -> Column:
 
 def period_no(ms: Column | str, period_ms: int) -> Column:
     """The number of the epoch-aligned period that holds a time."""
-    return F.call_function("div", floor_to(ms, period_ms), F.lit(period_ms))
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.call_function("div", ms, F.lit(period_ms)) - (ms % period_ms < 0).cast("int")
 
 
 def utc_date(ms: Column | str) -> Column:

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.epoch import period_no
 from footfall.operators.bots import flagged_windows, is_flagged
 from footfall.operators.clicks import instants
 from footfall.operators.joins import lookup_join
-from footfall.operators.sessions import merge_spans, number_sessions, timeline
+from footfall.operators.sessions import merge_spans, timeline
 from footfall.operators.windows import tumbling_windows, window_start
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.scratch import materialize
 
+CHUNK_WINDOWS = 256
+
 
 def _runs(flagged: DataFrame, settings: Settings) -> DataFrame:
     """Merge adjoining flagged windows. ``t_in`` and ``t_out`` become the edges of each run."""
@@ -72,37 +75,65 @@ def rolling_rate_offenders(clicks: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def lapsing_blocks(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def _block_triggers(flagged: DataFrame, stride: int, chunk_windows: int) -> DataFrame:
+    """Of each user's windows by ``number``, greedily those at least ``stride`` after the last.
+
+    The past only decides for how many of its first windows a chunk is still blocked, which is less
+    than ``stride``. So each chunk is played for each of those cases, which gives a small table from
+    its own case to that of the next chunk. The tables are then composed by doubling.
+    """
+    chunks = materialize(
+        flagged.groupBy("user_id", period_no("number", chunk_windows).alias("chunk")).agg(
+            F.sort_array(F.collect_list("number")).alias("numbers")
+        )
+    )
+    longest = chunks.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    in_order, first = Window.partitionBy("user_id").orderBy("chunk"), F.col("numbers")[0]
+
+    def next_case(case: Column) -> Column:
+        def play(free: Column, number: Column) -> Column:
+            return F.when(number >= free, number + stride).otherwise(free)
+
+        free = F.aggregate("numbers", first + case, play)
+        return F.greatest(free - F.col("next_first"), F.lit(0)).cast("int")
+
+    tables = chunks.withColumn("next_first", F.lead(first).over(in_order)).withColumn(
+        "table", F.transform(F.sequence(F.lit(0), F.lit(stride - 1)), next_case)
+    )
+    for doubling in range(max(0, longest - 2).bit_length()):
+        composed = F.transform("earlier", lambda case: F.col("table")[case])
+        tables = tables.withColumn("earlier", F.lag("table", 2**doubling).over(in_order))
+        tables = tables.withColumn("table", F.coalesce(composed, "table"))
+
+    def add_trigger(triggers: Column, number: Column) -> Column:
+        free = F.coalesce(F.try_element_at(triggers, F.lit(-1)) + stride, first + F.col("case"))
+        return F.when(number >= free, F.array_append(triggers, number)).otherwise(triggers)
+
+    case = F.coalesce(F.lag(F.col("table")[0]).over(in_order), F.lit(0))
+    triggers = F.aggregate("numbers", F.array().cast("array<bigint>"), add_trigger)
+    return tables.withColumn("case", case).select("user_id", F.explode(triggers).alias("number"))
+
+
+def lapsing_blocks(
+    clicks: DataFrame, settings: Settings = DEFAULTS, chunk_windows: int = CHUNK_WINDOWS
+) -> DataFrame:
     """Replay blocking with blocks that last ``expiry_ms``, a whole number of windows.
 
     A flagged window starts a block unless it lies within one, so each decision depends on the one
-    before. Within a run of flagged windows the blocks are evenly spaced, and a pause as long as a
-    block forgets the past. Only runs that follow each other more closely are walked in order.
+    before. Still, no array holds more than ``chunk_windows`` of a user's history.
     """
     if settings.expiry_ms % settings.window_ms:
         raise ValueError("expiry_ms must be a multiple of window_ms")
-    stride = settings.window_ms + settings.expiry_ms
     in_order = Window.partitionBy("user_id").orderBy("win_start")
     during_block = F.sum("visits").over(in_order.rangeBetween(1, settings.expiry_ms))
     flagged = materialize(
         tumbling_windows(clicks, settings)
         .withColumn("blocked_visits", F.coalesce(during_block, F.lit(0)))
         .where(is_flagged(settings))
+        .withColumn("number", period_no("win_start", settings.window_ms))
     )
-
-    def add_triggers(triggers: Column, run: Column) -> Column:
-        first = F.greatest(run.t_in, F.try_element_at(triggers, F.lit(-1)) + stride)
-        added = F.concat(triggers, F.sequence(first, run.t_out - 1, F.lit(stride)))
-        return F.when(first < run.t_out, added).otherwise(triggers)
-
-    chain = F.sort_array(F.collect_list(F.struct("t_in", "t_out")))
-    triggers = (
-        number_sessions(_runs(flagged, settings), settings.expiry_ms - 1)
-        .groupBy("user_id", "session_no")
-        .agg(F.aggregate(chain, F.array().cast("array<bigint>"), add_triggers).alias("starts"))
-        .select("user_id", F.explode("starts").alias("win_start"))
-    )
-    return flagged.join(triggers, ["user_id", "win_start"]).select(
+    triggers = _block_triggers(flagged, 1 + settings.expiry_ms // settings.window_ms, chunk_windows)
+    return flagged.join(triggers, ["user_id", "number"]).select(
         "user_id",
         F.count("*").over(in_order).alias("block_no"),
         (F.col("win_start") + settings.window_ms).alias("blocked_from_ms"),

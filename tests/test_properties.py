@@ -1,5 +1,7 @@
 """The operators agree with brute force on arbitrary clicks, under arbitrary settings."""
 
+import time
+
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
@@ -10,7 +12,7 @@ from footfall.operators import bots, floods, history
 from footfall.operators.sessions import merge_handed_over_pieces, sessions
 from footfall.operators.windows import sliding_windows, tumbling_windows
 from tests import brute_force
-from tests.helpers import clicks_frame, rows_of
+from tests.helpers import clicks_frame, rows_of, tuples
 
 SPAN = ["user_id", "t_in", "t_out", "visits"]
 
@@ -30,7 +32,7 @@ any_settings = st.builds(
 
 def for_any_traffic(test):
     examples = hypothesis_settings(
-        max_examples=5,
+        max_examples=15,
         deadline=None,
         derandomize=True,
         database=None,
@@ -75,7 +77,20 @@ def test_lapsing_blocks(spark, clicks, settings):
     expected = brute_force.lapsing_blocks(
         clicks, settings.window_ms, settings.bot_threshold, settings.expiry_ms
     )
-    assert rows_of(floods.lapsing_blocks(clicks_frame(spark, clicks), settings)) == expected
+    found = floods.lapsing_blocks(clicks_frame(spark, clicks), settings, chunk_windows=3)
+    assert rows_of(found) == expected
+
+
+def test_a_year_of_floods_in_every_second_minute_is_replayed_in_linear_time(spark):
+    floods_in_a_year = 365 * 720
+    clicks = spark.range(floods_in_a_year).selectExpr("7L AS user_id", "id * 120000 AS event_ms")
+    began = time.monotonic()
+    found = floods.lapsing_blocks(clicks, Settings(bot_threshold=0)).toArrow().sort_by("block_no")
+    assert time.monotonic() - began < 60
+    # Each block swallows exactly the next flood.
+    assert tuples(found) == [
+        (7, block + 1, block * 240_000 + 60_000, 1, 1) for block in range(floods_in_a_year // 2)
+    ]
 
 
 def test_blocks_must_last_whole_windows(spark):
