@@ -1,152 +1,113 @@
 """Bot rings: users connected by links, where a link is two or more flagged windows in common.
 
-A botnet of n members has about n**2 links, so crowded windows must not be searched pair by pair:
-
-1. Users with the same windows form a *squad*, represented by its least id, the ``leader``.
-2. A squad's most crowded windows are its ``core``. Links between cores are counted without being
-   listed, by inclusion and exclusion over the subsets of each core, which takes linear time.
-3. Any other link runs through a window outside the core of one of its squads. Only in these
-   quieter windows does a squad look up who else is there, and the members of the largest botnet in
-   a window, who are linked by their cores, skip each other.
+A botnet of n members has about n**2 links, so links are never listed. Users are dealt into tiles,
+and one task streams through the windows that two tiles share. For each user it keeps two bitmaps
+of the other tile: who has been met once, and who twice. It returns one row per user, with the
+number of their links there and the least user whom these connect them to.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.components import component_roots
 from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
+from footfall.storage.shipping import ship_package
 
-CORE_WINDOWS = 8
-_LOOKUPS_PER_SUBSET = 4
-_TILES = 32
-
-
-def _shared_windows(flagged: DataFrame) -> DataFrame:
-    """Per user, the ``windows`` in which somebody else is flagged too, the most crowded first."""
-    crowds = flagged.groupBy("win_start").agg(F.count("*").alias("crowd"))
-    shared = F.when(F.col("crowd") > 1, F.struct("crowd", "win_start"))
-    per_user = lookup_join(flagged, crowds, ["win_start"]).groupBy("user_id")
-    ranked = F.sort_array(F.collect_list(shared), asc=False)
-    return per_user.agg(ranked.win_start.alias("windows"), ranked.crowd.alias("crowds"))
-
-
-def _core(most_windows: int) -> Column:
-    """A window doubles the subsets of a core, and is taken if that is cheaper than its crowd."""
-
-    def is_worthwhile(crowd: Column, index: Column) -> Column:
-        return (index < 2) | (F.pow(F.lit(2), index) * _LOOKUPS_PER_SUBSET <= crowd)
-
-    taken = F.filter(F.slice("crowds", 1, most_windows), is_worthwhile)
-    return F.slice("windows", 1, F.size(taken))
-
-
-def _contacts_in_cores(squads: DataFrame) -> DataFrame:
-    """Rows of ``leader``, a linked ``other`` leader, and a term of the leader's ``reach``.
-
-    A core with k windows in common holds C(k, j) of a squad's subsets of size j. Weighted with
-    (-1)**j * (j - 1), these add up to one for every k of two or more.
-    """
-    masks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("core")) - 1)
-    chosen = F.filter("core", lambda _, index: F.getbit("mask", index) == 1)
-    subsets = (
-        squads.withColumn("mask", F.explode(masks))
-        .where(F.bit_count("mask") >= 2)
-        .select("leader", "members", chosen.alias("subset"))
-    )
-    holders = subsets.groupBy("subset").agg(
-        F.min("leader").alias("other"), F.sum("members").alias("holders")
-    )
-    size = F.size("subset")
-    weight = F.when(size % 2 == 0, size - 1).otherwise(1 - size)
-    return lookup_join(subsets, materialize(holders), ["subset"]).select(
-        "leader", "other", (weight * F.col("holders")).alias("reach")
-    )
+TILE_USERS = 4096
 
 
-def _seats(squads: DataFrame) -> DataFrame:
-    """One row per ``squad`` and ``window``.
+def _partners(windows: Iterable[list[list[int]]]) -> dict[int, int]:
+    """For each user, a bitmap of those met twice. A user's bit is their place in the result.
 
-    A squad is an ``insider`` if its core starts with the two windows that are most usual there.
+    A window is given as its users from two tiles, who meet across, or from one, who all meet.
     """
-    seats = squads.select(
-        F.struct("leader", "members", "core").alias("squad"),
-        F.slice("core", 1, 2).alias("start"),
-        F.posexplode("windows").alias("index", "window"),
-    )
-    starts = seats.groupBy("window", "start").count()
-    usual = starts.groupBy("window").agg(F.max(F.struct("count", "start")).start.alias("usual"))
-    return lookup_join(seats, materialize(usual), ["window"]).select(
-        "squad",
-        "window",
-        (F.col("index") < F.size("squad.core")).alias("in_core"),
-        ((F.col("start") == F.col("usual")) & (F.size("start") == 2)).alias("insider"),
+    places: dict[int, int] = {}
+    once, twice = defaultdict(int), defaultdict(int)
+    for sides in windows:
+        present = [sum(1 << places.setdefault(user, len(places)) for user in side) for side in sides]
+        for side, others in zip(sides, reversed(present)):
+            for user in side:
+                twice[user] |= once[user] & others
+                once[user] |= others
+    return {user: twice[user] & ~(1 << place) for user, place in places.items()}
+
+
+def _contacts(partners: dict[int, int]) -> Iterator[tuple[int, int, int]]:
+    """Each linked user, the least user whom they reach, and their number of links."""
+    users, reached = list(partners), 0
+    for place, start in enumerate(users):
+        if partners[start] and not reached >> place & 1:
+            group, reached = [start], reached | 1 << place
+            for member in group:
+                while new := partners[member] & ~reached:
+                    group.append(users[new.bit_length() - 1])
+                    reached |= 1 << (new.bit_length() - 1)
+            least = min(group)
+            yield from ((member, least, partners[member].bit_count()) for member in group)
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seats = (
+        (pair, window, users)
+        for batch in batches
+        for pair, window, users in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2])
     )
+    for _, of_pair in groupby(seats, itemgetter(0)):
+        windows = (
+            [users.values.to_numpy().tolist() for *_, users in sides]
+            for _, sides in groupby(of_pair, itemgetter(1))
+        )
+        if contacts := list(_contacts(_partners(windows))):
+            columns = [pa.array(column, pa.int64()) for column in zip(*contacts)]
+            yield pa.record_batch(columns, ["user_id", "least", "links"])
 
 
-def _contacts_outside_cores(squads: DataFrame) -> DataFrame:
-    """The same rows for the links that the cores miss.
-
-    The squads in a window are spread over tiles. Insiders have their own, and never ask in those.
-    """
-    seats, insider = _seats(squads), F.col("insider")
-    last_tile = F.when(insider, _TILES - 1).otherwise(2 * _TILES - 1)
-    askers = seats.where(~F.col("in_core")).select(
-        "squad", "window", F.explode(F.sequence(F.lit(0), last_tile)).alias("tile")
-    )
-    own_tile = F.pmod(F.hash("squad.leader"), F.lit(_TILES)) + F.when(insider, _TILES).otherwise(0)
-    present = (
-        seats.select("squad", "window", "in_core", own_tile)
-        .toDF("other", "window", "in_other_core", "tile")
-        .repartition(squads.sparkSession.sparkContext.defaultParallelism, "window", "tile")
+def _contacts_by_tiles(flagged: DataFrame, tiles: int) -> DataFrame:
+    seats = materialize(
+        flagged.groupBy("win_start", F.pmod(F.xxhash64("user_id"), F.lit(tiles)).alias("tile")).agg(
+            F.collect_list("user_id").alias("users")
+        )
     )
-    # Two squads that both ask in a window find each other twice, which counts as one meeting.
-    counts = F.col("in_other_core") | (F.col("squad.leader") <= F.col("other.leader"))
-    in_both_cores = F.size(F.array_intersect("squad.core", "other.core"))
-    pair = F.sort_array(F.array(*[F.col(side).dropFields("core") for side in ("squad", "other")]))
+    present = materialize(seats.groupBy("win_start").agg(F.collect_list("tile").alias("present")))
+    pair = F.least("tile", "other") * tiles + F.greatest("tile", "other")
+    # Lists of users compress so well that Spark would take them for the work of a single task.
+    tasks = max(flagged.sparkSession.sparkContext.defaultParallelism, tiles)
+    ship_package(flagged.sparkSession)
     return (
-        present.join(askers, ["window", "tile"])
-        .where(counts & (in_both_cores < 2))
-        .groupBy(pair.alias("pair"))
-        .agg((F.count("*") + F.max(in_both_cores)).alias("in_common"))
-        .where(F.col("in_common") >= 2)
-        .select(F.explode(F.array_distinct(F.array("pair", F.reverse("pair")))).alias("pair"))
-        .select(
-            F.col("pair")[0].leader.alias("leader"),
-            F.col("pair")[1].leader.alias("other"),
-            F.col("pair")[1].members.alias("reach"),
-        )
+        lookup_join(seats, present, ["win_start"])
+        .repartition(tasks, "win_start", "tile")
+        .withColumn("other", F.explode("present"))
+        .select(pair.alias("pair"), "win_start", "users")
+        .repartition(tasks, "pair")
+        .sortWithinPartitions("pair", "win_start")
+        .mapInArrow(_link_tiles, "user_id bigint, least bigint, links bigint")
     )
 
 
-def rings(flagged: DataFrame, core_windows: int = CORE_WINDOWS) -> DataFrame:
+def rings(flagged: DataFrame, tile_users: int = TILE_USERS) -> DataFrame:
     """Per flagged user: the least id in their ring, its size, and their number of direct links."""
-    users = materialize(_shared_windows(materialize(flagged.select("user_id", "win_start"))))
-    squads = materialize(
-        users.where(F.size("windows") >= 2)
-        .withColumn("core", _core(core_windows))
-        .groupBy("windows", "core")
-        .agg(F.min("user_id").alias("leader"), F.count("*").alias("members"))
-    )
-    contacts = materialize(
-        _contacts_in_cores(squads)
-        .unionByName(_contacts_outside_cores(squads))
-        .groupBy("leader", "other")
-        .agg(F.sum("reach").alias("reach"))
-    )
-    roots = component_roots(contacts, "leader", "other").withColumnRenamed("node", "leader")
-    # A squad reaches itself, so its reach counts each member once too often.
-    links = contacts.groupBy("leader").agg((F.sum("reach") - 1).alias("links"))
-    placed = materialize(
-        squads.join(links, "leader")
-        .join(roots, "leader", "left")
-        .select("windows", "members", "links", F.coalesce("root", "leader").alias("ring_id"))
-    )
-    sizes = placed.groupBy("ring_id").agg(F.sum("members").alias("ring_size"))
-    members = lookup_join(users, placed, ["windows"], "left")
-    return lookup_join(members, sizes, ["ring_id"], "left").select(
-        "user_id",
-        F.coalesce("ring_id", "user_id").alias("ring_id"),
-        F.coalesce("ring_size", F.lit(1)).alias("ring_size"),
-        F.coalesce("links", F.lit(0)).alias("links"),
+    flagged = materialize(flagged.select("user_id", "win_start"))
+    users = materialize(flagged.groupBy("user_id").count())
+    recurring = users.where(F.col("count") >= 2).select("user_id")
+    cores = flagged.sparkSession.sparkContext.defaultParallelism
+    tiles = max(math.ceil(recurring.count() / tile_users), math.isqrt(2 * cores))
+    contacts = materialize(_contacts_by_tiles(flagged.join(recurring, "user_id"), tiles))
+
+    roots = component_roots(contacts, "user_id", "least").withColumnRenamed("node", "user_id")
+    links = contacts.groupBy("user_id").agg(F.sum("links").alias("links"))
+    members = materialize(
+        users.join(roots, "user_id", "left")
+        .join(links, "user_id", "left")
+        .select("user_id", F.coalesce("root", "user_id").alias("ring_id"), "links")
+        .fillna(0, "links")
     )
+    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    return lookup_join(members, sizes, ["ring_id"]).select("user_id", "ring_id", "ring_size", "links")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 from footfall.operators.joins import BROADCAST_BYTES, ROWS_PER_SLICE
+from footfall.operators.rings import rings
 from footfall.plans.catalog import all_queries
 from footfall.plans.inputs import page_clicks
 from footfall.session import build_session
@@ -18,6 +19,7 @@ from tests.statements import STATEMENTS
 
 HOT_ROWS = 20_000
 ORDINARY_ROWS = 2_000
+BOTNET_SIZE = 3_000
 START_MS = 20_000 * DAY_MS
 
 # Tiny tables would otherwise be broadcast, or handled in one task, and show nothing.
@@ -38,6 +40,7 @@ class Work:
 
     error: str | None = None
     most_shuffled_rows_in_a_task: int = 0
+    shuffled_rows: int = 0
     operators: set[str] = field(default_factory=set)
 
 
@@ -73,6 +76,15 @@ def sort_by_user(spark, data_dir):
     return page_clicks(spark, data_dir).repartition("user_id").sortWithinPartitions("event_ms")
 
 
+def botnet_in_random_minutes(spark, data_dir):
+    """Bots in random halves of 40 minutes, of which nearly every two are linked."""
+    rng = random.Random(8)
+    flagged = [(user, minute) for user in range(BOTNET_SIZE) for minute in rng.sample(range(40), 20)]
+    found = rings(spark.createDataFrame(flagged, "user_id bigint, win_start bigint"))
+    assert found.groupBy().sum("links").first()[0] > 0.99 * BOTNET_SIZE**2
+    return found
+
+
 def run_all_queries(folder: Path) -> dict[str, Work]:
     """Run every query in a new application that keeps an event log, and evaluate the log."""
     data_dir, log_dir = write_tables(folder / "tables", **lopsided_tables()), folder / "log"
@@ -105,7 +117,7 @@ def run_all_queries(folder: Path) -> dict[str, Work]:
         except Exception as error:
             work[name].error = repr(error)
 
-    queries = all_queries() | {"sort_by_user": sort_by_user}
+    queries = all_queries() | {"sort_by_user": sort_by_user, "botnet": botnet_in_random_minutes}
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(run, queries, queries.values()))
     spark.stop()
@@ -130,6 +142,7 @@ def _evaluate(log: Path, work: dict[str, Work]) -> None:
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 own = work[query_of_stage[event["Stage ID"]]]
                 rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                own.shuffled_rows += rows
                 own.most_shuffled_rows_in_a_task = max(own.most_shuffled_rows_in_a_task, rows)
     for execution, name in query_of_execution.items():
         work[name].operators |= operators[execution]

@@ -6,7 +6,7 @@ from multiprocessing import get_context
 import pytest
 
 from footfall.plans.catalog import all_queries
-from tests.lopsided import HOT_ROWS, run_all_queries
+from tests.lopsided import BOTNET_SIZE, HOT_ROWS, run_all_queries
 
 UNWANTED = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
 
@@ -22,6 +22,11 @@ def test_a_hot_user_in_one_task_is_noticed(work):
     assert work["sort_by_user"].most_shuffled_rows_in_a_task >= HOT_ROWS
 
 
+def test_rings_shuffle_far_fewer_rows_than_they_have_links(work):
+    assert work["botnet"].error is None
+    assert work["botnet"].shuffled_rows < BOTNET_SIZE**2 / 2 / 20
+
+
 @pytest.mark.parametrize("name", all_queries())
 def test_hot_groups_are_spread_and_results_stay_whole(work, name):
     assert work[name].error is None

@@ -10,8 +10,8 @@ from tests import brute_force
 from tests.helpers import rows_of
 
 
-@pytest.mark.parametrize("core_windows", [1, 3, 9])
-def test_rings_do_not_depend_on_the_size_of_the_cores(spark, core_windows):
+@pytest.mark.parametrize("tile_users", [3, 4096])
+def test_rings_do_not_depend_on_the_size_of_the_tiles(spark, tile_users):
     rng = random.Random(4)
     windows = {user: set(rng.sample(range(40), rng.randint(1, 6))) for user in range(-10, 50)}
     windows |= {100 + user: windows[user % 5] for user in range(12)}
@@ -19,7 +19,7 @@ def test_rings_do_not_depend_on_the_size_of_the_cores(spark, core_windows):
         [(user, start) for user in windows for start in windows[user]],
         "user_id bigint, win_start bigint",
     )
-    assert rows_of(rings(flagged, core_windows)) == brute_force.rings(windows)
+    assert rows_of(rings(flagged, tile_users)) == brute_force.rings(windows)
 
 
 def test_a_botnet_with_a_billion_links_is_counted_without_listing_them(spark):
@@ -46,11 +46,11 @@ def test_a_botnet_with_a_long_common_attack_is_not_compared_pair_by_pair(spark):
     flagged = spark.range(size).selectExpr(
         "id AS user_id", "explode(array_append(sequence(-10L, -1L), id div 2)) AS win_start"
     )
-    summary = rings(flagged, core_windows=3).groupBy("ring_id", "ring_size", "links").count()
+    summary = rings(flagged).groupBy("ring_id", "ring_size", "links").count()
     assert rows_of(summary) == [(0, size, size - 1, size)]
 
 
-def test_large_cores_give_exact_counts_in_crowded_minutes(spark):
+def test_counts_are_exact_in_crowded_minutes(spark):
     rng = random.Random(7)
     windows = {user: set(rng.sample(range(14), rng.randint(1, 8))) for user in range(500)}
     flagged = spark.createDataFrame(
