@@ -4,8 +4,11 @@ import argparse
 import inspect
 import json
 import logging
+import threading
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import fields, replace
+from datetime import date
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -14,28 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import maintenance
-from footfall.jobs.dashboard import Dashboard
+from footfall.jobs.archive import ClickArchive, day_number
+from footfall.jobs.dashboard import REFRESH_SECONDS, Dashboard, repeat
 from footfall.jobs.loop import LiveLoop, run_closed_loop
 from footfall.jobs.session_table import SessionTable
 from footfall.operators.boards import SESSION, WINDOW
 from footfall.operators.clicks import visit_clicks
+from footfall.operators.expiry import EXPIRE, FLUSH
 from footfall.plans.catalog import all_queries
 from footfall.session import build_session
 from footfall.settings import DEFAULTS, Settings
-from footfall.sources.replay import lines_in_event_order, visits_in_event_order
 from footfall.sources.tables import BOARD_ENTRIES, KNOWN_BOTS, PAGE_VISITS, STORE_COMMANDS, Table
 from footfall.sources.topic import open_topic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming import feeds
-from footfall.streaming.consumer import Consumer, ExpiringBoards
+from footfall.streaming.consumer import ExpiringBoards, SharedStoreConsumer
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
-from footfall.streaming.job import StreamJob
 from footfall.streaming.late import LateAwareSpans
-from footfall.streaming.sender import Sender
+from footfall.streaming.sender import CallSender, Sender, keep_expiry_armed
+from footfall.streaming.slowest import SlowestPartitionCounts
 from footfall.streaming.totals import UserTotals
 
+
+def _slowest_partition_counts(folder: Folder, settings: Settings) -> SlowestPartitionCounts:
+    partitions = folder.spark.range(settings.topic_partitions).toDF("partition_no")
+    return SlowestPartitionCounts(folder, partitions, settings)
+
+
 VISIT_JOBS = {
     "windows": feeds.WindowFeed,
     "sessions": feeds.SessionFeed,
@@ -48,6 +58,7 @@ TOPIC_JOBS = {
     "spans": feeds.SpanArchive,
     "floods": feeds.FloodFeed,
     "site-rate": feeds.SiteRateFeed,
+    "slowest": _slowest_partition_counts,
     "ingest": Ingest,
 }
 
@@ -55,6 +66,7 @@ OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "visit_job": {"choices": VISIT_JOBS},
     "topic_job": {"choices": TOPIC_JOBS},
+    "command": {"choices": [FLUSH, EXPIRE]},
     "keys": {"nargs": "+", "help": "user keys"},
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--visits": {"required": True, "help": "Parquet file or folder of page visits"},
@@ -62,11 +74,18 @@ OPTIONS = {
     "--store": {"required": True, "help": "folder of the boards and the bot set"},
     "--folder": {"required": True, "help": "folder for this job's tables and checkpoints"},
     "--calls": {"required": True, "help": "Parquet table of recorded flush and expire calls"},
-    "--output": {"help": "new folder for the result; without it the first rows are printed"},
+    "--clicks": {"required": True, "help": "folder of the click table"},
+    "--archive": {"required": True, "help": "folder of the archived sessions"},
+    "--cut": {"required": True, "type": date.fromisoformat, "help": "first UTC date to keep whole"},
+    "--output": {"help": "new folder for the result; without it all rows are printed"},
     "--boards": {"help": "Parquet table of board entries"},
     "--bot-set": {"help": "Parquet table of known bots"},
-    "--every": {"help": "keep running, with a micro-batch this often, such as '2 seconds'"},
-    "--replay": {"action": "store_true", "help": "feed stored input in event-time order"},
+    "--every": {
+        "nargs": "?",
+        "const": f"{REFRESH_SECONDS} seconds",
+        "help": "keep running, and look for news this often (default: %(const)s)",
+    },
+    "--flush": {"action": "store_true", "help": "have the consumer empty the store first"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
 }
 
@@ -86,65 +105,85 @@ class Commands:
         settings = [replace(own.default, **self._chosen)] if own else []
         self._emit(function(self._spark, tables, *settings), output)
 
-    def send(self, visits: str, store: str, topic: str, folder: str, every: str | None) -> None:
-        """Encode visits as keyed lines, withholding those of the bots in the store."""
-        target, bot_set = open_topic(self._spark, topic), self._store(store).bot_set
-        sender = Sender(self._folder(folder), target, bot_set, self._settings)
-        self._on_visits(sender, visits, every, replay=False)
-
-    def consume(
-        self, topic: str, store: str, folder: str, every: str | None, replay: bool, strict: bool
+    def send(
+        self, visits: str, store: str, topic: str, folder: str, every: str | None, flush: bool
     ) -> None:
-        """Turn the topic into the three boards and the bot set."""
-        consumer = Consumer(self._folder(folder), self._store(store), self._settings, strict)
-        self._on_topic(consumer, topic, every, replay)
-
-    def dashboard(self, store: str, folder: str) -> None:
-        """Publish and print the dashboard's tables."""
-        dashboard = Dashboard(self._folder(folder), self._settings)
-        dashboard.refresh(self._store(store).boards())
-        for table in dashboard.tables.values():
-            table.read().orderBy("rank").show(self._settings.top_n, truncate=False)
+        """Encode visits as keyed lines, without those of bots. If endless, keep expiry armed."""
+        target, shared = open_topic(self._spark, topic), self._store(store)
+        sender = Sender(
+            self._folder(folder), target, shared.bot_set, self._settings, shared.bot_set_version
+        )
+        if flush:
+            shared.calls.call(FLUSH)
+        if every is None:
+            sender.run(self._visits(visits))
+            return
+        with (
+            closing(sender.intake.deliveries(self._visits(visits), every)) as deliveries,
+            closing(sender.steps(deliveries)) as steps,
+        ):
+            keep_expiry_armed(steps, shared.calls, self._settings)
+
+    def call(self, command: str, store: str) -> None:
+        """File a flush or expire call, which the consumer applies when event time reaches it."""
+        self._store(store).calls.call(command)
+
+    def send_calls(self, calls: str, store: str, folder: str, every: str | None) -> None:
+        """File recorded flush and expire calls for the consumer."""
+        job = CallSender(self._folder(folder), self._store(store).calls, self._settings)
+        job.run(STORE_COMMANDS.stream(self._folder(calls)), every)
+
+    def consume(self, topic: str, store: str, folder: str, every: str | None, strict: bool) -> None:
+        """Turn the topic into the three boards and the bot set, and apply the filed calls."""
+        job = SharedStoreConsumer(self._folder(folder), self._store(store), self._settings, strict)
+        job.run(open_topic(self._spark, topic).stream(), every)
+
+    def dashboard(self, store: str, folder: str, every: str | None) -> None:
+        """Publish and print the dashboard's tables, once or whenever the store has changed."""
+        dashboard, source = Dashboard(self._folder(folder), self._settings), self._store(store)
+
+        def show_news() -> None:
+            if dashboard.update(source):
+                for table in dashboard.tables.values():
+                    table.read().orderBy("rank").show(self._settings.top_n, truncate=False)
+
+        if every is None:
+            show_news()
+        else:
+            repeat(show_news, self._seconds(every), threading.Event())
 
     def loop(self, visits: str, store: str, folder: str) -> None:
         """Rebuild the store and the dashboard from recorded visits, blocking bots at the source."""
         recorded = self._read(PAGE_VISITS, visits)
         run_closed_loop(recorded, self._folder(folder), self._store(store), self._settings)
-        self.dashboard(store, f"{folder}/dashboard")
+        self.dashboard(store, f"{folder}/dashboard", every=None)
 
     def live(self, visits: str, store: str, topic: str, folder: str) -> None:
         """Run sender, consumer and dashboard side by side, without end."""
         target = open_topic(self._spark, topic)
         loop = LiveLoop(self._folder(folder), target, self._store(store), self._settings)
-        loop.run(PAGE_VISITS.stream(self._folder(visits), self._settings.delivery_bytes))
+        loop.run(self._visits(visits))
 
-    def follow_visits(
-        self, visit_job: str, visits: str, folder: str, every: str | None, replay: bool
-    ) -> None:
+    def follow_visits(self, visit_job: str, visits: str, folder: str, every: str | None) -> None:
         """Run a streaming job on visits."""
         job = VISIT_JOBS[visit_job](self._folder(folder), settings=self._settings)
-        self._on_visits(job, visits, every, replay)
+        job.run(self._visits(visits), every)
 
-    def follow_topic(
-        self, topic_job: str, topic: str, folder: str, every: str | None, replay: bool
-    ) -> None:
+    def follow_topic(self, topic_job: str, topic: str, folder: str, every: str | None) -> None:
         """Run a streaming job on the topic."""
         job = TOPIC_JOBS[topic_job](self._folder(folder), settings=self._settings)
-        self._on_topic(job, topic, every, replay)
+        job.run(open_topic(self._spark, topic).stream(), every)
 
-    def filter_bots(
-        self, visits: str, store: str, folder: str, every: str | None, replay: bool
-    ) -> None:
-        """Filter visits against the bots in the store and those found along the way."""
-        job = BlockFilter(self._folder(folder), self._store(store).bot_set, self._settings)
-        self._on_visits(job, visits, every, replay)
+    def filter_bots(self, visits: str, store: str, folder: str, every: str | None) -> None:
+        """Filter visits against the bots in the store, and add those found along the way."""
+        shared = self._store(store)
+        job = BlockFilter(self._folder(folder), shared.bot_set, self._settings, shared.put_flags)
+        job.run(self._visits(visits), every)
 
-    def current_boards(
-        self, visits: str, store: str, folder: str, every: str | None, replay: bool
-    ) -> None:
+    def current_boards(self, visits: str, store: str, folder: str, every: str | None) -> None:
         """Keep boards that expire by event time."""
         job = ExpiringBoards(self._folder(folder), self._store(store), self._settings)
-        self._on_visits(job, visits, every, replay)
+        job.run(self._visits(visits), every)
 
     def load_sessions(self, visits: str, folder: str) -> None:
         """Apply the unfinished daily loads to the session table."""
@@ -152,6 +191,14 @@ class Commands:
         for day in table.load(self._read(PAGE_VISITS, visits)):
             print(f"loaded {day}")
 
+    def store_clicks(self, visits: str, clicks: str, archive: str) -> None:
+        """Add recorded visits to the click table."""
+        self._archive(clicks, archive).add(self._clicks(visits))
+
+    def archive_clicks(self, clicks: str, archive: str, cut: date) -> None:
+        """Replace the clicks of the sessions that closed before a date by those sessions."""
+        self._archive(clicks, archive).archive(day_number(cut))
+
     def backfill(self, topic: str, store: str, folder: str) -> None:
         """Merge the retained topic into the boards in one batch."""
         lines = open_topic(self._spark, topic).read()
@@ -196,16 +243,18 @@ class Commands:
         maintenance.replay_flushes(clicks, recorded, self._store(store), self._settings)
 
     def expire(self, store: str) -> None:
-        """Clear the viewer and engagement boards."""
+        """Clear the viewer and engagement boards at once. Beside a consumer, use 'call'."""
         self._store(store).expire()
 
     def reset(self, store: str) -> None:
-        """Empty all boards and the bot set."""
+        """Empty all boards and the bot set at once."""
         self._store(store).reset()
 
     def _emit(self, result: DataFrame, output: str | None) -> None:
         if output is None:
-            result.show(truncate=False)
+            print(*result.columns, sep="\t")
+            for row in result.toLocalIterator():
+                print(*row, sep="\t")
         else:
             self._folder(output).publish(result)
 
@@ -221,19 +270,15 @@ class Commands:
     def _clicks(self, visits: str) -> DataFrame:
         return visit_clicks(self._read(PAGE_VISITS, visits))
 
-    def _on_visits(self, job: StreamJob, visits: str, every: str | None, replay: bool) -> None:
-        source = self._folder(visits)
-        if replay:
-            job.replay(visits_in_event_order(source, job.folder / "replay", self._settings))
-        else:
-            job.run(PAGE_VISITS.stream(source, self._settings.delivery_bytes), every)
+    def _visits(self, path: str) -> DataFrame:
+        return PAGE_VISITS.stream(self._folder(path))
 
-    def _on_topic(self, job: StreamJob, topic: str, every: str | None, replay: bool) -> None:
-        if replay:
-            source = self._folder(topic)
-            job.replay(lines_in_event_order(source, job.folder / "replay", self._settings))
-        else:
-            job.run(open_topic(self._spark, topic).stream(), every)
+    def _archive(self, clicks: str, archive: str) -> ClickArchive:
+        return ClickArchive(self._folder(clicks), self._folder(archive), self._settings)
+
+    def _seconds(self, interval: str) -> float:
+        after_1970 = F.timestamp_millis(F.lit(0)) + F.lit(interval).cast("interval")
+        return self._spark.range(1).select(after_1970.cast("double")).first()[0]
 
 
 def _add_command(
@@ -291,8 +336,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser(_read_config(argv))
     arguments = vars(parser.parse_args(argv))
     del arguments["config"]
-    if arguments.get("replay") and arguments.get("every"):
-        parser.error("--replay ends with its input, so it cannot be combined with --every")
     given = {field.name: arguments.pop(field.name) for field in fields(Settings)}
     chosen = {name: value for name, value in given.items() if value is not None}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

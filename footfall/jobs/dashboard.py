@@ -1,12 +1,22 @@
 """The tables that the dashboard page shows."""
 
+import threading
+import time
+from collections.abc import Callable, Iterator
+from concurrent import futures
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.boards import BOTS, ENGAGEMENT, PANELS, panels
+from footfall.operators.boards import BOTS, ENGAGEMENT, PANELS, best_first, panels
+from footfall.operators.ordering import top_rows
 from footfall.settings import DEFAULTS, Settings
+from footfall.storage.board_store import EXPIRING, LASTING, BoardStore
 from footfall.storage.folder import Folder
-from footfall.storage.keyed_table import KeyedTable
+from footfall.storage.keyed_table import DELETED, KeyedTable
+
+REFRESH_SECONDS = 2
 
 # The column headings of the two tables on the page.
 HEADINGS = {
@@ -15,6 +25,58 @@ HEADINGS = {
 }
 
 
+@contextmanager
+def in_background(tick: Callable[[], object], seconds: float) -> Iterator[Callable[[], None]]:
+    """Call ``tick`` at an interval during a block, which gets a function that raises its error."""
+    stop = threading.Event()
+    with futures.ThreadPoolExecutor(1) as pool:
+        ticking = pool.submit(repeat, tick, seconds, stop)
+        try:
+            yield lambda: ticking.result() if ticking.done() else None
+        finally:
+            stop.set()
+        ticking.result()
+
+
+def repeat(tick: Callable[[], object], seconds: float, stop: threading.Event) -> None:
+    """Call ``tick`` now and then at an interval, until ``stop`` is set."""
+    while True:
+        began = time.monotonic()
+        tick()
+        if stop.wait(max(0, seconds - (time.monotonic() - began))):
+            return
+
+
+class _Leaders:
+    """The best ``top_n`` entries of each of the page's boards in one table, held in memory."""
+
+    def __init__(self, top_n: int) -> None:
+        self.top_n = top_n
+        self.version: str | None = None
+        self.entries: DataFrame | None = None
+
+    def update(self, table: KeyedTable) -> None:
+        """Unless a leader has fallen, the new leaders are among the old ones and the changes."""
+        version = table.version()
+        if version == self.version:
+            return
+        key, changes = ["board", "user_key"], table.changes_after(self.version)
+        if changes is None or self._has_fallen(changes):
+            candidates = table.read()
+        else:
+            risen = changes.where(~F.col(DELETED)).select(*key, "score")
+            candidates = self.entries.union(risen).groupBy(key).agg(F.max("score").alias("score"))
+        shown = candidates.where(F.col("board").isin(*PANELS)).select(*key, "score")
+        best = top_rows(shown, best_first(), self.top_n, ["board"]).drop("rank")
+        self.entries = best.sparkSession.createDataFrame(best.toArrow(), best.schema)
+        self.version = version
+
+    def _has_fallen(self, changes: DataFrame) -> bool:
+        leaders = F.broadcast(self.entries.withColumnRenamed("score", "before"))
+        changed = changes.join(leaders, ["board", "user_key"])
+        return not changed.where(F.col(DELETED) | (F.col("score") < F.col("before"))).isEmpty()
+
+
 class Dashboard:
     """Publishes the rankings of all boards in ``panels``, and the page's own in ``tables``."""
 
@@ -31,6 +93,22 @@ class Dashboard:
             )
             for panel, (who, what) in HEADINGS.items()
         }
+        self._leaders = {name: _Leaders(settings.top_n) for name in (EXPIRING, LASTING)}
+        self._shown: list[str | None] = []
+
+    def is_current(self, store: BoardStore) -> bool:
+        """Whether the published tables show the store as it is. This starts no Spark job."""
+        return self._shown == [store.table(name).version() for name in self._leaders]
+
+    def update(self, store: BoardStore) -> bool:
+        """Refresh from a store, which is only read, if it has changed. Tells whether it had."""
+        if self.is_current(store):
+            return False
+        for name, leaders in self._leaders.items():
+            leaders.update(store.table(name))
+        self.refresh(self._leaders[EXPIRING].entries.union(self._leaders[LASTING].entries))
+        self._shown = [leaders.version for leaders in self._leaders.values()]
+        return True
 
     def refresh(self, boards: DataFrame) -> None:
         """Rank the boards once, and replace every table."""

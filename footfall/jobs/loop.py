@@ -2,24 +2,23 @@
 
 import time
 from collections.abc import Callable, Iterator
-from concurrent import futures
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 
-from footfall.jobs.dashboard import Dashboard
+from footfall.jobs.dashboard import REFRESH_SECONDS, Dashboard, in_background
 from footfall.operators.bots import passed_clicks
 from footfall.operators.clicks import keyed_lines, visit_clicks
 from footfall.settings import DEFAULTS, SECOND_MS, Settings
-from footfall.sources.replay import lines_in_event_order
+from footfall.sources.replay import visit_time
+from footfall.sources.tables import PAGE_VISITS
 from footfall.sources.topic import FolderTopic, Topic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.consumer import Consumer
-from footfall.streaming.group import QueryGroup
+from footfall.streaming.intake import Intake
 from footfall.streaming.sender import Sender
 
-REFRESH_SECONDS = 2
-
 
 def run_closed_loop(
     visits: DataFrame, folder: Folder, store: BoardStore, settings: Settings = DEFAULTS
@@ -32,15 +31,16 @@ def run_closed_loop(
     run = folder.new_child("run")
     store.reset()
     passed = passed_clicks(visit_clicks(visits), settings)
-    FolderTopic(run / "topic").send(keyed_lines(passed, settings.topic_partitions), batch_id=0)
-    deliveries = lines_in_event_order(run / "topic", run / "replay", settings)
-    Consumer(run / "consumer", store, settings).replay(deliveries)
+    topic = FolderTopic(run / "topic")
+    topic.send(keyed_lines(passed, settings.topic_partitions), batch_id=0)
+    Consumer(run / "consumer", store, settings).run(topic.stream())
 
 
 class LiveLoop:
     """Runs sender, consumer and dashboard side by side, by the wall clock.
 
-    The sender looks users up in the bot set that the consumer is writing. The dashboard is
+    The sender looks users up in the bot set that the consumer is writing: afresh for whatever
+    arrives, and within a backlog after every ``feedback_ms`` of event time. The dashboard is
     refreshed every two seconds, and the expiring boards are cleared every ``expiry_ms``.
     """
 
@@ -55,37 +55,42 @@ class LiveLoop:
         self.store = store
         self.settings = settings
         self.topic = topic
-        self.sender = Sender(folder / "sender", self.topic, store.bot_set, settings)
+        self._intake = Intake(
+            folder / "intake", PAGE_VISITS, visit_time(), settings, settings.feedback_ms
+        )
+        self._lookup: tuple[object, str] | None = None
+        self.sender = Sender(folder / "sender", topic, store.bot_set, settings, self._bot_set_version)
         self.consumer = Consumer(folder / "consumer", store, settings)
         self.dashboard = Dashboard(folder / "dashboard", settings)
         self._clock = clock
         self._cleared_at = clock()
 
-    def run(self, visits: DataFrame, every: str = "1 second") -> None:
-        """Follow a stream of visits until a part fails or the process is stopped."""
-        self._run(visits, every, QueryGroup.wait)
-
-    def replay(self, deliveries: Iterator[DataFrame], every: str = "100 milliseconds") -> None:
-        """Run in the same way, but stop once the last delivery has passed through."""
-        self._run(next(deliveries), every, lambda queries: queries.catch_up(deliveries))
-        self.dashboard.refresh(self.store.boards())
+    def run(self, visits: DataFrame, every: str | None = "1 second") -> None:
+        """Follow a stream of visits until a part fails, or without ``every`` until caught up."""
+        with (
+            in_background(self.tick, REFRESH_SECONDS) as check_dashboard,
+            closing(self._intake.deliveries(visits, every)) as deliveries,
+            closing(self.sender.steps(deliveries)) as sending,
+            closing(self.consumer.steps(self._lines(sending))) as consuming,
+        ):
+            for _ in consuming:
+                check_dashboard()
+        self.dashboard.update(self.store)
 
     def tick(self) -> None:
-        """Clear the expiring boards if their time is up, and refresh the dashboard."""
+        """Clear the expiring boards if their time is up, and bring the dashboard up to date."""
         now = self._clock()
         if now - self._cleared_at >= self.settings.expiry_ms / SECOND_MS:
             self.store.expire()
             self._cleared_at = now
-        self.dashboard.refresh(self.store.boards())
+        self.dashboard.update(self.store)
+
+    def _lines(self, sending: Iterator[None]) -> Iterator[DataFrame]:
+        for _ in sending:
+            yield from self.consumer.intake.deliveries(self.topic.stream())
 
-    def _run(self, visits: DataFrame, every: str, wait: Callable[[QueryGroup], None]) -> None:
-        """Start sender and consumer, and tick while another thread waits for them."""
-        with futures.ThreadPoolExecutor(1) as pool, QueryGroup() as queries:
-            self.sender.start(visits, queries, every)
-            self.consumer.start(self.topic.stream(), queries, every)
-            waiting, pause = pool.submit(wait, queries), REFRESH_SECONDS
-            while not futures.wait([waiting], timeout=pause).done:
-                began = time.monotonic()
-                self.tick()
-                pause = max(0, REFRESH_SECONDS - (time.monotonic() - began))
-            waiting.result()
+    def _bot_set_version(self) -> str:
+        """The version at the start of the step, however many deliveries the step is cut into."""
+        if self._lookup is None or self._lookup[0] != self._intake.step:
+            self._lookup = self._intake.step, self.store.bot_set_version()
+        return self._lookup[1]

@@ -53,19 +53,24 @@ class SessionTable:
             sort_by=["t_in"],
         )
 
+    def unfinished(self, visits: DataFrame) -> DataFrame:
+        """The visits after the last finished load, by a filter that reaches the scan."""
+        done = self.table.position()
+        if done is None:
+            return visits
+        return visits.where(F.col("received_at") >= F.timestamp_millis(F.lit((done + 1) * DAY_MS)))
+
     def load(self, visits: DataFrame) -> list[date]:
         """Apply the unfinished loads in ``visits``, oldest first, and return their dates.
 
         ``visits`` must hold whole dates. They are read once, and set aside as session pieces.
         """
         day = period_no(to_epoch_ms("received_at"), DAY_MS).alias("day")
-        clicks, done = visit_clicks(visits, day), self.table.position()
-        if done is not None:
-            clicks = clicks.where(F.col("day") > done)
+        clicks = visit_clicks(self.unfinished(visits), day)
         pieces = session_pieces(clicks, self.settings.gap_ms, "day").drop("stretch")
         with scratch_scope():
             loads = scratch_folder(visits.sparkSession, "loads") / "pieces"
-            loads.publish(pieces, ["day"])
+            loads.publish(pieces.hint("rebalance", "day"), ["day"])
             reach = _reach_by_day(loads.read(pieces.schema), self.settings.gap_ms)
             for number, within_reach in reach.items():
                 own = (loads / f"day={number}").read(pieces.drop("day").schema)

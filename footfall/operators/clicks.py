@@ -25,19 +25,23 @@ def visit_clicks(visits: DataFrame, *keep: Column | str, time: str = "visited_at
     return complete.select("user_id", to_epoch_ms(time).alias("event_ms"), *keep)
 
 
-def line_clicks(records: DataFrame, *keep: Column | str, strict: bool = False) -> DataFrame:
-    """One click per well-formed ``line``, with the further columns in ``keep``.
+def parsed_lines(records: DataFrame, *keep: Column | str, strict: bool = False) -> DataFrame:
+    """The user and time of every ``line``, with the further columns in ``keep``.
 
-    Malformed lines are skipped, or fail the run if ``strict`` is set.
+    A malformed line has a null time, or fails the run if ``strict`` is set.
     """
     event_ms = line_time("line")
     if strict:
         message = F.format_string("malformed line (%s): %s", line_defect("line"), "line")
         event_ms = F.coalesce(event_ms, F.raise_error(message))
-    clicks = records.select(
+    return records.select(
         line_user("line").alias("user_id"), _computed_once(event_ms).alias("event_ms"), *keep
     )
-    return clicks.where(F.col("event_ms").isNotNull())
+
+
+def line_clicks(records: DataFrame, *keep: Column | str, strict: bool = False) -> DataFrame:
+    """Like ``parsed_lines``, but only the clicks: malformed lines are skipped."""
+    return parsed_lines(records, *keep, strict=strict).where(F.col("event_ms").isNotNull())
 
 
 def malformed(records: DataFrame) -> DataFrame:
@@ -47,12 +51,13 @@ def malformed(records: DataFrame) -> DataFrame:
     return judged.where("is_malformed").select(*records.columns, reason)
 
 
-def keyed_lines(clicks: DataFrame, partitions: int) -> DataFrame:
+def keyed_lines(clicks: DataFrame, partitions: int, *keep: str) -> DataFrame:
     """Encode clicks as topic records: ``partition_no``, ``msg_key`` and ``line``."""
     return clicks.select(
         partition_of(user_key(), partitions).alias("partition_no"),
         user_key().alias("msg_key"),
         encode_line(user_key(), "event_ms").alias("line"),
+        *keep,
     )
 
 

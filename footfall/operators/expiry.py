@@ -4,7 +4,7 @@
 once and cancels a clearing that is ahead. Any other command does nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.epoch import floor_to, to_epoch_ms
@@ -43,7 +43,7 @@ def _play(inherited: Column, expiry_ms: int) -> Column:
     """
 
     def apply(clearings: Column, call: Column) -> Column:
-        flushed = F.array_append(F.filter(clearings, lambda at: at < call.at_ms), call.at_ms)
+        flushed = F.array_append(F.filter(clearings, lambda at: at <= call.at_ms), call.at_ms)
         armed = call.arms & (call.flushes | F.coalesce(_last(clearings) <= call.at_ms, F.lit(True)))
         return F.concat(
             F.when(call.flushes, flushed).otherwise(clearings),
@@ -53,8 +53,8 @@ def _play(inherited: Column, expiry_ms: int) -> Column:
     return F.aggregate("calls", F.array(inherited).cast("array<bigint>"), apply)
 
 
-def clearing_times(commands: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every moment at which the expiring boards are cleared, as ``cleared_ms``.
+def _clearings(commands: DataFrame, settings: Settings) -> DataFrame:
+    """A ``cleared_ms`` for each expiry that falls due, and one for each millisecond with a flush.
 
     Whether a call counts depends on all calls before it, yet the log is played in parallel
     chunks, by default of one day. The past only decides how many of a chunk's opening calls are
@@ -89,6 +89,43 @@ def clearing_times(commands: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return joined.select(F.explode(clearings).alias("cleared_ms")).dropna()
 
 
+def clearing_times(commands: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every moment at which the expiring boards are cleared, as ``cleared_ms``."""
+    return _clearings(commands, settings).distinct()
+
+
+def store_schedule(commands: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What happens to the store ``at_ms``: a flush with its ``flush_id``, or else an expiry.
+
+    ``run_no`` counts the earlier flushes. An expiry comes before the flushes of its millisecond.
+    The schedule is sorted as a whole, with at most one expiry per ``expiry_ms``.
+    """
+    flushes = commands.where(F.col("command") == FLUSH).select(
+        to_epoch_ms("issued_at").alias("at_ms"), F.col("command_id").alias("flush_id")
+    )
+    clearings = _clearings(commands, settings).toDF("at_ms")
+    expiries = clearings.exceptAll(flushes.select("at_ms").distinct())
+    earlier = Window.orderBy("at_ms", "flush_id").rowsBetween(Window.unboundedPreceding, -1)
+    events = flushes.unionByName(expiries, allowMissingColumns=True)
+    return events.withColumn("run_no", F.count("flush_id").over(earlier))
+
+
+def runs_until(schedule: DataFrame, now_ms: int) -> DataFrame:
+    """The runs of the store so far, in order: the last expiry of each, and the flush that ended it."""
+    past, is_flush = schedule.where(F.col("at_ms") <= now_ms), F.isnotnull("flush_id")
+    open_run = past.agg(F.count("flush_id").alias("run_no"))
+    return (
+        past.unionByName(open_run, allowMissingColumns=True)
+        .groupBy("run_no")
+        .agg(
+            F.max(F.when(~is_flush, F.col("at_ms"))).alias("cleared_ms"),
+            F.max(F.when(is_flush, F.col("at_ms"))).alias("flush_ms"),
+            F.max("flush_id").alias("flush_id"),
+        )
+        .orderBy("run_no")
+    )
+
+
 def last_flush_ms(commands: DataFrame) -> int | None:
     """The first millisecond whose writes survive every flush; None if there is no flush."""
     rounded_up = to_epoch_ms(F.max("issued_at") + F.expr("INTERVAL 999 MICROSECONDS"))

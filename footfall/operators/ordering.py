@@ -1,6 +1,6 @@
 """Order-dependent computations that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,36 +26,62 @@ def top_rows(rows: DataFrame, order: Sequence[Column], n: int, by: Sequence[str]
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def with_max_before(
-    rows: DataFrame, value: str, by: str, position: str, block_bits: Sequence[int] = BLOCK_BITS
+def _with_aggregate_before(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    value: str,
+    by: str,
+    position: str,
+    block_bits: Sequence[int],
 ) -> DataFrame:
-    """Add ``max_before``: the greatest ``value`` at any lower ``position`` in the row's group.
+    """Add ``so_far``: the aggregate of ``value`` over the lower positions in the row's group.
 
     Positions are integers; rows with equal ones follow each other in any order. Positions are cut
-    into blocks, each block is scanned alone, and the maximum that it inherits is found by the same
-    method from the maxima of the blocks.
+    into blocks, each block is scanned alone, and what it inherits is found by the same method from
+    the aggregates of the blocks.
     """
 
-    def max_before(*group: str) -> Column:
+    def before(*group: str) -> Column:
         order = Window.partitionBy(*group).orderBy(position)
-        return F.max(value).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        return aggregate(value).over(order.rowsBetween(Window.unboundedPreceding, -1))
 
     if not block_bits:
-        return rows.withColumn("max_before", max_before(by))
+        return rows.withColumn("so_far", before(by))
     rows = rows.withColumn("block", F.shiftright(position, block_bits[0]))
-    maxima = rows.groupBy(by, F.col("block").alias(position)).agg(F.max(value).alias(value))
+    blocks = rows.groupBy(by, F.col("block").alias(position)).agg(aggregate(value).alias(value))
     if block_bits[1:]:
-        maxima = materialize(maxima)
-    inherited = with_max_before(maxima, value, by, position, block_bits[1:]).select(
-        by, F.col(position).alias("block"), F.col("max_before").alias("inherited")
-    )
+        blocks = materialize(blocks)
+    inherited = _with_aggregate_before(
+        blocks, aggregate, combine, value, by, position, block_bits[1:]
+    ).select(by, F.col(position).alias("block"), F.col("so_far").alias("inherited"))
     return (
         rows.join(inherited, [by, "block"])
-        .withColumn("max_before", F.greatest("inherited", max_before(by, "block")))
+        .withColumn("so_far", combine(F.col("inherited"), before(by, "block")))
         .drop("block", "inherited")
     )
 
 
+def with_max_before(
+    rows: DataFrame, value: str, by: str, position: str, block_bits: Sequence[int] = BLOCK_BITS
+) -> DataFrame:
+    """Add ``max_before``: the greatest ``value`` at any lower ``position`` in the row's group."""
+    found = _with_aggregate_before(rows, F.max, F.greatest, value, by, position, block_bits)
+    return found.withColumnRenamed("so_far", "max_before")
+
+
+def with_sum_before(
+    rows: DataFrame, value: str, by: str, position: str, block_bits: Sequence[int] = BLOCK_BITS
+) -> DataFrame:
+    """Add ``sum_before``: the sum of ``value`` at all lower positions in the row's group, or 0."""
+
+    def add(one: Column, other: Column) -> Column:
+        return F.coalesce(one + other, one, other)
+
+    found = _with_aggregate_before(rows, F.sum, add, value, by, position, block_bits)
+    return found.withColumnRenamed("so_far", "sum_before").fillna(0, "sum_before")
+
+
 def exact_percentiles(
     histogram: DataFrame, by: str, value: str, weight: str, percents: Sequence[int]
 ) -> DataFrame:

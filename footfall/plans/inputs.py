@@ -1,5 +1,8 @@
 """The inputs that several queries share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from footfall.operators.clicks import visit_clicks
 from footfall.settings import DAY_MS, HOUR_MS, Settings
 from footfall.sources.tables import PAGE_VISITS
 from footfall.storage.board_store import BoardStore
-from footfall.storage.scratch import scratch_folder
+from footfall.storage.folder import Folder
+from footfall.storage.scratch import scratch_folder, scratch_scope
 
 # For general event tables, in which a user appears a few times a day.
 SPARSE_EVENTS = Settings(window_ms=DAY_MS, gap_ms=6 * HOUR_MS, bot_threshold=6)
@@ -23,6 +27,13 @@ def empty_store(spark: SparkSession) -> BoardStore:
     return BoardStore(scratch_folder(spark, "store"))
 
 
+@contextmanager
+def replay_space(spark: SparkSession) -> Iterator[Folder]:
+    """Room for the copy of a table that a replay may need, freed as soon as the replay is over."""
+    with scratch_scope():
+        yield scratch_folder(spark, "replay") / "work"
+
+
 def boards_by_user_id(store: BoardStore) -> DataFrame:
     """The boards of a store that was filled from visits, where every key is a number."""
     user_id = F.col("user_key").cast("bigint").alias("user_id")

@@ -99,7 +99,7 @@ VISITS = f"""(
     FROM page_visits WHERE user_id IS NOT NULL AND visited_at IS NOT NULL)"""
 
 EVENTS = f"""(
-    SELECT user_id, {epoch_ms("ts")} AS ms, coalesce(event_type, 'unknown') AS action
+    SELECT user_id, {epoch_ms("ts")} AS ms, coalesce(event_type, 'unknown') AS action, event_id
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)"""
 
 LINES = """(

@@ -1,10 +1,14 @@
 """Queries on sessions and on what users did in them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.epoch import period_no, to_epoch_ms
+from footfall.jobs.archive import KEPT_DAYS, ClickArchive
 from footfall.jobs.session_table import SessionTable
-from footfall.operators import engagement, history
+from footfall.operators import engagement, history, journeys
 from footfall.operators.bots import human_sessions
 from footfall.operators.clicks import visit_clicks
 from footfall.operators.rhythm import pause_stats
@@ -33,6 +37,20 @@ def daily_session_upsert_job(
     return stored.table.read()
 
 
+def archive_clicks_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stored clicks of the last week, and the whole sessions that have replaced older ones."""
+    folder, visits = scratch_folder(spark, "clicks"), PAGE_VISITS.read(spark, data_dir)
+    stored = ClickArchive(folder / "clicks", folder / "archive", settings)
+    clicks = visit_clicks(visits, period_no(to_epoch_ms("received_at"), DAY_MS).alias("day"))
+    stored.add(clicks)
+    today = clicks.agg(F.max("day")).first()[0]
+    if today is not None:
+        stored.archive(today - KEPT_DAYS + 1)
+    return stored.records()
+
+
 def merge_session_pieces(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -104,3 +122,24 @@ def events_session_actions(
     action = F.coalesce("event_type", F.lit("unknown")).alias("action")
     clicks = visit_clicks(EVENTS.read(spark, data_dir), action, time="ts")
     return history.session_actions(clicks, settings)
+
+
+def events_session_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SPARSE_EVENTS,
+    actions: Sequence[str] = journeys.PURCHASE_FUNNEL,
+) -> DataFrame:
+    """From general events: each day's sessions that go from a view through a click to a purchase."""
+    action = F.col("event_type").alias("action")
+    clicks = visit_clicks(EVENTS.read(spark, data_dir), action, time="ts")
+    return journeys.funnel(clicks, settings, actions)
+
+
+def events_session_flows(
+    spark: SparkSession, data_dir: str, settings: Settings = SPARSE_EVENTS
+) -> DataFrame:
+    """From general events: how sessions begin, what follows each action, and where they end."""
+    action = F.coalesce("event_type", F.lit("unknown")).alias("action")
+    clicks = visit_clicks(EVENTS.read(spark, data_dir), "event_id", action, time="ts")
+    return journeys.flows(clicks, settings)

@@ -136,3 +136,50 @@ FROM (SELECT *, min(ms) OVER (PARTITION BY user_id, session_no) AS session_start
       FROM {numbered(EVENTS, 21600000)})
 GROUP BY user_id, session_start_ms, action
 """
+
+CLICKS_AND_ARCHIVED_SESSIONS = f"""
+WITH cut AS (SELECT (max(load_date) - DATE '1970-01-01' - 6) * 86400000 AS ms FROM {VISITS}),
+clicks AS (
+    SELECT *, max(ms) OVER (PARTITION BY user_id, session_no) + 60000 < (FROM cut) AS archived
+    FROM {numbered(VISITS)})
+SELECT 'session' AS tier, user_id, min(ms) AS t_in, max(ms) AS t_out, count(*) AS visits
+FROM clicks WHERE archived GROUP BY user_id, session_no
+UNION ALL
+SELECT 'click', user_id, ms, ms, 1 FROM clicks WHERE NOT archived
+"""
+
+PURCHASE_FUNNEL = f"""
+WITH times AS (
+    SELECT user_id, {utc_date("min(ms)")} AS session_date,
+           min(ms) FILTER (action = 'view') AS viewed,
+           list(ms) FILTER (action = 'click') AS clicks,
+           list(ms) FILTER (action = 'purchase') AS purchases
+    FROM {numbered(EVENTS, 21600000)} GROUP BY user_id, session_no),
+clicked AS (SELECT *, list_min([ms FOR ms IN clicks IF ms > viewed]) AS clicked FROM times),
+steps AS (
+    SELECT *, [0, viewed, clicked, list_min([ms FOR ms IN purchases IF ms > clicked])] AS reached
+    FROM clicked, (VALUES (1, 'view'), (2, 'click'), (3, 'purchase')) AS step(step_no, action))
+SELECT session_date, step_no, action, count(reached[step_no + 1]) AS sessions,
+       count(DISTINCT user_id) FILTER (reached[step_no + 1] IS NOT NULL) AS users,
+       sessions / nullif(count(reached[step_no]), 0) AS conversion
+FROM steps GROUP BY session_date, step_no, action
+"""
+
+ACTION_FLOWS = f"""
+WITH placed AS (
+    SELECT *, ms - lag(ms) OVER own AS before, lead(ms) OVER own - ms AS after,
+           lead(action) OVER own AS following
+    FROM {EVENTS} WINDOW own AS (PARTITION BY user_id ORDER BY ms, event_id, action)),
+moves AS (
+    SELECT user_id, 'entry' AS kind, '' AS from_action, action AS to_action, NULL AS gap
+    FROM placed WHERE coalesce(before > 21600000, true)
+    UNION ALL
+    SELECT user_id, 'next', action, following, after FROM placed WHERE after <= 21600000
+    UNION ALL
+    SELECT user_id, 'exit', action, '', NULL FROM placed WHERE coalesce(after > 21600000, true))
+SELECT kind, from_action, to_action, count(*) AS moves, count(DISTINCT user_id) AS users,
+       count(*) / if(kind = 'entry', (SELECT count(*) FROM {sessions_of(EVENTS, 21600000)}),
+                     (SELECT count(*) FROM placed WHERE action = from_action)) AS share,
+       avg(gap) AS mean_gap_ms
+FROM moves GROUP BY kind, from_action, to_action
+"""

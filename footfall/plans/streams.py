@@ -1,52 +1,58 @@
 """The final results of the streaming jobs, after a stored table has been replayed through them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
+import time
+from functools import reduce
 from itertools import islice
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs.dashboard import Dashboard, in_background
 from footfall.jobs.loop import LiveLoop, run_closed_loop
-from footfall.operators.boards import SESSION, WINDOW, panels
+from footfall.operators.boards import BOTS, ENGAGEMENT, PANELS, SESSION, WINDOW, panels
 from footfall.operators.bots import is_flagged
 from footfall.operators.windows import tumbling_windows, window_start
-from footfall.plans.inputs import boards_by_user_id, empty_store
+from footfall.plans.inputs import boards_by_user_id, empty_store, replay_space
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources import replay
-from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
+from footfall.sources.tables import (
+    BOARD_ENTRIES,
+    KNOWN_BOTS,
+    PAGE_VISITS,
+    STORE_COMMANDS,
+    TOPIC_LINES,
+)
 from footfall.sources.topic import FolderTopic
-from footfall.storage.folder import Folder
-from footfall.storage.scratch import scratch_folder, scratch_scope
+from footfall.storage.batch_table import BatchTable
+from footfall.storage.scratch import materialize, scratch_folder
 from footfall.streaming import feeds
-from footfall.streaming.consumer import Consumer, ExpiringBoards
+from footfall.streaming.consumer import Consumer, DailyBoards, ExpiringBoards, SharedStoreConsumer
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.job import StreamJob
 from footfall.streaming.late import LateAwareSpans
+from footfall.streaming.sender import CallSender
+from footfall.streaming.slowest import SlowestPartitionCounts
 from footfall.streaming.totals import UserTotals
 
 Job = TypeVar("Job", bound=StreamJob)
 
-
-@contextmanager
-def _replay_space(spark: SparkSession) -> Iterator[Folder]:
-    """Room for the copy of a table that a replay may need, freed as soon as the replay is over."""
-    with scratch_scope():
-        yield scratch_folder(spark, "replay") / "work"
+# A replay passes through a day in a moment, so its dashboard looks at the store more often.
+_REPLAY_REFRESH_SECONDS = 0.05
 
 
 def _on_visits(job: Job, data_dir: str) -> Job:
     source = PAGE_VISITS.locate(job.folder.spark, data_dir)
-    with _replay_space(source.spark) as work:
+    with replay_space(source.spark) as work:
         return job.replay(replay.visits_in_event_order(source, work, job.settings))
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TOPIC_LINES.stream(TOPIC_LINES.locate(spark, data_dir))
+
+
 def _on_lines(job: Job, data_dir: str) -> Job:
-    source = TOPIC_LINES.locate(job.folder.spark, data_dir)
-    with _replay_space(source.spark) as work:
-        return job.replay(replay.lines_in_event_order(source, work, job.settings))
+    return job.run(_lines(job.folder.spark, data_dir))
 
 
 def stream_tumbling(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,11 +85,9 @@ def resume_after_stop_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All closed windows and sessions, from a job that is stopped half-way and started again."""
-    folder, source = scratch_folder(spark, "archive"), TOPIC_LINES.locate(spark, data_dir)
-    with _replay_space(spark) as work:
-        deliveries = partial(replay.lines_in_event_order, source, work, settings, at_least=2)
-        feeds.SpanArchive(folder, settings).replay(islice(deliveries(), 1))
-        return feeds.SpanArchive(folder, settings).replay(deliveries()).output()
+    stopped = feeds.SpanArchive(scratch_folder(spark, "archive"), settings)
+    stopped.replay(islice(stopped.intake.deliveries(_lines(spark, data_dir), at_least=2), 1))
+    return _on_lines(feeds.SpanArchive(stopped.folder, settings), data_dir).output()
 
 
 def _as_they_arrived(
@@ -91,7 +95,7 @@ def _as_they_arrived(
 ) -> DataFrame:
     folder, source = scratch_folder(spark, "late"), PAGE_VISITS.locate(spark, data_dir)
     job = LateAwareSpans(folder, kind, settings)
-    with _replay_space(spark) as work:
+    with replay_space(spark) as work:
         job.replay(replay.visits_by_arrival_date(source, work))
     job.report_dropped()
     return job.emitted()
@@ -170,10 +174,63 @@ def live_wall_clock_job(
 ) -> DataFrame:
     """The dashboard of the live system, taken when the last visit has passed through.
 
-    The visits come in several deliveries, so that detections have later visits to block.
+    The table is one backlog, so detections block visits after every ``feedback_ms`` of event time.
     """
     folder, source = scratch_folder(spark, "live"), PAGE_VISITS.locate(spark, data_dir)
     loop = LiveLoop(folder, FolderTopic(folder / "topic"), empty_store(spark), settings)
-    with _replay_space(spark) as work:
-        loop.replay(replay.visits_in_event_order(source, work, settings, at_least=2))
+    loop.run(PAGE_VISITS.stream(source), every=None)
     return loop.dashboard.panels.read()
+
+
+def shared_store_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The boards before each flush and at the end, as the consumer applies the sender's calls."""
+    folder, store = scratch_folder(spark, "shared"), empty_store(spark)
+    calls = STORE_COMMANDS.stream(STORE_COMMANDS.locate(spark, data_dir))
+    CallSender(folder / "sender", store.calls, settings).run(calls)
+    _on_lines(SharedStoreConsumer(folder / "consumer", store, settings), data_dir)
+    runs = (
+        store.boards(number).select(F.lit(number).cast("bigint").alias("run_no"), "*")
+        for number in range(store.run_count())
+    )
+    return reduce(DataFrame.union, runs)
+
+
+def slowest_partition_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Clicks per minute at the pace of the slowest partition, and those that this pace saves."""
+    partitions = materialize(TOPIC_LINES.read(spark, data_dir).select("partition_no").distinct())
+    job = SlowestPartitionCounts(scratch_folder(spark, "slowest"), partitions, settings)
+    with replay_space(spark) as work:
+        source = TOPIC_LINES.locate(spark, data_dir)
+        job.replay(replay.lines_in_append_order(source, work, settings))
+    return job.report()
+
+
+def dashboard_refresh_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What a dashboard that refreshes itself showed after each day of the consumer's writes."""
+    folder, store = scratch_folder(spark, "refresh"), empty_store(spark)
+    store.put_scores(BOARD_ENTRIES.read(spark, data_dir))
+    dashboard = Dashboard(folder / "dashboard", settings)
+    pages = BatchTable(
+        folder / "pages", "shown_date date, board string, rank int, name string, description string"
+    )
+    board_of = F.create_map(*map(F.lit, [PANELS[BOTS], BOTS, PANELS[ENGAGEMENT], ENGAGEMENT]))
+
+    with in_background(lambda: dashboard.update(store), _REPLAY_REFRESH_SECONDS) as check_dashboard:
+
+        def keep_page(day: int) -> None:
+            while not dashboard.is_current(store):
+                check_dashboard()
+                time.sleep(_REPLAY_REFRESH_SECONDS)
+            page = dashboard.panels.read().withColumns(
+                {"shown_date": F.date_from_unix_date(F.lit(day)), "board": board_of[F.col("panel")]}
+            )
+            pages.append(page.where(F.isnotnull("board")), day)
+
+        _on_visits(DailyBoards(folder / "consumer", store, keep_page, settings), data_dir)
+    return pages.read()

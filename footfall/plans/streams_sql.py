@@ -10,11 +10,14 @@ from footfall.plans.inputs_sql import (
     VISITS,
     WINDOWS,
     boards_of,
+    epoch_ms,
     floor_to,
     ranked,
     sessions_of,
     sliding_windows_of,
+    utc_date,
     windows_of,
+    writes_of,
 )
 
 CLOSED_WINDOWS = f"SELECT * FROM {WINDOWS} WHERE win_start + 60000 <= {LAST_VISIT_MS}"
@@ -97,3 +100,35 @@ WITH sent AS MATERIALIZED (SELECT user_id, {floor_to("ms", 1000)} AS ms FROM {PA
 SELECT panel, rank, name, description
 FROM {ranked(boards_of("sent", "written_ms <= (SELECT max(ms) FROM sent)"))}
 """
+
+WINDOWS_AT_THE_SLOWEST_PACE = f"""
+WITH clicks AS (SELECT *, {floor_to("ms")} AS win_start FROM {CLICKS}),
+passings AS (
+    SELECT windows.win_start, partition_no, min(appended_at) AS passed
+    FROM (SELECT DISTINCT win_start FROM clicks) AS windows
+    JOIN (SELECT partition_no, win_start, min(appended_at) AS appended_at FROM clicks GROUP BY ALL)
+        AS later ON later.win_start > windows.win_start
+    GROUP BY ALL),
+closings AS (
+    SELECT win_start, min(passed) AS first_passed, max(passed) AS closed FROM passings GROUP BY ALL
+    HAVING count(*) = (SELECT count(DISTINCT partition_no) FROM topic_lines))
+SELECT user_id AS user_key, win_start, {epoch_ms("closed")} AS closed_ms,
+       count(*) FILTER (appended_at <= closed) AS kept,
+       count(*) FILTER (appended_at > closed) AS dropped,
+       count(*) FILTER (appended_at <= closed AND appended_at > first_passed) AS saved
+FROM clicks JOIN closings USING (win_start) GROUP BY ALL
+"""
+
+DAILY_DASHBOARD_PAGES = f"""
+WITH writes AS (
+    SELECT board, user_id::VARCHAR AS user_key, score::DOUBLE AS score, written_ms,
+           {utc_date("written_ms")} AS written_date
+    FROM {writes_of(VISITS)} WHERE board <> 'viewers' AND written_ms <= {LAST_VISIT_MS}),
+history AS (
+    FROM writes UNION ALL BY NAME FROM board_entries WHERE board IN ('bots', 'engagement')),
+shown AS (
+    SELECT shown_date, board, user_key, last(score ORDER BY written_ms NULLS FIRST) AS score
+    FROM (SELECT DISTINCT written_date AS shown_date FROM writes)
+    JOIN history ON coalesce(written_date <= shown_date, true) GROUP BY ALL)
+SELECT shown_date, board, rank, name, description FROM {ranked("shown", "shown_date, board")}
+"""

@@ -1,14 +1,20 @@
 """Queries on the click topic."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import delivery
 from footfall.operators.clicks import keyed_lines, line_clicks
-from footfall.plans.inputs import page_clicks
+from footfall.operators.ordering import with_sum_before
+from footfall.operators.partitions import hourly_lag
+from footfall.plans.inputs import page_clicks, replay_space
 from footfall.settings import DEFAULTS, Settings
+from footfall.sources.replay import lines_in_append_order, visits_in_arrival_order
 from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
 from footfall.sources.topic import FolderTopic
+from footfall.storage.folder import Folder
 from footfall.storage.scratch import scratch_folder
 from footfall.streaming.ingest import Ingest
 from footfall.streaming.sender import Sender
@@ -19,15 +25,37 @@ def encode_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return keyed_lines(page_clicks(spark, data_dir), settings.topic_partitions).drop("partition_no")
 
 
+def _sender(folder: Folder, data_dir: str, settings: Settings) -> Sender:
+    known_bots = KNOWN_BOTS.read(folder.spark, data_dir)
+    topic = FolderTopic(folder / "topic")
+    return Sender(folder / "sender", topic, lambda: known_bots, settings, lambda: "stored")
+
+
 def publish_visits_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The topic after the sender has encoded all visits except those of known bots."""
-    folder = scratch_folder(spark, "sender")
-    topic = FolderTopic(folder / "topic")
-    sender = Sender(folder, topic, lambda: KNOWN_BOTS.read(spark, data_dir), settings)
-    sender.run(PAGE_VISITS.stream(PAGE_VISITS.locate(spark, data_dir), settings.delivery_bytes))
-    return topic.read().select("partition_no", "msg_key", "line")
+    sender = _sender(scratch_folder(spark, "sender"), data_dir, settings)
+    with replay_space(spark) as work:
+        sender.replay(visits_in_arrival_order(PAGE_VISITS.locate(spark, data_dir), work, settings))
+    return sender.topic.read().select("partition_no", "msg_key", "line")
+
+
+def send_and_land_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The click table landed from the sender's topic, with both sides restarted half-way."""
+    folder, source = scratch_folder(spark, "landing"), PAGE_VISITS.locate(spark, data_dir)
+    with replay_space(spark) as work:
+        for stop_after in (1, None):
+            deliveries = visits_in_arrival_order(source, work, settings, at_least=2)
+            sender = _sender(folder, data_dir, settings).replay(islice(deliveries, stop_after))
+            ingest = Ingest(folder / "ingest", settings).run(sender.topic.stream())
+    clicks = ingest.clicks.read().withColumn("one", F.lit(1))
+    click_no = (F.col("sum_before") + 1).alias("click_no")
+    return with_sum_before(clicks, "one", "user_key", "log_offset").select(
+        "user_key", click_no, "event_ms", *delivery.RECORD_ID
+    )
 
 
 def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +83,10 @@ def ingest_lines_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The load report after the topic has been landed in a click table, once per record."""
-    lines = TOPIC_LINES.stream(TOPIC_LINES.locate(spark, data_dir), settings.delivery_bytes)
-    return Ingest(scratch_folder(spark, "ingest"), settings).run(lines).report()
+    job = Ingest(scratch_folder(spark, "ingest"), settings)
+    with replay_space(spark) as work:
+        job.replay(lines_in_append_order(TOPIC_LINES.locate(spark, data_dir), work, settings))
+    return job.report()
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +94,11 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.balance(TOPIC_LINES.read(spark, data_dir))
 
 
+def partition_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hour by hour, how far each partition trails the fastest, and how many clicks wait for it."""
+    return hourly_lag(TOPIC_LINES.read(spark, data_dir), settings)
+
+
 def arrival_order_windows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

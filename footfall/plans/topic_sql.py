@@ -97,3 +97,22 @@ FROM (SELECT user_id AS user_key, {floor_to("ms")} AS win_start, count(*) AS del
       FROM {CLICKS} GROUP BY ALL)
 WHERE delivered > records
 """
+
+HOURLY_PARTITION_LAG = f"""
+WITH lines AS (
+    SELECT partition_no, ms, {floor_to(epoch_ms("appended_at"), 3600000)} AS hour_ms FROM {LINES}),
+seen AS (
+    SELECT partitions.partition_no, hours.hour_ms, ms
+    FROM (SELECT DISTINCT partition_no FROM lines) AS partitions
+    CROSS JOIN (SELECT DISTINCT hour_ms FROM lines) AS hours
+    LEFT JOIN lines
+        ON lines.partition_no = partitions.partition_no AND lines.hour_ms <= hours.hour_ms),
+marks AS (SELECT partition_no, hour_ms, max(ms) AS mark_ms FROM seen GROUP BY ALL),
+extremes AS (
+    SELECT hour_ms, max(mark_ms) AS fastest, first(mark_ms ORDER BY mark_ms NULLS FIRST) AS slowest
+    FROM marks GROUP BY ALL)
+SELECT partition_no, hour_ms, mark_ms, try_cast(fastest::HUGEINT - mark_ms AS BIGINT) AS behind_ms,
+       mark_ms IS NOT DISTINCT FROM slowest AS is_slowest,
+       count(ms) FILTER (coalesce({floor_to("ms::HUGEINT")} + 60000 > slowest, true)) AS waiting
+FROM seen JOIN marks USING (partition_no, hour_ms) JOIN extremes USING (hour_ms) GROUP BY ALL
+"""

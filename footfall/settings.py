@@ -19,9 +19,12 @@ class Settings:
         bot_threshold: A user with more clicks than this in one window is a bot.
         expiry_ms: Life of the viewer and engagement boards, and of a block that lapses.
         allowed_delay_ms: How long a stream keeps a finished window open for late clicks.
+        feedback_ms: While the live loop works off a backlog, the event time after which new
+            detections reach the sender. They always do once it has caught up.
         top_n: Length of every ranking.
         topic_partitions: Number of partitions of the topic that the sender writes.
-        delivery_bytes: Largest share of a stored table that is replayed as one micro-batch.
+        delivery_bytes: Largest share of a backlog that becomes one micro-batch. It bounds the
+            state of a job, and changes no result.
     """
 
     window_ms: int = MINUTE_MS
@@ -30,6 +33,7 @@ class Settings:
     bot_threshold: int = 80
     expiry_ms: int = 2 * MINUTE_MS
     allowed_delay_ms: int = 0
+    feedback_ms: int = DAY_MS
     top_n: int = 10
     topic_partitions: int = 30
     delivery_bytes: int = 64 * 2**30

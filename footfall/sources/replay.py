@@ -12,9 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.epoch import EARLIEST_MS, period_no, to_epoch_ms
-from footfall.functions.lines import line_time
-from footfall.settings import DAY_MS, DEFAULTS, Settings
+from footfall.functions.epoch import EARLIEST_MS, floor_to, period_no, to_epoch_ms
+from footfall.settings import DAY_MS, DEFAULTS, SECOND_MS, Settings
 from footfall.sources.tables import PAGE_VISITS, TOPIC_LINES, Table
 from footfall.storage.folder import Folder
 
@@ -22,62 +21,100 @@ from footfall.storage.folder import Folder
 GATHER_ABOVE_BYTES = 4 * 2**30
 
 
+def visit_time() -> Column:
+    """The event time of a visit in whole seconds, which no delivery of the wire format may split."""
+    return floor_to(to_epoch_ms("visited_at"), SECOND_MS)
+
+
+def arrival_time() -> Column:
+    """When a visit came in."""
+    return to_epoch_ms("received_at")
+
+
+def append_time() -> Column:
+    """When the topic took a record."""
+    return to_epoch_ms("appended_at")
+
+
 def visits_in_event_order(
     source: Folder, work: Folder, settings: Settings = DEFAULTS, at_least: int = 1
 ) -> Iterator[DataFrame]:
     """Deliver visits in slices of rising event time, so that none is late."""
-    return _in_order(PAGE_VISITS, to_epoch_ms("visited_at"), source, work, settings, at_least)
+    return _in_order(PAGE_VISITS, visit_time(), source, work, settings, at_least)
 
 
-def lines_in_event_order(
+def visits_in_arrival_order(
     source: Folder, work: Folder, settings: Settings = DEFAULTS, at_least: int = 1
 ) -> Iterator[DataFrame]:
-    """Deliver topic lines in slices of rising event time, so that none is late."""
-    return _in_order(TOPIC_LINES, line_time("line"), source, work, settings, at_least)
+    """Deliver visits in slices of rising arrival time."""
+    return _in_order(PAGE_VISITS, arrival_time(), source, work, settings, at_least)
+
+
+def lines_in_append_order(
+    source: Folder, work: Folder, settings: Settings = DEFAULTS, at_least: int = 1
+) -> Iterator[DataFrame]:
+    """Deliver topic records in slices of rising append time. Ties arrive together."""
+    return _in_order(TOPIC_LINES, append_time(), source, work, settings, at_least)
 
 
 def visits_by_arrival_date(source: Folder, work: Folder) -> Iterator[DataFrame]:
     """Deliver visits as they came in, one UTC date at a time, late ones included."""
-    day = period_no(to_epoch_ms("received_at"), DAY_MS)
-    return _deliver(PAGE_VISITS, source, work, lambda rows: rows.withColumn("delivery", day))
+    return _deliver(
+        PAGE_VISITS, work, lambda waiting: cut(PAGE_VISITS, source, waiting, arrival_time(), 1, DAY_MS)
+    )
 
 
-def _in_order(
-    table: Table, time: Column, source: Folder, work: Folder, settings: Settings, at_least: int
-) -> Iterator[DataFrame]:
-    """Cut at quantiles of time, so that a job's state is bounded by ``delivery_bytes``.
+def slice_count(source: Folder, settings: Settings, at_least: int = 1) -> int:
+    """Into how many deliveries stored rows must be cut to keep each within ``delivery_bytes``."""
+    return max(at_least, math.ceil(source.size_bytes() / settings.delivery_bytes))
 
-    A table that fits into one delivery is streamed where it lies.
-    """
-    count = max(at_least, math.ceil(source.size_bytes() / settings.delivery_bytes))
-    if count == 1 and not work.exists():
-        return iter([table.stream(source)])
 
-    def assign(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("time", F.coalesce(time, F.lit(EARLIEST_MS)).cast("double"))
+def cut(
+    table: Table, source: Folder, waiting: Folder, time: Column, count: int, step_ms: int | None
+) -> None:
+    """Copy rows into folders ``delivery=STEP_SLICE`` of rising time, with null times first.
+
+    They are cut at ``count`` quantiles of the time, and at every multiple of ``step_ms``.
+    """
+    rows, time = table.read_below(source), F.coalesce(time, F.lit(EARLIEST_MS))
+    sliced = rows.withColumn("slice", F.lit(0))
+    if count > 1:
+        timed = rows.withColumn("time", time.cast("double"))
         cuts = timed.approxQuantile("time", [n / count for n in range(1, count)], 0.05 / count)
         splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
         sliced = Bucketizer(splits=splits, inputCol="time", outputCol="slice").transform(timed)
-        return sliced.select(*rows.columns, F.col("slice").cast("int").alias("delivery"))
+    step = F.lit(0) if step_ms is None else period_no(time, step_ms)
+    delivery = F.format_string("%d_%d", step, F.col("slice").cast("int")).alias("delivery")
+    assigned = sliced.select(*rows.columns, delivery)
+    if source.size_bytes() > GATHER_ABOVE_BYTES:
+        assigned = assigned.hint("rebalance", "delivery")
+    waiting.publish(assigned, ["delivery"])
+
 
-    return _deliver(table, source, work, assign)
+def waiting_deliveries(waiting: Folder) -> list[tuple[int, int, str]]:
+    """The step, slice and folder name of each delivery that ``cut`` made, in order."""
+    names = waiting.names("delivery=")
+    return sorted((*map(int, name.partition("=")[2].split("_")), name) for name in names)
 
 
-def _deliver(
-    table: Table, source: Folder, work: Folder, assign: Callable[[DataFrame], DataFrame]
+def _in_order(
+    table: Table, time: Column, source: Folder, work: Folder, settings: Settings, at_least: int
 ) -> Iterator[DataFrame]:
+    """A table that fits into one delivery is streamed where it lies."""
+    count = slice_count(source, settings, at_least)
+    if count == 1 and not work.exists():
+        return iter([table.stream(source)])
+    return _deliver(table, work, lambda waiting: cut(table, source, waiting, time, count, None))
+
+
+def _deliver(table: Table, work: Folder, fill: Callable[[Folder], None]) -> Iterator[DataFrame]:
     waiting, inbox = work / "waiting", (work / "inbox").create()
     if not waiting.exists():
-        reader = source.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        assigned = assign(reader.parquet(source.path))
-        if source.size_bytes() > GATHER_ABOVE_BYTES:
-            assigned = assigned.hint("rebalance", "delivery")
-        waiting.publish(assigned, ["delivery"])
-    names = sorted(waiting.names("delivery="), key=lambda name: int(name.partition("=")[2]))
-    stream = table.stream(inbox)
+        fill(waiting)
+    deliveries, stream = waiting_deliveries(waiting), table.stream(inbox)
     # Let the job finish an interrupted delivery first, or set up its output if there is no input.
-    if inbox.names("delivery=") or not names:
+    if inbox.names("delivery=") or not deliveries:
         yield stream
-    for name in names:
+    for *_, name in deliveries:
         (waiting / name).move_to(inbox / name)
         yield stream

@@ -22,6 +22,11 @@ class Table:
         """The table's rows, read with the declared schema."""
         return self.locate(spark, data_dir).read(self.schema)
 
+    def read_below(self, source: Folder) -> DataFrame:
+        """The rows of a file, or of the files anywhere below a folder."""
+        reader = source.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(source.path)
+
     def stream(self, source: Folder, max_batch_bytes: int | None = None) -> DataFrame:
         """Stream the rows of a file, or of the files that appear anywhere below a folder."""
         reader = source.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)

@@ -1,5 +1,6 @@
 """The click topic: a Kafka topic, or a folder that stands in for one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
@@ -17,7 +18,7 @@ LINGER_MS = 200
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Topic records in Parquet files. The records that are sent to it get no offsets."""
+    """Topic records in Parquet files, sent by one sender."""
 
     folder: Folder
 
@@ -27,23 +28,41 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All retained records."""
-        reader = self.folder.spark.read.schema(TOPIC_LINES.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
+        return TOPIC_LINES.read_below(self.folder)
 
     def stream(self) -> DataFrame:
         """All retained records, followed by new ones."""
         return TOPIC_LINES.stream(self.folder)
 
-    def send(self, lines: DataFrame, batch_id: int) -> None:
+    def send(self, lines: DataFrame, batch_id: int, order: Sequence[str] = ()) -> None:
         """Add one batch of keyed lines, exactly once, in one subfolder per partition.
 
-        Rebalancing gives files of even size, and splits the partition of a hot key over many tasks.
+        Offsets have gaps. They lie above those of earlier batches, and rise with the columns in
+        ``order``. Either way of dealing out the lines splits a hot partition over many tasks. With
+        an order, ``lines`` must come from files, so that a task that reruns reads them alike.
         """
-        schema = "partition_no int, msg_key string, line string, appended_at timestamp, part int"
-        stamped = lines.withColumns(
-            {"appended_at": F.current_timestamp(), "part": F.col("partition_no")}
-        ).hint("rebalance", "part")
-        BatchTable(self.folder, schema, ["part"]).append(stamped, batch_id)
+        table = BatchTable(self.folder, f"{TOPIC_LINES.schema}, part int", ["part"])
+        if table.has(batch_id):
+            return
+        lines = lines.withColumn("part", F.col("partition_no"))
+        if order:
+            place = ["part", *order, "tie"]
+            lines = lines.withColumn("tie", F.monotonically_increasing_id())
+            lines = lines.repartitionByRange(*place).sortWithinPartitions(*place)
+        else:
+            lines = lines.hint("rebalance", "part")
+        offset = F.monotonically_increasing_id() + self._next_offset(table, batch_id)
+        stamps = {"log_offset": offset, "appended_at": F.current_timestamp()}
+        table.append(lines.withColumns(stamps), batch_id)
+
+    @staticmethod
+    def _next_offset(table: BatchTable, batch_id: int) -> int:
+        for earlier in reversed(range(batch_id)):
+            if table.has(earlier):
+                last = table.read_batch(earlier).agg(F.max("log_offset")).first()[0]
+                if last is not None:
+                    return last + 1
+        return 0
 
 
 @dataclass(frozen=True)
@@ -66,8 +85,13 @@ class KafkaTopic:
         """All retained records, followed by new ones."""
         return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options))
 
-    def send(self, lines: DataFrame, batch_id: int) -> None:
-        """Add one batch of keyed lines. Kafka may get a batch twice after a failure."""
+    def send(self, lines: DataFrame, batch_id: int, order: Sequence[str] = ()) -> None:
+        """Add one batch of keyed lines. Kafka may get a batch twice after a failure.
+
+        The brokers give the offsets, so ``order`` holds only among the lines of one task.
+        """
+        if order:
+            lines = lines.sortWithinPartitions(*order)
         to_kafka(lines).write.save(format="kafka", **self.sink_options)
 
     @property

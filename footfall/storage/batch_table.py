@@ -25,10 +25,9 @@ class BatchTable:
         """Whether a micro-batch has been stored."""
         return self._batch(batch_id).exists()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a micro-batch, unless an earlier attempt has done so."""
-        if not self.has(batch_id):
-            self._write(rows, batch_id)
+    def append(self, rows: DataFrame, batch_id: int) -> OwnFolder | None:
+        """Store the rows of a micro-batch in a new folder, unless an earlier attempt has done so."""
+        return None if self.has(batch_id) else self._write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the micro-batches before the given one."""

@@ -1,78 +1,136 @@
 """The store behind the dashboard: three boards and the bot set."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.boards import BOTS, EXPIRING_BOARDS, latest_writes, outlasts
+from footfall.operators.boards import BOTS, EXPIRING_BOARDS, latest_writes
 from footfall.operators.bots import BOT_FLAG
+from footfall.storage.call_log import CallLog
 from footfall.storage.folder import Folder
-from footfall.storage.keyed_table import KeyedTable
+from footfall.storage.keyed_table import DELETED, KeyedTable
 
+# The store's tables: the boards that expire, all other boards, and the bot set.
+EXPIRING = "expiring"
+LASTING = "lasting"
 BOT_SET = "bot_set"
 
+_SCHEMA = "board string, user_key string, score double, flag string, written_ms bigint"
+_FIRST_RUN = f"run={0:09d}"
+
+
+def _table_of_board() -> Column:
+    return F.when(F.col("board").isin(*EXPIRING_BOARDS), EXPIRING).otherwise(LASTING)
+
 
 class BoardStore:
-    """Four tables keyed by user, kept as partitions of one table so that they change together."""
+    """Three keyed tables, so that clearing or reading one costs nothing of the others.
+
+    They lie in one folder per *run*, the time between two resets. A reset only starts the next
+    folder, which empties all tables at once and leaves the earlier runs as history.
+    """
 
     def __init__(self, folder: Folder) -> None:
-        self._table = KeyedTable(
-            folder,
-            "board string, user_key string, score double, flag string, written_ms bigint",
-            key=["board", "user_key"],
-            partition_by=["board"],
-        )
+        self.folder = folder
+        self.calls = CallLog(folder / "calls")
+        self._tables: dict[tuple[str, str], KeyedTable] = {}
+
+    def table(self, name: str, run_no: int = -1) -> KeyedTable:
+        """One of the three tables, by default that of the current run."""
+        return self._table(self._runs()[run_no], name)
 
     def entries(self) -> DataFrame:
         """Everything. Board entries have a ``score``, members of the bot set a ``flag``."""
-        # Spark reads an empty partition value back as null.
-        return self._table.read().fillna("", "board").drop("written_ms")
+        members = self.table(BOT_SET).read().drop("written_ms")
+        return self.boards().unionByName(members, allowMissingColumns=True)
 
-    def boards(self) -> DataFrame:
-        """The entries of all boards: ``board``, ``user_key`` and ``score``."""
-        return self.entries().where(F.col("score").isNotNull()).drop("flag")
+    def boards(self, run_no: int = -1) -> DataFrame:
+        """The ``board``, ``user_key`` and ``score`` of all entries, now or at the end of a run."""
+        run = self._runs()[run_no]
+        entries = self._table(run, EXPIRING).read().union(self._table(run, LASTING).read())
+        return entries.select("board", "user_key", "score")
 
     def bot_set(self) -> DataFrame:
         """The members of the bot set: ``user_key`` and ``flag``."""
-        return self.entries().where(F.col("board") == BOT_SET).select("user_key", "flag")
+        return self.table(BOT_SET).read().select("user_key", "flag")
+
+    def bot_set_version(self) -> str:
+        """A name that changes whenever the bot set does. It is found without a Spark job."""
+        return self.table(BOT_SET).version()
+
+    def run_count(self) -> int:
+        """The number of runs, which is one more than that of resets."""
+        return len(self._runs())
+
+    def applied_flushes(self) -> set[int]:
+        """The ids of the calls for which the store has been reset."""
+        return {int(run.partition("_")[2]) for run in self._runs() if "_" in run}
 
     def record(self, writes: DataFrame) -> None:
         """Apply the writes of closed spans. Whoever enters the bot board also joins the bot set."""
-        board = F.col("board")
-        targets = F.when(board == BOTS, F.lit([BOTS, BOT_SET])).otherwise(F.array(board))
-        self._upsert(
+        tables = F.when(F.col("board") == BOTS, F.lit([LASTING, BOT_SET]))
+        is_member = F.col("table") == BOT_SET
+        self._apply(
             latest_writes(writes)
-            .withColumn("board", F.explode(targets))
-            .withColumn("score", F.when(board != BOT_SET, F.col("score")))
-            .withColumn("flag", F.when(board == BOT_SET, BOT_FLAG))
+            .withColumn("table", F.explode(tables.otherwise(F.array(_table_of_board()))))
+            .withColumns(
+                {
+                    "board": F.when(is_member, BOT_SET).otherwise(F.col("board")),
+                    "score": F.when(~is_member, F.col("score")),
+                    "flag": F.when(is_member, BOT_FLAG),
+                }
+            )
         )
 
     def put_scores(self, entries: DataFrame) -> None:
         """Insert or overwrite board entries."""
-        self._upsert(entries.select("board", "user_key", "score"))
+        self._apply(entries.select("board", "user_key", "score", _table_of_board().alias("table")))
 
     def put_flags(self, members: DataFrame) -> None:
         """Insert or overwrite members of the bot set."""
-        self._upsert(members.select(F.lit(BOT_SET).alias("board"), "user_key", "flag"))
+        place = {"board": F.lit(BOT_SET), "table": F.lit(BOT_SET)}
+        self._apply(members.select("user_key", "flag").withColumns(place))
 
     def delete(self, entries: DataFrame) -> None:
-        """Delete entries by ``board`` and ``user_key``."""
-        self._table.delete(self._padded(entries))
+        """Delete board entries by ``board`` and ``user_key``."""
+        keys = entries.select("board", "user_key", _table_of_board().alias("table"))
+        self._apply(keys, deleted=True)
 
     def expire(self, at_ms: int | None = None) -> None:
         """Clear the viewer and engagement boards; the bot board and the bot set never expire.
 
         With ``at_ms`` the clearing is dated back to that event time, and later writes stay.
         """
-        never_expires = ~F.col("board").isin(*EXPIRING_BOARDS)
-        self._table.retain(never_expires if at_ms is None else outlasts(at_ms))
-
-    def reset(self) -> None:
-        """Empty the three boards and the bot set in one step."""
-        self._table.clear()
-
-    def _upsert(self, rows: DataFrame) -> None:
-        self._table.upsert(self._padded(rows))
-
-    def _padded(self, rows: DataFrame) -> DataFrame:
-        missing = set(self._table.schema.names) - set(rows.columns)
-        return rows.withColumns({name: F.lit(None) for name in missing})
+        if at_ms is None:
+            self.table(EXPIRING).clear()
+        else:
+            self.table(EXPIRING).retain(F.col("written_ms") >= at_ms)
+
+    def reset(self, call_id: int | None = None) -> None:
+        """Empty the three boards and the bot set in one step, noting the call that asked for it."""
+        reason = "" if call_id is None else f"_{call_id}"
+        (self.folder / f"run={self.run_count():09d}{reason}").create()
+
+    def _runs(self) -> list[str]:
+        return sorted({_FIRST_RUN, *self.folder.names("run=")})
+
+    def _table(self, run: str, name: str) -> KeyedTable:
+        if (run, name) not in self._tables:
+            table = KeyedTable(self.folder / f"{run}/{name}", _SCHEMA, ["board", "user_key"])
+            self._tables.setdefault((run, name), table)
+        return self._tables[run, name]
+
+    def _apply(self, rows: DataFrame, deleted: bool = False) -> None:
+        """Write the changes of all tables in one job. A table without changes gets no commit."""
+        run = self._runs()[-1]
+        tables = {name: self._table(run, name) for name in (EXPIRING, LASTING, BOT_SET)}
+        values = [
+            (rows[field.name] if field.name in rows.columns else F.lit(None))
+            .cast(field.dataType)
+            .alias(field.name)
+            for field in tables[BOT_SET].schema
+        ]
+        changes = rows.select(*values, F.lit(deleted).alias(DELETED), "table")
+        with self.folder.draft() as draft:
+            changes.write.partitionBy("table").parquet(draft.path)
+            for part in draft.names("table="):
+                tables[part.removeprefix("table=")].adopt(draft / part)

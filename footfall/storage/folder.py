@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Schemes of object stores that rename a folder file by file, so a reader could see half of it.
+_NO_ATOMIC_RENAME = {"cos", "cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+
 
 class Folder:
     """A path, with the few file operations that DataFrames do not offer."""
@@ -52,6 +56,10 @@ class Folder:
         matches = self._files.globStatus(self._path.suffix(f"/{prefix}*")) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def count(self, prefix: str = "") -> int:
+        """The number of entries that start with ``prefix``."""
+        return len(self._files.globStatus(self._path.suffix(f"/{prefix}*")) or [])
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -59,6 +67,7 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. Fails rather than touch an existing target."""
+        self._require_atomic_rename()
         if target.exists():
             raise FileExistsError(target.path)
         target.parent.create()
@@ -85,21 +94,31 @@ class Folder:
         """
         if self.exists():
             raise FileExistsError(self.path)
-        draft = OwnFolder(self.spark, f"{self.parent.path}/_draft-{uuid.uuid4().hex}")
-        try:
+        with self.parent.draft() as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             draft.move_to(self)
-        except Exception:
-            draft.remove()
-            raise
         return OwnFolder(self.spark, self.path)
 
+    @contextmanager
+    def draft(self) -> Iterator[OwnFolder]:
+        """A new hidden path in this folder. What a block has not moved out of it is removed."""
+        self._require_atomic_rename()
+        draft = OwnFolder(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+        finally:
+            draft.remove()
+
     def new_child(self, prefix: str) -> OwnFolder:
         """Create an empty subfolder under a name that nobody else uses."""
         child = OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
         child.create()
         return child
 
+    def _require_atomic_rename(self) -> None:
+        if self.scheme in _NO_ATOMIC_RENAME:
+            raise ValueError(f"{self.path} needs a file system that renames folders in one step")
+
 
 class OwnFolder(Folder):
     """A folder that this run made itself, and therefore may remove."""
@@ -108,6 +127,10 @@ class OwnFolder(Folder):
         """Remove the folder with all its content."""
         self._files.delete(self._path, True)
 
+    def remove_child(self, name: str) -> None:
+        """Remove one entry, if it exists."""
+        OwnFolder(self.spark, f"{self.path}/{name}").remove()
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._path)

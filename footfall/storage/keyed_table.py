@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,7 +76,7 @@ class KeyedTable:
         commits = self._live_commits()
         snapshot, changes = commits[:1], commits[1:]
         if not changes:
-            rows = self._rows(snapshot)
+            rows = self._rows(snapshot).where(~F.col(DELETED))
         elif self._size_bytes(snapshot) < _MUCH_LARGER * self._size_bytes(changes):
             rows = self._newest(self._rows(commits))
         else:
@@ -84,6 +85,19 @@ class KeyedTable:
             rows = old.join(new, same_key, "anti").unionByName(self._newest(new))
         return rows.select(*self.schema.names)
 
+    def version(self) -> str:
+        """A name that changes with every write. It is found without a Spark job."""
+        commits = self._live_commits()
+        return self._path(commits[-1]) if commits else self.folder.path
+
+    def changes_after(self, version: str | None) -> DataFrame | None:
+        """The newest change of each key since a version; None if it has been compacted away."""
+        commits = self._live_commits()
+        paths = [self._path(commit) for commit in commits]
+        if version not in paths:
+            return None
+        return self._newest_changes(self._rows(commits[paths.index(version) + 1 :]))
+
     def position(self) -> int | None:
         """The position of the latest write that carried one."""
         return self._position(self._live_commits())
@@ -100,12 +114,12 @@ class KeyedTable:
             reached = self._position(commits)
             if position is not None and reached is not None and position <= reached:
                 return
-            if not commits:
-                self._commit(rows.where(~F.col(DELETED)), commits, True, position)
-                return
-            self._commit(rows, commits, False, position)
-            if len(commits) >= self.compact_after:
-                self.replace(self.read())
+            self._commit(partial(self._publish, rows), commits, False, position)
+
+    def adopt(self, files: Folder) -> None:
+        """Upsert by moving in files that this run has just written, with ``is_deleted``."""
+        with self._lock:
+            self._commit(files.move_to, self._live_commits(), False, None)
 
     def delete(self, rows: DataFrame) -> None:
         """Delete the keys of ``rows``."""
@@ -114,16 +128,19 @@ class KeyedTable:
     def retain(self, condition: Column) -> None:
         """Delete every row that does not meet ``condition``."""
         with self._lock:
-            self.replace(self.read().where(condition))
+            if self._live_commits():
+                self.replace(self.read().where(condition))
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content for ``rows`` in one step."""
+        write = partial(self._publish, rows.withColumn(DELETED, F.lit(False)))
         with self._lock:
-            self._commit(rows.withColumn(DELETED, F.lit(False)), self._live_commits(), True, None)
+            self._commit(write, self._live_commits(), True, None)
 
     def clear(self) -> None:
-        """Delete all rows in one step."""
-        self.replace(no_rows(self.folder, self.schema))
+        """Delete all rows in one step, without a Spark job."""
+        with self._lock:
+            self._commit(Folder.create, self._live_commits(), True, None)
 
     def _live_commits(self) -> list[_Commit]:
         """The latest snapshot and the changes after it."""
@@ -132,17 +149,21 @@ class KeyedTable:
         return [commit for commit in commits if commit.version >= base]
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            return no_rows(self.folder, self._change_schema)
         schema = StructType(list(self._change_schema)).add("commit", "string")
+        if not commits:
+            return no_rows(self.folder, schema)
         reader = self.folder.spark.read.schema(schema)
-        paths = [f"{self.folder.path}/{commit.name}" for commit in commits]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        return reader.option("basePath", self.folder.path).parquet(*map(self._path, commits))
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _path(self, commit: _Commit) -> str:
+        return f"{self.folder.path}/{commit.name}"
+
+    def _newest_changes(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
-        return newest.where(~F.col(DELETED))
+        return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return self._newest_changes(changes).where(~F.col(DELETED))
 
     def _size_bytes(self, commits: list[_Commit]) -> int:
         return sum((self.folder / commit.name).size_bytes() for commit in commits)
@@ -151,15 +172,25 @@ class KeyedTable:
     def _position(commits: list[_Commit]) -> int | None:
         return commits[-1].position if commits else None
 
+    def _publish(self, rows: DataFrame, target: Folder) -> None:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        target.publish(rows.to(self._change_schema), self.partition_by)
+
     def _commit(
-        self, rows: DataFrame, live: list[_Commit], is_snapshot: bool, position: int | None
+        self,
+        make: Callable[[Folder], object],
+        live: list[_Commit],
+        is_snapshot: bool,
+        position: int | None,
     ) -> None:
         version = live[-1].version + 1 if live else 0
         position = self._position(live) if position is None else position
-        target = self.folder / _Commit(version, is_snapshot, position).name
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        self._written[version] = target.publish(rows.to(self._change_schema), self.partition_by)
+        target = self.folder / _Commit(version, is_snapshot or not live, position).name
+        make(target)
+        self._written[version] = OwnFolder(target.spark, target.path)
         if is_snapshot and live:
             for superseded in [old for old in self._written if old < live[0].version]:
                 self._written.pop(superseded).remove()
+        elif len(live) >= self.compact_after:
+            self.replace(self.read())

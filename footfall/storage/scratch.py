@@ -1,7 +1,7 @@
 """Working space under the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -53,3 +53,25 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.options(**(options or {})).mode("append").parquet(folder.path)
     return folder.read(rows.schema)
+
+
+class VersionedCopy:
+    """A stored copy of ``compute()``, which is renewed only when ``version()`` has changed."""
+
+    def __init__(self, compute: Callable[[], DataFrame], version: Callable[[], Hashable]) -> None:
+        self._compute = compute
+        self._version = version
+        self._copied: tuple[Hashable, OwnFolder, DataFrame] | None = None
+
+    def read(self) -> DataFrame:
+        """The current copy. It stays readable until the next call."""
+        version = self._version()
+        if self._copied is None or self._copied[0] != version:
+            rows = self._compute()
+            folder = shared_root(rows.sparkSession).new_child("footfall-copy")
+            folder.remove_at_exit()
+            rows.write.mode("append").parquet(folder.path)
+            if self._copied is not None:
+                self._copied[1].remove()
+            self._copied = version, folder, folder.read(rows.schema)
+        return self._copied[2]

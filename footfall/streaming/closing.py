@@ -1,9 +1,7 @@
 """Windows and sessions on a stream, each emitted once, when the watermark passes its end.
 
-The watermark is the greatest event time seen, less ``allowed_delay_ms``. Spark starts it at 1970
-and would silently drop anything older, so the column it follows, ``clock``, runs exactly 120,000
-years ahead of event time. Results are computed from ``event_ms`` and are not affected. Times more
-than 120,000 years from 1970 are pinned to the ends of the clock.
+The watermark is the greatest event time seen, less ``allowed_delay_ms``. Spark follows it on the
+timestamp ``clock``, which only groups and closes. Results are computed from ``event_ms``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.boards import SESSION, WINDOW, of_kind
 from footfall.operators.windows import span_of_clicks
-from footfall.settings import DAY_MS, Settings
-
-_DAYS_IN_400_YEARS = 146_097
-CLOCK_LEAD_MS = 300 * _DAYS_IN_400_YEARS * DAY_MS
+from footfall.settings import Settings
+from footfall.streaming.clock import CLOCK_LEAD_MS
 
 
 def _interval(ms: int) -> str:
@@ -22,9 +18,11 @@ def _interval(ms: int) -> str:
 
 
 def with_clock(clicks: DataFrame, settings: Settings) -> DataFrame:
-    """Add the watermarked column ``clock`` to a stream of clicks."""
-    pinned = F.least(F.greatest("event_ms", F.lit(-CLOCK_LEAD_MS)), F.lit(CLOCK_LEAD_MS))
-    clocked = clicks.withColumn("clock", F.timestamp_millis(pinned + CLOCK_LEAD_MS))
+    """Add the watermarked column ``clock``, from ``clock_ms`` where an intake has set that."""
+    reading = F.coalesce(*(name for name in ("clock_ms", "event_ms") if name in clicks.columns))
+    out_of_reach = F.raise_error("an event time lies more than 120,000 years before 1970")
+    ahead = F.when(reading >= -CLOCK_LEAD_MS, reading + CLOCK_LEAD_MS).otherwise(out_of_reach)
+    clocked = clicks.withColumn("clock", F.timestamp_millis(ahead))
     return clocked.withWatermark("clock", _interval(settings.allowed_delay_ms))
 
 
@@ -34,16 +32,16 @@ def clock_window(length_ms: int, slide_ms: int) -> Column:
     return F.window("clock", _interval(length_ms), _interval(slide_ms), phase)
 
 
-def clock_window_start() -> Column:
-    """The start of ``window`` in event time."""
-    return (F.unix_millis("window.start") - CLOCK_LEAD_MS).alias("win_start")
-
-
 def closed_windows(clicks: DataFrame, settings: Settings, slide_ms: int | None = None) -> DataFrame:
     """Tumbling windows, or overlapping ones if ``slide_ms`` is given."""
     window = clock_window(settings.window_ms, slide_ms or settings.window_ms)
-    spans = with_clock(clicks, settings).groupBy("user_id", window).agg(*span_of_clicks())
-    return spans.select("user_id", clock_window_start(), "t_in", "t_out", "visits")
+    first_reading = F.min(F.unix_millis("clock")).alias("first_reading")
+    spans = with_clock(clicks, settings).groupBy("user_id", window)
+    into_window = F.col("first_reading") - F.unix_millis("window.start")
+    win_start = F.try_subtract("t_in", into_window).alias("win_start")
+    return spans.agg(*span_of_clicks(), first_reading).select(
+        "user_id", win_start, "t_in", "t_out", "visits"
+    )
 
 
 def closed_sessions(clicks: DataFrame, settings: Settings) -> DataFrame:

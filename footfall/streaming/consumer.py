@@ -1,63 +1,159 @@
 """Jobs that keep the boards and the bot set up to date."""
 
+from abc import abstractmethod
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.operators.boards import SESSION, WINDOW, board_writes, outlasts
-from footfall.operators.clicks import line_clicks, malformed, visit_clicks
-from footfall.settings import DEFAULTS, Settings
-from footfall.sources.tables import TOPIC_LINES
+from footfall.functions.epoch import EARLIEST_MS, period_no
+from footfall.operators.boards import BOTS, ENGAGEMENT, board_writes, outlasts
+from footfall.operators.clicks import visit_clicks
+from footfall.operators.expiry import runs_until, store_schedule
+from footfall.settings import DAY_MS, DEFAULTS, Settings
+from footfall.storage.batch_table import HandoverTable
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
+from footfall.storage.scratch import VersionedCopy, materialize, scratch_folder
 from footfall.streaming.closing import closed_spans
-from footfall.streaming.job import StreamJob, batch_sink, parquet_sink
-from footfall.streaming.ledger import CLOSED, SpanLedger, with_status
+from footfall.streaming.job import LineJob, StreamJob
+from footfall.streaming.sinks import batch_sink
+
+
+class _BoardJob(StreamJob):
+    """Scores are absolute, so a micro-batch that runs again after a failure changes nothing."""
+
+    def __init__(self, folder: Folder, store: BoardStore, settings: Settings = DEFAULTS) -> None:
+        super().__init__(folder, settings)
+        self.store = store
+
+    def _writes(self, clicks: DataFrame) -> DataFrame:
+        return board_writes(closed_spans(clicks, self.settings), self.settings)
 
 
-class Consumer(StreamJob):
+class Consumer(_BoardJob, LineJob):
     """Turns topic lines into the three boards and the bot set.
 
-    Malformed lines go to a quarantine, or fail the job if ``strict`` is set. Scores are absolute,
-    so a micro-batch that runs again after a failure changes nothing.
+    Malformed lines go to a quarantine, or fail the job if ``strict`` is set.
     """
 
     def __init__(
         self, folder: Folder, store: BoardStore, settings: Settings = DEFAULTS, strict: bool = False
     ) -> None:
-        super().__init__(folder, settings)
-        self.store = store
+        super().__init__(folder, store, settings)
         self.strict = strict
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        spans = closed_spans(line_clicks(rows, strict=self.strict), self.settings)
-        writes = board_writes(spans, self.settings)
-        return {
-            "boards": batch_sink(writes, lambda batch, _: self.store.record(batch)),
-            "quarantine": parquet_sink(malformed(rows), self.folder / "quarantine"),
-        }
+        return {"boards": batch_sink(self._writes(rows), lambda batch, _: self.store.record(batch))}
 
-    def quarantine(self) -> DataFrame:
-        """The malformed records so far, unchanged, each with its ``reason``."""
-        return (self.folder / "quarantine").read(f"{TOPIC_LINES.schema}, reason string")
 
+class _TimedBoards(_BoardJob):
+    """A job that also acts on the store when time passes and nothing closes.
 
-class ExpiringBoards(StreamJob):
+    Spark does not tell a sink its watermark, so the times of the clicks travel with the writes.
+    """
+
+    @abstractmethod
+    def _update(self, writes: DataFrame, now_ms: int) -> None:
+        """Apply the writes that have fallen due, now that the watermark stands at ``now_ms``."""
+
+    def _timed_sinks(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
+        latest = HandoverTable(self.folder / "latest", "t_out bigint")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            same_write = batch.groupBy("board", "user_key", "score", "written_ms")
+            rows = materialize(same_write.agg(F.max("t_out").alias("t_out")))
+            before = latest.read_batch(batch_id - 1)
+            seen_ms = before.agg(F.max("t_out")).first()[0]
+            if seen_ms is not None:
+                now_ms = max(EARLIEST_MS, seen_ms - self.settings.allowed_delay_ms)
+                self._update(rows.where(F.isnotnull("board")), now_ms)
+            times = rows.select("t_out").union(before)
+            latest.append(times.agg(F.max("t_out").alias("t_out")), batch_id)
+
+        times = clicks.select(F.col("event_ms").alias("t_out"))
+        timed = self._writes(clicks).unionByName(times, allowMissingColumns=True)
+        return {"boards": batch_sink(timed, handle)}
+
+
+class ExpiringBoards(_TimedBoards):
     """Turns visits into boards, and clears the expiring ones every ``expiry_ms`` of event time."""
 
-    def __init__(self, folder: Folder, store: BoardStore, settings: Settings = DEFAULTS) -> None:
-        super().__init__(folder, settings)
-        self.store = store
-        self._ledger = SpanLedger(folder / "spans", [WINDOW, SESSION], settings)
+    _cleared_ms: int | None = None
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"boards": batch_sink(visit_clicks(rows), self._update)}
+        return self._timed_sinks(visit_clicks(rows))
 
-    def _update(self, clicks: DataFrame, batch_id: int) -> None:
-        marks = self._ledger.advance(clicks, batch_id)
-        if marks.after is None:
-            return
-        epoch_start = marks.after - marks.after % self.settings.expiry_ms
-        if marks.before is not None and marks.before < epoch_start:
+    def _update(self, writes: DataFrame, now_ms: int) -> None:
+        epoch_start = now_ms - now_ms % self.settings.expiry_ms
+        if epoch_start != self._cleared_ms:
             self.store.expire(epoch_start)
-        closed = with_status(self._ledger.table.read_batch(batch_id), CLOSED)
-        self.store.record(board_writes(closed, self.settings).where(outlasts(epoch_start)))
+            self._cleared_ms = epoch_start
+        self.store.record(writes.where(outlasts(epoch_start)))
+
+
+class SharedStoreConsumer(Consumer, _TimedBoards):
+    """A consumer that also applies the calls which other processes file with the store.
+
+    So the store keeps a single writer. A call takes effect when event time reaches it, before the
+    writes of that instant, or at once if it is filed later. Open windows and sessions survive it.
+    """
+
+    _cleared_ms: int | None = None
+
+    def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        calls = self.store.calls
+        self._schedule = VersionedCopy(
+            lambda: store_schedule(calls.read(), self.settings), calls.version
+        )
+        return self._timed_sinks(rows)
+
+    def _update(self, writes: DataFrame, now_ms: int) -> None:
+        if not self.store.calls.version():
+            self.store.record(writes)
+            return
+        applied, written, start_ms = self.store.applied_flushes(), F.col("written_ms"), EARLIEST_MS
+        for run in runs_until(self._schedule.read(), now_ms).toLocalIterator():
+            if run.flush_id not in applied:
+                own = writes.where(written >= start_ms)
+                if run.cleared_ms is not None:
+                    own = own.where(outlasts(run.cleared_ms))
+                    if run.cleared_ms != self._cleared_ms:
+                        self.store.expire(run.cleared_ms)
+                        self._cleared_ms = run.cleared_ms
+                if run.flush_id is None:
+                    self.store.record(own)
+                else:
+                    self.store.record(own.where(written < run.flush_ms))
+                    self.store.reset(run.flush_id)
+            start_ms = run.flush_ms
+
+
+class DailyBoards(_BoardJob):
+    """Turns visits into the page's two boards, and commits the writes of each UTC date apart.
+
+    So a reader of the store can see every date's end, even of a backlog. After each commit,
+    ``on_commit`` is called with the date, as days since 1970.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        store: BoardStore,
+        on_commit: Callable[[int], None],
+        settings: Settings = DEFAULTS,
+    ) -> None:
+        super().__init__(folder, store, settings)
+        self._on_commit = on_commit
+
+    def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"boards": batch_sink(self._writes(visit_clicks(rows)), self._commit_by_date)}
+
+    def _commit_by_date(self, writes: DataFrame, _: int) -> None:
+        shown = writes.where(F.col("board").isin(BOTS, ENGAGEMENT))
+        dated = shown.withColumn("day", period_no("written_ms", DAY_MS))
+        days = (scratch_folder(writes.sparkSession, "writes") / "days").publish(dated, ["day"])
+        for day in sorted(int(name.removeprefix("day=")) for name in days.names("day=")):
+            self.store.record((days / f"day={day}").read(writes.schema))
+            self._on_commit(day)

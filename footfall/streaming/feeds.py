@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.operators.bots import is_flagged
-from footfall.operators.clicks import line_clicks, visit_clicks
+from footfall.operators.clicks import visit_clicks
 from footfall.operators.delivery import RECORD_ID, required_offset
-from footfall.operators.windows import duration_ms
+from footfall.operators.windows import duration_ms, window_start
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.batch_table import BatchTable
 from footfall.storage.folder import Folder
 from footfall.storage.scratch import materialize
 from footfall.streaming.closing import (
     clock_window,
-    clock_window_start,
     closed_sessions,
     closed_spans,
     closed_windows,
     with_clock,
 )
-from footfall.streaming.job import AppendJob, StreamJob, batch_sink
+from footfall.streaming.job import AppendJob, LineJob
+from footfall.streaming.sinks import batch_sink
 
 _OFFSET_SET_BITS = 16
 
@@ -44,7 +44,7 @@ class SessionFeed(AppendJob):
         return sessions.withColumn("duration_ms", duration_ms())
 
 
-class SpanArchive(AppendJob):
+class SpanArchive(AppendJob, LineJob):
     """From topic lines, every closed window and session, in one subtable per ``kind``."""
 
     schema = (
@@ -53,11 +53,11 @@ class SpanArchive(AppendJob):
     partition_by = ("kind",)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        spans = closed_spans(line_clicks(rows), self.settings)
+        spans = closed_spans(rows, self.settings)
         return spans.withColumnRenamed("user_id", "user_key")
 
 
-class FloodFeed(AppendJob):
+class FloodFeed(AppendJob, LineJob):
     """From topic lines, the flagged overlapping windows, which catch bursts across an edge."""
 
     schema = "user_key string, win_start bigint, visits bigint, t_out bigint"
@@ -65,11 +65,11 @@ class FloodFeed(AppendJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         # Windows further apart than their length would leave the clicks between them unwatched.
         slide_ms = min(self.settings.slide_ms, self.settings.window_ms)
-        windows = closed_windows(line_clicks(rows), self.settings, slide_ms)
+        windows = closed_windows(rows, self.settings, slide_ms)
         return windows.where(is_flagged(self.settings)).withColumnRenamed("user_id", "user_key")
 
 
-class SiteRateFeed(StreamJob):
+class SiteRateFeed(LineJob):
     """From topic lines, the totals of the whole page per closed window, without redeliveries.
 
     Copies of a record share its user and window, so the state holds a set of offsets for each of
@@ -77,6 +77,8 @@ class SiteRateFeed(StreamJob):
     sets of a window leave the state in one micro-batch, where they are added up.
     """
 
+    record_columns = RECORD_ID
+
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
         super().__init__(folder, settings)
         self._totals = BatchTable(
@@ -89,10 +91,13 @@ class SiteRateFeed(StreamJob):
         window = clock_window(self.settings.window_ms, self.settings.window_ms)
         offset_range = F.shiftright("log_offset", _OFFSET_SET_BITS)
         counts = (
-            with_clock(line_clicks(rows, *RECORD_ID), self.settings)
+            with_clock(rows, self.settings)
             .groupBy("user_id", window, "partition_no", offset_range)
-            .agg(F.size(F.collect_set(required_offset())).alias("visits"))
-            .select("user_id", clock_window_start(), "visits")
+            .agg(
+                F.size(F.collect_set(required_offset())).alias("visits"),
+                F.min("event_ms").alias("t_in"),
+            )
+            .select("user_id", window_start(self.settings, "t_in"), "visits")
         )
         return {"output": batch_sink(counts, self._add_up)}
 

@@ -2,10 +2,8 @@
 
 import logging
 import time
-from collections.abc import Iterator
 from typing import Self
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -42,16 +40,20 @@ class QueryGroup:
             running = [query for query in running if not query.awaitTermination(1)]
             self._log_progress(unless_within=LOG_EVERY_SECONDS)
 
-    def catch_up(self, deliveries: Iterator[DataFrame]) -> None:
-        """Let the queries, in order, process what has arrived, and then each further delivery."""
-        while True:
-            for query in self._queries:
-                query.processAllAvailable()
-            self._log_progress(unless_within=LOG_EVERY_SECONDS)
-            if not all(query.isActive for query in self._queries):
-                raise InterruptedError("a query was stopped before it had caught up")
-            if next(deliveries, None) is None:
-                return
+    def is_running(self) -> bool:
+        """Whether all queries still run. Raises the error of one that has failed."""
+        self._log_progress(unless_within=LOG_EVERY_SECONDS)
+        ended = [query for query in self._queries if not query.isActive]
+        for query in ended:
+            query.awaitTermination()
+        return not ended
+
+    def catch_up(self) -> None:
+        """Let the queries, in order, process what has arrived."""
+        for query in self._queries:
+            query.processAllAvailable()
+        if not self.is_running():
+            raise InterruptedError("a query was stopped before it had caught up")
 
     def _log_progress(self, unless_within: float = 0) -> None:
         if time.monotonic() - self._logged_at < unless_within:

@@ -10,6 +10,7 @@ from footfall.functions.epoch import EARLIEST_MS
 from footfall.functions.lines import user_key
 from footfall.operators.boards import WINDOW
 from footfall.operators.bots import (
+    BOT_FLAG,
     block_starts,
     is_blocked,
     is_flagged,
@@ -23,8 +24,9 @@ from footfall.settings import DEFAULTS, Settings
 from footfall.storage.batch_table import BatchTable, HandoverTable
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import KeyedTable
-from footfall.streaming.job import StreamJob, batch_sink
+from footfall.streaming.job import StreamJob
 from footfall.streaming.ledger import SpanLedger
+from footfall.streaming.sinks import batch_sink
 
 
 class BlockFilter(StreamJob):
@@ -32,14 +34,19 @@ class BlockFilter(StreamJob):
 
     Known bots are blocked throughout, others from the end of their first flagged window. Decisions
     follow event time: a visit waits until all earlier windows have closed, which without an
-    allowed delay is at once.
+    allowed delay is at once. ``publish`` is given the new members of the bot set.
     """
 
     def __init__(
-        self, folder: Folder, known_bots: Callable[[], DataFrame], settings: Settings = DEFAULTS
+        self,
+        folder: Folder,
+        known_bots: Callable[[], DataFrame],
+        settings: Settings = DEFAULTS,
+        publish: Callable[[DataFrame], None] | None = None,
     ) -> None:
         super().__init__(folder, settings)
         self._known_bots = known_bots
+        self._publish = publish
         self._ledger = SpanLedger(folder / "windows", [WINDOW], settings)
         self._clicks = BatchTable(
             folder / "clicks", "user_id bigint, event_ms bigint, passed boolean", ["passed"]
@@ -56,10 +63,13 @@ class BlockFilter(StreamJob):
         return self._clicks.read().where("passed").drop("passed")
 
     def bot_set(self) -> DataFrame:
-        """Known and detected bots, each with ``blocked_from_ms``."""
+        """Known and detected bots, each with ``blocked_from_ms``.
+
+        A detected bot keeps the start of its block when it comes back as a known one.
+        """
         known = listed_bots(self._known_bots()).withColumn("blocked_from_ms", F.lit(EARLIEST_MS))
         blocks = known.unionByName(self.detected.read())
-        return blocks.groupBy("user_key").agg(F.min("blocked_from_ms").alias("blocked_from_ms"))
+        return blocks.groupBy("user_key").agg(F.max("blocked_from_ms").alias("blocked_from_ms"))
 
     def _filter(self, clicks: DataFrame, batch_id: int) -> None:
         marks = self._ledger.advance(clicks, batch_id)
@@ -67,6 +77,8 @@ class BlockFilter(StreamJob):
         found = block_starts(spans.select("*", window_start(self.settings, "t_in")), self.settings)
         new = found.withColumn("user_key", user_key()).join(self.bot_set(), "user_key", "anti")
         self.detected.upsert(new, position=batch_id)
+        if self._publish is not None:
+            self._publish(found.select(user_key().alias("user_key"), F.lit(BOT_FLAG).alias("flag")))
 
         waiting = self._clicks.read_batch(batch_id - 1).where(~F.col("passed")).drop("passed")
         pending = waiting.unionByName(clicks).withColumn("user_key", user_key())

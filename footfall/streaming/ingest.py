@@ -1,5 +1,7 @@
 """Landing the raw topic in a click table."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,11 +10,17 @@ from footfall.functions.epoch import to_epoch_ms, utc_date
 from footfall.operators.clicks import line_clicks, malformed
 from footfall.operators.delivery import RECORD_ID, required_offset
 from footfall.settings import DEFAULTS, Settings
+from footfall.sources.replay import append_time
 from footfall.sources.tables import TOPIC_LINES
-from footfall.storage.batch_table import BatchTable
+from footfall.storage.dated_table import DatedTable
 from footfall.storage.folder import Folder
 from footfall.storage.scratch import materialize
-from footfall.streaming.job import StreamJob, batch_sink
+from footfall.streaming.intake import Intake
+from footfall.streaming.job import StreamJob
+from footfall.streaming.sinks import batch_sink
+
+# A finished load date with at least this many parts is merged into one.
+COMPACT_PARTS = 8
 
 _LOAD = ("load_date", "partition_no")
 
@@ -37,25 +45,33 @@ class Ingest(StreamJob):
 
     A record may be delivered again at any time, so no watermark could tell how long to remember
     it. The two tables serve as the memory instead. A copy has the append time of its original,
-    so only the stored records from a micro-batch's own range of append times are read.
+    so only the load dates of a micro-batch are opened, and only its range of append times is read.
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
         super().__init__(folder, settings)
-        self.clicks = BatchTable(
+        self.clicks = DatedTable(
             folder / "clicks",
             "partition_no int, log_offset bigint, user_key string, event_ms bigint, "
             "appended_at timestamp, load_date date",
-            ["load_date"],
+            "load_date",
         )
-        self.quarantine = BatchTable(
-            folder / "quarantine", f"{TOPIC_LINES.schema}, reason string, load_date date"
+        self.quarantine = DatedTable(
+            folder / "quarantine",
+            f"{TOPIC_LINES.schema}, reason string, load_date date",
+            "load_date",
         )
-        self._loads = BatchTable(
+        self._loads = DatedTable(
             folder / "loads",
             "load_date date, partition_no int, delivered bigint, stored bigint, "
             "quarantined bigint, redelivered bigint, first_offset bigint, last_offset bigint",
+            "load_date",
         )
+        self._recent_dates: set[str] = set()
+
+    @cached_property
+    def intake(self) -> Intake:
+        return Intake(self.folder / "records", TOPIC_LINES, append_time(), self.settings)
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         dated = rows.withColumns(
@@ -77,12 +93,19 @@ class Ingest(StreamJob):
                 F.max("appended_at").alias("last_append"),
             )
         )
-        seen = self._seen(arrived, batch_id) if batch_id else None
+        dates, *bounds = arrived.agg(
+            F.collect_set(F.col("load_date").cast("string")),
+            F.unix_micros(F.min("first_append")),
+            F.unix_micros(F.max("last_append")),
+        ).first()
+        self._compact(self._recent_dates - set(dates), batch_id)
+        self._recent_dates = set(dates)
+        in_range = F.col("appended_at").between(*(F.timestamp_micros(F.lit(at)) for at in bounds))
 
-        def store(table: BatchTable, records: DataFrame, counted_as: str) -> DataFrame:
-            new = records.distinct()
-            table.append(new if seen is None else new.join(seen, list(RECORD_ID), "anti"), batch_id)
-            return table.read_batch(batch_id).select(*_LOAD, F.lit(1).alias(counted_as))
+        def store(table: DatedTable, records: DataFrame, counted_as: str) -> DataFrame:
+            seen = table.read(dates, before=batch_id).where(in_range)
+            table.append(records.distinct().join(seen, list(RECORD_ID), "anti"), batch_id)
+            return table.read_added(dates, batch_id).select(*_LOAD, F.lit(1).alias(counted_as))
 
         clicks = line_clicks(lines, *RECORD_ID, "appended_at", "load_date")
         stored = store(self.clicks, clicks.withColumnRenamed("user_id", "user_key"), "stored")
@@ -92,16 +115,8 @@ class Ingest(StreamJob):
         load = _add_up(arrived.unionByName(written, allowMissingColumns=True))
         self._loads.append(load, batch_id)
 
-    def _seen(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The ids of the earlier records of which a micro-batch might hold copies."""
-        bounds = arrived.agg(
-            F.unix_micros(F.min("first_append")), F.unix_micros(F.max("last_append"))
-        )
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds.first())
-        dates = (utc_date(to_epoch_ms(bound)) for bound in (first, last))
-        return (
-            self.clicks.read(before=batch_id)
-            .unionByName(self.quarantine.read(before=batch_id), allowMissingColumns=True)
-            .where(F.col("load_date").between(*dates) & F.col("appended_at").between(first, last))
-            .select(*RECORD_ID)
-        )
+    def _compact(self, finished: set[str], batch_id: int) -> None:
+        for table in (self.clicks, self.quarantine, self._loads):
+            for date in finished:
+                if len(table.parts(date)) >= COMPACT_PARTS:
+                    table.compact(date, batch_id)

@@ -1,49 +1,25 @@
-"""What all streaming jobs have in common: checkpoints, triggers and state-store options."""
+"""What all streaming jobs have in common: how they are fed, stopped and resumed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from footfall.session import default_options, is_local
 from footfall.settings import DEFAULTS, Settings
+from footfall.sources.replay import visit_time
+from footfall.sources.tables import PAGE_VISITS
 from footfall.storage.folder import Folder
-from footfall.storage.scratch import scratch_scope
 from footfall.streaming.group import QueryGroup
+from footfall.streaming.intake import Intake, LineIntake
+from footfall.streaming.sinks import parquet_sink, start_queries
 
 WITHOUT_PAUSE = "0 seconds"
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-_LEAST_CLUSTER_PARTITIONS = 200
-
-STATE_OPTIONS = {
-    # State lives off the heap, and a micro-batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Clicks are merged into sessions before the shuffle, which tames hot users.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-# On mounted file systems the default manager starts processes for every file that it renames.
-MOUNTED_FOLDER_OPTIONS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-
-def stream_options(folder: Folder) -> dict[str, str]:
-    """The options of a job that is kept in ``folder``, unless the session sets its own."""
-    # Spark never merges partitions of state, and commits each of them in every micro-batch.
-    cores = folder.spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(folder.spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
-    options = STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(partitions)}
-    return options | MOUNTED_FOLDER_OPTIONS if folder.scheme == "file" else options
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoints and tables in one folder, and resumes from there."""
@@ -54,30 +30,49 @@ class StreamJob(ABC):
 
     @abstractmethod
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries on a stream of input rows, by name."""
+        """The job's queries on the stream of its deliveries, by name."""
 
-    def start(self, rows: DataFrame, group: QueryGroup, every: str | None = None) -> None:
-        """Run a micro-batch at each interval, such as '2 seconds', or else just until caught up."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with default_options(rows.sparkSession, stream_options(self.folder)):
-            for name, sink in self.sinks(rows).items():
-                named = sink.queryName(f"{name} in {self.folder.path}").trigger(**trigger)
-                group.add(named.start(checkpointLocation=f"{self.folder.path}/checkpoints/{name}"))
+    @cached_property
+    def intake(self) -> Intake:
+        """What turns the input into deliveries: by default visits, in order of event time."""
+        return Intake(self.folder / "intake", PAGE_VISITS, visit_time(), self.settings)
 
     def run(self, rows: DataFrame, every: str | None = None) -> Self:
-        """Like ``start``, but waits for the end."""
-        with QueryGroup() as group:
-            self.start(rows, group, every)
-            group.wait()
-        return self
+        """Take in a stream at each interval, such as '2 seconds', or else just until caught up."""
+        with closing(self.intake.deliveries(rows, every)) as deliveries:
+            return self.replay(deliveries)
 
     def replay(self, deliveries: Iterator[DataFrame]) -> Self:
         """Catch up with each delivery in turn, and stop after the last."""
-        with QueryGroup() as group:
-            self.start(next(deliveries), group, WITHOUT_PAUSE)
-            group.catch_up(deliveries)
+        for _ in self.steps(deliveries):
+            pass
         return self
 
+    def steps(self, deliveries: Iterator[DataFrame]) -> Iterator[None]:
+        """Like ``replay``, but pauses whenever the job has caught up."""
+        with QueryGroup() as group:
+            start_queries(self.sinks(next(deliveries)), self.folder, group, WITHOUT_PAUSE)
+            while True:
+                group.catch_up()
+                yield
+                if next(deliveries, None) is None:
+                    return
+
+
+class LineJob(StreamJob):
+    """A job on topic lines. Its intake parses them, so its queries get clicks."""
+
+    strict = False
+    record_columns: Sequence[str] = ()
+
+    @cached_property
+    def intake(self) -> LineIntake:
+        return LineIntake(self.folder / "lines", self.settings, self.record_columns, self.strict)
+
+    def quarantine(self) -> DataFrame:
+        """The malformed records so far, unchanged, each with its ``reason``."""
+        return self.intake.quarantine()
+
 
 class AppendJob(StreamJob):
     """A job that appends each of its result rows to a Parquet table, exactly once."""
@@ -100,18 +95,3 @@ class AppendJob(StreamJob):
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
-
-
-def parquet_sink(rows: DataFrame, table: Folder) -> DataStreamWriter:
-    """Append a stream to a table. Spark's own log of the files makes this exactly-once."""
-    return rows.writeStream.format("parquet").option("path", table.path)
-
-
-def batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Pass every micro-batch and its number to ``handle``, and clear up its scratch folders."""
-
-    def handle_and_clear_up(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id)
-
-    return rows.writeStream.foreachBatch(handle_and_clear_up)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.operators.clicks import visit_clicks
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.folder import Folder
-from footfall.streaming.job import StreamJob, batch_sink
+from footfall.streaming.job import StreamJob
 from footfall.streaming.ledger import CLOSED, LATE, SpanLedger, with_status
+from footfall.streaming.sinks import batch_sink
 
 _log = logging.getLogger(__name__)
 

@@ -1,32 +1,43 @@
 """The sender: visits in, keyed lines out, without the visits of known bots."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Hashable, Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.functions.epoch import to_epoch_ms
 from footfall.operators.bots import listed_bot_ids
 from footfall.operators.clicks import keyed_lines, visit_clicks
+from footfall.operators.expiry import EXPIRE
 from footfall.operators.joins import lookup_join
-from footfall.settings import DEFAULTS, Settings
-from footfall.sources.tables import PAGE_VISITS
+from footfall.settings import DEFAULTS, SECOND_MS, Settings
+from footfall.sources.replay import arrival_time
+from footfall.sources.tables import PAGE_VISITS, STORE_COMMANDS
 from footfall.sources.topic import Topic
 from footfall.storage.batch_table import BatchTable
+from footfall.storage.call_log import CallLog
 from footfall.storage.folder import Folder
-from footfall.storage.scratch import materialize
-from footfall.streaming.job import StreamJob, batch_sink
+from footfall.storage.scratch import VersionedCopy
+from footfall.streaming.intake import Intake
+from footfall.streaming.job import StreamJob
+from footfall.streaming.sinks import batch_sink
 
 REJECTED = "rejected"
 WITHHELD = "withheld"
+PASSED = "passed"
+
+_SENDING_ORDER = ("received_at", "visited_at")
 
 
 class Sender(StreamJob):
-    """Sends each visit to the topic or sets it aside, never both.
+    """Sends each visit to the topic, in order of arrival, or sets it aside, never both.
 
     A visit is rejected if it lacks a user or a time, and withheld if its user is a bot.
-    ``bot_set`` returns one row per key. It is called for every micro-batch, so new detections take
-    effect at once.
+    ``bot_set`` returns one row per key. It is read again whenever ``bot_set_version`` gives a new
+    value, which by default is for every micro-batch.
     """
 
     def __init__(
@@ -35,31 +46,72 @@ class Sender(StreamJob):
         topic: Topic,
         bot_set: Callable[[], DataFrame],
         settings: Settings = DEFAULTS,
+        bot_set_version: Callable[[], Hashable] = object,
     ) -> None:
         super().__init__(folder, settings)
         topic.create()
         self.topic = topic
-        self.bot_set = bot_set
-        self.set_aside = BatchTable(
+        # A copy, since the consumer may replace the files of the bot set during a long batch.
+        self._bots = VersionedCopy(lambda: listed_bot_ids(bot_set()), bot_set_version)
+        self._screened = BatchTable(
             folder / "set_aside", f"{PAGE_VISITS.schema}, reason string", ["reason"]
         )
 
+    @cached_property
+    def intake(self) -> Intake:
+        return Intake(self.folder / "arrivals", PAGE_VISITS, arrival_time(), self.settings)
+
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         return {"sender": batch_sink(rows, self._send)}
 
+    def set_aside(self) -> DataFrame:
+        """The visits that were not sent, each with its ``reason``."""
+        return self._screened.read().where(F.col("reason") != PASSED)
+
     def _send(self, visits: DataFrame, batch_id: int) -> None:
-        # A copy, since the consumer may replace the files of the bot set during a long batch.
-        bots = materialize(self._bots(batch_id)).withColumn("is_bot", F.lit(True))
-        is_incomplete = F.col("user_id").isNull() | F.col("visited_at").isNull()
-        reason = F.when(is_incomplete, REJECTED).when(F.col("is_bot"), WITHHELD)
-        screened = lookup_join(visits, bots, ["user_id"], "left").withColumn("reason", reason)
-        self.set_aside.append(screened.where(F.col("reason").isNotNull()), batch_id)
-        passed = visit_clicks(screened.where(F.col("reason").isNull()))
-        self.topic.send(keyed_lines(passed, self.settings.topic_partitions), batch_id)
-
-    def _bots(self, batch_id: int) -> DataFrame:
-        """Whom to withhold. A repeated batch keeps to its record, even if the set has grown."""
-        if not self.set_aside.has(batch_id):
-            return listed_bot_ids(self.bot_set())
-        withheld = self.set_aside.read_batch(batch_id).where(F.col("reason") == WITHHELD)
-        return withheld.select("user_id").distinct()
+        """Screen once and store the verdicts, so a repeated batch keeps to them."""
+        verdicts = None
+        if not self._screened.has(batch_id):
+            bots = self._bots.read().withColumn("is_bot", F.lit(True))
+            is_incomplete = F.col("user_id").isNull() | F.col("visited_at").isNull()
+            reason = F.when(is_incomplete, REJECTED).when(F.col("is_bot"), WITHHELD)
+            screened = lookup_join(visits, bots, ["user_id"], "left")
+            verdicts = self._screened.append(
+                screened.withColumn("reason", reason.otherwise(PASSED)), batch_id
+            )
+        passed = self._screened.read_batch(batch_id).where(F.col("reason") == PASSED)
+        clicks = visit_clicks(passed, *_SENDING_ORDER)
+        lines = keyed_lines(clicks, self.settings.topic_partitions, *_SENDING_ORDER)
+        self.topic.send(lines, batch_id, _SENDING_ORDER)
+        if verdicts is not None:
+            verdicts.remove_child(f"reason={PASSED}")
+
+
+class CallSender(StreamJob):
+    """Files a stream of recorded flush and expire calls with a store."""
+
+    def __init__(self, folder: Folder, calls: CallLog, settings: Settings = DEFAULTS) -> None:
+        super().__init__(folder, settings)
+        self.calls = calls
+
+    @cached_property
+    def intake(self) -> Intake:
+        issued = to_epoch_ms("issued_at")
+        return Intake(self.folder / "recorded", STORE_COMMANDS, issued, self.settings)
+
+    def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"calls": batch_sink(rows, lambda batch, _: self.calls.file(batch))}
+
+
+def keep_expiry_armed(
+    steps: Iterator[None],
+    calls: CallLog,
+    settings: Settings = DEFAULTS,
+    clock: Callable[[], float] = time.monotonic,
+) -> None:
+    """Drive a job through its steps, and file an expire call whenever the last one has run out."""
+    armed_at = None
+    for _ in steps:
+        if armed_at is None or clock() - armed_at >= settings.expiry_ms / SECOND_MS:
+            calls.call(EXPIRE)
+            armed_at = clock()

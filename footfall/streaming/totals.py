@@ -10,8 +10,9 @@ from footfall.operators.windows import duration_ms
 from footfall.settings import DEFAULTS, Settings
 from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import KeyedTable
-from footfall.streaming.job import StreamJob, batch_sink
+from footfall.streaming.job import StreamJob
 from footfall.streaming.ledger import CLOSED, LATE, OPEN, SpanLedger
+from footfall.streaming.sinks import batch_sink
 
 
 class UserTotals(StreamJob):

@@ -139,3 +139,26 @@ def area_under_roc(scored):
     positive = np.array([score for score, truth in scored if truth])[:, None]
     negative = np.array([score for score, truth in scored if not truth])
     return (positive > negative).mean() + (positive == negative).mean() / 2
+
+
+def shared_store(clicks, calls, length=60_000, threshold=80, life=120_000):
+    """Rows of run, board, user and score. ``calls`` are triples of a time, an id and a command."""
+    events = [(time, 0, number, command) for time, number, command in calls]
+    for user, start, _, last, count in windows(clicks, length):
+        events.append((start + length, 1, ("viewers", user), count))
+        if count > threshold:
+            events.append((start + length, 1, ("bots", user), last))
+    for user, first, last, _ in sessions(clicks, length):
+        events.append((last + length, 1, ("engagement", user), last - first))
+    end = max((time for _, time in clicks), default=-np.inf)
+    runs, due = [{}], None
+    for time, is_write, key, value in [*sorted(e for e in events if e[0] <= end), (end, 0, 0, "")]:
+        if due is not None and due <= time:
+            runs[-1], due = {key: score for key, score in runs[-1].items() if key[0] == "bots"}, None
+        if is_write:
+            runs[-1][key] = value
+        elif value == "flush":
+            runs, due = [*runs, {}], None
+        elif value == "expire" and due is None:
+            due = time + life
+    return sorted((run, *key, score) for run, held in enumerate(runs) for key, score in held.items())

@@ -48,6 +48,13 @@ def records(lines, first_offset=0):
     return [(offset, 0, None, line, 0) for offset, line in enumerate(lines, first_offset)]
 
 
+def deliver(job, table, rows):
+    """Add a file to a job's input, and run the job from its checkpoint until it has caught up."""
+    inbox = job.folder / "inbox"
+    write_rows(Path(inbox.path, f"{len(inbox.names())}.parquet"), table, rows)
+    return job.run(table.stream(inbox))
+
+
 def clicks_frame(spark, clicks, user_type="bigint"):
     return spark.createDataFrame(clicks, f"user_id {user_type}, event_ms bigint")
 

@@ -22,6 +22,7 @@ STATEMENTS = {
     topic.strict_parse_stops: topic_sql.STRICT_PARSE_STOPS,
     topic.ingest_lines_job: topic_sql.LOAD_REPORT,
     topic.partition_balance: topic_sql.PARTITION_BALANCE,
+    topic.partition_lag: topic_sql.HOURLY_PARTITION_LAG,
     topic.arrival_order_windows: topic_sql.ARRIVAL_ORDER_WINDOWS,
     topic.out_of_order_lines: topic_sql.OUT_OF_ORDER_LINES,
     topic.allowed_delay_sweep: topic_sql.ALLOWED_DELAY_SWEEP,
@@ -36,6 +37,7 @@ STATEMENTS = {
     traffic.cohort_load_vs_plan: traffic_sql.COHORT_LOAD_VS_PLAN,
     sessions.session_summary: sessions_sql.SESSION_SUMMARY,
     sessions.daily_session_upsert_job: sessions_sql.SESSIONS_WITH_LOAD_DATES,
+    sessions.archive_clicks_job: sessions_sql.CLICKS_AND_ARCHIVED_SESSIONS,
     sessions.merge_session_pieces: sessions_sql.MERGED_SESSION_PIECES,
     sessions.session_history: sessions_sql.SESSION_HISTORY,
     sessions.trailing_day_history: sessions_sql.TRAILING_DAY_HISTORY,
@@ -47,6 +49,8 @@ STATEMENTS = {
     sessions.longest_sessions_per_day: sessions_sql.LONGEST_SESSIONS_PER_DAY,
     sessions.session_gap_sweep: sessions_sql.SESSION_GAP_SWEEP,
     sessions.events_session_actions: sessions_sql.EVENTS_SESSION_ACTIONS,
+    sessions.events_session_funnel: sessions_sql.PURCHASE_FUNNEL,
+    sessions.events_session_flows: sessions_sql.ACTION_FLOWS,
     bots.route_windows: bots_sql.ROUTED_WINDOWS,
     bots.bot_windows: bots_sql.BOT_WINDOWS,
     bots.legit_windows: bots_sql.LEGIT_WINDOWS,
@@ -95,4 +99,6 @@ STATEMENTS = {
     streams.stream_boards_job: streams_sql.CONSUMER_STORE,
     streams.stream_current_boards: streams_sql.CURRENT_BOARDS,
     streams.closed_loop_job: streams_sql.CLOSED_LOOP_PANELS,
+    streams.slowest_partition_job: streams_sql.WINDOWS_AT_THE_SLOWEST_PACE,
+    streams.dashboard_refresh_job: streams_sql.DAILY_DASHBOARD_PAGES,
 }

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from footfall.cli import TOPIC_JOBS, VISIT_JOBS, main
+from footfall.sources.tables import PAGE_VISITS, TOPIC_LINES
 from footfall.storage.board_store import BoardStore
-from tests.helpers import records, rows_of, visit, write_tables
+from tests.helpers import records, rows_of, visit, write_rows, write_tables
 
 
 @pytest.fixture
@@ -16,15 +17,19 @@ def run(spark, tmp_path):
     write_tables(
         tmp_path,
         page_visits=[visit(*click) for click in clicks],
-        topic_lines=records([f"{user};{time}" for user, time in clicks]),
         known_bots=[("9", "True")],
         store_commands=[(1, 20_000_000, "flush")],
         board_entries=[("9", "viewers", 1.0), ("8", "viewers", 1.0)],
     )
+    # The same rows in one file each, of which the first holds the latest.
+    for number, (user, time) in enumerate(reversed(clicks)):
+        write_rows(tmp_path / f"visits/{number}.parquet", PAGE_VISITS, [visit(user, time)])
+        line = records([f"{user};{time}"], number)
+        write_rows(tmp_path / f"lines/{number}.parquet", TOPIC_LINES, line)
     options = {
         "TABLES": ["--tables", tmp_path],
-        "VISITS": ["--visits", tmp_path / "page_visits.parquet"],
-        "LINES": ["--topic", tmp_path / "topic_lines.parquet"],
+        "VISITS": ["--visits", tmp_path / "visits"],
+        "LINES": ["--topic", tmp_path / "lines"],
         "TOPIC": ["--topic", tmp_path / "topic"],
         "STORE": ["--store", tmp_path / "store"],
         "FOLDER": ["--folder", tmp_path / "job"],
@@ -100,21 +105,72 @@ def test_store_maintenance(run, folder):
     assert keys("bot_set") == ""
 
 
-@pytest.mark.parametrize(
-    "command",
-    [
-        *[f"follow-visits {job} VISITS" for job in VISIT_JOBS],
-        *[f"follow-topic {job} LINES --replay" for job in TOPIC_JOBS],
-        "filter-bots VISITS STORE --replay",
-        "current-boards VISITS STORE",
-        "load-sessions VISITS",
-    ],
-)
-def test_job_writes_its_tables(run, tmp_path, command):
-    run(f"{command} FOLDER TIGHT")
-    assert any((tmp_path / "job").rglob("*.parquet"))
-
-
-def test_a_replay_cannot_be_endless(run):
-    with pytest.raises(SystemExit):
-        run("consume LINES STORE FOLDER --replay --every 1")
+# For each command, a table that it writes, one of its columns, and the values there.
+JOB_RESULTS = {
+    "follow-visits windows VISITS": ("job/output", "visits bigint", [1, 3]),
+    "follow-visits sessions VISITS": ("job/output", "duration_ms bigint", [0, 2_500]),
+    "follow-visits late-windows VISITS": ("job/spans/*/status=closed", "visits bigint", [1, 3]),
+    "follow-visits late-sessions VISITS": ("job/spans/*/status=closed", "t_in bigint", [0, 4_000]),
+    "follow-visits totals VISITS": ("job/totals", "first_ms bigint", [0, 4_000]),
+    "follow-visits alerts VISITS": ("job/alerts", "alert_ms bigint", [2_500]),
+    "follow-topic spans LINES": ("job/output", "close_ms bigint", [7_500, 9_000, 10_000]),
+    "follow-topic floods LINES": ("job/output", "visits bigint", [3]),
+    "follow-topic site-rate LINES": ("job/output", "visits bigint", [4]),
+    "follow-topic slowest LINES --topic-partitions 1": ("job/output", "kept bigint", [1, 3]),
+    "follow-topic ingest LINES": ("job/clicks", "log_offset bigint", [0, 1, 2, 3, 4]),
+    "consume LINES STORE": ("store/*/lasting/*", "score double", [2_500]),
+    "filter-bots VISITS STORE": ("store/*/bot_set/*", "user_key string", ["1"]),
+    "current-boards VISITS STORE": ("store/*/expiring/*", "score double", [0, 1, 3, 2_500]),
+    "load-sessions VISITS": ("job", "t_out bigint", [2_500, 4_000, 30_000]),
+}
+
+
+def test_every_job_has_an_expected_result():
+    assert {*VISIT_JOBS, *TOPIC_JOBS} <= {command.split()[1] for command in JOB_RESULTS}
+
+
+@pytest.mark.parametrize("delivery_bytes", [2_000, 2**40])
+@pytest.mark.parametrize("command", JOB_RESULTS)
+def test_a_job_loses_nothing_of_input_in_any_order(run, folder, command, delivery_bytes):
+    run(f"{command} FOLDER TIGHT --delivery-bytes {delivery_bytes}")
+    table, column, values = JOB_RESULTS[command]
+    assert rows_of((folder / table).read(column).select(column.split()[0]).distinct()) == [
+        (value,) for value in values
+    ]
+
+
+def test_what_is_sent_to_a_folder_can_be_ingested(run, folder):
+    run("send VISITS STORE TOPIC FOLDER --flush")
+    run("follow-topic ingest TOPIC FOLDER")
+    assert (folder / "job/clicks").read("event_ms bigint").count() == 5
+    run("call expire STORE")
+    run("send-calls CALLS STORE FOLDER")
+    calls = BoardStore(folder / "store").calls.read()
+    assert rows_of(calls, "command") == [("expire",), ("flush",), ("flush",)]
+
+
+def test_clicks_are_stored_and_archived(run, tmp_path, folder):
+    tables = f"--clicks {tmp_path}/clicks --archive {tmp_path}/archive"
+    run(f"store-clicks VISITS {tables}")
+    run(f"archive-clicks {tables} --cut 1970-01-02")
+    assert rows_of((folder / "archive").read("visits bigint"), "visits") == [(2,), (3,)]
+
+
+def test_the_whole_bot_set_is_printed(run, spark, folder, capsys):
+    members = spark.range(50).selectExpr("string(id) AS user_key", "'True' AS flag")
+    BoardStore(folder / "store").put_flags(members)
+    run("list-bots STORE")
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 50
+
+
+@pytest.mark.parametrize(("option", "seconds"), [("--every", 2), ("CONFIG", 0.5)])
+def test_the_dashboard_can_refresh_itself(run, tmp_path, monkeypatch, capsys, option, seconds):
+    def tick_twice(tick, interval, stop):
+        assert interval == seconds
+        tick()
+        tick()
+
+    (tmp_path / "config.json").write_text('{"every": "500 milliseconds"}')
+    monkeypatch.setattr("footfall.cli.repeat", tick_twice)
+    run(f"dashboard STORE FOLDER {option}")
+    assert capsys.readouterr().out.count("Bot ID") == 1

@@ -9,10 +9,10 @@ from footfall.jobs import maintenance
 from footfall.jobs.dashboard import Dashboard
 from footfall.jobs.loop import LiveLoop, run_closed_loop
 from footfall.jobs.session_table import SessionTable
+from footfall.operators.boards import panels
 from footfall.plans import bots, streams
 from footfall.plans.inputs import page_clicks
 from footfall.settings import DAY_MS
-from footfall.sources.replay import visits_by_arrival_date
 from footfall.sources.tables import (
     BOARD_ENTRIES,
     KNOWN_BOTS,
@@ -75,6 +75,7 @@ def test_expiry_calls_clear_two_boards_and_leave_the_bots(spark, tmp_path, folde
     write_tables(tmp_path, store_commands=[(1, 0, "expire")])
     clicks = clicks_frame(spark, [(1, 0), (1, 1), (1, 2), (2, 100_000)])
     store, commands = BoardStore(folder / "store"), STORE_COMMANDS.read(spark, tmp_path)
+    store.put_scores(spark.createDataFrame([("old", "viewers", 1.0)], BOARD_ENTRIES.schema))
     maintenance.replay_expiry(clicks, commands, store, folder / "history", LOW_LIMIT)
     assert rows_of(store.entries(), "board", "user_key") == [
         ("bot_set", "1"),
@@ -93,6 +94,8 @@ def test_a_late_visit_joins_two_stored_sessions(spark, tmp_path, folder):
     stored = SessionTable(folder / "sessions")
     assert [stored.load(visits) for visits in (before, after, after)] == [days[:1], days[1:], []]
     assert rows_of(stored.table.read()) == [(1, 0, 120_000, 3, *days), (2, 7, 7, 2, *days)]
+    scan = stored.unfinished(after)._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(received_at" in scan.metadata().apply("PushedFilters")
 
 
 def test_the_two_branches_of_the_router_are_separate_folders(spark, awkward_dir):
@@ -109,18 +112,53 @@ def test_a_refresh_replaces_the_dashboard_tables(spark, folder):
     assert (engaged.columns, rows_of(engaged)) == (["rank", "User ID", "Session Time"], [])
 
 
+def test_the_dashboard_follows_rising_falling_and_deleted_scores(spark, folder):
+    settings, store = Settings(top_n=2), BoardStore(folder / "store")
+    dashboard = Dashboard(folder, settings)
+
+    def entries(**scores):
+        rows = [(key, "bots", 1000.0 * score) for key, score in scores.items()]
+        return spark.createDataFrame(rows, BOARD_ENTRIES.schema).coalesce(1)
+
+    for change, leaders in [
+        (lambda: store.put_scores(entries(a=1, b=2, c=3)), "cb"),
+        (lambda: store.put_scores(entries(b=5, d=4)), "bd"),
+        (lambda: store.put_scores(entries(b=0)), "dc"),
+        (lambda: store.delete(entries(d=0)), "ca"),
+        (store.reset, ""),
+    ]:
+        change()
+        assert dashboard.update(store)
+        assert rows_of(dashboard.panels.read()) == rows_of(panels(store.boards(), settings))
+        assert "".join(row[2] for row in rows_of(dashboard.panels.read())) == leaders
+
+
+def test_an_idle_dashboard_starts_no_spark_job(spark, folder, store):
+    dashboard, context = Dashboard(folder), spark.sparkContext
+    for group in ("changed", "idle"):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        dashboard.update(store)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert context.statusTracker().getJobIdsForGroup("changed")
+    assert not context.statusTracker().getJobIdsForGroup("idle")
+
+
 def test_the_closed_loop_starts_from_an_empty_store(spark, tmp_path, folder, store):
     write_tables(tmp_path, page_visits=[visit(4, 0), visit(5, 60_000)])
     run_closed_loop(PAGE_VISITS.read(spark, tmp_path), folder, store)
     assert rows_of(store.entries()) == [("engagement", "4", 0, None), ("viewers", "4", 1, None)]
 
 
-def test_the_live_sender_withholds_the_bots_that_the_consumer_finds(spark, tmp_path, folder):
-    flood = [visit(1, 0)] * 3 + [visit(2, 60_000)]
-    write_tables(tmp_path, page_visits=flood + [visit(user, 70_000, DAY_MS) for user in (1, 2)])
-    loop = LiveLoop(folder, FolderTopic(folder / "topic"), BoardStore(folder / "store"), LOW_LIMIT)
-    loop.replay(visits_by_arrival_date(PAGE_VISITS.locate(spark, tmp_path), folder / "replay"))
-    assert rows_of(loop.sender.set_aside.read(), "user_id", "reason") == [(1, "withheld")]
+@pytest.mark.parametrize("delivery_bytes", [300, 2**40])
+def test_live_blocks_start_by_the_feedback_interval_alone(spark, tmp_path, folder, delivery_bytes):
+    times = [0, 0, 0, 60_000, 70_000, 130_000, 199_999, 200_000, 250_000]
+    write_tables(tmp_path, page_visits=[visit(1, time) for time in times])
+    settings = Settings(bot_threshold=2, feedback_ms=200_000, delivery_bytes=delivery_bytes)
+    loop = LiveLoop(folder, FolderTopic(folder / "topic"), BoardStore(folder / "store"), settings)
+    loop.run(PAGE_VISITS.stream(PAGE_VISITS.locate(spark, tmp_path)), every=None)
+    withheld = loop.sender.set_aside().selectExpr("unix_millis(visited_at)", "reason")
+    assert rows_of(withheld) == [(200_000, "withheld"), (250_000, "withheld")]
     assert rows_of(loop.dashboard.tables["recent_bots"].read()) == [(1, "1", "0")]
     assert spark.streams.active == []
 
@@ -135,6 +173,17 @@ def test_live_boards_expire_by_the_wall_clock(folder, store):
     assert shown == [{"recent_bots", "top_engaged", "top_viewed"}, {"recent_bots"}]
 
 
-def test_the_live_query_ends_with_a_full_dashboard(spark, small_dir):
-    panels = rows_of(streams.live_wall_clock_job(spark, small_dir, Settings(expiry_ms=DAY_MS)))
-    assert {panel for panel, *_ in panels} == {"recent_bots", "top_engaged", "top_viewed"}
+def test_the_live_query_ends_with_the_boards_of_the_visits_that_passed(spark, tmp_path):
+    clicks = [(1, 0), (1, 1_000), (1, 2_000), (2, 30_000), (2, 75_000), (3, 200_000)]
+    clicks += [(1, DAY_MS), (3, DAY_MS), (3, DAY_MS + 1_000), (4, DAY_MS + 61_000)]
+    data_dir = write_tables(tmp_path, page_visits=[visit(*click) for click in clicks])
+    shown = streams.live_wall_clock_job(spark, data_dir, Settings(bot_threshold=2, expiry_ms=DAY_MS))
+    assert rows_of(shown) == [
+        ("recent_bots", 1, "1", "2"),
+        ("top_engaged", 1, "2", "45"),
+        ("top_engaged", 2, "1", "2"),
+        ("top_engaged", 3, "3", "1"),
+        ("top_viewed", 1, "1", "3"),
+        ("top_viewed", 2, "3", "2"),
+        ("top_viewed", 3, "2", "1"),
+    ]

@@ -8,33 +8,34 @@ from pyspark.errors import StreamingQueryException
 from footfall.jobs.session_table import SessionTable
 from footfall.plans import bots_sql, sessions_sql, streams_sql, topic_sql
 from footfall.plans.inputs import boards_by_user_id
-from footfall.sources.replay import lines_in_event_order, visits_in_event_order
-from footfall.sources.tables import PAGE_VISITS, TOPIC_LINES
+from footfall.sources.replay import visits_in_event_order
+from footfall.sources.tables import PAGE_VISITS, STORE_COMMANDS, TOPIC_LINES
 from footfall.sources.topic import FolderTopic
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
-from footfall.streaming.consumer import Consumer, ExpiringBoards
+from footfall.streaming.consumer import Consumer, ExpiringBoards, SharedStoreConsumer
 from footfall.streaming.feeds import SiteRateFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
 from footfall.streaming.ingest import Ingest
-from footfall.streaming.sender import Sender
+from footfall.streaming.sender import CallSender, Sender
+from footfall.streaming.slowest import SlowestPartitionCounts
 from footfall.streaming.totals import UserTotals
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of
+from tests.test_shared_store import expected_runs
 
-# Irregular, so that crashes fall at different steps of a micro-batch.
-CRASH_AFTER_WRITES = {3, 4, 6, 9}
+# Every write ends with a move. These are irregular, so that crashes fall at different steps.
+CRASH_AFTER_MOVES = {1, 3, 4, 6, 9, 11, 14}
 
 
 @pytest.fixture
 def survive(monkeypatch):
     """Run a job again and again, with crashes just after some of its writes, until it ends."""
-    publish, writes = Folder.publish, count(1)
+    move, moves = Folder.move_to, count(1)
 
-    def publish_and_crash(self, *args):
-        published = publish(self, *args)
-        if next(writes) in CRASH_AFTER_WRITES:
+    def move_and_crash(self, target):
+        move(self, target)
+        if next(moves) in CRASH_AFTER_MOVES:
             raise OSError("simulated crash")
-        return published
 
     def run(job):
         for crashes in range(20):
@@ -47,7 +48,7 @@ def survive(monkeypatch):
                 return result
         pytest.fail("the job makes no progress")
 
-    monkeypatch.setattr(Folder, "publish", publish_and_crash)
+    monkeypatch.setattr(Folder, "move_to", move_and_crash)
     return run
 
 
@@ -58,9 +59,9 @@ def visits(spark, folder, awkward_dir):
 
 
 @pytest.fixture
-def lines(spark, folder, awkward_dir):
-    source = TOPIC_LINES.locate(spark, awkward_dir)
-    return lambda: lines_in_event_order(source, folder / "replay", at_least=3)
+def on_lines(spark, awkward_dir):
+    lines = TOPIC_LINES.stream(TOPIC_LINES.locate(spark, awkward_dir))
+    return lambda job: job.replay(job.intake.deliveries(lines, at_least=3))
 
 
 @pytest.fixture
@@ -68,8 +69,8 @@ def store(folder):
     return BoardStore(folder / "store")
 
 
-def test_consumer(survive, folder, store, lines, awkward_dir):
-    survive(lambda: Consumer(folder, store).replay(lines()))
+def test_consumer(survive, folder, store, on_lines, awkward_dir):
+    survive(lambda: on_lines(Consumer(folder, store)))
     assert_matches_sql(store.entries(), awkward_dir, streams_sql.CONSUMER_STORE)
 
 
@@ -88,8 +89,8 @@ def test_early_alerts(survive, folder, visits, awkward_dir):
     assert_matches_sql(job.alerts.read(), awkward_dir, streams_sql.EARLY_ALERTS)
 
 
-def test_site_rate(survive, folder, lines, awkward_dir):
-    job = survive(lambda: SiteRateFeed(folder).replay(lines()))
+def test_site_rate(survive, folder, on_lines, awkward_dir):
+    job = survive(lambda: on_lines(SiteRateFeed(folder)))
     assert_matches_sql(job.output(), awkward_dir, streams_sql.SITE_RATE)
 
 
@@ -102,10 +103,11 @@ def test_sender(survive, folder, store, visits, awkward_dir):
     topic = FolderTopic(folder / "topic")
     survive(lambda: Sender(folder, topic, store.bot_set).replay(visits()))
     assert_matches_sql(topic.read().select("msg_key", "line"), awkward_dir, topic_sql.ENCODE_LINES)
+    assert topic.read().select("log_offset").distinct().count() == topic.read().count()
 
 
-def test_ingest(survive, folder, lines, awkward_dir):
-    job = survive(lambda: Ingest(folder).replay(lines()))
+def test_ingest(survive, folder, on_lines, awkward_dir):
+    job = survive(lambda: on_lines(Ingest(folder)))
     assert_matches_sql(job.report(), awkward_dir, topic_sql.LOAD_REPORT)
     totals = job.report().groupBy().sum("stored", "quarantined").first()
     assert totals == (job.clicks.read().count(), job.quarantine.read().count())
@@ -115,3 +117,27 @@ def test_session_table(survive, spark, folder, awkward_dir):
     survive(lambda: SessionTable(folder).load(PAGE_VISITS.read(spark, awkward_dir)))
     stored = SessionTable(folder).table.read()
     assert_matches_sql(stored, awkward_dir, sessions_sql.SESSIONS_WITH_LOAD_DATES)
+
+
+def test_slowest_partition(survive, spark, folder, small_dir):
+    partitions = TOPIC_LINES.read(spark, small_dir).select("partition_no").distinct()
+    lines = TOPIC_LINES.stream(TOPIC_LINES.locate(spark, small_dir))
+
+    def follow():
+        job = SlowestPartitionCounts(folder, partitions)
+        return job.replay(job.intake.deliveries(lines, at_least=3))
+
+    job = survive(follow)
+    assert_matches_sql(job.report(), small_dir, streams_sql.WINDOWS_AT_THE_SLOWEST_PACE)
+    assert rows_of(job.output()) == rows_of(job.report().where("kept > 0"), *job.output().columns)
+
+
+def test_shared_store(survive, spark, folder, store, on_lines, awkward_dir):
+    def both_sides():
+        calls = STORE_COMMANDS.stream(STORE_COMMANDS.locate(spark, awkward_dir))
+        CallSender(folder, store.calls).run(calls)
+        on_lines(SharedStoreConsumer(folder, BoardStore(store.folder)))
+
+    survive(both_sides)
+    runs = [(run, *row) for run in range(store.run_count()) for row in rows_of(store.boards(run))]
+    assert runs == expected_runs(awkward_dir)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.storage.batch_table import BatchTable, HandoverTable
-from footfall.storage.board_store import BoardStore
+from footfall.storage.board_store import BOT_SET, LASTING, BoardStore
+from footfall.storage.dated_table import DatedTable
+from footfall.storage.folder import Folder
 from footfall.storage.keyed_table import KeyedTable
 from footfall.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tests.helpers import rows_of
@@ -114,6 +116,24 @@ def test_a_writer_removes_only_its_own_superseded_folders(folder, pairs):
     assert Path(folder.path, inherited[0]).exists()
 
 
+def test_a_dated_table_reads_by_date_and_write_and_survives_compaction(spark, folder):
+    table = DatedTable(folder, "value bigint, day date", "day")
+    for number in (0, 1, 1, 2):
+        days = "explode(array(DATE '2025-01-01', DATE '2025-01-02')) AS day"
+        table.append(spark.range(number, number + 1, 1, 1).selectExpr("id AS value", days), number)
+    assert rows_of(table.read(["2025-01-02"], before=2), "value") == [(0,), (1,)]
+    everything = rows_of(table.read())
+    table.compact("2025-01-01", before=3)
+    assert rows_of(table.read()) == everything and len(everything) == 6
+    assert [(folder / f"day={day}").count() for day in table.dates()] == [1, 3]
+
+
+def test_a_file_system_without_atomic_renames_is_refused(folder, pairs, monkeypatch):
+    monkeypatch.setattr(Folder, "scheme", "s3a")
+    with pytest.raises(ValueError, match="in one step"):
+        (folder / "table").publish(pairs(a=1))
+
+
 @pytest.fixture
 def store(spark, folder):
     writes = [
@@ -138,10 +158,18 @@ def test_the_latest_write_wins_and_bots_join_the_bot_set(store):
 
 
 def test_expiry_spares_the_bot_board_and_the_bot_set(store):
+    versions = [store.table(name).version() for name in (LASTING, BOT_SET)]
     store.expire(at_ms=200)
     assert rows_of(store.entries(), "board") == [("bot_set",), ("bots",), ("viewers",)]
     store.expire()
     assert rows_of(store.entries(), "board") == [("bot_set",), ("bots",)]
+    assert versions == [store.table(name).version() for name in (LASTING, BOT_SET)]
+
+
+def test_a_board_may_have_the_name_of_the_bot_set(spark, store):
+    store.put_scores(spark.createDataFrame([("bot_set", "c", 5.0)], ["board", "user_key", "score"]))
+    assert ("bot_set", "c", 5) in rows_of(store.boards())
+    assert rows_of(store.bot_set()) == [("c", "True")]
 
 
 def test_a_reset_empties_everything(store):

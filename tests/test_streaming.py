@@ -1,21 +1,24 @@
 """Streaming jobs, delivery by delivery. Every delivery is a restart from the checkpoint."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall import Settings
+from footfall import DEFAULTS, Settings
 from footfall.operators.boards import SESSION, WINDOW
 from footfall.plans import inputs_sql, streams, streams_sql, topic
+from footfall.settings import DAY_MS
 from footfall.sources.replay import visits_in_event_order
 from footfall.sources.tables import KNOWN_BOTS, PAGE_VISITS, TOPIC_LINES
 from footfall.sources.topic import FolderTopic, from_kafka, open_topic, to_kafka
 from footfall.storage import scratch
 from footfall.storage.board_store import BoardStore
+from footfall.storage.folder import Folder
+from footfall.streaming import ingest
 from footfall.streaming.consumer import Consumer, ExpiringBoards
 from footfall.streaming.feeds import SiteRateFeed, WindowFeed
 from footfall.streaming.guard import BlockFilter, EarlyAlerts
@@ -23,17 +26,11 @@ from footfall.streaming.ingest import Ingest
 from footfall.streaming.late import LateAwareSpans
 from footfall.streaming.sender import Sender
 from tests import brute_force
-from tests.helpers import assert_matches_sql, records, rows_of, sql_rows, visit, write_rows
+from tests.helpers import assert_matches_sql, deliver, records, rows_of, sql_rows, visit
 
 LOW_LIMIT = Settings(bot_threshold=2)
 
 
-def deliver(job, table, rows):
-    inbox = job.folder / "inbox"
-    write_rows(Path(inbox.path, f"{len(inbox.names())}.parquet"), table, rows)
-    job.run(table.stream(inbox))
-
-
 def deliver_visits(job, *clicks):
     deliver(job, PAGE_VISITS, [visit(*click) for click in clicks])
 
@@ -148,6 +145,46 @@ def test_ingest_recognises_copies_from_earlier_runs(folder):
     assert all("load_date=1970-01-01" in path for path in job.clicks.read().inputFiles())
 
 
+def test_ingest_opens_only_the_dates_of_its_batch_and_compacts_finished_ones(folder, monkeypatch):
+    def record(offset, day):
+        return offset, 0, "a", "a;1", day * DAY_MS * 1000
+
+    monkeypatch.setattr(ingest, "COMPACT_PARTS", 2)
+    job = Ingest(folder)
+    for offset, day in enumerate([0, 0, 1]):
+        deliver(job, TOPIC_LINES, [record(offset, day)])
+    assert (folder / "clicks/load_date=1970-01-01").count() == 1
+
+    listed, names = set(), Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self, *args: listed.add(self.name) or names(self, *args))
+    deliver(job, TOPIC_LINES, [record(2, 1), record(3, 1)])
+    assert {name for name in listed if "=" in name or name == "clicks"} == {"load_date=1970-01-02"}
+    assert rows_of(job.clicks.read(), "log_offset") == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_consumer_scans_each_line_once_and_keeps_no_copy(folder, caplog):
+    caplog.set_level("INFO", "footfall")
+    job = Consumer(folder, BoardStore(folder / "store"))
+    deliver(job, TOPIC_LINES, records(["a;0", None, "b;60000"]))
+    assert re.findall(r"landing in .* scanned (\d+) rows", caplog.text) == ["3"]
+    assert (job.intake.folder / "inbox").names() == []
+
+
+def test_the_sender_reads_the_bot_set_only_when_it_has_changed(spark, folder):
+    store, reads = BoardStore(folder / "store"), []
+
+    def bot_set():
+        reads.append(store.bot_set_version())
+        return store.bot_set()
+
+    job = Sender(folder, FolderTopic(folder / "topic"), bot_set, DEFAULTS, store.bot_set_version)
+    deliver_visits(job, (1, 0))
+    deliver_visits(job, (1, 1_000))
+    store.put_flags(spark.createDataFrame([("1", "True")], KNOWN_BOTS.schema))
+    deliver_visits(job, (1, 2_000))
+    assert (len(reads), job.topic.read().count()) == (2, 2)
+
+
 def test_ingest_refuses_records_that_it_cannot_tell_apart(folder):
     with pytest.raises(StreamingQueryException, match="without offsets"):
         deliver(Ingest(folder), TOPIC_LINES, [(None, 0, "a", "a;1", 0)])
@@ -160,7 +197,7 @@ def test_the_sender_accounts_for_every_visit_and_sees_new_bots(spark, folder):
     store.put_flags(spark.createDataFrame([("1", "True"), ("2", "true")], KNOWN_BOTS.schema))
     deliver_visits(job, (1, 3_000), (1, None), (2, 3_000), (2, 3_000))
     assert rows_of(lines.read(), "line") == [("1;1000",), ("2;3000",), ("2;3000",)]
-    assert Counter(rows_of(job.set_aside.read(), "reason")) == {("rejected",): 3, ("withheld",): 1}
+    assert Counter(rows_of(job.set_aside(), "reason")) == {("rejected",): 3, ("withheld",): 1}
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
