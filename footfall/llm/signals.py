@@ -8,8 +8,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import flat_bytes, is_first, number_rows, owners_of, ranges, row_counts
-from footfall.llm.tasks import ship_package, text_chunks
+from footfall.llm.tasks import text_chunks
 from footfall.llm.terms import BLANKS, Terms, byte_flags, split_words
+from footfall.storage.shipping import ship_package
 
 REPEAT_WINDOW = 8
 COUNTS = (
