@@ -42,9 +42,9 @@ class ClickArchive:
     def add(self, clicks: DataFrame) -> None:
         """Store clicks. One that comes after its session was archived starts a new session."""
         self._finish_change()
-        dated = clicks.withColumn("visit_date", utc_date("event_ms")).hint("rebalance", "visit_date")
+        dated = clicks.withColumn("visit_date", utc_date("event_ms"))
         with self._journal.draft() as change:
-            self.clicks.stage(dated, change / ADDED)
+            self.clicks.stage(dated.hint("rebalance", "visit_date"), change / ADDED)
             self._commit(change)
 
     def archive(self, cut_day: int) -> None:
@@ -63,7 +63,8 @@ class ClickArchive:
             if spans.where(has_closed).isEmpty():
                 return
             unfinished = spans.where(~has_closed).select("user_id", "t_in")
-            kept = lookup_join(old, unfinished, ["user_id"]).where(F.col("event_ms") >= F.col("t_in"))
+            is_unfinished = F.col("event_ms") >= F.col("t_in")
+            kept = lookup_join(old, unfinished, ["user_id"]).where(is_unfinished)
             (change / "sessions").publish(spans.where(has_closed))
             self.clicks.stage(kept.hint("rebalance", "visit_date"), change / WHOLE, dates)
             self._commit(change)
@@ -74,8 +75,8 @@ class ClickArchive:
         archived = self._archive.read(_SESSION).select(
             F.lit("session").alias("tier"), "user_id", "t_in", "t_out", "visits"
         )
-        single = self.clicks.read().select(F.lit("click"), "user_id", "event_ms", "event_ms", F.lit(1))
-        return archived.union(single)
+        as_span = [F.lit("click"), "user_id", "event_ms", "event_ms", F.lit(1)]
+        return archived.union(self.clicks.read().select(as_span))
 
     def _commit(self, change: Folder) -> None:
         name = f"change-{self._journal.count('change-'):09d}"

@@ -59,7 +59,9 @@ class LiveLoop:
             folder / "intake", PAGE_VISITS, visit_time(), settings, settings.feedback_ms
         )
         self._lookup: tuple[object, str] | None = None
-        self.sender = Sender(folder / "sender", topic, store.bot_set, settings, self._bot_set_version)
+        self.sender = Sender(
+            folder / "sender", topic, store.bot_set, settings, self._bot_set_version
+        )
         self.consumer = Consumer(folder / "consumer", store, settings)
         self.dashboard = Dashboard(folder / "dashboard", settings)
         self._clock = clock

@@ -111,7 +111,7 @@ def store_schedule(commands: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def runs_until(schedule: DataFrame, now_ms: int) -> DataFrame:
-    """The runs of the store so far, in order: the last expiry of each, and the flush that ended it."""
+    """The store's runs so far, in order: the last expiry of each, and the flush that ended it."""
     past, is_flush = schedule.where(F.col("at_ms") <= now_ms), F.isnotnull("flush_id")
     open_run = past.agg(F.count("flush_id").alias("run_no"))
     return (

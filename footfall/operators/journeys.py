@@ -110,7 +110,8 @@ def flows(clicks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     event = F.struct("event_ms", "event_id", "action").alias("event")
     copies = clicks.groupBy("user_id", "event_ms", "event_id", "action").count()
     events = materialize(copies.select("user_id", event, "count"))
-    repeats = events.where(F.col("count") > 1).select("user_id", "event", "event", F.col("count") - 1)
+    further_copies = F.col("count") - 1
+    repeats = events.where(further_copies > 0).select("user_id", "event", "event", further_copies)
     pairs = _neighbours(events).withColumn("moves", F.lit(1)).union(repeats)
 
     one, other, outside = F.col("one"), F.col("other"), F.lit("")

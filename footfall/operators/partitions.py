@@ -4,7 +4,7 @@ A partition's *mark* is the greatest time among its clicks so far. A consumer th
 a lagging partition may close a window only once every mark has reached the window's end.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.epoch import EARLIEST_MS, floor_to, later_by, period_no, to_epoch_ms
@@ -49,11 +49,10 @@ def window_closings(
             F.max(F.coalesce("passed_us", F.lit(_NEVER))).alias("slowest_us"),
         )
     )
-    closed = with_max_before(windows, "slowest_us", "topic", "number", _WINDOW_BLOCK_BITS).select(
-        "win_start", F.nullif(F.greatest("max_before", "slowest_us"), F.lit(_NEVER)).alias("closed_us")
-    )
+    closed_us = F.nullif(F.greatest("max_before", "slowest_us"), F.lit(_NEVER)).alias("closed_us")
+    closed = with_max_before(windows, "slowest_us", "topic", "number", _WINDOW_BLOCK_BITS)
     passed = _with_first_later_arrival(windows, "topic").select("win_start", "passed_us")
-    return closed.join(passed, "win_start")
+    return closed.select("win_start", closed_us).join(passed, "win_start")
 
 
 def _hourly_marks(cells: DataFrame) -> DataFrame:
@@ -82,12 +81,12 @@ def _hourly_marks(cells: DataFrame) -> DataFrame:
     )
 
 
-def _hours_of_partition():
+def _hours_of_partition() -> WindowSpec:
     return Window.partitionBy("partition_no").orderBy("hour_ms")
 
 
 def _waiting_changes(cells: DataFrame, marks: DataFrame) -> DataFrame:
-    """Clicks start to wait in their own hour, and stop when the slowest mark reaches their close."""
+    """Clicks wait from their own hour until the slowest mark reaches the end of their window."""
     # With all bits flipped, the least mark at or above a close becomes the latest at or below it.
     releases = materialize(
         marks.where(F.isnotnull("slowest_ms"))
@@ -95,8 +94,9 @@ def _waiting_changes(cells: DataFrame, marks: DataFrame) -> DataFrame:
         .agg(F.min("hour_ms").alias("release_ms"))
     )
     waiting = cells.where(F.col("clicks") > 0)
-    closing = waiting.where(F.isnotnull("close_ms")).withColumn("flipped", F.bitwise_not("close_ms"))
-    released = lookup_join(with_latest_mark(closing, "flipped", releases, "level"), releases, ["level"])
+    closing = waiting.withColumn("flipped", F.bitwise_not("close_ms")).dropna(subset="flipped")
+    levelled = with_latest_mark(closing, "flipped", releases, "level")
+    released = lookup_join(levelled, releases, ["level"])
     return waiting.select("partition_no", "hour_ms", F.col("clicks").alias("change")).union(
         released.select("partition_no", F.greatest("hour_ms", "release_ms"), -F.col("clicks"))
     )

@@ -32,8 +32,8 @@ def _partners(windows: Iterable[list[list[int]]]) -> dict[int, int]:
     places: dict[int, int] = {}
     once, twice = defaultdict(int), defaultdict(int)
     for sides in windows:
-        present = [sum(1 << places.setdefault(user, len(places)) for user in side) for side in sides]
-        for side, others in zip(sides, reversed(present)):
+        bits = [sum(1 << places.setdefault(user, len(places)) for user in side) for side in sides]
+        for side, others in zip(sides, reversed(bits)):
             for user in side:
                 twice[user] |= once[user] & others
                 once[user] |= others
@@ -110,4 +110,5 @@ def rings(flagged: DataFrame, tile_users: int = TILE_USERS) -> DataFrame:
         .fillna(0, "links")
     )
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return lookup_join(members, sizes, ["ring_id"]).select("user_id", "ring_id", "ring_size", "links")
+    sized = lookup_join(members, sizes, ["ring_id"])
+    return sized.select("user_id", "ring_id", "ring_size", "links")

@@ -130,7 +130,7 @@ def events_session_funnel(
     settings: Settings = SPARSE_EVENTS,
     actions: Sequence[str] = journeys.PURCHASE_FUNNEL,
 ) -> DataFrame:
-    """From general events: each day's sessions that go from a view through a click to a purchase."""
+    """From general events: each day's sessions that go from view through click to purchase."""
     action = F.col("event_type").alias("action")
     clicks = visit_clicks(EVENTS.read(spark, data_dir), action, time="ts")
     return journeys.funnel(clicks, settings, actions)

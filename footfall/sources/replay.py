@@ -7,6 +7,7 @@ it has. Progress is kept in ``work``, and an interrupted replay of the table goe
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ GATHER_ABOVE_BYTES = 4 * 2**30
 
 
 def visit_time() -> Column:
-    """The event time of a visit in whole seconds, which no delivery of the wire format may split."""
+    """A visit's event time in whole seconds, as on the wire, so that no delivery splits one."""
     return floor_to(to_epoch_ms("visited_at"), SECOND_MS)
 
 
@@ -59,9 +60,8 @@ def lines_in_append_order(
 
 def visits_by_arrival_date(source: Folder, work: Folder) -> Iterator[DataFrame]:
     """Deliver visits as they came in, one UTC date at a time, late ones included."""
-    return _deliver(
-        PAGE_VISITS, work, lambda waiting: cut(PAGE_VISITS, source, waiting, arrival_time(), 1, DAY_MS)
-    )
+    by_date = partial(cut, PAGE_VISITS, source, time=arrival_time(), count=1, step_ms=DAY_MS)
+    return _deliver(PAGE_VISITS, work, by_date)
 
 
 def slice_count(source: Folder, settings: Settings, at_least: int = 1) -> int:
@@ -104,7 +104,7 @@ def _in_order(
     count = slice_count(source, settings, at_least)
     if count == 1 and not work.exists():
         return iter([table.stream(source)])
-    return _deliver(table, work, lambda waiting: cut(table, source, waiting, time, count, None))
+    return _deliver(table, work, partial(cut, table, source, time=time, count=count, step_ms=None))
 
 
 def _deliver(table: Table, work: Folder, fill: Callable[[Folder], None]) -> Iterator[DataFrame]:

@@ -26,7 +26,7 @@ class BatchTable:
         return self._batch(batch_id).exists()
 
     def append(self, rows: DataFrame, batch_id: int) -> OwnFolder | None:
-        """Store the rows of a micro-batch in a new folder, unless an earlier attempt has done so."""
+        """Store a micro-batch in a new folder, unless an earlier attempt has done so."""
         return None if self.has(batch_id) else self._write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

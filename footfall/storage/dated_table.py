@@ -45,7 +45,8 @@ class DatedTable:
     def read(self, dates: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows of all dates or of the given ones, now or before a write."""
         dates = self.dates() if dates is None else dates
-        return self._read([self._date(day) / part for day in dates for part in self.parts(day, before)])
+        parts = [self._date(date) / part for date in dates for part in self.parts(date, before)]
+        return self._read(parts)
 
     def read_added(self, dates: Iterable[str], number: int) -> DataFrame:
         """The rows that one write added to the given dates."""

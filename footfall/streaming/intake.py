@@ -161,10 +161,10 @@ class LineIntake(Intake):
         malformed, quarantined = routed / "route=malformed", self._quarantine / f"batch={batch_id}"
         if malformed.exists() and not quarantined.exists():
             malformed.move_to(quarantined)
-        has_near, has_distant = ((routed / f"route={name}").exists() for name in ("near", "distant"))
-        if has_distant or (has_near and not self._clock.follows_event_time(batch_id)):
+        near, distant = routed / "route=near", routed / "route=distant"
+        if distant.exists() or (near.exists() and not self._clock.follows_event_time(batch_id)):
             clicks = self.table.read_below(routed).where(event_ms.isNotNull())
             return super()._store(self._clock.with_readings(clicks, batch_id), batch_id, work)
-        if has_near:
+        if near.exists():
             self._clock.start(batch_id)
-        return (routed / "route=near").create()
+        return near.create()

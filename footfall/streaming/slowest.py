@@ -39,12 +39,14 @@ def _first_arrivals(clicks: DataFrame) -> DataFrame:
 
 
 class SlowestPartitionCounts(StreamJob):
-    """Counts each user's clicks per window. ``partitions`` lists every ``partition_no`` to wait for.
+    """Counts each user's clicks per window, waiting for every ``partition_no`` in ``partitions``.
 
     Each decision depends on append times alone, and so not on how the stream is cut.
     """
 
-    def __init__(self, folder: Folder, partitions: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, folder: Folder, partitions: DataFrame, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(folder, settings)
         self._partitions = partitions
         self._closed = BatchTable(folder / "output", _COUNTS)

@@ -154,11 +154,12 @@ def shared_store(clicks, calls, length=60_000, threshold=80, life=120_000):
     runs, due = [{}], None
     for time, is_write, key, value in [*sorted(e for e in events if e[0] <= end), (end, 0, 0, "")]:
         if due is not None and due <= time:
-            runs[-1], due = {key: score for key, score in runs[-1].items() if key[0] == "bots"}, None
+            runs[-1] = {entry: score for entry, score in runs[-1].items() if entry[0] == "bots"}
+            due = None
         if is_write:
             runs[-1][key] = value
         elif value == "flush":
             runs, due = [*runs, {}], None
         elif value == "expire" and due is None:
             due = time + life
-    return sorted((run, *key, score) for run, held in enumerate(runs) for key, score in held.items())
+    return sorted((run, *key, held[key]) for run, held in enumerate(runs) for key in held)

@@ -79,7 +79,7 @@ def sort_by_user(spark, data_dir):
 def botnet_in_random_minutes(spark, data_dir):
     """Bots in random halves of 40 minutes, of which nearly every two are linked."""
     rng = random.Random(8)
-    flagged = [(user, minute) for user in range(BOTNET_SIZE) for minute in rng.sample(range(40), 20)]
+    flagged = [(bot, start) for bot in range(BOTNET_SIZE) for start in rng.sample(range(40), 20)]
     found = rings(spark.createDataFrame(flagged, "user_id bigint, win_start bigint"))
     assert found.groupBy().sum("links").first()[0] > 0.99 * BOTNET_SIZE**2
     return found

@@ -177,8 +177,8 @@ def test_the_live_query_ends_with_the_boards_of_the_visits_that_passed(spark, tm
     clicks = [(1, 0), (1, 1_000), (1, 2_000), (2, 30_000), (2, 75_000), (3, 200_000)]
     clicks += [(1, DAY_MS), (3, DAY_MS), (3, DAY_MS + 1_000), (4, DAY_MS + 61_000)]
     data_dir = write_tables(tmp_path, page_visits=[visit(*click) for click in clicks])
-    shown = streams.live_wall_clock_job(spark, data_dir, Settings(bot_threshold=2, expiry_ms=DAY_MS))
-    assert rows_of(shown) == [
+    settings = Settings(bot_threshold=2, expiry_ms=DAY_MS)
+    assert rows_of(streams.live_wall_clock_job(spark, data_dir, settings)) == [
         ("recent_bots", 1, "1", "2"),
         ("top_engaged", 1, "2", "45"),
         ("top_engaged", 2, "1", "2"),

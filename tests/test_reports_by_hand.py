@@ -134,7 +134,8 @@ def test_site_traffic_per_minute(report):
 
 
 def test_traffic_rollup(report):
-    first, second = [("all", 14, 3), ("legit", 4, 2), ("spider", 10, 1)], [("all", 1, 1), ("legit", 1, 1)]
+    first = [("all", 14, 3), ("legit", 4, 2), ("spider", 10, 1)]
+    second = [("all", 1, 1), ("legit", 1, 1)]
     periods = [(0, *row) for row in first] + [(DAY_MS, *row) for row in second]
     assert report(traffic.traffic_rollup, LIMIT_OF_TWO) == [
         *[(grain, *row) for grain in ("day", "hour") for row in periods],

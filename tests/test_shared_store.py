@@ -44,8 +44,8 @@ def test_the_shared_store_equals_a_replay_event_by_event(
     def check(session, arguments):
         assert rows_of(streams.shared_store_job(session, *arguments)) == expected_runs(arguments[0])
 
-    cases = [(small_dir,), (awkward_dir, Settings(delivery_bytes=5_000)), (empty_dir,), (edges_dir,)]
-    check_side_by_side(spark, check, cases)
+    in_many_deliveries = awkward_dir, Settings(delivery_bytes=5_000)
+    check_side_by_side(spark, check, [(small_dir,), in_many_deliveries, (empty_dir,), (edges_dir,)])
 
 
 def test_a_flush_reaches_a_running_consumer_whose_open_windows_keep_their_clicks(
@@ -89,7 +89,7 @@ def test_an_endless_sender_arms_expiry_whenever_it_has_run_out(folder):
     assert rows_of(calls.read(), "command") == [("expire",)] * 2
 
 
-def test_sent_and_landed_clicks_keep_their_order_of_arrival(spark, small_dir, awkward_dir, empty_dir):
+def test_landed_clicks_keep_their_order_of_arrival(spark, small_dir, awkward_dir, empty_dir):
     second = inputs_sql.floor_to(inputs_sql.epoch_ms("visited_at"), 1000)
     sent = f"""
         SELECT user_id::VARCHAR AS user_key,

@@ -156,7 +156,12 @@ def test_ingest_opens_only_the_dates_of_its_batch_and_compacts_finished_ones(fol
     assert (folder / "clicks/load_date=1970-01-01").count() == 1
 
     listed, names = set(), Folder.names
-    monkeypatch.setattr(Folder, "names", lambda self, *args: listed.add(self.name) or names(self, *args))
+
+    def note_listing(self, prefix=""):
+        listed.add(self.name)
+        return names(self, prefix)
+
+    monkeypatch.setattr(Folder, "names", note_listing)
     deliver(job, TOPIC_LINES, [record(2, 1), record(3, 1)])
     assert {name for name in listed if "=" in name or name == "clicks"} == {"load_date=1970-01-02"}
     assert rows_of(job.clicks.read(), "log_offset") == [(0,), (1,), (2,), (3,)]
