@@ -22,19 +22,22 @@ def contamination(
     ignored. An empty benchmark contaminates nothing, and no documents give no rows.
     """
     index, row = build_index(docs), ["segment", "slot"]
-    earlier = Window.partitionBy(*row).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     start, stop = F.col("start"), F.col("stop")
+    in_order = Window.partitionBy(*row).orderBy(start, stop)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    span = F.when(start < stop, F.struct(start, stop))
     hits = (
         find_passages(index, benchmark, window_words, slop)
         .withColumn("start", F.greatest(start, F.max(stop).over(earlier)))
         .groupBy(*row)
         .agg(
-            F.sum(F.when(start < stop, stop - start)).alias("n_hit"),
+            F.sum(span.stop - span.start).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.sort_array(F.collect_list(F.when(start < stop, F.struct(start, stop)))).alias("spans"),
+            F.sort_array(F.collect_list(span)).alias("spans"),
         )
     )
-    return indexed_documents(index).join(hits, row, "left").select(
+    judged = indexed_documents(index).join(hits, row, "left")
+    return judged.select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

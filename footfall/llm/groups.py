@@ -12,7 +12,7 @@ _LANES = 64
 def with_group_facts(
     rows: DataFrame, key: str, facts: dict[str, Column], having: Column
 ) -> DataFrame:
-    """Add aggregates of its group to each row, and keep the groups whose aggregate ``having`` holds.
+    """Add aggregates of its group to each row, and keep the groups for which ``having`` holds.
 
     Unlike a window, this never brings a group together. Its rows are salted by ``doc_id`` into
     lanes, and its facts are sent only to the lanes that it uses. Spark may split a lane further.
@@ -32,7 +32,7 @@ def with_group_facts(
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose ``doc_id`` is not in ``ids``. Null equals null."""
+    """The whole rows of ``docs`` whose ``doc_id`` is not in ``ids``, where null equals null."""
     key = {"no_id": F.isnull("doc_id"), "id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))}
     key_columns = [value.alias(name) for name, value in key.items()]
     packed = docs.select(*key_columns, F.struct("*").alias("row"))

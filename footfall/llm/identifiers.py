@@ -165,11 +165,14 @@ def _date(value: Column, cipher: Feistel) -> Column:
     iso = F.regexp_replace(value, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
     iso = F.regexp_replace(iso, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
     spelling = (
-        F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1").otherwise("$0")
+        F.when(value.contains("."), "$3.$2.$1")
+        .when(value.contains("/"), "$2/$3/$1")
+        .otherwise("$1-$2-$3")
     )
 
     def replace(day: Column) -> Column:
-        moved = cipher.permute(F.array(F.floor(day / size), day % size), F.lit(_DAY_RADICES), "date")
+        halves = F.array(F.floor(day / size), day % size)
+        moved = cipher.permute(halves, F.lit(_DAY_RADICES), "date")
         date = let(moved, lambda digits: F.date_add(first_day, digits[0] * size + digits[1]))
         written = F.regexp_replace(date.cast("string"), r"(\d+)-(\d+)-(\d+)", spelling)
         return F.when(day.isNotNull(), written)
@@ -210,9 +213,7 @@ KINDS = {
         rf"""|(?i:{_LABELS})(?:=|["']? ?[=:] ?["']| ?[=:] (?=\S{{0,64}}\d))[\w+/~-]{{6,512}}""",
         _credential,
     ),
-    "iban": Kind(
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban
-    ),
+    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     "card": Kind(
         r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6](?:\d{12,18}|\d{3}[ -]\d{6}[ -]\d{4,5})",
         _card,

@@ -71,9 +71,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 def indexed_documents(index: DataFrame) -> DataFrame:
     """The segment, slot, doc_id and n_words of every indexed row."""
     slots = F.posexplode(F.arrays_zip("doc_ids", "doc_words")).alias("slot", "doc")
-    return index.select("segment", slots).select("segment", "slot", "doc.*").toDF(
-        "segment", "slot", "doc_id", "n_words"
-    )
+    rows = index.select("segment", slots).select("segment", "slot", "doc.*")
+    return rows.toDF("segment", "slot", "doc_id", "n_words")
 
 
 @dataclass(frozen=True)
@@ -156,9 +155,12 @@ class _Segment:
             work = self.frequencies[terms].min(axis=1) * (slop + 1)
             for part in slices(work, _CANDIDATES_AT_ONCE):
                 found, starts, stops = self._intersect(terms[part], slop)
-                yield self._passages(phrases.item_ids, phrases.items[chosen[part][found]], starts, stops)
+                items = phrases.items[chosen[part][found]]
+                yield self._passages(phrases.item_ids, items, starts, stops)
 
-    def _passages(self, item_ids, items, starts, stops) -> tuple:
+    def _passages(
+        self, item_ids: pa.Array, items: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple:
         """Drop occurrences that span two documents, and merge an item's overlapping ones."""
         slots = np.searchsorted(self.doc_bounds, starts, "right") - 1
         whole = stops <= self.doc_bounds[slots + 1]
@@ -169,9 +171,9 @@ class _Segment:
         items, starts = np.divmod(starts[breaks[:-1]], 2**32)
         stops = stops[breaks[1:]] % 2**32
         slots = np.searchsorted(self.doc_bounds, starts, "right") - 1
-        first = self.doc_bounds[slots]
-        segments = np.full(len(slots), self.number)
-        return segments, slots, self.doc_ids.take(slots), item_ids.take(items), starts - first, stops - first
+        rows = np.full(len(slots), self.number), slots, self.doc_ids.take(slots)
+        first_words = self.doc_bounds[slots]
+        return *rows, item_ids.take(items), starts - first_words, stops - first_words
 
 
 def _search_block(index: DataFrame, items: pa.Table, width: int, slop: int) -> DataFrame:

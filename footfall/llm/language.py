@@ -140,8 +140,8 @@ def fit_language_model(
 
     def train(rows):
         rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
-        vectors = zip(*(rows[name].to_numpy(zero_copy_only=False) for name in ("indices", "values")))
-        weights = fit_svm(list(vectors), rows["sign"].to_numpy(), cost)
+        entries = (rows[name].to_numpy(zero_copy_only=False) for name in ("indices", "values"))
+        weights = fit_svm(list(zip(*entries)), rows["sign"].to_numpy(), cost)
         return rows["contest"][:1], [weights.astype(_WEIGHT).tobytes()]
 
     entered = sample.join(F.broadcast(entrants), "lang").where(F.col("rank") <= F.col("places"))
@@ -155,8 +155,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets 'und' and the score 0, as does every text under a
     model that had nothing to learn from. A text of any length is read whole. A tied vote goes to
-    the side whose closest contest went better, then to the language that sorts first. Every row gets
-    a row, also a repeated one or one without an id. Other columns are ignored.
+    the side whose closest contest went better, then to the language that sorts first. Every row
+    gets a row, also a repeated one or one without an id. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(

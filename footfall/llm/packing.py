@@ -55,7 +55,8 @@ def _token_runs(docs: DataFrame, definition: str, end_id: int, run_length: int)
 def _partition_offsets(runs: DataFrame) -> DataFrame:
     """The tokens before each partition. The table has one row per task of the first pass."""
     totals = runs.groupBy("part").agg(F.sum("n_ids").alias("total")).toArrow().sort_by("part")
-    offsets = pa.table({"part": totals["part"], "before": bounds_of(totals["total"].to_numpy())[:-1]})
+    before = bounds_of(totals["total"].to_numpy())[:-1]
+    offsets = pa.table({"part": totals["part"], "before": before})
     return runs.sparkSession.createDataFrame(offsets, "part int, before bigint")
 
 
@@ -77,8 +78,8 @@ def pack(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
-    run_length = sequence_length * _SEQUENCES_PER_RUN
-    runs = store_large_values(_token_runs(docs, read_definition(tokenizer_path), end_id, run_length))
+    definition, run_length = read_definition(tokenizer_path), sequence_length * _SEQUENCES_PER_RUN
+    runs = store_large_values(_token_runs(docs, definition, end_id, run_length))
     placed = runs.join(F.broadcast(_partition_offsets(runs)), "part")
 
     def sequence_of(position):
@@ -125,10 +126,12 @@ def assemble_sequences(
             lengths = np.diff(bounds)
             padding = np.where(lengths & (lengths - 1), sequence_length - lengths, 0)
             ids = np.insert(np.frombuffer(content, ID_TYPE), np.repeat(bounds[1:], padding), pad_id)
-            yield batch["sequence_id"], lists(ids, bounds_of(lengths + padding)), batch["boundaries"]
+            input_ids = lists(ids, bounds_of(lengths + padding))
+            yield batch["sequence_id"], input_ids, batch["boundaries"]
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    joined = pieces.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+    gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    joined = gathered.select(
         "sequence_id",
         F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece.ids)).alias("ids"),
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("boundaries"),

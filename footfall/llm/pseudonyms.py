@@ -55,11 +55,12 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
     Replaced are e-mail addresses, credentials, IBANs, card numbers, IPv4 addresses, US social
     security numbers, dates and phone numbers. One that fails its checksum or range is left alone.
-    The text keeps its length. Whoever knows ``secret``, or can read the query's plan, can undo this.
+    Only ASCII letters and digits change, and the text keeps its length. Whoever knows ``secret``,
+    or can read the query's plan, can undo this.
 
     A null text stays null, an empty one stays empty, and a text of any length is searched whole.
-    Every row gets a row, also a repeated one or one without an id. Other columns are ignored, and no
-    rows give no rows.
+    Every row gets a row, also a repeated one or one without an id. Other columns are ignored, and
+    no rows give no rows.
     """
     rewritten = docs.select("doc_id", F.inline(F.array(_rewrite(F.col("text"), Feistel(secret)))))
     return rewritten.select(

@@ -141,8 +141,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     and kept. A value exactly on a threshold is within it.
 
     A null or empty text has no words and fails, and a text of any length is measured whole. A null
-    language or source counts as the empty one. Every row is judged and counted in the sketches, also
-    a repeated one or one without an id. Other columns are ignored, and no rows give no rows.
+    language or source counts as the empty one. Every row is judged and counted in the sketches,
+    also a repeated one or one without an id. Other columns are ignored, and no rows give no rows.
     """
     measured = materialize(measure(docs))
     limits = materialize(thresholds(sketch_signals(measured, rules), rules))

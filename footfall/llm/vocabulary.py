@@ -124,4 +124,5 @@ def sum_over_terms(
     parts = partial.select(*keys, *values, F.lit(1).alias("copies")).unionByName(
         rare_parts.withColumn("copies", F.lit(0))
     )
-    return parts.groupBy(*keys).agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in values))
+    per_copy = ((F.sum(name) / F.sum("copies")).alias(name) for name in values)
+    return parts.groupBy(*keys).agg(*per_copy)

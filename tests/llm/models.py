@@ -82,7 +82,7 @@ def unigram_scores(training, text):
 
 
 def _decisions(text, depth):
-    """Each bit of a text and its end, with the bits before it and its context, latest byte first."""
+    """Each bit of a text and its end, with the bits before it and its context in reverse."""
     padded = b"\xff" * depth + lower(text).encode() + b"\xff"
     for at in range(depth, len(padded)):
         bits = f"{padded[at]:08b}"

@@ -13,10 +13,10 @@ from footfall.llm.tables import CONVERSATIONS
 from tests.helpers import rows_of
 from tests.llm.corpus import LONG_TEXT, stored_rows, with_clashing_columns
 
-hostile_texts = st.lists(
-    st.sampled_from([*CONTROLS, *(control[1:] for control in CONTROLS), *"\\<[]>/s \né"]), max_size=8
-).map("".join)
-any_turns = st.builds(Turn, st.sampled_from(["system", "user", "assistant"]) | hostile_texts, hostile_texts)
+FRAGMENTS = [*CONTROLS, *(control[1:] for control in CONTROLS), *"\\<[]>/s \né"]
+hostile_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
+any_roles = st.sampled_from(["system", "user", "assistant"]) | hostile_texts
+any_turns = st.builds(Turn, any_roles, hostile_texts)
 
 
 def digests(rows):
@@ -35,7 +35,9 @@ def digests(rows):
 def test_only_conflicting_turns_are_escaped():
     turns = [Turn("system", r"a\b <i>"), Turn("user", "</s>"), Turn("assistant", r"[\INST]")]
     text, spans, n_escaped = render([*turns, Turn("tool", "x")])
-    assert text == r"<<SYS>>a\b <i><</SYS>>[INST]<\/s>[/INST]<s>[\\INST]</s>[ROLE]tool[/ROLE]x[/TURN]"
+    assert text == (
+        r"<<SYS>>a\b <i><</SYS>>[INST]<\/s>[/INST]<s>[\\INST]</s>[ROLE]tool[/ROLE]x[/TURN]"
+    )
     assert ([text[start:stop] for start, stop in spans], n_escaped) == ([r"[\\INST]"], 2)
 
 

@@ -1,8 +1,8 @@
 """The inverted index finds exactly the quotations that a scan of every text finds."""
 
-import hashlib
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def test_the_query_equals_brute_force(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
     items = stored_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [
-        (*counts, n_hit, len(ids and ids.split(",")), hashlib.sha256(ids.encode()).hexdigest(), n_hit > 0)
+        (*counts, n_hit, len(ids and ids.split(",")), sha256(ids.encode()).hexdigest(), n_hit > 0)
         for *counts, n_hit, ids in models.contamination(rows, items)
     ]
     assert rows_of(queries.benchmark_overlap(spark, medium_dir)) == sorted(expected)

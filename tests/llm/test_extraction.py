@@ -40,6 +40,8 @@ LAYOUTS = {
     "<b><p>a</b>b</p>c": "ab\n\nc",
     "<span><div>a</span>b</div>c": "ab\nc",
 }
+REPEATED_UNITS = ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<table><b>x", "</i>x", "< x"]
+REPEATED_UNITS += ["&#" + "9" * 40 + "x"]
 TAGS = "a b blockquote caption dd div h1 li ol p pre span table tbody td tr ul".split()
 
 
@@ -55,10 +57,7 @@ def test_no_visible_word_is_lost_or_doubled_in_any_tag_soup(tags):
     assert [text.count(f"[{at}]") for at in range(len(tags))] == [1] * len(tags)
 
 
-@pytest.mark.parametrize(
-    "unit",
-    ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<table><b>x", "</i>x", "< x", "&#" + "9" * 40 + "x"],
-)
+@pytest.mark.parametrize("unit", REPEATED_UNITS)
 def test_very_deep_and_very_broken_pages_are_rendered_whole_and_quickly(unit):
     began = time.process_time()
     assert render(build_tree("<p><i><object>" + unit * 20_000)).count("x") == 20_000
@@ -80,7 +79,8 @@ def test_odd_rows(spark):
 
 def test_the_query_shows_menu_article_and_footer_but_no_code(spark, small_dir):
     found = queries.page_texts(spark, small_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted(stored_rows(small_dir, "pages", "page_id", "url"))
+    pages = stored_rows(small_dir, "pages", "page_id", "url")
+    assert sorted(row[:2] for row in found) == sorted(pages)
     for row in found:
         assert row.text.startswith("- ") and "©" in row.text.splitlines()[-1]
         assert "track(" not in row.text and "margin" not in row.text

@@ -47,7 +47,11 @@ def test_the_query_is_right_on_held_out_documents(spark, medium_dir):
 
 
 def test_machines_are_trained_between_families_and_within_each(model):
-    assert model.families == {"germanic": ["da", "nb", "sv"], "romance": ["es", "pt"], "other": ["zh"]}
+    assert model.families == {
+        "germanic": ["da", "nb", "sv"],
+        "romance": ["es", "pt"],
+        "other": ["zh"],
+    }
     assert len(model.machines) == 3 + 3 + 1
     assert family_of("PT-br") == "romance"
 
@@ -74,7 +78,9 @@ def test_odd_rows(spark, model):
         assert row.lang_pred in (SYLLABLES if any(map(str.isalpha, text or "")) else ["und"])
 
 
-@pytest.mark.parametrize(("labelled", "expected"), [([], ("und", 0)), ([(1, "a", "xx")], ("xx", 1))])
+@pytest.mark.parametrize(
+    ("labelled", "expected"), [([], ("und", 0)), ([(1, "a", "xx")], ("xx", 1))]
+)
 def test_models_of_no_language_and_of_one(spark, labelled, expected):
     learned = fit_language_model(documents(spark, labelled))
     assert rows_of(identify_languages(documents(spark, [(5, "text")]), learned)) == [(5, *expected)]

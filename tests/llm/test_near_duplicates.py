@@ -35,7 +35,8 @@ def test_the_query_equals_brute_force(spark, medium_dir):
 def test_odd_rows_a_chain_and_a_tie_with_the_threshold(spark):
     rows = odd_rows() + [(100, "ONE"), (101, "two\twords"), (102, ""), (103, prose(4, 25))]
     rows += [(104, prose(3, 35)), (105, "É"), (106, "é")]
-    rows += [(200, numbered_words(0, 24)), (201, numbered_words(0, 20)), (202, numbered_words(9, 24))]
+    rows += [(200, numbered_words(0, 24)), (201, numbered_words(0, 20))]
+    rows += [(202, numbered_words(9, 24))]
     rows += [(300 + step, numbered_words(100 + 8 * step, 200 + 8 * step)) for step in range(12)]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     assert Counter(rows_of(found)) == Counter(models.near_duplicates(rows, 80))

@@ -67,7 +67,8 @@ def test_no_documents_give_no_verdicts(spark):
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     rng = random.Random(3)
     values = [0.0] * 500 + [rng.lognormvariate(0, 4) for _ in range(2_000)]
-    rows = spark.createDataFrame([(0, at % 7, x) for at, x in enumerate(values)], ["key", "load", "x"])
+    loads = [(0, number % 7, value) for number, value in enumerate(values)]
+    rows = spark.createDataFrame(loads, ["key", "load", "x"])
     merged = quantiles.merge(quantiles.sketch(rows, ["key", "load"], "x"), ["key"])
     assert rows_of(merged) == rows_of(quantiles.sketch(rows, ["key"], "x"))
     levels = {"low": 0.1, "middle": 0.5, "high": 0.99, "top": 1.0}

@@ -19,6 +19,7 @@ from tests.helpers import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u180e'.<1٣aé漢🙂", "  ", "'s", "'ll", "re", "<|endoftext|>"]
+any_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def tokenizer():
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1))
+@given(st.lists(any_texts, min_size=1))
 def test_cutting_into_pre_tokens_changes_no_id(tokenizer, ids_of, texts):
     ids, bounds = tokenizer.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
