@@ -8,9 +8,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import flat_bytes, is_first, number_rows, owners_of, ranges, row_counts
-from footfall.llm.tasks import text_chunks
+from footfall.llm.tasks import prepare_workers, text_chunks
 from footfall.llm.terms import BLANKS, Terms, byte_flags, split_words
-from footfall.storage.shipping import ship_package
 
 REPEAT_WINDOW = 8
 COUNTS = (
@@ -27,6 +26,8 @@ COUNTS = (
 
 # Characters of markup, tables and spam.
 _SYMBOLS = b"#*$%&|<>"
+# Each word of a chunk becomes a window of eight numbers.
+_CHUNK_BYTES = 2**19
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -80,11 +81,11 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
 def text_counts(spark: SparkSession, text: Column) -> Column:
     """A struct with the ``COUNTS`` of a text that is not null."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))
     def count(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})])
+        chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
         return pa.concat_arrays([_count(chunk["text"]) for chunk in chunks])
 
     # Else the optimiser would evaluate the function once more for a filter on its result.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,10 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 CHUNK_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 256
 
+# A batch is held outside the heap, by both the executor and its Python worker.
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * 2**20
+
 # Parquet measures its buffers only every hundred rows, which is too rarely for large values.
 _LARGE_VALUE_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
@@ -29,6 +33,16 @@ _LARGE_VALUE_OPTIONS = {
 }
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and keep Arrow batches small unless the session sets their size itself.
+
+    Results are evaluated later, so the option cannot be taken back here. It changes no result.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+
+
 def whole_text(column: str = "text") -> Column:
     """A column as ``text``: null becomes empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias("text")
@@ -61,7 +75,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the batches of each partition through ``work``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -86,7 +100,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each whole group. The caller must have bounded the size of the groups."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group):

@@ -10,6 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from footfall.llm.arrays import binaries, bounds_of, code_points, flat_bytes
@@ -20,8 +21,8 @@ ID_TYPE = np.dtype("<u4")
 
 _UNKNOWN, _LETTER, _DIGIT, _SIGN, _BLANK = range(5)
 _PRE_TOKENS_PER_CALL = 256
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
+_REMEMBERED_BYTES = 24 * 2**20
+_NOTHING_REMEMBERED = pa.schema({"term": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
 
 def default_tokenizer_path() -> str:
@@ -54,8 +55,7 @@ class ByteTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = list(map(len, self._specials))
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._remembered = _NOTHING_REMEMBERED
 
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
         """Classify characters by asking the library, whose Unicode version may not be Python's."""
@@ -116,21 +116,21 @@ class ByteTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. Pre-tokens are remembered, in bounded memory."""
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
+        if self._remembered.nbytes > _REMEMBERED_BYTES:
+            self._remembered = _NOTHING_REMEMBERED
         terms = self.pre_tokens(texts)
-        distinct = terms.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._remembered.get, distinct)), pa.large_binary())
-        new = np.flatnonzero(encoded.is_null().to_numpy(zero_copy_only=False))
-        places = np.arange(len(distinct))
+        codes = pc.index_in(self._remembered["term"], terms.vocabulary)
+        known = codes.drop_null().to_numpy()
+        known_ids = self._remembered["ids"].filter(codes.is_valid())
+        new = np.setdiff1d(np.arange(len(terms.vocabulary)), known, assume_unique=True)
+        new_terms = terms.vocabulary.take(new)
+        ids, bounds = self._pieces(new_terms)
+        new_ids = binaries(ids, bounds * ID_TYPE.itemsize)
         if len(new):
-            unseen = terms.vocabulary.take(new)
-            ids, bounds = self._pieces(unseen)
-            fresh = binaries(ids, bounds * ID_TYPE.itemsize)
-            self._remembered.update(zip(distinct[new], fresh.to_numpy(zero_copy_only=False)))
-            self._remembered_bytes += unseen.nbytes + ids.nbytes + _BYTES_PER_ENTRY * len(new)
-            places[new] = len(distinct) + np.arange(len(new))
-            encoded = pa.concat_arrays([encoded, fresh])
+            learned = pa.table({"term": new_terms, "ids": new_ids})
+            self._remembered = pa.concat_tables([self._remembered, learned])
+        places = np.argsort(np.concatenate([known, new]))
+        encoded = pa.concat_arrays([*known_ids.chunks, new_ids])
         content, bounds = flat_bytes(encoded.take(places[terms.codes]))
         return np.frombuffer(content, ID_TYPE), bounds[terms.bounds] // ID_TYPE.itemsize
 
