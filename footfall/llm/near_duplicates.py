@@ -16,13 +16,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, lists
 from footfall.llm.groups import with_group_facts, without_ids
 from footfall.llm.shingles import ShingleSets
-from footfall.llm.tasks import map_groups, map_texts, whole_text
+from footfall.llm.tasks import map_groups, map_texts, store_large_values, whole_text
 from footfall.operators.components import component_roots
 from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
@@ -92,6 +93,14 @@ def _neighbourhoods(sketches: DataFrame, rule: Similarity) -> DataFrame:
     return with_group_facts(members, "hub", {"blocks": blocks}, _varies("doc_id"))
 
 
+def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Set aside the texts that have a bucket mate, so that the corpus is joined only once."""
+    ids = materialize(members.select("doc_id").distinct())
+    found = store_large_values(lookup_join(texts, ids, ["doc_id"], "semi"))
+    # The copies of a repeated row would all be dealt into the same block.
+    return found if found.count() == ids.count() else store_large_values(found.distinct())
+
+
 def _verify(texts: DataFrame, seats: DataFrame, rule: Similarity) -> DataFrame:
     """Link the documents seated at each (hub, across, down). A document gives one edge at most."""
 
@@ -125,20 +134,22 @@ def _without_loners(texts: DataFrame, crowds: DataFrame, rule: Similarity) -> Da
     intersection with an outsider. A collision of hashes could only make that count smaller.
     """
 
-    def hash_chunk(chunk):
+    def count_holders(chunk):
         sets = ShingleSets.of(chunk["text"], rule.shingle_words)
-        return chunk["component_id"], lists(sets.hashes().view(np.int64), bounds_of(sets.sizes))
+        held = {"by": chunk["component_id"].take(sets.owners), "hash": sets.hashes().view(np.int64)}
+        grouped = pa.table(held).group_by(list(held), use_threads=False)
+        counted = grouped.aggregate([([], "count_all")])
+        return [counted[name].combine_chunks() for name in (*held, "count_all")]
 
     members = materialize(crowds.select("doc_id", "component_id").distinct())
     member_texts = lookup_join(texts, members, ["doc_id"])
     sizes = member_texts.groupBy("component_id").agg(F.count("*").alias("holders"))
     own = (
-        map_texts(member_texts, hash_chunk, "component bigint, shingles array<bigint>")
-        .select("component", F.explode("shingles").alias("shingle"))
+        map_texts(member_texts, count_holders, "component bigint, shingle bigint, holders bigint")
         .groupBy("shingle")
         .agg(
             F.min("component").alias("component_id"),
-            F.count("*").alias("holders"),
+            F.sum("holders").alias("holders"),
             _varies("component").alias("shared"),
         )
         .where(~F.col("shared"))
@@ -185,6 +196,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     sketches = materialize(_sketch(texts, rule))
     members = materialize(_neighbourhoods(sketches, rule))
+    texts = _candidate_texts(texts, members)
     roots = component_roots(_verify(texts, _dealt_seats(members), rule), "node", "root")
 
     crowds = _with_components(members.where(F.col("blocks") > 1).drop("blocks"), roots)
