@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -54,6 +55,13 @@ def with_clashing_columns(frame):
     return frame.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
+def statement_rows(data_dir, statement):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return sorted(connection.sql(statement).fetchall())
+
+
 def stored_rows(data_dir, table, *columns):
     found = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*found.to_pydict().values()))

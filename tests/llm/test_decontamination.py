@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import queries, queries_sql
 from footfall.llm.decontamination import contamination, drop_contaminated
 from footfall.llm.inverted_index import build_index, find_passages
 from footfall.llm.tables import BENCHMARK
@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     documents,
     odd_rows,
     prose,
+    statement_rows,
     stored_rows,
     with_clashing_columns,
 )
@@ -31,7 +32,7 @@ def summary(found):
     return Counter(rows_of(found, "doc_id", "n_words", "n_hit", F.array_join("item_ids", ",")))
 
 
-def test_the_query_equals_brute_force(spark, medium_dir):
+def test_the_query_equals_brute_force_and_its_statement(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
     items = stored_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [
@@ -39,6 +40,7 @@ def test_the_query_equals_brute_force(spark, medium_dir):
         for *counts, n_hit, ids in models.contamination(rows, items)
     ]
     assert rows_of(queries.benchmark_overlap(spark, medium_dir)) == sorted(expected)
+    assert statement_rows(medium_dir, queries_sql.BENCHMARK_OVERLAP) == sorted(expected)
     assert any(row[-1] for row in expected)
 
 

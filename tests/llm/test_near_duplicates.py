@@ -7,12 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import queries, queries_sql
 from footfall.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from footfall.llm.shingles import ShingleSets
 from tests.helpers import rows_of
 from tests.llm import models
-from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    odd_rows,
+    prose,
+    statement_rows,
+    stored_rows,
+    with_clashing_columns,
+)
 
 
 def edited(text, edits, seed):
@@ -26,15 +33,16 @@ def numbered_words(first, stop):
     return " ".join(f"w{number}" for number in range(first, stop))
 
 
-def test_the_query_equals_brute_force(spark, medium_dir):
+def test_the_query_equals_brute_force_and_its_statement(spark, medium_dir):
     expected = models.near_duplicates(stored_rows(medium_dir, "documents", "doc_id", "text"), 85)
     assert rows_of(queries.near_duplicates(spark, medium_dir)) == sorted(expected)
+    assert statement_rows(medium_dir, queries_sql.NEAR_DUPLICATE_GROUPS) == sorted(expected)
     assert not all(kept for *_, kept in expected)
 
 
 def test_odd_rows_a_chain_and_a_tie_with_the_threshold(spark):
     rows = odd_rows() + [(100, "ONE"), (101, "two\twords"), (102, ""), (103, prose(4, 25))]
-    rows += [(104, prose(3, 35)), (105, "É"), (106, "é")]
+    rows += [(104, prose(3, 35)), (105, "É"), (106, "é"), (107, prose(1, 40))]
     rows += [(200, numbered_words(0, 24)), (201, numbered_words(0, 20))]
     rows += [(202, numbered_words(9, 24))]
     rows += [(300 + step, numbered_words(100 + 8 * step, 200 + 8 * step)) for step in range(12)]
