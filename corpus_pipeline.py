@@ -4,6 +4,8 @@ Each stage takes what the stage before it kept, and all but the last return the
 ``documents``. Further columns of the input are dropped, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from footfall.llm.packing import boundary_records, pack
 from footfall.llm.pseudonyms import session_secret, with_pseudonyms
 from footfall.llm.quality import drop_low_quality
 from footfall.llm.tables import BENCHMARK, DOCUMENTS
+from footfall.session import build_session
 from footfall.storage.scratch import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = folder.read(result.schema), folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
