@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from concurrent import futures
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.boards import BOTS, ENGAGEMENT, PANELS, best_first, panels
@@ -26,11 +27,13 @@ HEADINGS = {
 
 
 @contextmanager
-def in_background(tick: Callable[[], object], seconds: float) -> Iterator[Callable[[], None]]:
+def in_background(
+    spark: SparkSession, tick: Callable[[], object], seconds: float
+) -> Iterator[Callable[[], None]]:
     """Call ``tick`` at an interval during a block, which gets a function that raises its error."""
     stop = threading.Event()
     with futures.ThreadPoolExecutor(1) as pool:
-        ticking = pool.submit(repeat, tick, seconds, stop)
+        ticking = pool.submit(inheritable_thread_target(spark)(repeat), tick, seconds, stop)
         try:
             yield lambda: ticking.result() if ticking.done() else None
         finally:

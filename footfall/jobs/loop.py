@@ -70,7 +70,7 @@ class LiveLoop:
     def run(self, visits: DataFrame, every: str | None = "1 second") -> None:
         """Follow a stream of visits until a part fails, or without ``every`` until caught up."""
         with (
-            in_background(self.tick, REFRESH_SECONDS) as check_dashboard,
+            in_background(visits.sparkSession, self.tick, REFRESH_SECONDS) as check_dashboard,
             closing(self._intake.deliveries(visits, every)) as deliveries,
             closing(self.sender.steps(deliveries)) as sending,
             closing(self.consumer.steps(self._lines(sending))) as consuming,

@@ -12,7 +12,7 @@ from footfall.functions.epoch import later_by
 from footfall.operators.bots import is_flagged
 from footfall.operators.clicks import line_clicks, malformed
 from footfall.operators.joins import lookup_join
-from footfall.operators.ordering import BLOCK_BITS, with_max_before
+from footfall.operators.ordering import BLOCK_BITS, with_max_before, with_sum_before
 from footfall.operators.tuning import sweep
 from footfall.operators.windows import duration_ms, window_start
 from footfall.settings import DAY_MS, DEFAULTS, HOUR_MS, MINUTE_MS, SECOND_MS, Settings
@@ -22,6 +22,8 @@ RECORD_ID = ("partition_no", "log_offset")
 DELAYS_MS = (0, SECOND_MS, 10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS)
 
 _HARMLESS_COPIES = 10_000
+# One user may fill a block of offsets alone.
+_USER_BLOCK_BITS = (12, 20)
 
 
 def required_offset() -> Column:
@@ -29,6 +31,14 @@ def required_offset() -> Column:
     return F.coalesce("log_offset", F.raise_error("records without offsets cannot be told apart"))
 
 
+def with_click_numbers(clicks: DataFrame) -> DataFrame:
+    """Add ``click_no``, which counts the clicks of each ``user_key`` from 1 in order of offset."""
+    counted = with_sum_before(
+        clicks.withColumn("one", F.lit(1)), "one", "user_key", "log_offset", _USER_BLOCK_BITS
+    )
+    return counted.select(*clicks.columns, (F.col("sum_before") + 1).alias("click_no"))
+
+
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Each record that cannot be parsed, with its ``reason`` and its number of ``deliveries``."""
     grouped = malformed(lines).groupBy(*RECORD_ID, "line", "reason")

@@ -24,7 +24,7 @@ from footfall.sources.tables import (
     TOPIC_LINES,
 )
 from footfall.sources.topic import FolderTopic
-from footfall.storage.batch_table import BatchTable
+from footfall.storage.keyed_table import KeyedTable
 from footfall.storage.scratch import materialize, scratch_folder
 from footfall.streaming import feeds
 from footfall.streaming.consumer import Consumer, DailyBoards, ExpiringBoards, SharedStoreConsumer
@@ -216,21 +216,23 @@ def dashboard_refresh_job(
     folder, store = scratch_folder(spark, "refresh"), empty_store(spark)
     store.put_scores(BOARD_ENTRIES.read(spark, data_dir))
     dashboard = Dashboard(folder / "dashboard", settings)
-    pages = BatchTable(
-        folder / "pages", "shown_date date, board string, rank int, name string, description string"
+    pages = KeyedTable(
+        folder / "pages",
+        "shown_date date, board string, rank int, name string, description string",
+        key=["shown_date", "board", "rank"],
     )
     board_of = F.create_map(*map(F.lit, [PANELS[BOTS], BOTS, PANELS[ENGAGEMENT], ENGAGEMENT]))
 
-    with in_background(lambda: dashboard.update(store), _REPLAY_REFRESH_SECONDS) as check_dashboard:
+    with in_background(spark, lambda: dashboard.update(store), _REPLAY_REFRESH_SECONDS) as check:
 
         def keep_page(day: int) -> None:
             while not dashboard.is_current(store):
-                check_dashboard()
+                check()
                 time.sleep(_REPLAY_REFRESH_SECONDS)
             page = dashboard.panels.read().withColumns(
                 {"shown_date": F.date_from_unix_date(F.lit(day)), "board": board_of[F.col("panel")]}
             )
-            pages.append(page.where(F.isnotnull("board")), day)
+            pages.upsert(page.where(F.isnotnull("board")))
 
         _on_visits(DailyBoards(folder / "consumer", store, keep_page, settings), data_dir)
     return pages.read()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from footfall.operators import delivery
 from footfall.operators.clicks import keyed_lines, line_clicks
-from footfall.operators.ordering import with_sum_before
 from footfall.operators.partitions import hourly_lag
 from footfall.plans.inputs import page_clicks, replay_space
 from footfall.settings import DEFAULTS, Settings
@@ -51,11 +50,8 @@ def send_and_land_job(
             deliveries = visits_in_arrival_order(source, work, settings, at_least=2)
             sender = _sender(folder, data_dir, settings).replay(islice(deliveries, stop_after))
             ingest = Ingest(folder / "ingest", settings).run(sender.topic.stream())
-    clicks = ingest.clicks.read().withColumn("one", F.lit(1))
-    click_no = (F.col("sum_before") + 1).alias("click_no")
-    return with_sum_before(clicks, "one", "user_key", "log_offset").select(
-        "user_key", click_no, "event_ms", *delivery.RECORD_ID
-    )
+    numbered = delivery.with_click_numbers(ingest.clicks.read())
+    return numbered.select("user_key", "click_no", "event_ms", *delivery.RECORD_ID)
 
 
 def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:

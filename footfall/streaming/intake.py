@@ -5,8 +5,9 @@ then drop most of it as late. So a stateless query first lands all that has arri
 time if it is too large. No result depends on where the cuts fall.
 """
 
+import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.lines import line_defect
 from footfall.operators.clicks import parsed_lines
-from footfall.session import default_options
 from footfall.settings import Settings
 from footfall.sources import replay
 from footfall.sources.tables import TOPIC_LINES, Table
@@ -27,9 +27,6 @@ from footfall.streaming.sinks import batch_sink, start_queries
 POLL_SECONDS = 0.2
 IDLE_SECONDS = 2
 
-# With a file open for each of the few routes, a task need not sort its rows by route.
-_LANDING_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
-
 
 class Intake:
     """Lands the rows of ``table``, and hands them on in the order of ``order``, a time in ms.
@@ -62,31 +59,35 @@ class Intake:
         """Yield the job's stream after each delivery, and now and then while nothing arrives.
 
         Without ``every``, that ends when all present input is delivered, in ``at_least`` slices.
+        With it, the caller must close the generator, which stops the landing query.
         """
-        # A pattern, unlike a folder, may lose a subfolder while Spark lists it.
-        stream = self.table.stream(self._inbox.create() / "*")
         sink = batch_sink(rows, partial(self._land, at_least=at_least))
-        yielded_at = None
         with QueryGroup() as landing:
-            with default_options(rows.sparkSession, _LANDING_OPTIONS):
-                start_queries({"landing": sink}, self.folder, landing, every)
-            if every is None:
-                landing.wait()
-            # The job must finish an interrupted delivery before it gets the next.
-            if self._inbox.count():
+            start_queries({"landing": sink}, self.folder, landing, every)
+            if every is not None:
+                yield from self._streams(landing.is_running)
+                return
+            landing.wait()
+        yield from self._streams(lambda: False)
+
+    def _streams(self, more_may_land: Callable[[], bool]) -> Iterator[DataFrame]:
+        # A pattern, unlike a folder, may lose a subfolder while Spark lists it.
+        stream, yielded_at = self.table.stream(self._inbox.create() / "*"), -math.inf
+        # The job must finish an interrupted delivery before it gets the next.
+        if self._inbox.count():
+            yield stream
+            yielded_at = time.monotonic()
+        while True:
+            is_last_look = not more_may_land()
+            for _ in self._hand_on():
+                yield stream
+                yielded_at = time.monotonic()
+            if time.monotonic() - yielded_at > IDLE_SECONDS:
                 yield stream
                 yielded_at = time.monotonic()
-            while True:
-                has_ended = not landing.is_running()
-                for _ in self._hand_on():
-                    yield stream
-                    yielded_at = time.monotonic()
-                if yielded_at is None or time.monotonic() - yielded_at > IDLE_SECONDS:
-                    yield stream
-                    yielded_at = time.monotonic()
-                if has_ended:
-                    return
-                time.sleep(POLL_SECONDS)
+            if is_last_look:
+                return
+            time.sleep(POLL_SECONDS)
 
     def _store(self, rows: DataFrame, batch_id: int, work: Folder) -> Folder:
         """Write a micro-batch somewhere below ``work``, as the job is to get it."""

@@ -22,8 +22,12 @@ STATE_OPTIONS = {
     # Clicks are merged into sessions before the shuffle, which tames hot users.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On mounted file systems the default manager starts processes for every file that it renames.
+# With a file open for each of a few partitions of its output, a task need not sort its rows.
+WRITE_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 MOUNTED_FOLDER_OPTIONS = {
+    # Hadoop already keeps a checksum beside every file there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # The default manager would start processes for every file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -35,7 +39,7 @@ def stream_options(folder: Folder) -> dict[str, str]:
     # Spark never merges partitions of state, and commits each of them in every micro-batch.
     cores = folder.spark.sparkContext.defaultParallelism
     partitions = cores if is_local(folder.spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
-    options = STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(partitions)}
+    options = STATE_OPTIONS | WRITE_OPTIONS | {"spark.sql.shuffle.partitions": str(partitions)}
     return options | MOUNTED_FOLDER_OPTIONS if folder.scheme == "file" else options
 
 

@@ -134,9 +134,7 @@ def test_every_job_has_an_expected_result():
 def test_a_job_loses_nothing_of_input_in_any_order(run, folder, command, delivery_bytes):
     run(f"{command} FOLDER TIGHT --delivery-bytes {delivery_bytes}")
     table, column, values = JOB_RESULTS[command]
-    assert rows_of((folder / table).read(column).select(column.split()[0]).distinct()) == [
-        (value,) for value in values
-    ]
+    assert sorted({row[0] for row in (folder / table).read(column).collect()}) == values
 
 
 def test_what_is_sent_to_a_folder_can_be_ingested(run, folder):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from footfall import Settings
 from footfall.plans import streams, topic
 from footfall.settings import HOUR_MS
 from footfall.sources.tables import TOPIC_LINES
