@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 
 from footfall.llm.chat_template import Turn, parse, render, unescape
 from footfall.llm.tasks import map_partitions, whole_text
+from footfall.operators.joins import lookup_join
+from footfall.storage.scratch import materialize
 
 TURNS_PER_SECTION = 4096
 PART_CHARS = 2**20
 
 _CHARS_PER_ROW = 32
+_PART = (
+    "conv_id bigint, section bigint, part int, text string,"
+    " loss_spans array<struct<start: bigint, stop: bigint>>"
+)
+_AUDIT = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+    " formatted_chars bigint"
+)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -46,9 +56,9 @@ def format_chats(
     """Render ``turns`` (conv_id, turn, role, text), and prove by parsing that nothing is lost.
 
     Returns conv_id, section, part, text, loss_spans (half-open ranges of characters that hold the
-    assistant's texts) and n_escaped. A usual conversation is one row. A huge one is cut between
-    turns, into sections of turn numbers that go to different tasks, and these into parts of about
-    ``part_chars``. Its texts, joined in the order of section and part, are the whole rendering.
+    assistant's texts), n_escaped and is_whole. A usual conversation is one whole row. A huge one is
+    cut between turns, into sections of turn numbers that go to different tasks, and these into
+    parts of about ``part_chars``. Its texts, joined in that order, are the whole rendering.
 
     A null text or role is empty, and no text is cut. Turns are ordered by number, with nulls last,
     and ties by role and text. A repeated row is a further turn. Rows without a conv_id are one
@@ -56,29 +66,33 @@ def format_chats(
     """
 
     def render_parts(batches):
-        for key, rows in groupby(_rows(batches), itemgetter(0, 1)):
-            for part, bundle in enumerate(_bundles((Turn(*row[3:]) for row in rows), part_chars)):
-                yield *key, part, *render(bundle)
+        for (*place, is_spread), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
+            bundles = _bundles((Turn(*row[3:]) for row in rows), part_chars)
+            first = list(islice(bundles, 2))
+            for part, bundle in enumerate(chain(first, bundles)):
+                yield *place, part, *render(bundle), not is_spread and len(first) == 1
 
     section = F.call_function("div", F.col("turn").cast("bigint"), F.lit(turns_per_section))
     section = F.coalesce(section, F.lit(2**63 - 1)).alias("section")
+    turns = turns.select("conv_id", section, "turn", whole_text("role").alias("role"), whole_text())
+    spread = turns.groupBy("conv_id").agg((F.min("section") < F.max("section")).alias("spread"))
     ordered = (
-        turns.select("conv_id", section, "turn", whole_text("role").alias("role"), whole_text())
+        lookup_join(turns, materialize(spread.where("spread")), ["conv_id"], "left")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        .withColumn("spread", F.coalesce("spread", F.isnull("conv_id")))
     )
     return map_partitions(
-        ordered,
+        ordered.select("conv_id", "section", "spread", "role", "text"),
         lambda batches: _columns(render_parts(batches)),
-        "conv_id bigint, section bigint, part int, text string,"
-        " loss_spans array<struct<start: bigint, stop: bigint>>, n_escaped bigint",
+        f"{_PART}, n_escaped bigint, is_whole boolean",
     )
 
 
 def _audit(parts: Iterable[tuple]) -> tuple:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for conv_id, text, spans in parts:
+    for conv_id, _, _, text, spans, _ in parts:
         turns = parse(text)
         if turns is None:
             raise ValueError(f"conversation {conv_id} does not follow the template")
@@ -94,17 +108,27 @@ def _audit(parts: Iterable[tuple]) -> tuple:
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digest the turns and the masked text that parsing recovers from ``format_chats``' output.
 
-    A digest is sequential, so the parts of a conversation stream through one task, one at a time.
+    Whole conversations are digested where they lie. A digest is sequential, so the parts of any
+    other are shuffled to one task, and stream through it one at a time.
     """
 
-    def audit_conversations(batches):
+    def audit_whole(batches):
+        for row in _rows(batches):
+            *part, is_whole = row
+            yield (*part[:3], None, None, _audit([row])) if is_whole else (*part, None)
+
+    def audit_rest(batches):
         for conv_id, parts in groupby(_rows(batches), itemgetter(0)):
-            yield conv_id, *_audit(parts)
+            *_, audit = first = next(parts)
+            yield conv_id, *(audit.values() if audit else _audit(chain([first], parts)))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    audited = map_partitions(
+        formatted.select("conv_id", "section", "part", "text", "loss_spans", "is_whole"),
+        lambda batches: _columns(audit_whole(batches)),
+        f"{_PART}, audit struct<{_AUDIT}>",
+    )
     return map_partitions(
-        ordered.select("conv_id", "text", "loss_spans"),
-        lambda batches: _columns(audit_conversations(batches)),
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,"
-        " loss_sha256 string, formatted_chars bigint",
+        audited.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part"),
+        lambda batches: _columns(audit_rest(batches)),
+        f"conv_id bigint, {_AUDIT}",
     )
