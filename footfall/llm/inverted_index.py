@@ -185,7 +185,7 @@ def _search_block(index: DataFrame, items: pa.Table, width: int, slop: int) -> D
             for row in range(len(batch)):
                 yield from _Segment(batch.slice(row, 1)).search(phrases, slop)
 
-    matches = materialize(map_partitions(index, search_partition, _MATCH))
+    matches = materialize(map_partitions(index, search_partition, _MATCH).hint("rebalance"))
     shared.unpersist()
     return matches
 
