@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from footfall.llm.tables import BENCHMARK, DOCUMENTS
 from footfall.llm.tokenizer import default_tokenizer_path
+from footfall.operators.joins import BROADCAST_BYTES
 from tests.helpers import check_side_by_side, rows_of, write_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
@@ -53,10 +54,12 @@ def test_every_decision_reaches_the_packed_tokens(spark, tmp_path):
     assert address not in private
 
 
-def test_each_stage_takes_odd_rows(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_each_stage_takes_odd_rows(spark, tmp_path, broadcast_bytes):
     data_dir = data_folder(tmp_path, {}, prose(2, 30))
 
     def check(session, name):
+        session.conf.set(BROADCAST_BYTES, broadcast_bytes)
         docs = with_clashing_columns(documents(session, odd_rows()))
         result = dict(corpus_pipeline.STAGES)[name](session, docs, data_dir)
         if name == "packing":
