@@ -30,6 +30,8 @@ from footfall.storage.scratch import materialize
 
 # Each document weighs this many shingles more than it has, which bounds the documents of a block.
 _BASE_WEIGHT = 250
+# Far fewer are enough to tie copies together, and small blocks spread evenly over the tasks.
+_DOCUMENTS_PER_DEAL = 100
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def _neighbourhoods(sketches: DataFrame, rule: Similarity) -> DataFrame:
     shared = materialize(shared.drop("bucket").distinct())
     hubs = materialize(shared.groupBy("doc_id").agg(F.min("least")).toDF("least", "hub"))
     members = lookup_join(shared, hubs, ["least"]).drop("least").distinct()
-    blocks = F.ceil(_weight() / rule.block_shingles)
+    blocks = F.ceil(F.greatest(_weight() / rule.block_shingles, F.count("*") / _DOCUMENTS_PER_DEAL))
     return with_group_facts(members, "hub", {"blocks": blocks}, _varies("doc_id"))
 
 
