@@ -55,13 +55,14 @@ class LiveLoop:
         self.store = store
         self.settings = settings
         self.topic = topic
-        self._intake = Intake(
-            folder / "intake", PAGE_VISITS, visit_time(), settings, settings.feedback_ms
-        )
         self._lookup: tuple[object, str] | None = None
         self.sender = Sender(
             folder / "sender", topic, store.bot_set, settings, self._bot_set_version
         )
+        # The consumer follows at once, so a backlog must be sent in event order.
+        self.sender.intake = self._intake = Intake(
+            folder / "intake", PAGE_VISITS, visit_time(), settings, settings.feedback_ms
+        )
         self.consumer = Consumer(folder / "consumer", store, settings)
         self.dashboard = Dashboard(folder / "dashboard", settings)
         self._clock = clock

@@ -80,7 +80,7 @@ class KeyedTable:
         elif self._size_bytes(snapshot) < _MUCH_LARGER * self._size_bytes(changes):
             rows = self._newest(self._rows(commits))
         else:
-            old, new = self._rows(snapshot), self._rows(changes)
+            old, new = self._rows(snapshot).where(~F.col(DELETED)), self._rows(changes)
             same_key = [old[name].eqNullSafe(new[name]) for name in self.key]
             rows = old.join(new, same_key, "anti").unionByName(self._newest(new))
         return rows.select(*self.schema.names)

@@ -23,9 +23,11 @@ _DAYS_IN_400_YEARS = 146_097
 CLOCK_LEAD_MS = 300 * _DAYS_IN_400_YEARS * DAY_MS
 NEAR_MS = CLOCK_LEAD_MS // 2
 
+_PLAIN_ANCHOR = NEAR_MS, 0
+
 
 class Clock:
-    """Keeps an anchor per micro-batch: a cell of event time, and the cell of the clock for it.
+    """Keeps an anchor per micro-batch: an event time, and how far the clock lags behind it there.
 
     Later cells are counted on from the anchor, and earlier ones keep their distance from it.
     """
@@ -35,36 +37,37 @@ class Clock:
         grid_ms = math.lcm(settings.window_ms, settings.slide_ms)
         reach_ms = settings.window_ms + settings.gap_ms + settings.allowed_delay_ms
         self.cell_ms = math.ceil(reach_ms / grid_ms) * grid_ms
-        self._near_cells = NEAR_MS // self.cell_ms
-        self._plain_anchor = self._near_cells, self._near_cells
 
     def follows_event_time(self, batch_id: int) -> bool:
         """Whether the clock equals event time for all near times of a micro-batch."""
-        return self._anchor(batch_id) in (None, self._plain_anchor)
+        return self._anchor(batch_id) in (None, _PLAIN_ANCHOR)
 
     def start(self, batch_id: int) -> None:
         """Note that a micro-batch has been handed on under event time."""
-        if not self.folder.count():
-            self._save(batch_id, *self._plain_anchor)
+        self._save(batch_id, *_PLAIN_ANCHOR)
 
     def with_readings(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Set ``clock_ms`` for the clicks of a micro-batch, which must not be empty."""
-        cell = F.col("cell")
-        placed = clicks.withColumn("cell", period_no("event_ms", self.cell_ms))
-        first, last = placed.agg(F.min(cell), F.max(cell)).first()
-        anchor, reading = self._anchor(batch_id) or (first, -self._near_cells)
+        cell, length = F.col("cell"), self.cell_ms
+        first_ms, last_ms = clicks.agg(F.min("event_ms"), F.max("event_ms")).first()
+        at_the_bottom = first_ms, (first_ms + NEAR_MS) // length * length
+        anchor_ms, lag_ms = self._anchor(batch_id) or at_the_bottom
+        anchor, last = anchor_ms // length, max(anchor_ms, last_ms) // length
 
         # The cell before an occupied one stands for all empty cells in between.
+        placed = clicks.withColumn("cell", period_no("event_ms", length))
         counted = placed.select(F.explode(F.array(cell - 1, cell)).alias("cell")).distinct()
         counted = materialize(counted.where(cell > anchor).withColumn("one", F.lit(1)))
         numbered = with_sum_before(counted.withColumn("all", F.lit(0)), "one", "all", "cell")
         ahead = materialize(numbered.select(cell, (F.col("sum_before") + 1).alias("ahead")))
-        self._save(batch_id, max(anchor, last), reading + ahead.count())
+        skipped = last - anchor - ahead.count()
+        self._save(batch_id, max(anchor_ms, last_ms), lag_ms + skipped * length)
 
         # What lies further back than the clock reaches is late in any case.
-        earliest = F.lit(1 - 2 * self._near_cells)
-        clock_cell = F.greatest(reading + F.coalesce("ahead", cell - anchor), earliest)
-        clock_ms = clock_cell * self.cell_ms + F.pmod("event_ms", F.lit(self.cell_ms))
+        reading_ms = anchor * length - lag_ms
+        furthest_back = F.lit(-((reading_ms + CLOCK_LEAD_MS) // length))
+        distance = F.greatest(F.coalesce("ahead", cell - anchor), furthest_back)
+        clock_ms = distance * length + reading_ms + F.pmod("event_ms", F.lit(length))
         joined = lookup_join(placed, ahead, ["cell"], "left")
         return joined.withColumn("clock_ms", clock_ms).select(*clicks.columns)
 
@@ -72,6 +75,6 @@ class Clock:
         saved = (tuple(map(int, name.split("_"))) for name in reversed(self.folder.names()))
         return next((numbers[1:] for numbers in saved if numbers[0] < batch_id), None)
 
-    def _save(self, batch_id: int, cell: int, reading: int) -> None:
-        if self._anchor(batch_id) != (cell, reading):
-            (self.folder / f"{batch_id:012d}_{cell}_{reading}").create()
+    def _save(self, batch_id: int, anchor_ms: int, lag_ms: int) -> None:
+        if self._anchor(batch_id) != (anchor_ms, lag_ms):
+            (self.folder / f"{batch_id:012d}_{anchor_ms}_{lag_ms}").create()

@@ -9,6 +9,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 LOG_EVERY_SECONDS = 20
 
+_BUSY_WITHIN_SECONDS = 1
+_POLL_SECONDS = 0.005
 _log = logging.getLogger(__name__)
 
 
@@ -48,6 +50,15 @@ class QueryGroup:
             query.awaitTermination()
         return not ended
 
+    def becomes_busy(self) -> bool:
+        """Wait a moment for all queries to be within a micro-batch, and tell whether they are."""
+        deadline = time.monotonic() + _BUSY_WITHIN_SECONDS
+        while time.monotonic() < deadline:
+            if all(query.status["isDataAvailable"] for query in self._queries):
+                return True
+            time.sleep(_POLL_SECONDS)
+        return False
+
     def catch_up(self) -> None:
         """Let the queries, in order, process what has arrived."""
         for query in self._queries:

@@ -32,7 +32,6 @@ class Intake:
     """Lands the rows of ``table``, and hands them on in the order of ``order``, a time in ms.
 
     With ``step_ms``, deliveries are also cut at its multiples, and ``step`` names the current one.
-    Deliveries that this run landed are removed once the job has caught up with them.
     """
 
     def __init__(
@@ -52,6 +51,8 @@ class Intake:
         self._landed = folder / "landed"
         self._inbox = folder / "inbox"
         self._own: dict[str, OwnFolder] = {}
+        self._consumed: list[OwnFolder] = []
+        self._is_delivering = False
 
     def deliveries(
         self, rows: DataFrame, every: str | None = None, at_least: int = 1
@@ -70,8 +71,17 @@ class Intake:
             landing.wait()
         yield from self._streams(lambda: False)
 
+    def has_overtaken_deliveries(self) -> bool:
+        """Whether a new delivery lies in the inbox beside consumed ones that could be removed."""
+        return self._is_delivering and bool(self._consumed)
+
+    def remove_consumed(self) -> None:
+        """Remove the deliveries that this run landed and that the job has caught up with."""
+        while self._consumed:
+            self._consumed.pop().remove()
+
     def _streams(self, more_may_land: Callable[[], bool]) -> Iterator[DataFrame]:
-        # A pattern, unlike a folder, may lose a subfolder while Spark lists it.
+        # Spark tolerates that a match of a pattern has gone, but not that a subfolder has.
         stream, yielded_at = self.table.stream(self._inbox.create() / "*"), -math.inf
         # The job must finish an interrupted delivery before it gets the next.
         if self._inbox.count():
@@ -113,11 +123,12 @@ class Intake:
         for batch in batches:
             for step, _, name in replay.waiting_deliveries(self._landed / batch):
                 delivery = self._inbox / f"{batch}-{name.partition('=')[2]}"
+                self.step, self._is_delivering = (batch, step), True
                 (self._landed / batch / name).move_to(delivery)
-                self.step = batch, step
                 yield
+                self._is_delivering = False
                 if batch in self._own:
-                    OwnFolder(delivery.spark, delivery.path).remove()
+                    self._consumed.append(OwnFolder(delivery.spark, delivery.path))
             # The last folder stays, to mark its micro-batch as landed in case Spark repeats it.
             if batch in self._own and batch != batches[-1]:
                 self._own.pop(batch).remove()

@@ -56,7 +56,11 @@ class StreamJob(ABC):
                 group.catch_up()
                 yield
                 if next(deliveries, None) is None:
-                    return
+                    break
+                # An idle query keeps listing its inbox, and could stumble over a removal.
+                if self.intake.has_overtaken_deliveries() and group.becomes_busy():
+                    self.intake.remove_consumed()
+        self.intake.remove_consumed()
 
 
 class LineJob(StreamJob):

@@ -2,8 +2,9 @@
 
 import pytest
 
+from footfall import Settings
 from footfall.plans import streams, topic
-from footfall.settings import HOUR_MS
+from footfall.settings import DAY_MS, HOUR_MS
 from footfall.sources.tables import TOPIC_LINES
 from footfall.streaming.clock import NEAR_MS
 from footfall.streaming.feeds import SpanArchive
@@ -67,3 +68,12 @@ def test_spans_continue_across_restarts_anywhere_on_the_time_line(folder, starts
     sessions = [(*span[1:], span[2] + 60_000) for span in brute_force.sessions(clicks, 60_000)]
     closed = sorted(span for span in windows + sessions if span[-1] <= clicks[-1][1])
     assert rows_of(job.output(), "t_in", "t_out", "visits", "close_ms") == closed
+
+
+@pytest.mark.parametrize("start", [20_000 * DAY_MS, NANOSECONDS])
+def test_the_allowed_delay_may_change_between_runs(folder, start):
+    patient = SpanArchive(folder, Settings(allowed_delay_ms=30 * DAY_MS))
+    deliver(patient, TOPIC_LINES, lines([("a", start)]))
+    later = lines([("a", start + 1), ("b", start + DAY_MS)])
+    job = deliver(SpanArchive(folder), TOPIC_LINES, later)
+    assert rows_of(job.output(), "t_in", "t_out", "visits") == [(start, start + 1, 2)] * 2

@@ -175,6 +175,14 @@ def test_the_consumer_scans_each_line_once_and_keeps_no_copy(folder, caplog):
     assert (job.intake.folder / "inbox").names() == []
 
 
+def test_consumed_deliveries_do_not_pile_up_while_a_job_runs(spark, folder, awkward_dir):
+    job, visits = WindowFeed(folder), PAGE_VISITS.stream(PAGE_VISITS.locate(spark, awkward_dir))
+    steps = job.steps(job.intake.deliveries(visits, at_least=6))
+    held = [(job.intake.folder / "inbox").count() for _ in steps]
+    assert max(held) < len(held) - 1
+    assert_matches_sql(job.output(), awkward_dir, streams_sql.CLOSED_WINDOWS)
+
+
 def test_the_sender_reads_the_bot_set_only_when_it_has_changed(spark, folder):
     store, reads = BoardStore(folder / "store"), []
 
