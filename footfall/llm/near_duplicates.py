@@ -15,13 +15,12 @@ Documents that share a bucket are candidates, but candidates are never listed as
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, lists
 from footfall.llm.groups import with_group_facts, without_ids
+from footfall.llm.own_shingles import count_own_shingles
 from footfall.llm.shingles import ShingleSets
 from footfall.llm.tasks import map_groups, map_texts, store_large_values, whole_text
 from footfall.operators.components import component_roots
@@ -133,32 +132,11 @@ def _without_loners(texts: DataFrame, crowds: DataFrame, rule: Similarity) -> Da
     """Drop the documents that provably have no link outside their component.
 
     A shingle that all members of a component have, and nobody else, is missing from every
-    intersection with an outsider. A collision of hashes could only make that count smaller.
+    intersection with an outsider.
     """
-
-    def count_holders(chunk):
-        sets = ShingleSets.of(chunk["text"], rule.shingle_words)
-        held = {"by": chunk["component_id"].take(sets.owners), "hash": sets.hashes().view(np.int64)}
-        grouped = pa.table(held).group_by(list(held), use_threads=False)
-        counted = grouped.aggregate([([], "count_all")])
-        return [counted[name].combine_chunks() for name in (*held, "count_all")]
-
     members = materialize(crowds.select("doc_id", "component_id").distinct())
-    member_texts = lookup_join(texts, members, ["doc_id"])
-    sizes = member_texts.groupBy("component_id").agg(F.count("*").alias("holders"))
-    own = (
-        map_texts(member_texts, count_holders, "component bigint, shingle bigint, holders bigint")
-        .groupBy("shingle")
-        .agg(
-            F.min("component").alias("component_id"),
-            F.sum("holders").alias("holders"),
-            _varies("component").alias("shared"),
-        )
-        .where(~F.col("shared"))
-        .groupBy("component_id", "holders")
-        .agg(F.count("*").alias("n_own"))
-        .join(sizes, ["component_id", "holders"], "semi")
-    )
+    shards = crowds.agg(F.ceil(F.sum("n_shingles") / rule.block_shingles)).first()[0]
+    own = count_own_shingles(lookup_join(texts, members, ["doc_id"]), rule.shingle_words, shards)
     above, below = rule.exact_threshold.as_integer_ratio()
     shareable = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
     judged = lookup_join(crowds, materialize(own), ["component_id"], "left")

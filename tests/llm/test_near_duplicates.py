@@ -9,6 +9,7 @@ import pytest
 
 from footfall.llm import queries, queries_sql
 from footfall.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from footfall.llm.own_shingles import count_own_shingles
 from footfall.llm.shingles import ShingleSets
 from tests.helpers import rows_of
 from tests.llm import models
@@ -62,6 +63,13 @@ def test_crowds_larger_than_a_block_lose_no_link(spark):
     assert rows_of(found) == sorted(models.near_duplicates(rows, 80))
 
 
+@pytest.mark.parametrize("shards", [1, 5])
+def test_own_shingles_are_those_of_every_member_and_of_nobody_else(spark, shards):
+    rows = [(1, "a b c x"), (1, "a b d x"), (2, "x e f g e"), (3, "x"), (4, "")]
+    texts = spark.createDataFrame(rows, ["component_id", "text"])
+    assert rows_of(count_own_shingles(texts, 1, shards)) == [(1, 2), (2, 3)]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, prose(1, 50)), (1, prose(1, 50) + " more"), (2, None), (None, prose(1, 50))]
     docs = with_clashing_columns(documents(spark, rows))
