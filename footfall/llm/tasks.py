@@ -22,7 +22,7 @@ _BYTES_PER_ROW = 256
 
 # A batch is held outside the heap, by both the executor and its Python worker.
 _BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 7 * 2**20
+_BATCH_BYTES = CHUNK_BYTES * 7 // 8
 
 # Parquet measures its buffers only every hundred rows, which is too rarely for large values.
 _LARGE_VALUE_OPTIONS = {
