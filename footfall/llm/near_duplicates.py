@@ -31,6 +31,8 @@ from footfall.storage.scratch import materialize
 _BASE_WEIGHT = 250
 # Far fewer are enough to tie copies together, and small blocks spread evenly over the tasks.
 _DOCUMENTS_PER_DEAL = 100
+# Blocks grow for very long documents, whose copies would otherwise never meet.
+_LEAST_DOCUMENTS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,9 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def _weight() -> Column:
-    return F.sum(F.col("n_shingles") + _BASE_WEIGHT)
+def _weight(rule: Similarity) -> Column:
+    heaviest = F.lit(rule.block_shingles / _LEAST_DOCUMENTS_PER_BLOCK)
+    return F.sum(F.least(F.col("n_shingles") + _BASE_WEIGHT, heaviest))
 
 
 def _varies(column: str) -> Column:
@@ -90,7 +93,8 @@ def _neighbourhoods(sketches: DataFrame, rule: Similarity) -> DataFrame:
     shared = materialize(shared.drop("bucket").distinct())
     hubs = materialize(shared.groupBy("doc_id").agg(F.min("least")).toDF("least", "hub"))
     members = lookup_join(shared, hubs, ["least"]).drop("least").distinct()
-    blocks = F.ceil(F.greatest(_weight() / rule.block_shingles, F.count("*") / _DOCUMENTS_PER_DEAL))
+    by_weight = _weight(rule) / rule.block_shingles
+    blocks = F.ceil(F.greatest(by_weight, F.count("*") / _DOCUMENTS_PER_DEAL))
     return with_group_facts(members, "hub", {"blocks": blocks}, _varies("doc_id"))
 
 
@@ -132,20 +136,22 @@ def _without_loners(texts: DataFrame, crowds: DataFrame, rule: Similarity) -> Da
     """Drop the documents that provably have no link outside their component.
 
     A shingle that all members of a component have, and nobody else, is missing from every
-    intersection with an outsider.
+    intersection with an outsider. The best partner would have all the other shingles and no more,
+    but none is smaller than the crowd's ``smallest`` document.
     """
     members = materialize(crowds.select("doc_id", "component_id").distinct())
     shards = crowds.agg(F.ceil(F.sum("n_shingles") / rule.block_shingles)).first()[0]
     own = count_own_shingles(lookup_join(texts, members, ["doc_id"]), rule.shingle_words, shards)
     above, below = rule.exact_threshold.as_integer_ratio()
     shareable = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    least_union = F.col("n_shingles") + F.greatest("smallest", shareable) - shareable
     judged = lookup_join(crowds, materialize(own), ["component_id"], "left")
-    return judged.where(below * shareable >= above * F.col("n_shingles")).select(*crowds.columns)
+    return judged.where(below * shareable >= above * least_union).select(*crowds.columns)
 
 
 def _tiled_seats(crowds: DataFrame, rule: Similarity) -> DataFrame:
     """Seat each block of a crowd's minor components with every block of the crowd."""
-    weights = crowds.groupBy("hub", "component_id").agg(_weight().alias("weight"))
+    weights = crowds.groupBy("hub", "component_id").agg(_weight(rule).alias("weight"))
     layouts = weights.groupBy("hub").agg(
         F.max_by("component_id", "weight").alias("major"),
         F.ceil(F.max("weight") / rule.block_shingles).alias("majors"),
@@ -180,7 +186,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     roots = component_roots(_verify(texts, _dealt_seats(members), rule), "node", "root")
 
     crowds = _with_components(members.where(F.col("blocks") > 1).drop("blocks"), roots)
-    unsettled = materialize(with_group_facts(crowds, "hub", {}, _varies("component_id")))
+    smallest = {"smallest": F.min("n_shingles")}
+    unsettled = materialize(with_group_facts(crowds, "hub", smallest, _varies("component_id")))
     if not unsettled.isEmpty():
         seats = _tiled_seats(materialize(_without_loners(texts, unsettled, rule)), rule)
         roots = component_roots(roots.unionByName(_verify(texts, seats, rule)), "node", "root")
