@@ -18,8 +18,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The page_id, url, title, text and n_chars of each row of ``pages`` (page_id, url, html).
 
     The text is all that a browser would show, menus and footers included. Paragraphs are set apart
-    by empty lines, list items get their markers and indents, and table cells are aligned. Style
-    sheets and scripts are not evaluated.
+    by empty lines, list items get their markers and indents, and table cells are aligned. The
+    page's own styles can hide text; linked style sheets and scripts are not evaluated.
 
     Null or empty HTML gives an empty text, and a page without a title a null one. Broken markup
     never fails, and a page of any length or depth is rendered whole. Every row gets a row, also a

@@ -3,8 +3,10 @@
 import re
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
+from footfall.llm.html_styles import HIDDEN, apply_styles
 from footfall.llm.html_tree import BLOCKS, HEADINGS, LISTS, Element
 
 # A longer cell is written whole, but does not widen its column.
@@ -22,26 +24,42 @@ _INVISIBLE = frozenset(
 _SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _INDENTS = {"blockquote": "  ", "dd": "  "}
+# The values of ``display`` that start a new line, and those of ``white-space`` that keep breaks.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+_KEEPING_BLANKS = frozenset("break-spaces pre pre-line pre-wrap".split())
+# The Roman numerals of the ones, the tens and the hundreds.
+_ROMAN_PLACES = ("ivx", "xlc", "cdm")
 
 _BLANKS = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|opacity\s*:\s*0(?![.\d]*[1-9]))", re.I)
-_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(hidden|collapse|visible)", re.I)
+_ZERO = re.compile(r"[0.]+%?")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 def _is_displayed(element: Element) -> bool:
-    attributes = element.attributes
+    attributes, style = element.attributes, element.style
     if element.tag in _INVISIBLE or (element.tag == "dialog" and "open" not in attributes):
         return False
-    if "style" in attributes and _HIDING_STYLE.search(attributes["style"]):
+    if style and (style.get("display") == "none" or _ZERO.fullmatch(style.get("opacity", ""))):
         return False
     return "hidden" not in attributes
 
 
 def _is_visible(element: Element, inherited: bool) -> bool:
     """Unlike ``display``, ``visibility`` can be switched on again further down."""
-    chosen = "style" in element.attributes and _VISIBILITY.search(element.attributes["style"])
-    return chosen[1].lower() == "visible" if chosen else inherited
+    chosen = element.style.get("visibility")
+    return chosen == "visible" or (inherited and chosen not in HIDDEN)
+
+
+def _is_block(element: Element) -> bool:
+    is_styled_so = element.style.get("display") in _BLOCK_DISPLAYS
+    return is_styled_so or element.tag in BLOCKS or element.tag == "option"
+
+
+def _is_preformatted(element: Element, inherited: bool) -> bool:
+    chosen = element.style.get("white-space", "inherit")
+    if chosen == "inherit":
+        return inherited or element.tag in _PREFORMATTED
+    return chosen in _KEEPING_BLANKS
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -103,6 +121,44 @@ def _table_lines(table: Element, visible: bool) -> Iterator[str]:
         yield CELL_SEPARATOR.join(padded).rstrip(" ")
 
 
+def _letters(number: int) -> str:
+    return _letters((number - 1) // 26) + chr(ord("a") + (number - 1) % 26) if number else ""
+
+
+def _roman(number: int) -> str:
+    written = ""
+    for one, five, ten in _ROMAN_PLACES:
+        number, digit = divmod(number, 10)
+        added = five * (digit // 5) + one * (digit % 5)
+        written = {4: one + five, 9: one + ten}.get(digit, added) + written
+    return "m" * number + written
+
+
+@dataclass
+class _Numbering:
+    """The counter of an ordered list."""
+
+    number: int
+    step: int
+    kind: str
+
+    @classmethod
+    def of(cls, items: Element) -> "_Numbering":
+        first, step = 1, 1
+        if "reversed" in items.attributes:
+            first, step = sum(child.tag == "li" for child, _ in _parts(items, True)), -1
+        return cls(_number(items, "start", first), step, items.attributes.get("type", "1"))
+
+    def next_marker(self, item: Element) -> str:
+        number = _number(item, "value", self.number)
+        self.number, written = number + self.step, str(number)
+        if self.kind in ("a", "A") and number > 0:
+            written = _letters(number)
+        elif self.kind in ("i", "I") and 0 < number < 4000:
+            written = _roman(number)
+        return f"{written.upper() if self.kind.isupper() else written}. "
+
+
 class _Page:
     """Text under construction. Breaks and blanks are held back until more text follows."""
 
@@ -112,7 +168,7 @@ class _Page:
         self._blank = False
         self._indent = ""
         self._marker = ""
-        self._item_numbers: list[int | None] = []
+        self._lists: list[_Numbering | None] = []
 
     def text(self) -> str:
         return "".join(self._pieces).replace("\xa0", " ")
@@ -145,16 +201,14 @@ class _Page:
             self._blank |= text[-1] == " "
 
     def _start_item(self, item: Element) -> None:
-        marker = "- "
-        if self._item_numbers and self._item_numbers[-1] is not None:
-            number = _number(item, "value", self._item_numbers[-1])
-            marker, self._item_numbers[-1] = f"{number}. ", number + 1
+        numbering = self._lists[-1] if self._lists else None
+        marker = numbering.next_marker(item) if numbering else "- "
         self._marker = self._marker.ljust(len(self._indent)) + marker
         self._indent += " " * len(marker)
 
     def _block(self, block: Element, visible: bool, preformatted: bool) -> None:
         tag, outer_indent = block.tag, self._indent
-        breaks = 2 if tag in _SPACED and not (tag in LISTS and self._item_numbers) else 1
+        breaks = 2 if tag in _SPACED and not (tag in LISTS and self._lists) else 1
         self._separate(breaks)
         self._indent += _INDENTS.get(tag, "")
         if tag == "table":
@@ -162,9 +216,9 @@ class _Page:
                 self._put(line)
                 self._separate(1)
         elif tag in LISTS:
-            self._item_numbers.append(_number(block, "start", 1) if tag == "ol" else None)
+            self._lists.append(_Numbering.of(block) if tag == "ol" else None)
             self.flow(block, visible, preformatted)
-            self._item_numbers.pop()
+            self._lists.pop()
         elif tag == "details" and "open" not in block.attributes:
             summaries = [child for child, _ in _parts(block, visible) if child.tag == "summary"]
             self.flow(Element(tag, children=summaries[:1]), visible, preformatted)
@@ -177,7 +231,7 @@ class _Page:
 
     def flow(self, parent: Element, visible: bool, preformatted: bool) -> None:
         """Write the children of an element."""
-        preformatted = preformatted or parent.tag in _PREFORMATTED
+        preformatted = _is_preformatted(parent, preformatted)
         for child in parent.children:
             if isinstance(child, str):
                 if visible:
@@ -186,14 +240,15 @@ class _Page:
                 continue
             elif child.tag == "br":
                 self._breaks += 1
-            elif child.tag in BLOCKS or child.tag == "option":
+            elif _is_block(child):
                 self._block(child, _is_visible(child, visible), preformatted)
             else:
                 self.flow(child, _is_visible(child, visible), preformatted)
 
 
 def render(root: Element) -> str:
-    """All text that a browser would show, judged by elements, attributes and inline styles."""
+    """All text that a browser would show, judged by elements, attributes and the page's styles."""
+    apply_styles(root)
     page = _Page()
     page.flow(root, True, False)
     return page.text()

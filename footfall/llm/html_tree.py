@@ -74,6 +74,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
 class _Builder:

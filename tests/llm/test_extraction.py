@@ -39,6 +39,28 @@ LAYOUTS = {
     "<td>a</td></div></table><select><option>b<option>c</select>": "a\nb\nc",
     "<b><p>a</b>b</p>c": "ab\n\nc",
     "<span><div>a</span>b</div>c": "ab\nc",
+    "<ol type=a start=26><li>x<li>y</ol><ol type=A><li>z": "z. x\naa. y\n\nA. z",
+    "<ol type=I start=1994><li>x<li value=8>y<li value=0>z": "MCMXCIV. x\nVIII. y\n0. z",
+    "<ol reversed><li>x<li hidden>-<li>y": "2. x\n1. y",
+    "a<b style='display:block'>b</b><i style='display:none;display:inline'>c": "a\nb\nc",
+    "<p style='white-space:pre-wrap'>a\n b<i style=white-space:normal>\nc": "a\n b c",
+}
+STYLED_PAGE = "<p class='one two'>a<p class=one id=own>b<div class=two>c</div>"
+# The letters of that page which each sheet leaves visible.
+SHEETS = {
+    ".one{display:none}": "c",
+    "P.two, #own { DISPLAY: none": "c",
+    ".ONE{display:none} /* .two{display:none} */": "abc",
+    "@import 'x'; #own{display:block} .one{display:none}": "bc",
+    ".one{display:none} .two{display:block}": "ac",
+    ".two{display:block} .one{display:none}": "c",
+    ".one{display:none !important} #own{display:block}": "c",
+    "*{visibility:hidden} div{visibility:visible}": "c",
+    "@media print{.one{display:none}} div{display:none}": "ab",
+    "div{display:none} @media (min-width:9em){div{display:flex}}": "abc",
+    "nav .one, .one.three, p[x], p:empty{display:none}": "abc",
+    ".two{display:none} body > div.two{display:block} .two::after{display:block}": "bc",
+    "body{display:none} .one{opacity:0}": "abc",
 }
 REPEATED_UNITS = ["<div>x", "<b>x", "<ul><li>x", "<table><td>x", "<table><b>x", "</i>x", "< x"]
 REPEATED_UNITS += ["&#" + "9" * 40 + "x"]
@@ -50,6 +72,27 @@ def test_layout(html):
     assert render(build_tree(html)) == LAYOUTS[html]
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_a_style_sheet_hides_only_what_it_surely_hides(sheet):
+    text = render(build_tree(f"{STYLED_PAGE}<style>{sheet}</style>"))
+    assert "".join(text.split()) == SHEETS[sheet]
+
+
+def test_inline_styles_outrank_sheets_and_inert_sheets_hide_nothing():
+    sheet = "b{display:none}"
+    assert render(build_tree(f"<style>{sheet}</style><b>a</b><b style=display:inline>b")) == "b"
+    assert render(build_tree(f"<style media=print>{sheet}</style><b>a")) == "a"
+    assert render(build_tree(f"<template><style>{sheet}</style></template><b>a")) == "a"
+
+
+@pytest.mark.parametrize("unit", ["{", "}", "a,", "[(", "/*/ ", "; ", ".a .b{display:block}"])
+def test_huge_and_broken_style_sheets_are_read_quickly(unit):
+    began = time.process_time()
+    page = f"<style>{unit * 20_000}{{display:block}}</style>" + "<p class=b>x" * 20_000
+    assert render(build_tree(page)).count("x") == 20_000
+    assert time.process_time() - began < 10
+
+
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["", "", "/"]), st.sampled_from(TAGS)), max_size=40))
 def test_no_visible_word_is_lost_or_doubled_in_any_tag_soup(tags):
