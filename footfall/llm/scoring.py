@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from footfall.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, byte_grams, gram_scores
 from footfall.llm.tasks import whole_text
 from footfall.llm.terms import split_words
-from footfall.llm.vocabulary import BROADCAST_BYTES, count_terms, sum_over_terms
+from footfall.llm.vocabulary import BROADCAST_BYTES, TermTable, count_terms, sum_over_terms
 from footfall.storage.scratch import materialize
 
 SMOOTHING = 0.1
 
 
-def _context_tree_scores(texts: DataFrame, depth: int, broadcast_bytes: int) -> DataFrame:
+def _context_tree_model(texts: DataFrame, depth: int) -> TermTable:
     split = partial(byte_grams, depth=depth)
     grams = materialize(count_terms(texts, split, "bigint", ~F.col("held_out")))
-    table = materialize(gram_scores(grams, depth)).withColumn("n_symbols", F.lit(1))
-    return sum_over_terms(texts, split, table, ["score", "n_symbols"], broadcast_bytes)
+    scored = materialize(gram_scores(grams, depth)).withColumn("n_symbols", F.lit(1))
+    return TermTable(split, scored, ["score", "n_symbols"])
 
 
-def _unigram_scores(texts: DataFrame, broadcast_bytes: int) -> DataFrame:
+def _unigram_model(texts: DataFrame) -> tuple[TermTable, dict[str, Column]]:
+    """The values of each word, and the columns that complete their sums with the end token."""
     words = materialize(count_terms(texts, split_words, "binary", ~F.col("held_out")))
     n_ends = texts.where(~F.col("held_out")).count()
     n_words, n_distinct = words.agg(F.sum("marked"), F.count_if(F.col("marked") > 0)).first()
@@ -33,15 +34,13 @@ def _unigram_scores(texts: DataFrame, broadcast_bytes: int) -> DataFrame:
         "n_known": (F.col("marked") > 0).cast("int"),
         "base_score": F.log10((F.col("marked") + SMOOTHING) / mass),
     }
-    table = words.withColumns(values)
-    return sum_over_terms(texts, split_words, table, list(values), broadcast_bytes).withColumns(
-        {
-            "n_tokens": F.col("n_tokens").cast("bigint") + 1,
-            "n_known": F.col("n_known").cast("bigint") + int(n_ends > 0),
-            "base_score": F.col("base_score") + math.log10((n_ends + SMOOTHING) / mass),
-            "train_tokens": F.lit(n_tokens).cast("bigint"),
-        }
-    )
+    totals = {
+        "n_tokens": F.col("n_tokens").cast("bigint") + 1,
+        "n_known": F.col("n_known").cast("bigint") + int(n_ends > 0),
+        "train_tokens": F.lit(n_tokens).cast("bigint"),
+        "base_score": F.col("base_score") + math.log10((n_ends + SMOOTHING) / mass),
+    }
+    return TermTable(split_words, words.withColumns(values), list(values)), totals
 
 
 def score_documents(
@@ -57,21 +56,20 @@ def score_documents(
       ``depth`` bytes, and bits_per_byte, that code length per symbol.
 
     A null or empty text is its end alone, and a text of any length is scored whole. A row whose
-    ``held_out`` is null is held out. Without training rows, every bit has even odds. Rows equal in
-    id and text all count in training but are reported once. Other columns are ignored, and no rows
-    give no rows.
+    ``held_out`` is null is held out. Without training rows, every bit has even odds. Every row
+    counts and gets a row, also a repeated one or one without an id. Other columns are ignored, and
+    no rows give no rows.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between {SUBTREE_DEPTH} and {MAX_DEPTH}")
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
-    texts = docs.select("doc_id", held_out, whole_text()).withColumn("version", F.xxhash64("text"))
-    halves = _unigram_scores(texts, broadcast_bytes).unionByName(
-        _context_tree_scores(texts, depth, broadcast_bytes), allowMissingColumns=True
-    )
-    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    code_length = -F.max("score") * math.log2(10) / F.max("n_symbols")
-    return (
-        halves.groupBy("doc_id", "held_out", "version")
-        .agg(*(F.max(name).alias(name) for name in figures), code_length.alias("bits_per_byte"))
-        .drop("version")
+    texts = docs.select("doc_id", held_out, whole_text())
+    words, totals = _unigram_model(texts)
+    sums = sum_over_terms(texts, [words, _context_tree_model(texts, depth)], broadcast_bytes)
+    return sums.select(
+        "doc_id",
+        "held_out",
+        *(total.alias(name) for name, total in totals.items()),
+        "score",
+        (-F.col("score") * math.log2(10) / F.col("n_symbols")).alias("bits_per_byte"),
     )

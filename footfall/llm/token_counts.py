@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.tasks import map_texts, whole_text
 from footfall.llm.tokenizer import load_tokenizer, read_definition
-from footfall.llm.vocabulary import BROADCAST_BYTES, count_terms, sum_over_terms
+from footfall.llm.vocabulary import BROADCAST_BYTES, TermTable, count_terms, sum_over_terms
 from footfall.storage.scratch import materialize
 
 
@@ -17,9 +17,9 @@ def count_tokens(
     Each distinct pre-token of the corpus is cut into pieces once. The numbers of pieces are joined
     with each document's pre-token frequencies and summed. A special string in a text is one token.
 
-    A null or empty text has no tokens, and a text of any length is counted whole. Rows equal in id
-    and text are reported once, and a null id is an id like any other. Other columns are ignored,
-    and no rows give no rows.
+    A null or empty text has no tokens, and a text of any length is counted whole. Every row gets a
+    row, also a repeated one or one without an id. Other columns are ignored, and no rows give no
+    rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
@@ -30,7 +30,7 @@ def count_tokens(
         pieces = load_tokenizer(definition.value).count_pieces(chunk["text"])
         return chunk["text"], chunk["occurrences"], pieces
 
-    texts = docs.select("doc_id", whole_text()).withColumn("version", F.xxhash64("text"))
+    texts = docs.select("doc_id", whole_text())
     distinct = count_terms(texts, pre_tokens, "binary", F.lit(True))
     pieces = map_texts(
         distinct.select(F.col("term").alias("text"), "occurrences"),
@@ -38,5 +38,6 @@ def count_tokens(
         "term binary, occurrences bigint, n_tokens bigint",
     )
     pieces = materialize(pieces).withColumn("n_bytes", F.octet_length("term").cast("bigint"))
-    sums = sum_over_terms(texts, pre_tokens, pieces, ["n_bytes", "n_tokens"], broadcast_bytes)
+    table = TermTable(pre_tokens, pieces, ["n_bytes", "n_tokens"])
+    sums = sum_over_terms(texts, [table], broadcast_bytes)
     return sums.select("doc_id", F.col("n_bytes").cast("bigint"), F.col("n_tokens").cast("bigint"))

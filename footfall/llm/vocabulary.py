@@ -5,6 +5,7 @@ depends on the term alone is done once, on the table, however often the term occ
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from footfall.llm.arrays import bounds_of, lists, row_counts, row_sums, tally
+from footfall.llm.arrays import bounds_of, lists, owners_of, row_counts, row_sums, tally
 from footfall.llm.tasks import map_partitions, map_texts, store_large_values, text_chunks
 from footfall.llm.terms import Terms
 
@@ -23,6 +24,21 @@ BROADCAST_BYTES = 8 * 2**20
 _PENDING_TERMS = 600_000
 
 
+@dataclass(frozen=True)
+class TermTable:
+    """What is known of every term of a corpus.
+
+    Attributes:
+        split: Cuts texts into these terms.
+        rows: A materialized table with each ``term``, its ``occurrences`` and its values.
+        values: The columns that are to be summed over the terms of a text.
+    """
+
+    split: Splitter
+    rows: DataFrame
+    values: Sequence[str]
+
+
 def count_terms(texts: DataFrame, split: Splitter, term_type: str, marked: Column) -> DataFrame:
     """Each distinct ``term``, with its ``occurrences`` in all texts and in the ``marked`` ones."""
 
@@ -58,71 +74,74 @@ def count_terms(texts: DataFrame, split: Splitter, term_type: str, marked: Colum
     )
 
 
-def _frequent_terms(table: DataFrame, values: Sequence[str], max_bytes: int) -> pa.Table:
-    """The most frequent rows of a table of terms, as many as measure ``max_bytes`` at most."""
-    is_text = isinstance(table.schema["term"].dataType, BinaryType)
-    size = (F.octet_length("term") if is_text else F.lit(0)) + 8 * (1 + len(values))
+def _frequent_terms(table: TermTable, max_bytes: int) -> pa.Table:
+    """The most frequent terms with their values, as many as measure ``max_bytes`` at most."""
+    is_text = isinstance(table.rows.schema["term"].dataType, BinaryType)
+    size = (F.octet_length("term") if is_text else F.lit(0)) + 8 * (1 + len(table.values))
     grade = F.floor(8 * F.log2("occurrences"))
     # A 64-bit count falls into one of about 500 grades.
-    histogram = table.groupBy(grade).agg(F.sum(size)).collect()
+    histogram = table.rows.groupBy(grade).agg(F.sum(size)).collect()
     wanted, total = F.lit(False), 0
     for least, grade_bytes in sorted(histogram, reverse=True):
         total += grade_bytes
         if total > max_bytes:
             break
         wanted = grade >= least
-    return table.where(wanted).select("term", *values).toArrow().combine_chunks()
+    return table.rows.where(wanted).select("term", *table.values).toArrow().combine_chunks()
+
+
+def _sum_frequent(terms: Terms, frequent: pa.Table) -> list:
+    """Per text: the sum of each value over its frequent terms, and then a tally of its others."""
+    places = pc.index_in(terms.vocabulary.cast(frequent["term"].type), frequent["term"])
+    sums = [
+        row_sums(values.take(places).fill_null(0).to_numpy()[terms.codes], terms.bounds)
+        for values in frequent.drop_columns("term").columns
+    ]
+    is_rare = places.is_null().to_numpy(zero_copy_only=False)[terms.codes]
+    owners = owners_of(bounds_of(row_counts(is_rare, terms.bounds)))
+    codes, counts, bounds = tally(owners, terms.codes[is_rare], len(terms.lengths))
+    entries = pa.StructArray.from_arrays([terms.vocabulary.take(codes), counts], ["term", "n"])
+    return [*sums, lists(entries, bounds)]
 
 
 def sum_over_terms(
-    texts: DataFrame,
-    split: Splitter,
-    table: DataFrame,
-    values: Sequence[str],
-    broadcast_bytes: int = BROADCAST_BYTES,
+    texts: DataFrame, tables: Sequence[TermTable], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join each text's term frequencies with ``table``, and sum its ``values`` as doubles.
+    """Join each text's term frequencies with each table, and sum the tables' values as doubles.
 
-    ``table`` must be materialized and have a ``term`` and its ``occurrences`` for every term of the
-    texts. Its most frequent rows, up to ``broadcast_bytes``, are joined where the texts lie. Only
-    rare terms are shuffled, so that join has no hot key. The sums do not depend on the limit.
+    The texts are read once. A table's most frequent rows, up to ``broadcast_bytes``, are joined
+    where the texts lie. Only rare terms are shuffled, each with the number of its row, so that join
+    has no hot key. The sums do not depend on the limit.
 
-    All columns of ``texts`` but ``text`` must identify a text, and are returned. Repeated rows are
-    reported once.
+    Every row of ``texts`` gets a row, which has the sums in the place of ``text``.
     """
-    keys = [name for name in texts.columns if name != "text"]
+    carried = [name for name in texts.columns if name != "text"]
+    values = [name for table in tables for name in table.values]
+    splitters = [table.split for table in tables]
     shared = texts.sparkSession.sparkContext.broadcast(
-        _frequent_terms(table, values, broadcast_bytes)
+        [_frequent_terms(table, broadcast_bytes) for table in tables]
     )
 
-    def sum_frequent(chunk):
-        frequent, terms = shared.value, split(chunk["text"])
-        places = pc.index_in(terms.vocabulary.cast(frequent["term"].type), frequent["term"])
-        sums = [
-            row_sums(frequent[name].take(places).fill_null(0).to_numpy()[terms.codes], terms.bounds)
-            for name in values
-        ]
-        is_rare = places.is_null().to_numpy(zero_copy_only=False)[terms.codes]
-        rare = Terms(
-            terms.vocabulary, terms.codes[is_rare], bounds_of(row_counts(is_rare, terms.bounds))
-        )
-        codes, counts, bounds = tally(rare.owners, rare.codes, len(chunk))
-        entries = pa.StructArray.from_arrays([rare.vocabulary.take(codes), counts], ["term", "n"])
-        return *(chunk[key] for key in keys), *sums, lists(entries, bounds)
-
-    term_type = table.schema["term"].dataType.simpleString()
-    fields = [f"{name} {kind}" for name, kind in texts.select(*keys).dtypes]
-    fields += [f"{name} double" for name in values]
-    fields += [f"rare array<struct<term: {term_type}, n: int>>"]
-    partial = store_large_values(map_texts(texts, sum_frequent, ", ".join(fields)))
-
-    rare_parts = (
-        partial.select(*keys, F.inline("rare"))
-        .join(table, "term")
-        .select(*keys, *((F.col(name) * F.col("n")).alias(name) for name in values))
-    )
-    parts = partial.select(*keys, *values, F.lit(1).alias("copies")).unionByName(
-        rare_parts.withColumn("copies", F.lit(0))
-    )
-    per_copy = ((F.sum(name) / F.sum("copies")).alias(name) for name in values)
-    return parts.groupBy(*keys).agg(*per_copy)
+    def sum_chunk(chunk):
+        columns = [chunk[name] for name in carried]
+        for split, frequent in zip(splitters, shared.value):
+            columns += _sum_frequent(split(chunk["text"]), frequent)
+        return columns
+
+    fields = [f"{name} {kind}" for name, kind in texts.select(*carried).dtypes]
+    for number, table in enumerate(tables):
+        term_type = table.rows.schema["term"].dataType.simpleString()
+        fields += [f"{name} double" for name in table.values]
+        fields += [f"rare_{number} array<struct<term: {term_type}, n: int>>"]
+    summed = map_texts(texts, sum_chunk, ", ".join(fields))
+    # Once stored, the row numbers stay the same when a later task runs again.
+    partial = store_large_values(summed.withColumn("row", F.monotonically_increasing_id()))
+
+    parts = partial.select("row", *carried, *values)
+    for number, table in enumerate(tables):
+        rare = partial.select("row", F.inline(f"rare_{number}")).join(table.rows, "term")
+        weighted = ((F.col(name) * F.col("n")).alias(name) for name in table.values)
+        parts = parts.unionByName(rare.select("row", *weighted), allowMissingColumns=True)
+    kept = (F.first(name, ignorenulls=True).alias(name) for name in carried)
+    sums = (F.sum(name).alias(name) for name in values)
+    return parts.groupBy("row").agg(*kept, *sums).drop("row")

@@ -59,7 +59,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = score_documents(docs, F.col("doc_id") == 70, broadcast_bytes=50_000)
     training = tokens_of(text for doc_id, text in odd_rows() if doc_id not in (70, None))
-    expected = [(own, *models.unigram_scores(training, text)) for own, text in set(odd_rows())]
+    expected = [(own, *models.unigram_scores(training, text)) for own, text in odd_rows()]
     expected.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     rows = rows_of(found, "doc_id", *BASE, "score")
     assert [row[:4] for row in rows] == [row[:4] for row in expected]

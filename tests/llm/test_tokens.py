@@ -63,7 +63,7 @@ def test_counts_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, ids_of, br
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = rows_of(count_tokens(docs, broadcast_bytes=broadcast_bytes))
     assert Counter(found) == Counter(
-        (doc_id, len((text or "").encode()), len(ids_of(text))) for doc_id, text in set(odd_rows())
+        (doc_id, len((text or "").encode()), len(ids_of(text))) for doc_id, text in odd_rows()
     )
 
 
