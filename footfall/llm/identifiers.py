@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.llm.dates import DATE_SHAPE, date_pseudonym
 from footfall.llm.feistel import Feistel, let
 
-# Dates from 1900 to 2099 are 73,049 days, which is the product of these two radices.
-_FIRST_DAY = "1900-01-01"
-_DAY_RADICES = [17, 4297]
+_WORD_START = r"(?<![\p{L}\d])"
+_WORD_END = r"(?![\p{L}\d])"
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,20 @@ class Kind:
         pseudonym: Gives the pseudonym of a value, or null if the value fails its validation.
         before: What must hold of the text before a value, beyond its not being part of a word.
         after: Likewise, of the text after it.
+        glued: What may follow a value directly although it starts with a letter.
     """
 
     shape: str
     pseudonym: Callable[[Column, Feistel], Column]
     before: str = ""
     after: str = ""
+    glued: str = ""
+
+    @property
+    def in_context(self) -> str:
+        """The pattern of a value that does not run on into a word."""
+        end = rf"(?:(?={self.glued})|{_WORD_END})" if self.glued else _WORD_END
+        return f"{self.before}(?:{self.shape}){self.after}{end}"
 
 
 def _matches(value: Column, pattern: str) -> Column:
@@ -69,9 +77,10 @@ def _first_range(number: Column, *ranges: range) -> Column:
     return F.coalesce(*choices)
 
 
-def _permute_characters(text: Column, cipher: Feistel, tweak: str) -> Column:
+def _permute_characters(text: Column, cipher: Feistel, tweak: str, letters: int = 26) -> Column:
     """Permute ASCII digits, capitals and small letters among their own, and keep all else."""
-    classes = [range(ord(first), ord(last) + 1) for first, last in ("09", "AZ", "az")]
+    sizes = {"0": 10, "A": letters, "a": letters}
+    classes = [range(ord(first), ord(first) + size) for first, size in sizes.items()]
     codes = F.transform(_matches(text, r"\p{Alnum}"), lambda letter: F.ascii(letter))
     moved = _permute_ranges(codes, lambda code, _: _first_range(code, *classes), cipher, tweak)
     return refill(text, r"\p{Alnum}", F.transform(moved, lambda code: F.char(code)))
@@ -143,6 +152,15 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, refill(value, r"\d+", moved))
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """The first group, which tells a global address from a local one, stays."""
+    groups, gaps = (F.regexp_count(value, F.lit(pattern)) for pattern in (r"\w+", "::"))
+    replaced = _change_middle(
+        value, r"(\w+)(.*)()", lambda rest: _permute_characters(rest, cipher, "ipv6", letters=6)
+    )
+    return F.when(gaps == (groups < 8).cast("int"), replaced)
+
+
 def _social_security(value: Column, cipher: Feistel) -> Column:
     """No part may be zero, and the area may be neither 666 nor above 899."""
 
@@ -159,27 +177,6 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
     return let(_numbers(value, r"\d+"), replace)
 
 
-def _date(value: Column, cipher: Feistel) -> Column:
-    """A day gets the same pseudonym in each of its three spellings."""
-    first_day, size = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
-    iso = F.regexp_replace(value, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
-    iso = F.regexp_replace(iso, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    spelling = (
-        F.when(value.contains("."), "$3.$2.$1")
-        .when(value.contains("/"), "$2/$3/$1")
-        .otherwise("$1-$2-$3")
-    )
-
-    def replace(day: Column) -> Column:
-        halves = F.array(F.floor(day / size), day % size)
-        moved = cipher.permute(halves, F.lit(_DAY_RADICES), "date")
-        date = let(moved, lambda digits: F.date_add(first_day, digits[0] * size + digits[1]))
-        written = F.regexp_replace(date.cast("string"), r"(\d+)-(\d+)-(\d+)", spelling)
-        return F.when(day.isNotNull(), written)
-
-    return let(F.datediff(iso.try_cast("date"), first_day), replace)
-
-
 def _phone(value: Column, cipher: Feistel) -> Column:
     """The country code stays, and a number gets the same pseudonym with or without it.
 
@@ -198,7 +195,6 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, 15), replaced)
 
 
-_YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 # Words that announce a credential.
 _LABELS = "password|passwd|secret|token|api_key|api-key|apikey"
@@ -222,10 +218,16 @@ KINDS = {
     "ip_address": Kind(
         rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address, before=r"(?<!\d\.)", after=r"(?!\.\d)"
     ),
+    "ipv6_address": Kind(
+        r"(?:[23]\p{XDigit}|[fF][c-eC-E])\p{XDigit}{2}(?:::?\p{XDigit}{1,4}){1,7}",
+        _ipv6_address,
+        before=r"(?<!\p{XDigit}{4}:)",
+        after=r"(?!::?\p{XDigit})",
+    ),
     "social_security": Kind(
         r"\d{3}-\d\d-\d{4}", _social_security, before=r"(?<!\d-)", after=r"(?!-\d)"
     ),
-    "date": Kind(rf"{_YEAR}-\d\d-\d\d|\d\d\.\d\d\.{_YEAR}|\d\d/\d\d/{_YEAR}", _date),
+    "date": Kind(DATE_SHAPE, date_pseudonym, glued=r"T\d\d:"),
     "phone": Kind(
         r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|[2-9]\d\d[ .-]\d{3}[.-])\d{4}"
         r"|\+1(?:[ .-]?\d){10}|\+[2-9]\d{0,2}(?: \(\d{1,4}\))?(?:[ .-]?\d){5,12}",
@@ -233,8 +235,6 @@ KINDS = {
     ),
 }
 
-PATTERN = r"(?<![\p{{L}}\d])(?:{})(?![\p{{L}}\d])".format(
-    "|".join(f"{kind.before}(?:{kind.shape}){kind.after}" for kind in KINDS.values())
-)
+PATTERN = "{}(?:{})".format(_WORD_START, "|".join(kind.in_context for kind in KINDS.values()))
 # Every value holds one of these, and most prose holds none.
 HINT = r"[\d@=:_]|A[KS]IA"

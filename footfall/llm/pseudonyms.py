@@ -53,10 +53,10 @@ def _rewrite(text: Column, cipher: Feistel) -> Column:
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """The doc_id, the new text, n_replaced and the replaced kinds of each row of ``docs``.
 
-    Replaced are e-mail addresses, credentials, IBANs, card numbers, IPv4 addresses, US social
+    Replaced are e-mail addresses, credentials, IBANs, card numbers, IP addresses, US social
     security numbers, dates and phone numbers. One that fails its checksum or range is left alone.
-    Only ASCII letters and digits change, and the text keeps its length. Whoever knows ``secret``,
-    or can read the query's plan, can undo this.
+    A pseudonym is as long as its value, so all other text keeps its place. Whoever knows
+    ``secret``, or can read the query's plan, can undo this.
 
     A null text stays null, an empty one stays empty, and a text of any length is searched whole.
     Every row gets a row, also a repeated one or one without an id. Other columns are ignored, and
