@@ -20,36 +20,41 @@ _MUCH_LARGER = 4
 
 
 class _Commit(NamedTuple):
-    """One write, as recorded in the name of its folder. Names sort by version."""
+    """One write, as recorded in the name of its folder. Names sort by version.
+
+    It stands for all versions from ``since`` to its own. A snapshot does so from the first.
+    """
 
     version: int
-    is_snapshot: bool
+    since: int
     position: int | None
 
     @property
     def name(self) -> str:
-        kind = "snapshot" if self.is_snapshot else "changes"
+        kind = "changes" if self.since == self.version else f"since{self.since}"
         position = "" if self.position is None else f"_{self.position}"
-        return f"commit={self.version:012d}_{kind}{position}"
+        return f"commit={self.version:012d}_{kind if self.since else 'snapshot'}{position}"
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
         version, kind, *position = name.removeprefix("commit=").split("_")
-        return cls(int(version), kind == "snapshot", int(position[0]) if position else None)
+        since = {"snapshot": 0, "changes": version}.get(kind, kind.removeprefix("since"))
+        return cls(int(version), int(since), int(position[0]) if position else None)
 
 
 class KeyedTable:
     """A table with one row per key.
 
-    An upsert writes only its own rows, and a read takes the newest row of each key. Every
-    ``compact_after`` writes the changes are folded into a snapshot, which keeps reads cheap.
+    An upsert writes only its own rows, and a read takes the newest row of each key. Once there are
+    more than ``compact_after`` writes to read, the latest are folded into one. A much larger one
+    before them is left alone, so the cost follows the changes rather than the size of the table.
     Filters on key columns skip folders by ``partition_by``, and parts of files by ``sort_by``.
 
     A write may carry a ``position``: a rising number, such as a micro-batch id or a load day. It
     is skipped if the table has already reached that position, so retries are harmless.
 
     One process writes, and any number may read. The writer removes superseded folders that it
-    wrote itself, one snapshot late, so that running readers can finish.
+    wrote itself, one compaction late, so that running readers can finish.
     """
 
     def __init__(
@@ -114,12 +119,12 @@ class KeyedTable:
             reached = self._position(commits)
             if position is not None and reached is not None and position <= reached:
                 return
-            self._commit(partial(self._publish, rows), commits, False, position)
+            self._commit(partial(self._publish, rows), commits, position=position)
 
     def adopt(self, files: Folder) -> None:
         """Upsert by moving in files that this run has just written, with ``is_deleted``."""
         with self._lock:
-            self._commit(files.move_to, self._live_commits(), False, None)
+            self._commit(files.move_to, self._live_commits())
 
     def delete(self, rows: DataFrame) -> None:
         """Delete the keys of ``rows``."""
@@ -135,18 +140,20 @@ class KeyedTable:
         """Swap the whole content for ``rows`` in one step."""
         write = partial(self._publish, rows.withColumn(DELETED, F.lit(False)))
         with self._lock:
-            self._commit(write, self._live_commits(), True, None)
+            self._commit(write, self._live_commits(), since=0)
 
     def clear(self) -> None:
         """Delete all rows in one step, without a Spark job."""
         with self._lock:
-            self._commit(Folder.create, self._live_commits(), True, None)
+            self._commit(Folder.create, self._live_commits(), since=0)
 
     def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
-        commits = [_Commit.parse(name) for name in self.folder.names("commit=")]
-        base = max((commit.version for commit in commits if commit.is_snapshot), default=0)
-        return [commit for commit in commits if commit.version >= base]
+        """The latest snapshot, and the changes after it that no later commit stands for."""
+        live: list[_Commit] = []
+        for commit in map(_Commit.parse, reversed(self.folder.names("commit="))):
+            if not live or commit.version < live[-1].since:
+                live.append(commit)
+        return live[::-1]
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType(list(self._change_schema)).add("commit", "string")
@@ -181,16 +188,29 @@ class KeyedTable:
         self,
         make: Callable[[Folder], object],
         live: list[_Commit],
-        is_snapshot: bool,
-        position: int | None,
+        since: int | None = None,
+        position: int | None = None,
     ) -> None:
         version = live[-1].version + 1 if live else 0
+        since = version if since is None else since
         position = self._position(live) if position is None else position
-        target = self.folder / _Commit(version, is_snapshot or not live, position).name
+        target = self.folder / _Commit(version, since, position).name
         make(target)
         self._written[version] = OwnFolder(target.spark, target.path)
-        if is_snapshot and live:
-            for superseded in [old for old in self._written if old < live[0].version]:
+        if since < version:
+            readable = {version, *(commit.version for commit in live)}
+            for superseded in sorted(self._written.keys() - readable):
                 self._written.pop(superseded).remove()
         elif len(live) >= self.compact_after:
+            self._compact()
+
+    def _compact(self) -> None:
+        live = self._live_commits()
+        sizes, first = [self._size_bytes([commit]) for commit in live], 0
+        while first < len(live) - 2 and sizes[first] >= _MUCH_LARGER * sum(sizes[first + 1 :]):
+            first += 1
+        if first == 0:
             self.replace(self.read())
+        else:
+            changes = self._newest_changes(self._rows(live[first:]))
+            self._commit(partial(self._publish, changes), live, since=live[first].since)

@@ -95,6 +95,33 @@ def test_small_changes_to_a_large_table_give_the_same_rows(spark, folder, pairs)
     assert rows_of(table.read().where("value > 0")) == [("5", 2), (None, 1)]
 
 
+def test_a_large_table_is_rewritten_only_once_its_changes_are_large(spark, folder, pairs):
+    def numbered(value):
+        name = F.col("id").cast("string").alias("name")
+        return spark.range(0, 50_000, 1, 1).select(name, F.lit(value).alias("value"))
+
+    def snapshots():
+        return [name for name in folder.names("commit") if "snapshot" in name]
+
+    table = KeyedTable(folder, SCHEMA, ["name"], compact_after=3)
+    table.upsert(numbered(0))
+    first, start = snapshots(), table.version()
+    table.delete(pairs(**{"7": None}))
+    for position in range(1, 9):
+        table.upsert(pairs(**{"a": position, f"b{position % 3}": position}), position)
+    assert snapshots() == first and len(folder.names("commit")) <= 6
+
+    expected = [("a", 8), ("b0", 6), ("b1", 7), ("b2", 8)]
+    reopened = KeyedTable(folder, SCHEMA, ["name"], compact_after=2)
+    assert (reopened.position(), reopened.read().count()) == (8, 50_003)
+    assert rows_of(reopened.read().where("value > 0 OR name = '7'")) == expected
+    assert rows_of(reopened.changes_after(start), "name", "value") == [("7", None), *expected]
+
+    reopened.upsert(numbered(-1))
+    assert len(snapshots()) == 2
+    assert rows_of(reopened.read().where("value >= 0")) == expected
+
+
 def test_a_position_is_applied_once_also_after_compaction_and_restart(folder, pairs):
     for position in [-1, 0, 1, 2, 2, 0]:
         table = KeyedTable(folder, SCHEMA, ["name"], compact_after=2)
