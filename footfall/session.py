@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
+
 
 def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The library also works in any session that the caller brings."""
@@ -36,3 +39,21 @@ def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+@contextmanager
+def size_at_most(spark: SparkSession, key: str, most_bytes: int) -> Iterator[None]:
+    """Lower an option that holds a size for the length of a block, unless it is low enough."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    if int(number) * 1024 ** _SIZE_UNITS.index(unit) <= most_bytes:
+        yield
+        return
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, str(most_bytes))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, chosen)

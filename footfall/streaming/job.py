@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.replay import visit_time
+from footfall.sources.shares import small_shares
 from footfall.sources.tables import PAGE_VISITS
 from footfall.storage.folder import Folder
 from footfall.streaming.group import QueryGroup
@@ -50,8 +51,10 @@ class StreamJob(ABC):
 
     def steps(self, deliveries: Iterator[DataFrame]) -> Iterator[None]:
         """Like ``replay``, but pauses whenever the job has caught up."""
-        with QueryGroup() as group:
-            start_queries(self.sinks(next(deliveries)), self.folder, group, WITHOUT_PAUSE)
+        sinks = self.sinks(next(deliveries))
+        # A file stream asks the caller's session, not its query's copy, how to split each batch.
+        with small_shares(self.folder.spark), QueryGroup() as group:
+            start_queries(sinks, self.folder, group, WITHOUT_PAUSE)
             while True:
                 group.catch_up()
                 yield
