@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.epoch import EARLIEST_MS, floor_to, period_no, to_epoch_ms
 from footfall.settings import DAY_MS, DEFAULTS, SECOND_MS, Settings
+from footfall.sources.shares import small_files, splits_into_small_shares
 from footfall.sources.tables import PAGE_VISITS, TOPIC_LINES, Table
 from footfall.storage.folder import Folder
 
@@ -88,7 +89,7 @@ def cut(
     assigned = sliced.select(*rows.columns, delivery)
     if source.size_bytes() > GATHER_ABOVE_BYTES:
         assigned = assigned.hint("rebalance", "delivery")
-    waiting.publish(assigned, ["delivery"])
+    waiting.publish(assigned, ["delivery"], small_files())
 
 
 def waiting_deliveries(waiting: Folder) -> list[tuple[int, int, str]]:
@@ -100,9 +101,9 @@ def waiting_deliveries(waiting: Folder) -> list[tuple[int, int, str]]:
 def _in_order(
     table: Table, time: Column, source: Folder, work: Folder, settings: Settings, at_least: int
 ) -> Iterator[DataFrame]:
-    """A table that fits into one delivery is streamed where it lies."""
+    """A table that fits into one delivery is streamed where it lies, if its files split well."""
     count = slice_count(source, settings, at_least)
-    if count == 1 and not work.exists():
+    if count == 1 and not work.exists() and splits_into_small_shares(table.read_below(source)):
         return iter([table.stream(source)])
     return _deliver(table, work, partial(cut, table, source, time=time, count=count, step_ms=None))
 

@@ -6,13 +6,30 @@ takes about 25 times its size in Parquet, so Spark's usual share of 128 MB would
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.session import size_at_most
 
 SHARE_BYTES = 16 * 2**20
+SHARE_ROWS = 4_000_000
+
+# Spark counts 4 MB for opening a file, however well its rows are compressed.
+_FILES_PER_SHARE = 4
 
 
 def small_shares(spark: SparkSession) -> AbstractContextManager[None]:
     """Spread the files that are read during a block over tasks of at most ``SHARE_BYTES``."""
     return size_at_most(spark, "spark.sql.files.maxPartitionBytes", SHARE_BYTES)
+
+
+def splits_into_small_shares(stored: DataFrame) -> bool:
+    """Whether no task would read over ``SHARE_ROWS``. One row group cannot be split among tasks."""
+    shares = stored.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    with small_shares(stored.sparkSession):
+        return shares.where(F.col("count") > SHARE_ROWS).isEmpty()
+
+
+def small_files() -> dict[str, str]:
+    """The options with which a writer makes files that split into small shares."""
+    return {"maxRecordsPerFile": str(SHARE_ROWS // _FILES_PER_SHARE)}

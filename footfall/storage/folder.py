@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,16 +86,22 @@ class Folder:
         """The Parquet table at this path."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+    def publish(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> OwnFolder:
         """Write ``rows`` as a new table that appears whole or not at all.
 
         The files go to a hidden sibling, which is then renamed. A write that dies half-way leaves
         nothing that a reader would pick up, and existing data is never overwritten.
+        ``options`` go to the Parquet writer.
         """
         if self.exists():
             raise FileExistsError(self.path)
         with self.parent.draft() as draft:
-            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(draft.path)
             draft.move_to(self)
         return OwnFolder(self.spark, self.path)
 

@@ -18,6 +18,7 @@ from footfall.functions.lines import line_defect
 from footfall.operators.clicks import parsed_lines
 from footfall.settings import Settings
 from footfall.sources import replay
+from footfall.sources.shares import small_files
 from footfall.sources.tables import TOPIC_LINES, Table
 from footfall.storage.folder import Folder, OwnFolder
 from footfall.streaming.clock import NEAR_MS, Clock
@@ -101,7 +102,7 @@ class Intake:
 
     def _store(self, rows: DataFrame, batch_id: int, work: Folder) -> Folder:
         """Write a micro-batch somewhere below ``work``, as the job is to get it."""
-        rows.write.parquet((work / "rows").path)
+        rows.write.options(**small_files()).parquet((work / "rows").path)
         return work / "rows"
 
     def _land(self, rows: DataFrame, batch_id: int, at_least: int) -> None:
@@ -168,7 +169,7 @@ class LineIntake(Intake):
             *self._columns,
             F.when(event_ms.isNull(), F.struct(*rows.columns)).alias("record"),
             route.otherwise("distant").alias("route"),
-        ).write.partitionBy("route").parquet(routed.path)
+        ).write.options(**small_files()).partitionBy("route").parquet(routed.path)
 
         malformed, quarantined = routed / "route=malformed", self._quarantine / f"batch={batch_id}"
         if malformed.exists() and not quarantined.exists():

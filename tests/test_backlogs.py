@@ -4,11 +4,13 @@ import pytest
 
 from footfall.plans import streams_sql
 from footfall.plans.inputs import boards_by_user_id
+from footfall.sources import shares
 from footfall.sources.replay import visits_in_event_order
 from footfall.sources.tables import PAGE_VISITS
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
 from footfall.streaming.consumer import ExpiringBoards
+from footfall.streaming.feeds import SessionFeed
 from tests.helpers import assert_matches_sql, visit, write_rows, write_tables
 
 SHARE_OPTION = "spark.sql.files.maxPartitionBytes"
@@ -59,3 +61,22 @@ def test_only_a_smaller_share_of_the_caller_applies_to_a_job(folder, backlog, ch
     job = ExpiringBoards(folder / "job", BoardStore(folder / "store"))
     assert reading_tasks(job, backlog) == tasks
     assert folder.spark.conf.get(SHARE_OPTION) == chosen
+
+
+@pytest.mark.parametrize("is_landed", [False, True])
+def test_sessions_spread_one_large_row_group_over_tasks(folder, data_dir, monkeypatch, is_landed):
+    monkeypatch.setattr(shares, "SHARE_ROWS", len(VISITS) // 3)
+    job, source = SessionFeed(folder / "job"), PAGE_VISITS.locate(folder.spark, data_dir)
+    if is_landed:
+        deliveries = job.intake.deliveries(PAGE_VISITS.stream(source))
+    else:
+        deliveries = visits_in_event_order(source, folder / "replay")
+    assert reading_tasks(job, deliveries) == 3
+    assert_matches_sql(job.output(), data_dir, streams_sql.CLOSED_SESSIONS)
+
+
+def test_sessions_read_small_files_in_small_tasks_without_a_copy(folder, backlog, data_dir):
+    job = SessionFeed(folder / "job")
+    assert reading_tasks(job, backlog) == FILES // 4
+    assert not (folder / "replay").exists()
+    assert_matches_sql(job.output(), data_dir, streams_sql.CLOSED_SESSIONS)
