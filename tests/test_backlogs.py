@@ -9,9 +9,9 @@ from footfall.sources.replay import visits_in_event_order
 from footfall.sources.tables import PAGE_VISITS
 from footfall.storage.board_store import BoardStore
 from footfall.storage.folder import Folder
-from footfall.streaming.consumer import ExpiringBoards
+from footfall.streaming.consumer import DailyBoards, ExpiringBoards
 from footfall.streaming.feeds import SessionFeed
-from tests.helpers import assert_matches_sql, visit, write_rows, write_tables
+from tests.helpers import assert_matches_sql, rows_of, visit, write_rows, write_tables
 
 SHARE_OPTION = "spark.sql.files.maxPartitionBytes"
 FILES = 24
@@ -80,3 +80,11 @@ def test_sessions_read_small_files_in_small_tasks_without_a_copy(folder, backlog
     assert reading_tasks(job, backlog) == FILES // 4
     assert not (folder / "replay").exists()
     assert_matches_sql(job.output(), data_dir, streams_sql.CLOSED_SESSIONS)
+
+
+def test_daily_boards_spread_a_backlog_over_small_tasks(folder, backlog):
+    days = []
+    job = DailyBoards(folder / "job", BoardStore(folder / "store"), days.append)
+    assert reading_tasks(job, backlog) == FILES // 4
+    assert days == [0]
+    assert rows_of(job.store.boards()) == [("engagement", str(user), 45_000) for user in range(7)]
