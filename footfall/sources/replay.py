@@ -85,7 +85,7 @@ def cut(
         splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
         sliced = Bucketizer(splits=splits, inputCol="time", outputCol="slice").transform(timed)
     step = F.lit(0) if step_ms is None else period_no(time, step_ms)
-    delivery = F.format_string("%d_%d", step, F.col("slice").cast("int")).alias("delivery")
+    delivery = F.concat_ws("_", step, F.col("slice").cast("int")).alias("delivery")
     assigned = sliced.select(*rows.columns, delivery)
     if source.size_bytes() > GATHER_ABOVE_BYTES:
         assigned = assigned.hint("rebalance", "delivery")

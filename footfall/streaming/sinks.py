@@ -19,6 +19,10 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Looking up a user's sessions steps over every deleted key up to the next open session, and a
+    # backlog deletes nearly all keys. Compaction drops them, but runs only along with a snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
     # Clicks are merged into sessions before the shuffle, which tames hot users.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -88,3 +88,16 @@ def test_daily_boards_spread_a_backlog_over_small_tasks(folder, backlog):
     assert reading_tasks(job, backlog) == FILES // 4
     assert days == [0]
     assert rows_of(job.store.boards()) == [("engagement", str(user), 45_000) for user in range(7)]
+
+
+def test_closed_sessions_leave_nothing_in_the_state_for_lookups_to_step_over(folder, tmp_path):
+    visits = [visit(user, user) for user in range(5_000)] + [visit(0, 200_000)]
+    source = PAGE_VISITS.locate(folder.spark, write_tables(tmp_path / "day", page_visits=visits))
+    job = SessionFeed(folder / "job")
+    steps = job.steps(visits_in_event_order(source, folder / "replay"))
+    (batches,) = [folder.spark.streams.active[0].recentProgress for _ in steps]
+    full, left = (
+        batch.stateOperators[0].customMetrics["rocksdbSstFileSize"] for batch in batches[:2]
+    )
+    assert 0 < left < full / 10
+    assert job.output().count() == 5_000
