@@ -2,6 +2,7 @@
 
 To merge sessions before the shuffle, a task holds and sorts all of its clicks. In memory a click
 takes about 25 times its size in Parquet, so Spark's usual share of 128 MB would need gigabytes.
+Bytes do not bound a share if row groups are large or compress well, so its rows are limited too.
 """
 
 from contextlib import AbstractContextManager
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 from footfall.session import size_at_most
 
+# What a task may spend on merging, and about what a click takes in its hash table and its sort.
+_MERGE_MEMORY_BYTES = 256 * 2**20
+_BYTES_PER_CLICK = 256
+
 SHARE_BYTES = 16 * 2**20
-SHARE_ROWS = 4_000_000
+SHARE_ROWS = _MERGE_MEMORY_BYTES // _BYTES_PER_CLICK
 
 # Spark counts 4 MB for opening a file, however well its rows are compressed.
 _FILES_PER_SHARE = 4

@@ -1,6 +1,7 @@
 """A larger backlog makes more tasks, not larger or slower ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.plans import streams_sql
 from footfall.plans.inputs import boards_by_user_id
@@ -90,6 +91,24 @@ def test_daily_boards_spread_a_backlog_over_small_tasks(folder, backlog):
     assert rows_of(job.store.boards()) == [("engagement", str(user), 45_000) for user in range(7)]
 
 
+def test_daily_boards_spread_millions_of_visits_in_one_small_file_over_tasks(folder):
+    number, last = F.col("id"), 3_000_000
+    # Seven users flood for half a minute, and a last visit closes their windows and sessions.
+    event_ms = F.when(number < last, 1_000 + F.floor(number / 100)).otherwise(200_000)
+    time = F.timestamp_millis(event_ms)
+    visits = folder.spark.range(last + 1, numPartitions=1).select(number % 7, time, time)
+    source = (folder / "flood").publish(visits.toDF("user_id", "visited_at", "received_at"))
+    days = []
+    job = DailyBoards(folder / "job", BoardStore(folder / "store"), days.append)
+    assert reading_tasks(job, visits_in_event_order(source, folder / "replay")) == 3
+    assert days == [0]
+    assert rows_of(job.store.boards()) == [
+        (board, str(user), score)
+        for board, score in [("bots", 30_999), ("engagement", 29_999)]
+        for user in range(7)
+    ]
+
+
 def test_closed_sessions_leave_nothing_in_the_state_for_lookups_to_step_over(folder, tmp_path):
     visits = [visit(user, user) for user in range(5_000)] + [visit(0, 200_000)]
     source = PAGE_VISITS.locate(folder.spark, write_tables(tmp_path / "day", page_visits=visits))
