Let each run of shared_store_job read only its own writes

Symptom: shared_store_job read 24.7 million rows for 4.2 million lines, and more with every flush.
Evidence: In the event log, all 1.33 million board writes of a micro-batch were shuffled and stored, then scanned once for each of five runs and once more for the latest time. Only 15,569 of them had not expired by the end of their run.
Fix: The pass that computes the writes now drops the expired ones, files the rest by run and notes the latest time, without a shuffle. stream_current_boards shares that pass.
Effect: at 1 GB of input CPU 1241 -> 1266 s, shuffle 0.94 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.19 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3593 -> 3423 s, shuffle 5.45 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 16.40 -> 7.05 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1062 -> 1092 s, shuffle 0.94 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.19 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -56,21 +56,27 @@ class _TimedBoards(_BoardJob):
 
     @abstractmethod
     def _update(self, writes: DataFrame, now_ms: int) -> None:
-        """Apply the writes that have fallen due, now that the watermark stands at ``now_ms``."""
+        """Apply the writes that have fallen due, now that the watermark stands at ``now_ms``.
+
+        Reading ``writes`` runs the micro-batch. That must be done exactly once, by storing them.
+        """
 
     def _timed_sinks(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
         latest = HandoverTable(self.folder / "latest", "t_out bigint")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            same_write = batch.groupBy("board", "user_key", "score", "written_ms")
-            rows = materialize(same_write.agg(F.max("t_out").alias("t_out")))
+            newest = Observation()
+            observed = batch.observe(newest, F.max("t_out").alias("t_out"))
+            writes = observed.where(F.isnotnull("board"))
             before = latest.read_batch(batch_id - 1)
-            seen_ms = before.agg(F.max("t_out")).first()[0]
-            if seen_ms is not None:
-                now_ms = max(EARLIEST_MS, seen_ms - self.settings.allowed_delay_ms)
-                self._update(rows.where(F.isnotnull("board")), now_ms)
-            times = rows.select("t_out").union(before)
-            latest.append(times.agg(F.max("t_out").alias("t_out")), batch_id)
+            seen_ms = next((row.t_out for row in before.take(1)), None)
+            if seen_ms is None:
+                # Nothing can be due yet, but the clicks must reach the state.
+                materialize(writes)
+            else:
+                self._update(writes, max(EARLIEST_MS, seen_ms - self.settings.allowed_delay_ms))
+            reached = F.greatest(F.max("t_out"), F.lit(newest.get["t_out"]))
+            latest.append(before.agg(reached.alias("t_out")), batch_id)
 
         times = clicks.select(F.col("event_ms").alias("t_out"))
         timed = self._writes(clicks).unionByName(times, allowMissingColumns=True)
@@ -90,7 +96,7 @@ class ExpiringBoards(_TimedBoards):
         if epoch_start != self._cleared_ms:
             self.store.expire(epoch_start)
             self._cleared_ms = epoch_start
-        self.store.record(writes.where(outlasts(epoch_start)))
+        self.store.record(materialize(writes.where(outlasts(epoch_start))))
 
 
 class SharedStoreConsumer(Consumer, _TimedBoards):
@@ -111,23 +117,37 @@ class SharedStoreConsumer(Consumer, _TimedBoards):
 
     def _update(self, writes: DataFrame, now_ms: int) -> None:
         if not self.store.calls.version():
-            self.store.record(writes)
+            self.store.record(materialize(writes))
             return
+        pending = self._pending_runs(now_ms)
+        # Each run reads only its own folder, and a write that has expired already is in none.
+        run_no = F.coalesce(*(F.when(keeps, run.run_no) for run, keeps in pending))
+        kept = writes.withColumn("run_no", run_no).where(F.isnotnull("run_no"))
+        by_run = (scratch_folder(writes.sparkSession, "writes") / "runs").publish(kept, ["run_no"])
+        for run, _ in pending:
+            if run.cleared_ms not in (None, self._cleared_ms):
+                self.store.expire(run.cleared_ms)
+                self._cleared_ms = run.cleared_ms
+            own = by_run / f"run_no={run.run_no}"
+            if own.exists():
+                self.store.record(own.read(writes.schema))
+            if run.flush_id is not None:
+                self.store.reset(run.flush_id)
+
+    def _pending_runs(self, now_ms: int) -> list[tuple[Row, Column]]:
+        """The runs that the store has not ended yet, each with the test for the writes it keeps."""
         applied, written, start_ms = self.store.applied_flushes(), F.col("written_ms"), EARLIEST_MS
+        pending = []
         for run in runs_until(self._schedule.read(), now_ms).toLocalIterator():
             if run.flush_id not in applied:
-                own = writes.where(written >= start_ms)
+                keeps = written >= start_ms
+                if run.flush_id is not None:
+                    keeps &= written < run.flush_ms
                 if run.cleared_ms is not None:
-                    own = own.where(outlasts(run.cleared_ms))
-                    if run.cleared_ms != self._cleared_ms:
-                        self.store.expire(run.cleared_ms)
-                        self._cleared_ms = run.cleared_ms
-                if run.flush_id is None:
-                    self.store.record(own)
-                else:
-                    self.store.record(own.where(written < run.flush_ms))
-                    self.store.reset(run.flush_id)
+                    keeps &= outlasts(run.cleared_ms)
+                pending.append((run, keeps))
             start_ms = run.flush_ms
+        return pending
 
 
 class DailyBoards(_BoardJob):

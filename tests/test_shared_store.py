@@ -13,6 +13,7 @@ from footfall.streaming.sender import keep_expiry_armed
 from tests import brute_force
 from tests.helpers import (
     check_side_by_side,
+    deliver,
     records,
     rows_of,
     sql_rows,
@@ -77,6 +78,43 @@ def test_a_flush_reaches_a_running_consumer_whose_open_windows_keep_their_clicks
     assert spark.streams.active == []
 
 
+def file_calls(store, *calls):
+    rows = [(number, at_ms, command) for number, (at_ms, command) in enumerate(calls)]
+    frame = store.folder.spark.createDataFrame(rows, "command_id long, at_ms long, command string")
+    issued = "timestamp_millis(at_ms) AS issued_at"
+    store.calls.file(frame.selectExpr("command_id", issued, "command"))
+
+
+def test_each_run_reads_only_its_own_writes_that_have_not_expired(spark, folder, monkeypatch):
+    store, scanned = BoardStore(folder / "store"), []
+    record = store.record
+
+    def note_scan(writes):
+        scanned.append(rows_of(spark.read.parquet(*writes.inputFiles()), "user_key"))
+        record(writes)
+
+    monkeypatch.setattr(store, "record", note_scan)
+    file_calls(store, (0, "expire"), (300_000, "flush"), (310_000, "flush"))
+    lines = records(["expired;0", "first;200000", "last;400000", "open;600000"])
+    deliver(SharedStoreConsumer(folder, store), TOPIC_LINES, lines)
+    assert scanned == [[("first",)] * 2, [("last",)] * 2]
+    assert [store.boards(run).count() for run in range(store.run_count())] == [2, 0, 2]
+
+
+@pytest.mark.parametrize("calls", [[], [(None, "flush"), (1, None), (130_000, "flush")]])
+def test_odd_batches_neither_lose_writes_nor_turn_back_the_time(folder, calls):
+    store = BoardStore(folder / "store")
+    if calls:
+        file_calls(store, *calls)
+    # The malformed lines are made up for the test.
+    for lines in ([None], [";0", ";0", "a", "b;60000"], ["late;0"]):
+        deliver(SharedStoreConsumer(folder, store), TOPIC_LINES, records(lines) * 2)
+    assert rows_of(store.boards()) == [("engagement", "", 0), ("viewers", "", 4)]
+    deliver(SharedStoreConsumer(folder, store), TOPIC_LINES, records(["c;130000"]))
+    assert rows_of(store.boards(0).where("user_key = 'b'"), "score") == [(0,), (2,)]
+    assert store.run_count() == (2 if calls else 1)
+
+
 def test_an_endless_sender_arms_expiry_whenever_it_has_run_out(folder):
     calls, now = BoardStore(folder).calls, [0]
 
