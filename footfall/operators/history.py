Shuffle most visits only once in visits_in_sessions

Symptom: visits_in_sessions wrote and read 143 MB of shuffle for 0.04 GB of visits.
Evidence: Every user took the route that only hot users need: two shuffles for session pieces (35 MB), one for instants (38 MB) and two to join them (70 MB).
Fix: Ordinary users are placed with one shuffle and one sort. Users with over 4,096 clicks are counted first and still spread by piece, now with one sort less; at most 100,000 of their ids are broadcast.
Effect: at 1 GB of input CPU 457 -> 294 s, shuffle 1.80 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 587 -> 340 MB; at 6 GB of input CPU 1839 -> 1107 s, shuffle 11.00 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 4.53 GB, longest task 19 -> 33 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 494 -> 357 s, shuffle 1.73 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.85 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 587 -> 340 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.epoch import floor_to, period_no
 from footfall.operators.bots import is_flagged
 from footfall.operators.clicks import instants
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import HOT_KEYS, lookup_join
 from footfall.operators.sessions import (
     earlier_spans,
     merge_spans,
@@ -19,6 +19,8 @@ from footfall.settings import DAY_MS, DEFAULTS, Settings
 from footfall.storage.scratch import materialize
 
 COPIES_PER_ROW = 10_000
+# A window operator holds so many rows of one user in a plain list, and needs a sorter for more.
+HOT_USER_CLICKS = 4_096
 
 _PIECE = ["user_id", "stretch"]
 
@@ -90,10 +92,16 @@ def _placed_pieces(clicks: DataFrame, gap_ms: int) -> DataFrame:
 def _placed_instants(counts: DataFrame, pieces: DataFrame) -> DataFrame:
     """The instants of the given pieces, with ``before`` and ``previous_ms`` brought up to each."""
     in_piece = Window.partitionBy(*_PIECE).orderBy("event_ms")
-    return counts.join(pieces, _PIECE).withColumns(
+    # Numbered before the join, the instants are sorted once for both steps.
+    numbered = counts.select(
+        "*",
+        (F.sum("visits").over(in_piece) - F.col("visits")).alias("before_in_piece"),
+        F.lag("event_ms").over(in_piece).alias("previous_in_piece"),
+    )
+    return numbered.join(pieces, _PIECE).withColumns(
         {
-            "before": F.col("before") + F.sum("visits").over(in_piece) - F.col("visits"),
-            "previous_ms": F.coalesce(F.lag("event_ms").over(in_piece), "previous_ms"),
+            "before": F.col("before") + F.col("before_in_piece"),
+            "previous_ms": F.coalesce("previous_in_piece", "previous_ms"),
         }
     )
 
@@ -103,6 +111,54 @@ def place_clicks(
 ) -> DataFrame:
     """Attach to every click its session, its number within it, and the pause before it.
 
+    Most clicks are shuffled once, by user. Those of hot users are set apart and spread over the
+    cluster instead, with the same result. At most the ``HOT_KEYS`` hottest users are treated so,
+    which bounds the broadcast.
+    """
+    clicks, most = clicks.select("user_id", "event_ms"), min(HOT_USER_CLICKS, copies_per_row)
+    busy = clicks.groupBy("user_id").count().where(F.col("count") > most)
+    hot_users = materialize(busy.orderBy(F.desc("count")).limit(HOT_KEYS).select("user_id"))
+    hot = materialize(lookup_join(clicks, hot_users, ["user_id"], "semi"))
+    ordinary = lookup_join(clicks, hot_users, ["user_id"], "anti")
+    return _placed_by_user(ordinary, settings).unionByName(
+        _placed_by_piece(hot, settings, copies_per_row)
+    )
+
+
+def _placed_by_user(clicks: DataFrame, settings: Settings) -> DataFrame:
+    """Place clicks with one shuffle and one sort, as every window follows the user's timeline."""
+    spans = clicks.repartition("user_id").select(
+        "user_id", F.col("event_ms").alias("t_in"), F.col("event_ms").alias("t_out")
+    )
+    so_far = timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = number_sessions(spans, settings.gap_ms).withColumns(
+        {
+            "click_no": F.count("*").over(so_far),
+            "user_clicks": F.count("*").over(whole),
+            "previous_ms": F.lag("t_in").over(timeline()),
+            "opens": F.lag("session_no", default=0).over(timeline()) != F.col("session_no"),
+        }
+    )
+    opens = F.col("opens")
+    pause = F.when(~opens, F.col("t_in") - F.col("previous_ms"))
+    first_no = F.max(F.when(opens, F.col("click_no"))).over(so_far)
+    # A session ends where the next begins. A window per session would need a second sort.
+    next_first_no = F.expr("lead(if(opens, click_no, NULL)) IGNORE NULLS").over(timeline())
+    return numbered.select(
+        "user_id",
+        "session_no",
+        (F.col("click_no") - first_no + 1).alias("visit_no"),
+        F.col("t_in").alias("event_ms"),
+        F.max(F.when(pause.isNull(), F.col("t_in"))).over(so_far).alias("session_start_ms"),
+        (F.coalesce(next_first_no, F.col("user_clicks") + 1) - first_no).alias("session_visits"),
+        pause.alias("gap_ms"),
+    ).where(F.isnotnull("user_id") & F.isnotnull("event_ms"))
+
+
+def _placed_by_piece(clicks: DataFrame, settings: Settings, copies_per_row: int) -> DataFrame:
+    """Place clicks without gathering those of one user in one task.
+
     Only session pieces are ordered per user. Clicks are reduced to instants, which are numbered
     within their piece and then expanded again. An instant with very many copies is expanded in
     lots, and all but its first lot are spread over the cluster.

@@ -1,6 +1,9 @@
 """The operators agree with brute force on arbitrary clicks, under arbitrary settings."""
 
 import time
+from collections import Counter
+from itertools import pairwise
+from statistics import median_low
 
 import pytest
 from hypothesis import HealthCheck, given
@@ -104,6 +107,21 @@ def test_rolling_rates(spark, clicks, settings):
     assert rows_of(floods.rolling_rate_offenders(clicks_frame(spark, clicks), settings)) == expected
 
 
+@for_any_traffic
+def test_clicks_are_placed_alike_for_hot_and_ordinary_users(spark, clicks, settings):
+    expected, sessions_so_far = [], Counter()
+    for user, times in brute_force.runs(clicks, settings.gap_ms):
+        sessions_so_far[user] += 1
+        pauses = [None, *(later - earlier for earlier, later in pairwise(times))]
+        expected += [
+            (user, sessions_so_far[user], number, at, times[0], len(times), pause)
+            for number, (at, pause) in enumerate(zip(times, pauses), 1)
+        ]
+    typical = median_low(Counter(user for user, _ in clicks).values())
+    placed = history.place_clicks(clicks_frame(spark, clicks), settings, copies_per_row=typical)
+    assert rows_of(placed) == expected
+
+
 @for_any_traffic
 def test_clicks_are_placed_in_their_sessions_also_when_copies_are_split(spark, clicks, settings):
     clicks = clicks + clicks[:1] * 7
